@@ -38,5 +38,6 @@ def ordered_list(item: ColumnOrName, *order: ColumnOrName) -> Column:
 
 def stable_uuid(*parts: ColumnOrName) -> Column:
     """A name-based (version 3) UUID of ``parts``: a retried task or a rerun arrives at the same id."""
-    name = F.to_json(F.struct(*(column(part).alias(str(n)) for n, part in enumerate(parts))))
+    numbered = F.struct(*(column(part).alias(str(n)) for n, part in enumerate(parts)))
+    name = F.to_json(numbered, {"ignoreNullFields": "false"})
     return F.regexp_replace(F.md5(name), "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "$1-$2-3$3-8$4-$5")

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from phreatic.functions.columns import ColumnOrName, column, first_match, is_true
-from phreatic.functions.times import local_text
+from phreatic.functions.times import offset_minutes, offset_time_text
 
 APPROVED = "goedgekeurd"
 NOT_ASSESSED = "nogNietBeoordeeld"
@@ -30,8 +30,14 @@ def quality_status(flag: ColumnOrName) -> Column:
     return first_match([*bands, (flag.isNull(), NOT_ASSESSED)], STATUS_BEYOND)
 
 
+def compact_reading() -> Column:
+    """All that a pair needs of a typed reading, as a small struct that sorts in delivery order."""
+    offset = offset_minutes("second").alias("offset")
+    return F.struct("second", "reading_id", offset, "level", "flag", "detection_limit")
+
+
 def time_value_pair(reading: Column, upper_limit: ColumnOrName, lower_limit: ColumnOrName) -> Column:
-    """The pair for a struct of ``second``, ``level``, ``flag`` and ``detection_limit``.
+    """The pair for a ``compact_reading``.
 
     A reading without a level is censored. It names the limit it passed only if it was rejected and
     its detection limit says on which side.
@@ -42,7 +48,7 @@ def time_value_pair(reading: Column, upper_limit: ColumnOrName, lower_limit: Col
     reason = first_match([(above, ABOVE_LIMIT), (below, BELOW_LIMIT), (censored, UNKNOWN)])
     limit = first_match([(above, column(upper_limit)), (below, column(lower_limit))])
     return F.struct(
-        local_text(reading["second"]).alias("time"),
+        offset_time_text(reading["second"], reading["offset"]).alias("time"),
         reading["level"].alias("value"),
         quality_status(reading["flag"]).alias("status_quality_control"),
         reason.alias("censor_reason"),

@@ -62,13 +62,19 @@ def utc_text(seconds: ColumnOrName) -> Column:
     return F.concat(_clock_text(seconds), F.lit("Z"))
 
 
+def offset_minutes(seconds: ColumnOrName, zone: str = REGISTRY_ZONE) -> Column:
+    """How far the clock of ``zone`` is ahead of UTC at an instant."""
+    shifted = F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(seconds), zone))
+    return F.floor((shifted - column(seconds)) / 60)
+
+
 def local_date(seconds: ColumnOrName, zone: str = REGISTRY_ZONE) -> Column:
-    return utc_date(column(seconds) + _offset_minutes(seconds, zone) * 60)
+    return utc_date(column(seconds) + offset_minutes(seconds, zone) * 60)
 
 
-def local_text(seconds: ColumnOrName, zone: str = REGISTRY_ZONE) -> Column:
-    """An instant on the clock of ``zone`` with its offset, as in ``2024-07-01T14:00:00+02:00``."""
-    minutes = _offset_minutes(seconds, zone)
+def offset_time_text(seconds: ColumnOrName, minutes: ColumnOrName) -> Column:
+    """An instant on the clock that is ``minutes`` ahead of UTC, as in ``2024-07-01T14:00:00+02:00``."""
+    minutes = column(minutes)
     hours_and_minutes = F.format_string("%02d:%02d", F.floor(F.abs(minutes) / 60), F.abs(minutes) % 60)
     any_offset = F.concat(F.when(minutes < 0, "-").otherwise("+"), hours_and_minutes)
     # Formatting costs more than the rest together, so the two usual offsets skip it.
@@ -84,8 +90,3 @@ def iso_text(timestamp: ColumnOrName) -> Column:
 
 def _clock_text(seconds: ColumnOrName) -> Column:
     return F.replace(utc_timestamp(seconds).cast("string"), F.lit(" "), F.lit("T"))
-
-
-def _offset_minutes(seconds: ColumnOrName, zone: str) -> Column:
-    shifted = F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(seconds), zone))
-    return F.floor((shifted - column(seconds)) / 60)

@@ -1,12 +1,13 @@
 """From pending readings to addition documents: assign, cut into chunks, encode."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phreatic.functions.columns import ColumnOrName, first_match, stable_uuid
-from phreatic.functions.pairs import APPROVED, UNKNOWN, time_value_pair
+from phreatic.functions.pairs import APPROVED, UNKNOWN, compact_reading, time_value_pair
 from phreatic.functions.text import has_text
 from phreatic.functions.times import offset_time_seconds, utc_text
 from phreatic.operators.assembly import with_document
@@ -27,6 +28,14 @@ CHUNK_KEY = [*ROUTE_KEY, "chunk_no"]
 OBSERVATION_IDS = ["observation_id", "observation_process_id", "measurement_timeseries_id"]
 
 
+class Sender(NamedTuple):
+    """Who delivers the additions, for which project, and the time with which their requests are labelled."""
+
+    party: str
+    project_number: str
+    run_time: str
+
+
 def due_readings(readings: DataFrame, routes: DataFrame) -> DataFrame:
     """Each pending reading with every route whose period covers it, both ends included."""
     joined = lookup(pending(readings), routes, "series_id")
@@ -59,13 +68,13 @@ def level_chunks(
     """
     procedure = ["series_id", "procedure_no"]
     periods = routes.select(*procedure, "from_second", "to_second").distinct()
-    fields = ["second", "reading_id", "level", "flag", "detection_limit"]
+    due = due_readings(readings, periods).withColumn("reading", compact_reading()).select(*procedure, "reading.*")
     chunks = aggregate_chunks(
-        due_readings(readings, periods).select(*procedure, *fields),
+        due,
         keys=procedure,
         order=["second", "reading_id"],
         size=chunk_size,
-        aggregates=[F.sort_array(F.collect_list(F.struct(*fields))).alias("readings")],
+        aggregates=[F.sort_array(F.collect_list(F.struct(*due.drop(*procedure).columns))).alias("readings")],
         crowded=crowded_groups(readings, ["series_id"], task_rows),
     )
     first, last = F.element_at("readings", 1), F.element_at("readings", -1)
@@ -92,13 +101,13 @@ def addition_reference(run_time: str) -> Column:
     return F.format_string("%s: %s %s %s-%s (%s)", *parts)
 
 
-def addition_tasks(chunks: DataFrame, party: str, project_number: str, run_time: str) -> DataFrame:
+def addition_tasks(chunks: DataFrame, sender: Sender) -> DataFrame:
     """The outbox row of each sound chunk."""
     documents = with_document(
         chunks,
         ADDITION,
         date="end_position",
-        investigator_kvk=F.lit(party),
+        investigator_kvk=F.lit(sender.party),
         time_value_pairs="pairs",
         **{name: generated_id(name, ["task_id"]) for name in OBSERVATION_IDS},
     )
@@ -107,9 +116,9 @@ def addition_tasks(chunks: DataFrame, party: str, project_number: str, run_time:
         "GLD_Addition",
         source=CHUNK_KEY,
         task_id=F.col("task_id"),
-        request_reference=addition_reference(run_time),
-        party=party,
-        project_number=project_number,
+        request_reference=addition_reference(sender.run_time),
+        party=sender.party,
+        project_number=sender.project_number,
         bro_id=F.col("bro_id"),
     )
 
@@ -123,13 +132,14 @@ def summarize_outbox(outbox: DataFrame) -> DataFrame:
         route=F.from_json("source", "location_uuid string, series_id bigint, procedure_no bigint"),
         task=F.from_json("payload", payload),
     ).selectExpr("route.*", "task.metadata.broId AS bro_id", "task.sourcedocument_data.timeValuePairs AS pairs")
+    approved = F.filter("pairs.statusQualityControl", lambda status: status == APPROVED)
     return (
         tasks.dropna(subset=ROUTE_KEY)
         .groupBy(*ROUTE_KEY, "bro_id")
         .agg(
             F.sum(F.size("pairs")).alias("pair_total"),
             F.sum(F.size(F.array_compact("pairs.censorReason"))).alias("censored_total"),
-            F.sum(F.size(F.filter("pairs.statusQualityControl", lambda status: status == APPROVED))).alias("approved_total"),
+            F.sum(F.size(approved)).alias("approved_total"),
             utc_text(F.min(offset_time_seconds(F.element_at("pairs", 1)["time"]))).alias("first_time"),
             utc_text(F.max(offset_time_seconds(F.element_at("pairs", -1)["time"]))).alias("last_time"),
             F.count("*").alias("task_count"),

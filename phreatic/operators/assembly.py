@@ -88,9 +88,9 @@ def per_kind(layout: Record | ByKind, sql_for: Callable[[Record], str]) -> Colum
     return F.expr(f"CASE {layout.column} {branches} END")
 
 
-def _missing_sql(shape: Record | ListOf | Scalar, value: str, depth: int = 0) -> str:
-    """SQL for the faults inside ``value``, which is not null itself."""
-    if isinstance(shape, Scalar):
+def _missing_sql(shape: Record | ListOf, value: str, depth: int = 0) -> str:
+    """SQL for the faults inside ``value``, which is not null itself. A list of codes passes as recorded."""
+    if isinstance(shape, ListOf) and isinstance(shape.item, Scalar):
         return NO_FAULTS_SQL
     if isinstance(shape, ListOf):
         item = f"item{depth}"

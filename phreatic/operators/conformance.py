@@ -5,18 +5,21 @@ and decimal text counts as a number. Both operators are single expressions over
 a document is handled where it lies, without a shuffle.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phreatic.functions.json import either_spelling, number_sql, text_sql, whole_sql
 from phreatic.operators.assembly import per_kind
 from phreatic.operators.faults import (
     NO_FAULTS_SQL,
+    Checked,
     faults_below_sql,
     item_faults_sql,
     own_faults_sql,
     self_fault_sql,
+    split_faulty,
 )
+from phreatic.operators.relational import evaluate_once
 from phreatic.schemas.model import ByKind, Field, ListOf, Record, Scalar
 
 _READERS = {
@@ -46,6 +49,17 @@ def conformed(record: Record, parsed: str) -> Column:
     return F.expr(_let("root", _members(record, parsed), _typed_record(record, "root", 0)))
 
 
+def conform_table(rows: DataFrame, record: Record) -> Checked:
+    """Bring a table whose columns are loosely spelled and typed to the columns of ``record``.
+
+    Only a column that the table lacks counts as absent. Rejected rows stay as they came.
+    """
+    parsed = evaluate_once(rows, parsed=F.to_variant_object(F.struct("*")))
+    valid, rejected = split_faulty(evaluate_once(parsed, faults=json_faults(record, "parsed")))
+    typed = evaluate_once(valid.select("parsed"), document=conformed(record, "parsed"))
+    return Checked(typed.select("document.*"), rejected.drop("parsed"))
+
+
 def _let(variable: str, value: str, body: str) -> str:
     """Evaluate ``value`` once for all its uses in ``body``; Spark does not do so inside lambdas."""
     return f"transform(array({value}), {variable} -> {body})[0]"

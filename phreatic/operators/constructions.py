@@ -127,16 +127,20 @@ def move_dates(sheet: DataFrame, wells: DataFrame, tubes: DataFrame) -> DataFram
     )
 
 
+def wells_with_legacy_code(wells: DataFrame) -> DataFrame:
+    return wells.where(F.col("nitg_code").isNotNull()).select("uuid", "bro_id", "nitg_code")
+
+
 def clear_legacy_codes(wells: DataFrame, tubes: DataFrame) -> DataFrame:
     """For each well record with a legacy code, a ``document`` without it, or else ``faults``.
 
     The code is a required field, so documents are checked first and changed afterwards. It survives
     in the well's name, where the owner can still find it.
     """
-    coded = wells.dropna(subset="nitg_code").select("uuid", "bro_id")
-    name = F.concat(F.lit(CORRECTED_NAME_PREFIX), F.coalesce(F.nullif(F.col("document.nitg_code"), F.lit("")), "bro_id"))
+    code = F.nullif(F.col("document.nitg_code"), F.lit(""))
+    name = F.concat(F.lit(CORRECTED_NAME_PREFIX), F.coalesce(code, "bro_id"))
     cleared = _changed(object_id_accountable_party=name, nitg_code=F.lit(None).cast("string"))
-    return lookup(coded, rebuild_constructions(wells, tubes).valid, "bro_id", "left").select(
+    return lookup(wells_with_legacy_code(wells), rebuild_constructions(wells, tubes).valid, "bro_id", "left").select(
         "uuid",
         "bro_id",
         cleared.alias("document"),

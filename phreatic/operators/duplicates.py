@@ -90,9 +90,11 @@ def replay_outbox_rows(replays: DataFrame) -> DataFrame:
 def surplus_dossiers(dossiers: DataFrame, sheet: DataFrame) -> DataFrame:
     """The level dossiers that share tube and regime with a fuller or older one, their ``target_id``."""
     level = select_records(dossiers, bro_domain="GLD").dropna(subset=_SAME_TUBE)
-    level = level.select("bro_id", *_SAME_TUBE, "registered_at", length_or_zero("observations").alias("observation_count"))
+    level = level.withColumn("observation_count", length_or_zero("observations"))
     preference = F.expr("struct(-observation_count, registered_at IS NULL, registered_at, bro_id)")
-    groups = level.groupBy(*_SAME_TUBE).agg(F.min(preference)["bro_id"].alias("target_id"), F.count("*").alias("group_size"))
+    groups = level.groupBy(*_SAME_TUBE).agg(
+        F.min(preference)["bro_id"].alias("target_id"), F.count("*").alias("group_size")
+    )
     listed = listed_ids(sheet).selectExpr("current_id AS bro_id", "true AS listed").distinct()
     return (
         lookup(level, groups.where("group_size > 1"), _SAME_TUBE)
@@ -116,8 +118,8 @@ def merge_worklist(surplus: DataFrame, ids_per_cell: int = IDS_PER_CELL) -> Data
 
 def resolve_chains(sheet: DataFrame) -> DataFrame:
     """For each retired dossier, the one that finally stays once all listed merges are made."""
-    merges = listed_ids(sheet).where("current_id <> target_id")
-    direct = materialize(first_per_key(merges, ["current_id"], "row_no").selectExpr("current_id AS node", "target_id AS target"))
+    merges = first_per_key(listed_ids(sheet).where("current_id <> target_id"), ["current_id"], "row_no")
+    direct = materialize(merges.selectExpr("current_id AS node", "target_id AS target"))
     return direct.join(follow_pointers(direct), "node").selectExpr(
         "node AS current_id", "target AS direct_target", "root AS final_target", "hops", "root IS NULL AS in_cycle"
     )
@@ -136,5 +138,7 @@ def suspect_groups(dossiers: DataFrame, sheet: DataFrame) -> DataFrame:
     links = union_all([ties(level, *_SAME_TUBE), ties(level, OBJECT_ID, "quality_regime"), ties(listed, "row_no")])
     components = connected_components(links).withColumnRenamed("node", "bro_id")
     grouped = level.join(components, "bro_id", "left").withColumn("group_id", F.coalesce("component", "bro_id"))
-    sizes = grouped.groupBy("group_id").agg(F.count("*").alias("group_size"), F.count_distinct(*_TUBE).alias("tube_count"))
+    sizes = grouped.groupBy("group_id").agg(
+        F.count("*").alias("group_size"), F.count_distinct(*_TUBE).alias("tube_count")
+    )
     return lookup(grouped, sizes, "group_id").select("bro_id", "group_id", "group_size", "tube_count")

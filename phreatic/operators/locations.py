@@ -74,7 +74,10 @@ def repoint(locations: DataFrame, chains: DataFrame) -> DataFrame:
 
 def audit_dossier_ids(locations: DataFrame, dossiers: DataFrame) -> DataFrame:
     """A ``verdict`` on every dossier id that a location holds, and how many locations hold it."""
-    slots = [F.struct(F.lit(key).alias("metadata_key"), F.col(key).alias("bro_id"), F.lit(regime).alias("expected")) for key, regime in KEY_REGIMES.items()]
+    slots = [
+        F.struct(F.lit(key).alias("metadata_key"), F.col(key).alias("bro_id"), F.lit(regime).alias("expected"))
+        for key, regime in KEY_REGIMES.items()
+    ]
     noted = (
         with_noted_ids(locations, **{key: key for key in KEY_REGIMES})
         .select(F.col("uuid").alias("location_uuid"), "code", F.inline(F.array(*slots)))
@@ -82,11 +85,12 @@ def audit_dossier_ids(locations: DataFrame, dossiers: DataFrame) -> DataFrame:
     )
     holders = noted.groupBy("bro_id").agg(F.count_distinct("location_uuid").alias("location_count"))
     known = holders.join(select_records(dossiers, bro_domain="GLD"), "bro_id", "left")
+    named = F.col("object_id_accountable_party")
     verdict = first_match(
         [
             (F.col("bro_domain").isNull(), "unknown"),
             (~is_true(F.col("quality_regime") == F.col("expected")), "wrong_regime"),
-            (F.expr("object_id_accountable_party IS NOT NULL AND NOT object_id_accountable_party <=> code"), "other_object"),
+            (named.isNotNull() & ~named.eqNullSafe(F.col("code")), "other_object"),
             (F.col("closed_on").isNotNull(), "closed"),
         ],
         "ok",

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phreatic.functions.columns import first_match
-from phreatic.functions.pairs import time_value_pair
+from phreatic.functions.pairs import compact_reading, time_value_pair
 from phreatic.functions.text import decimal_number
 from phreatic.functions.times import utc_seconds, utc_text, utc_timestamp
 from phreatic.operators.faults import Checked
@@ -39,6 +39,11 @@ def pending(readings: DataFrame) -> DataFrame:
     return timed(readings.where(~is_marked() & F.col("value").isNotNull()))
 
 
+def nulls_as_censored(readings: DataFrame) -> DataFrame:
+    """Let readings without any value be delivered too, as censored ones."""
+    return readings.fillna(CENSORED, "value")
+
+
 def in_series(readings: DataFrame, series: DataFrame, *types: int) -> DataFrame:
     """The readings of series with one of the given observation types."""
     chosen = series.where(F.col("observation_type").isin(*types)).select("series_id")
@@ -80,9 +85,8 @@ def winning_revisions(load: DataFrame, stored: DataFrame | None = None) -> DataF
 
 def encode_pairs(readings: DataFrame, limits: DataFrame) -> DataFrame:
     """Every reading with a readable time as the fields of a pair; ``limits`` has a row per series."""
-    reading = F.struct("second", "level", "flag", "detection_limit")
-    encoded = timed(readings).join(limits, "series_id", "left")
-    encoded = encoded.withColumn("pair", time_value_pair(reading, "upper_limit", "lower_limit"))
+    joined = evaluate_once(timed(readings), reading=compact_reading()).join(limits, "series_id", "left")
+    encoded = joined.withColumn("pair", time_value_pair(F.col("reading"), "upper_limit", "lower_limit"))
     return encoded.select("reading_id", "series_id", "pair.*")
 
 

@@ -46,9 +46,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
 
     Spark broadcasts ``table`` if it measures small, and otherwise splits each hot key over many
     tasks. It can split only where both sides come straight out of a shuffle, which a table that was
-    just grouped by the same key does not. Rebalancing that side restores this.
+    just grouped by the same key does not. Passing its keys through ``greatest`` changes no value, but
+    makes Spark forget that grouping.
     """
-    return rows.join(table.hint("rebalance"), on if isinstance(on, str) else list(on), how)
+    keys = [on] if isinstance(on, str) else list(on)
+    return rows.join(table.withColumns({key: F.expr(f"greatest({key}, {key})") for key in keys}), keys, how)
 
 
 def meeting_keys(links: DataFrame, left: str, right: str) -> DataFrame:

@@ -53,8 +53,9 @@ def electrode_measurements(changes: DataFrame) -> Checked:
     key = ["bro_id", "event_date"]
     rows = of_kind(changes, GEM_MEASUREMENT).select("change_id", *key, "gem.*")
     calculations = of_kind(changes, GEM_CALCULATION).select("change_id", *key, "calculation")
+    latest = last_per_key(calculations, key, "change_id").drop("change_id")
     heads = with_document(
-        first_per_key(rows, key, "change_id").join(last_per_key(calculations, key, "change_id").drop("change_id"), key, "left"),
+        first_per_key(rows, key, "change_id").join(latest, key, "left"),
         ELECTRODE_MEASUREMENT.without("measurements"),
         measurement_date="event_date",
         related_calculated_apparent_formation_resistance=F.col("calculation").cast(RESISTANCE_CALCULATION.ddl),

@@ -67,7 +67,8 @@ def sample_reports(rows: DataFrame) -> Checked:
     def of_valid_samples(results: DataFrame) -> DataFrame:
         return lookup(results, heads.valid.select("sample_id"), "sample_id", "left_semi")
 
-    measurements = of_valid_samples(field.valid).groupBy("sample_id").agg(ordered_list("document", "row_no").alias("measured"))
+    measured = ordered_list("document", "row_no").alias("measured")
+    measurements = of_valid_samples(field.valid).groupBy("sample_id").agg(measured)
     document = (
         F.col("document")
         .withField("field_research.field_measurements", F.col("measured"))
@@ -84,7 +85,9 @@ def sample_reports(rows: DataFrame) -> Checked:
 
 def assign_bundles(rows: DataFrame) -> DataFrame:
     """Each sample with its networks and its bulk upload: one per operator and quality control method."""
-    described = visits(rows).select("sample_id", "visit.sampling_operator", "quality_control_method", "groundwater_monitoring_nets")
+    described = visits(rows).select(
+        "sample_id", "visit.sampling_operator", "quality_control_method", "groundwater_monitoring_nets"
+    )
     return described.withColumn("bundle_id", stable_uuid(*BUNDLE_KEY))
 
 
@@ -103,7 +106,10 @@ def fieldwork_file(rows: DataFrame, assigned: DataFrame) -> DataFrame:
         *_SAMPLE, "quality_control_method", "groundwater_monitoring_nets", "visit.*", *_RESULT
     )
     return flat.withColumns(
-        {"groundwater_monitoring_nets": list_text("groundwater_monitoring_nets"), "sampling_date_time": iso_text("sampling_date_time")}
+        {
+            "groundwater_monitoring_nets": list_text("groundwater_monitoring_nets"),
+            "sampling_date_time": iso_text("sampling_date_time"),
+        }
     )
 
 

@@ -31,7 +31,9 @@ def sheet_conflicts(sheet: DataFrame) -> DataFrame:
     named = sheet.select("row_no", "putnaam", *compared)
     firsts = sheet_wells(named).select("putnaam", F.struct(*compared).alias("first"))
     differing = _that_apply({name: ~F.col(name).eqNullSafe(F.col(f"first.{name}")) for name in compared})
-    contradictions = lookup(named, firsts, "putnaam").select("putnaam", "row_no", F.explode(differing).alias("column_name"))
+    contradictions = lookup(named, firsts, "putnaam").select(
+        "putnaam", "row_no", F.explode(differing).alias("column_name")
+    )
 
     tube = ["putnaam", "filternummer"]
     repeats = (
@@ -73,7 +75,11 @@ def sheet_registry_differences(sheet: DataFrame, wells: DataFrame, tubes: DataFr
         "same",
     )
     return matched.select(
-        "row_no", "putnaam", F.col("gmw_bro_id").alias("bro_id"), verdict.alias("verdict"), changed.alias("changed_fields")
+        "row_no",
+        "putnaam",
+        F.col("gmw_bro_id").alias("bro_id"),
+        verdict.alias("verdict"),
+        changed.alias("changed_fields"),
     )
 
 

@@ -14,7 +14,8 @@ CHANGEABLE_FIELDS = ["owner", "maintenance_responsible_party", "well_head_protec
 
 def dated_well_changes(changes: DataFrame) -> DataFrame:
     """The changes of wells that have a full date, with that date as ``day``."""
-    return changes.where(F.col("kind").startswith("GMW_")).withColumn("day", full_date("event_date")).dropna(subset="day")
+    of_wells = changes.where(F.col("kind").startswith("GMW_"))
+    return of_wells.withColumn("day", full_date("event_date")).dropna(subset="day")
 
 
 def misdated_events(changes: DataFrame, wells: DataFrame) -> DataFrame:

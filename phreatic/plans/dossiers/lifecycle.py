@@ -32,9 +32,13 @@ def start_dossiers(
     task's dossier; ``skip_registered`` leaves such rows out. Malformed lists are quarantined.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    requested = dossiers.start_requests(worklist(workspace, "start", sheet), workspace.table("upload_tasks"), skip_registered)
-    requests = publish_valid(workspace, "start_requests", requested)
-    request = {"registration_type": "GLD_StartRegistration", "request_type": "registration", "quality_regime": DEFAULT_REGIME}
+    rows, tasks = worklist(workspace, "start", sheet), workspace.table("upload_tasks")
+    requests = publish_valid(workspace, "start_requests", dossiers.start_requests(rows, tasks, skip_registered))
+    request = {
+        "registration_type": "GLD_StartRegistration",
+        "request_type": "registration",
+        "quality_regime": DEFAULT_REGIME,
+    }
     workspace.outbox().add(
         wrap_tasks(
             requests,

@@ -23,7 +23,9 @@ def backfill_ids_by_regime(spark: SparkSession, data_dir: str, out_dir: str | No
     return noted.select("uuid", "code", "gld_id_imbro", "gld_id_imbro_a", "extra_metadata")
 
 
-def backfill_ids_by_code(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, sheet: str | None = None) -> DataFrame:
+def backfill_ids_by_code(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, sheet: str | None = None
+) -> DataFrame:
     """Note the dossier ids of a worksheet at their locations, so that those can be delivered.
 
     Returns the locations written to. Rows that found no location are quarantined.

@@ -45,7 +45,9 @@ def merge_duplicate_dossiers(
     return merges
 
 
-def reassign_additions(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, sheet: str | None = None) -> DataFrame:
+def reassign_additions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, sheet: str | None = None
+) -> DataFrame:
     """Queue and return the two tasks that move each addition out of a retired dossier: delete, then register."""
     workspace = Workspace(spark, data_dir, out_dir)
     tasks = workspace.table("upload_tasks")

@@ -32,12 +32,15 @@ def learn_task_failure(
     return _learn_and_score(workspace, "task_failure", described, cutoff, regularization=1e-2)
 
 
-def _learn_and_score(workspace: Workspace, name: str, described: DataFrame, cutoff: str, regularization: float) -> DataFrame:
+def _learn_and_score(
+    workspace: Workspace, name: str, described: DataFrame, cutoff: str, regularization: float
+) -> DataFrame:
     """Write the model to ``models/<name>``, and the tables ``<name>_scores`` and ``<name>_quality``."""
     described = materialize(described)
     is_history = F.col("at") < F.lit(cutoff).cast("timestamp_ntz")
     model_path = next_version(workspace.spark, workspace.path(f"models/{name}"))
     screening.fit_model(described.where(is_history), regularization).save(model_path)
-    scored = workspace.publish(f"{name}_scores", screening.score(PipelineModel.load(model_path), described.where(~is_history)))
+    stored_model = PipelineModel.load(model_path)
+    scored = workspace.publish(f"{name}_scores", screening.score(stored_model, described.where(~is_history)))
     workspace.publish(f"{name}_quality", screening.model_quality(scored).withColumn("model", F.lit(model_path)))
     return scored

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from phreatic.functions.columns import stable_uuid
 from phreatic.operators import additions, deliveries, locations, readings, series
-from phreatic.operators.additions import CHUNK_KEY, CHUNK_SIZE, ROUTE_KEY
+from phreatic.operators.additions import CHUNK_KEY, CHUNK_SIZE, ROUTE_KEY, Sender
 from phreatic.operators.assembly import assemble, camel_cased
 from phreatic.operators.envelopes import DEFAULT_PARTY, DEFAULT_PROJECT, DEFAULT_REGIME
 from phreatic.operators.faults import split_faulty
@@ -44,17 +44,18 @@ def deliver_level_additions(
     run_time: str = DEFAULT_RUN_TIME,
     chunk_size: int = CHUNK_SIZE,
     code_prefix: str | None = None,
+    keep_censored: bool = False,
 ) -> DataFrame:
     """Turn undelivered readings into quality-coded additions, and put a task for each in the outbox.
 
     Returns one row per task with its pairs. Chunks whose procedure lacks a required method field are
-    quarantined. All locations are delivered, unless ``code_prefix`` names some.
+    quarantined. All locations are delivered, unless ``code_prefix`` names some. Readings without any
+    value are held back, unless ``keep_censored`` sends them as censored.
     """
     workspace = Workspace(spark, data_dir, out_dir)
     chosen = select_records(workspace.table("locations"), {"code": code_prefix} if code_prefix else None)
-    chunks = queue_additions(
-        workspace, workspace.table("readings"), routes_of(workspace, chosen), party, project_number, run_time, chunk_size
-    )
+    sender = Sender(party, project_number, run_time)
+    chunks = _queue_additions(workspace, routes_of(workspace, chosen), sender, chunk_size, keep_censored)
     return chunks.select(
         *CHUNK_KEY,
         "task_id",
@@ -70,15 +71,17 @@ def deliver_level_additions(
     )
 
 
-def acknowledge_delivered_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def acknowledge_delivered_readings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, keep_censored: bool = False
+) -> DataFrame:
     """Mark the readings that an accepted task carried, so that they are not delivered again.
 
     The marks go into the workspace's copy of ``readings``. Returns each newly marked reading once.
+    Pass ``keep_censored`` if the delivery had it.
     """
-    marked = _store_marks(Workspace(spark, data_dir, out_dir)).distinct()
-    return marked.select(
-        "reading_id", "series_id", "time", "value", "validation_code", "detection_limit", "flag", "comment", "last_modified"
-    )
+    marked = _store_marks(Workspace(spark, data_dir, out_dir), keep_censored).distinct()
+    leading = ["reading_id", "series_id", "time", "value", "validation_code", "detection_limit"]
+    return marked.select(*leading, *marked.drop(*leading).columns)
 
 
 def resume_level_delivery(
@@ -90,17 +93,18 @@ def resume_level_delivery(
     project_number: str = DEFAULT_PROJECT,
     run_time: str = DEFAULT_RUN_TIME,
     chunk_size: int = CHUNK_SIZE,
+    keep_censored: bool = False,
 ) -> DataFrame:
     """Deliver after a stop between sending and marking, without sending accepted readings again.
 
     The marks that the log implies are stored first. Returns one row per task for what then remains.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    _store_marks(workspace)
-    chunks = queue_additions(
-        workspace, workspace.table("readings"), routes_of(workspace), party, project_number, run_time, chunk_size
+    _store_marks(workspace, keep_censored)
+    sender = Sender(party, project_number, run_time)
+    return _queue_additions(workspace, routes_of(workspace), sender, chunk_size, keep_censored).select(
+        *CHUNK_KEY, "bro_id", "pair_count", "first_time", "last_time", "first_reading_id", "last_reading_id"
     )
-    return chunks.select(*CHUNK_KEY, "bro_id", "pair_count", "first_time", "last_time", "first_reading_id", "last_reading_id")
 
 
 def backfill_then_deliver(
@@ -131,7 +135,7 @@ def backfill_then_deliver(
 
     redirected = journal.read()
     routes = routes_of(workspace, store.read().join(redirected, "uuid", "left_semi"))
-    chunks = queue_additions(workspace, workspace.table("readings"), routes, party, project_number, run_time, chunk_size)
+    chunks = _queue_additions(workspace, routes, Sender(party, project_number, run_time), chunk_size)
     queued = chunks.groupBy("location_uuid").agg(
         F.count("*").alias("task_count"),
         F.sum("pair_count").alias("pair_total"),
@@ -161,26 +165,25 @@ def bundle_level_upload(
     written = file.rows.groupBy("bundle_id").agg(
         F.count("*").alias("row_count"), F.min("time").alias("first_time"), F.max("time").alias("last_time")
     )
-    bundles = routes.join(written, "bundle_id").withColumns({**additions.observation_period(), "quality_regime": F.lit(DEFAULT_REGIME)})
+    metadata = {
+        "quality_regime": F.lit(DEFAULT_REGIME),
+        "request_reference": F.lit(request_reference),
+        "delivery_accountable_party": F.lit(party),
+    }
+    bundles = routes.join(written, "bundle_id").withColumns(additions.observation_period() | metadata)
     bundles = workspace.publish("level_bundles", bundles)
 
-    described = bundles.withColumns(
-        {
-            "meta": assemble(OBJECT_BULK_METADATA, request_reference=F.lit(request_reference), delivery_accountable_party=F.lit(party)),
-            "document": assemble(LEVEL_BULK_DOCUMENT, investigator_kvk=F.lit(party)),
-        }
-    )
+    document = assemble(LEVEL_BULK_DOCUMENT, investigator_kvk="delivery_accountable_party")
     write_manifest(
         workspace,
         "level_bundles/manifest",
-        described,
+        bundles.withColumns({"meta": assemble(OBJECT_BULK_METADATA), "document": document}),
         {"measurement_tvp_file": file},
         metadata=camel_cased(OBJECT_BULK_METADATA, "meta"),
         sourcedocument_data=camel_cased(LEVEL_BULK_DOCUMENT, "document"),
     )
-    return bundles.select(
-        *ROUTE_KEY, "bundle_id", "bro_id", "quality_regime", *METHOD_KEYS, "begin_position", "end_position", "result_time", "row_count"
-    )
+    period = ["begin_position", "end_position", "result_time"]
+    return bundles.select(*ROUTE_KEY, "bundle_id", "bro_id", "quality_regime", *METHOD_KEYS, *period, "row_count")
 
 
 def location_limits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -221,21 +224,26 @@ def routes_of(workspace: Workspace, chosen_locations: DataFrame | None = None) -
     return materialize(series.delivery_routes(chosen_locations, workspace.table("level_series")))
 
 
-def queue_additions(
-    workspace: Workspace, rows: DataFrame, routes: DataFrame, party: str, project_number: str, run_time: str, chunk_size: int
+def _queue_additions(
+    workspace: Workspace, routes: DataFrame, sender: Sender, chunk_size: int, keep_censored: bool = False
 ) -> DataFrame:
-    """Put the due readings among ``rows`` in the outbox, and return the chunks that were sound."""
+    """Put the readings that are due on ``routes`` in the outbox, and return the chunks that were sound."""
+    rows = _candidates(workspace.table("readings"), keep_censored)
     sound, rejected = split_faulty(materialize(additions.level_chunks(rows, routes, chunk_size)))
     workspace.quarantine("level_chunks", rejected.drop("pairs"))
-    workspace.outbox().add(additions.addition_tasks(sound, party, project_number, run_time))
+    workspace.outbox().add(additions.addition_tasks(sound, sender))
     return sound
 
 
-def _store_marks(workspace: Workspace) -> DataFrame:
+def _store_marks(workspace: Workspace, keep_censored: bool) -> DataFrame:
     """Store the marks that the delivery log implies, and return the rows that got one."""
     store = workspace.working_copy("readings")
     stored = store.read()
     ids = deliveries.acknowledged_ids(
-        stored, workspace.table("level_series"), workspace.table("locations"), workspace.table("upload_tasks")
+        _candidates(stored, keep_censored), *map(workspace.table, ["level_series", "locations", "upload_tasks"])
     )
     return store.upsert(deliveries.mark_delivered(stored, materialize(ids)))
+
+
+def _candidates(rows: DataFrame, keep_censored: bool) -> DataFrame:
+    return readings.nulls_as_censored(rows) if keep_censored else rows

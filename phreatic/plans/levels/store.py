@@ -81,7 +81,9 @@ def unpack_delivered_pairs(spark: SparkSession, data_dir: str, out_dir: str | No
 def reconcile_readings_with_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compare the series store with what was delivered: false marks, lost marks and changed values."""
     workspace = Workspace(spark, data_dir, out_dir)
-    return deliveries.reconcile_readings(*map(workspace.table, ["readings", "level_series", "locations", "upload_tasks"]))
+    return deliveries.reconcile_readings(
+        *map(workspace.table, ["readings", "level_series", "locations", "upload_tasks"])
+    )
 
 
 def reconcile_registry_observations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -43,11 +43,12 @@ def resistance_setup_documents(spark: SparkSession, data_dir: str, out_dir: str
         f"{listed}.measurement_configuration_id AS measurement_configuration_ids",
         *(f"transform({listed}, c -> {electrode.format(role)}) AS {role}" for role in ELECTRODE_ROLES),
     )
+    positions = [F.col(f"document.relative_position_{coil}").alias(coil) for coil in _COILS]
     shown_instruments = instruments.select(
         *source,
         F.lit(EMM_INSTRUMENT).alias("document_type"),
         "document.instrument_configuration_id",
-        F.struct(*(F.col(f"document.relative_position_{coil}").alias(coil) for coil in _COILS)).alias("relative_position"),
+        F.struct(*positions).alias("relative_position"),
         "document.secondary_receiver_coil_available",
         "document.coil_frequency_known",
         "document.coil_frequency",
@@ -61,7 +62,8 @@ def electrode_measurement_documents(spark: SparkSession, data_dir: str, out_dir:
     workspace = Workspace(spark, data_dir, out_dir)
     changes = workspace.table("change_log")
     documents = publish_valid(workspace, "electrode_measurements", resistance.electrode_measurements(changes))
-    workspace.bare_documents().add(bare_json(documents, GEM_MEASUREMENT, ELECTRODE_MEASUREMENT, ["bro_id", "event_date"]))
+    source = ["bro_id", "event_date"]
+    workspace.bare_documents().add(bare_json(documents, GEM_MEASUREMENT, ELECTRODE_MEASUREMENT, source))
     calculation = "related_calculated_apparent_formation_resistance"
     as_logged = F.col(calculation).cast(changes.schema["calculation"].dataType)
     return documents.select("bro_id", "document.*").withColumn("calculation", as_logged).drop(calculation)

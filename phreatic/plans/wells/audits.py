@@ -9,7 +9,9 @@ from phreatic.workspace import Workspace
 __all__ = ["audit_electrode_references", "audit_tubes", "sheet_conflicts", "sheet_registry_differences"]
 
 
-def sheet_conflicts(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, sheet: str | None = None) -> DataFrame:
+def sheet_conflicts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, sheet: str | None = None
+) -> DataFrame:
     """Find wells whose worksheet rows disagree, which registration would hide by taking the first row."""
     return well_audits.sheet_conflicts(construction_sheet(Workspace(spark, data_dir, out_dir), sheet))
 

@@ -57,7 +57,9 @@ def register_wells_from_sheet(
     )
 
 
-def sheet_tubes(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, sheet: str | None = None) -> DataFrame:
+def sheet_tubes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, sheet: str | None = None
+) -> DataFrame:
     """Show each worksheet row as the tube that it would register, and whether that tube is complete."""
     tubes = constructions.sheet_tubes(construction_sheet(Workspace(spark, data_dir, out_dir), sheet))
     shown = tubes.select("row_no", "putnaam", "document.*", (~is_faulty()).alias("valid"))
@@ -94,7 +96,8 @@ def move_construction_dates(
     ``party`` a request is made in the name that the sheet has for the well.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    moves = constructions.move_dates(worklist(workspace, "move", sheet), workspace.table("wells"), workspace.table("tubes"))
+    listed = worklist(workspace, "move", sheet)
+    moves = constructions.move_dates(listed, workspace.table("wells"), workspace.table("tubes"))
     moves = workspace.publish("construction_moves", moves)
     refused = moves.where("outcome <> 'ready'").drop("document")
     workspace.quarantine("construction_moves", refused.withColumn("faults", fault("gmw", F.col("outcome"))))

@@ -24,7 +24,9 @@ def write_rows(workspace: Workspace, name: str, rows: DataFrame, *order: str) ->
     """Write ``rows`` so that within each file a bundle's rows lie together, by ``order``."""
     arranged = rows.select("bundle_id", *rows.drop("bundle_id").columns).sortWithinPartitions("bundle_id", *order)
     folder = workspace.export(name, arranged)
-    return BundleFile(folder, reader(workspace.spark, arranged.schema, "csv").load(folder))
+    # With a null marker that never occurs, a bare empty cell is read as null and a quoted one as "".
+    written = reader(workspace.spark, arranged.schema, "csv").options(nullValue="\0", lineSep="\n").load(folder)
+    return BundleFile(folder, written)
 
 
 def write_manifest(

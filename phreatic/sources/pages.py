@@ -1,11 +1,13 @@
 """Landed API answers: JSON pages of the form ``{"results": [...], "next": ...}``."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phreatic.functions.json import json_number, json_text
 from phreatic.operators.faults import Checked, fault
-from phreatic.operators.relational import evaluate_once, last_per_key
+from phreatic.operators.relational import last_per_key
 from phreatic.schemas.tables import UPLOAD_TASKS
 from phreatic.sources.files import materialize
 
@@ -15,13 +17,18 @@ READING_RECORD = """reading_id bigint, time string, value variant, flag bigint,
 
 
 def read_pages(
-    spark: SparkSession, path: str, record_schema: str, page_schema: str = "", multi_line: bool = False
+    spark: SparkSession,
+    path: str,
+    record_schema: str,
+    page_schema: str = "",
+    multi_line: bool = False,
+    convert: Callable[[DataFrame], DataFrame] = lambda records: records,
 ) -> Checked:
     """One row per record of every readable page, with the page's own ``page_schema`` columns.
 
     A file holds one page per line, or with ``multi_line`` one page in any layout. A page that is not
     JSON, has no ``results`` or does not fit the schema is rejected whole, with its file and its text.
-    The files are parsed once for both parts.
+    The files are parsed once for both parts, and ``convert`` can rework columns in that same pass.
     """
     columns = [page_schema, f"results array<struct<{record_schema}>>", "page string"]
     pages = spark.read.schema(", ".join(filter(None, columns))).json(
@@ -29,17 +36,14 @@ def read_pages(
     )
     page_columns = pages.drop("results", "page").columns
     readable = F.col("page").isNull() & F.col("results").isNotNull()
-    rows = materialize(
-        pages.select(
-            *page_columns,
-            "page",
-            F.when(~readable, F.col("_metadata.file_path")).alias("file"),
-            F.explode_outer(F.when(readable, F.col("results"))).alias("record"),
-        )
-    )
+    unreadable = F.when(~readable, F.struct(F.col("_metadata.file_path").alias("file"), "page"))
+    record = F.explode_outer(F.when(readable, F.col("results")))
+    exploded = pages.select(*page_columns, unreadable.alias("unreadable"), record.alias("record"))
+    flat = exploded.selectExpr(*page_columns, "record.*", "record IS NOT NULL AS is_record", "unreadable")
+    rows = materialize(convert(flat))
     return Checked(
-        rows.where("record IS NOT NULL").select(*page_columns, "record.*"),
-        rows.where("file IS NOT NULL").select("file", "page", fault("results", "unreadable").alias("faults")),
+        rows.where("is_record").drop("is_record", "unreadable"),
+        rows.where("unreadable IS NOT NULL").select("unreadable.*", fault("results", "unreadable").alias("faults")),
     )
 
 
@@ -52,20 +56,11 @@ def read_task_pages(spark: SparkSession, path: str, multi_line: bool = False) ->
 
 def read_reading_pages(spark: SparkSession, path: str, multi_line: bool = False) -> Checked:
     """Readings, with ``level`` where the value was a number and ``value_text`` where it was a text."""
-    records, unreadable = read_pages(spark, path, READING_RECORD, "series_id bigint", multi_line)
-    return Checked(_split_values(records), unreadable)
+    records, unreadable = read_pages(spark, path, READING_RECORD, "series_id bigint", multi_line, _split_values)
+    leading = ["reading_id", "series_id", "time", "level", "value_text"]
+    return Checked(records.select(*leading, *records.drop(*leading).columns), unreadable)
 
 
 def _split_values(records: DataFrame) -> DataFrame:
-    return evaluate_once(records, value_text=json_text("value")).select(
-        "reading_id",
-        "series_id",
-        "time",
-        F.when(F.col("value_text").isNull(), json_number("value")).alias("level"),
-        "value_text",
-        "flag",
-        "detection_limit",
-        "validation_code",
-        "comment",
-        "last_modified",
-    )
+    text = json_text("value")
+    return records.withColumns({"level": F.when(text.isNull(), json_number("value")), "value_text": text}).drop("value")

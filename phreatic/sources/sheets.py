@@ -46,10 +46,10 @@ def read_sheet(spark: SparkSession, path: str, sheet: Sheet) -> Checked:
         misfits.append(F.when(F.col(_RAGGED).isNotNull(), _fault("", "cell_count")))
 
     others = [_cell(name) for name in export.columns if name not in {*headers.values(), _RAGGED}]
+    faults = F.array_compact(F.array(*misfits))
+    judged = export.select(*values, *others, F.struct("*").alias("cells"), faults.alias("faults"))
     # The CSV reader notices a ragged row only when all columns are asked for, so the verdict is stored.
-    valid, rejected = split_faulty(
-        materialize(export.select(*values, *others, F.struct("*").alias("cells"), F.array_compact(F.array(*misfits)).alias("faults")))
-    )
+    valid, rejected = split_faulty(materialize(judged))
     return Checked(valid.drop("cells"), rejected.select("row_no", "cells", "faults"))
 
 

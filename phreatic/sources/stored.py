@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from phreatic.operators.relational import lookup
 from phreatic.sources.files import child_names, exists, reader, write_folder
 
 COMPACT_AFTER = 16
@@ -62,8 +63,9 @@ class StoredTable:
         changed = reader(self.spark, base.schema).option("basePath", self.path).load(versions[1:])
         newest = changed.groupBy(*self.key).agg(F.max("version").alias("version"))
         if len(versions) > 2:
-            changed = changed.join(newest, [*self.key, "version"], "left_semi")
-        return base.join(newest, self.key, "left_anti").select(base.columns).union(changed.select(base.columns))
+            changed = lookup(changed, newest, [*self.key, "version"], "left_semi")
+        unchanged = lookup(base, newest, self.key, "left_anti")
+        return unchanged.select(base.columns).union(changed.select(base.columns))
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from phreatic.operators import task_log, task_reports
-from phreatic.sources.files import materialize
+from phreatic.sources.files import FORMAT_OPTIONS, materialize
 from phreatic.streaming.runner import FILES_PER_BATCH, arrivals, maintain_table, run
 from phreatic.workspace import Workspace
 
@@ -56,5 +56,6 @@ def stream_task_triage(
     workspace = Workspace(spark, out_dir=out_dir)
     sorted_tasks = task_log.triage(arrivals(workspace, "upload_tasks", landing_dir, files_per_batch))
     queues = workspace.path("queues")
-    run(workspace, "queues", sorted_tasks.writeStream.format("parquet").partitionBy("queue").option("path", queues), interval)
+    writer = sorted_tasks.writeStream.format("parquet").options(path=queues, **FORMAT_OPTIONS["parquet"])
+    run(workspace, "queues", writer.partitionBy("queue"), interval)
     return spark.read.schema(sorted_tasks.schema).parquet(queues).select("uuid", "queue", "status", "request_type")

@@ -40,8 +40,9 @@ class Workspace:
 
     def table(self, name: str) -> DataFrame:
         """An input table: the workspace's own copy if it has one, else the export."""
-        copy = self._copy_of(name)
-        return copy.read() if copy.exists() else self._exported(name)
+        if self._out_dir is not None and (copy := self._copy_of(name)).exists():
+            return copy.read()
+        return self._exported(name)
 
     def working_copy(self, name: str) -> StoredTable:
         """The changeable copy of an input table, made from the export on first use."""

@@ -1,9 +1,11 @@
 """Helpers shared by the tests: building small tables, and comparing results with DuckDB."""
 
+import csv
 import json
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -13,13 +15,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from phreatic import Workspace
 from phreatic.schemas.tables import TABLES
+from phreatic.sources.stored import complete_versions
 
 
 def data_dir(scale: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
+@contextmanager
+def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in changes}
+    for key, value in changes.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def arrow_table(schema: str, rows: Iterable[Mapping]) -> pa.Table:
     """``rows`` in ``schema``; a column that a row does not mention is null."""
     rows, parsed = list(rows), StructType.fromDDL(schema)
@@ -63,6 +83,15 @@ def fault_paths(rejected: DataFrame, key: str) -> set[tuple]:
     return {(row[key], fault["path"]) for row in records(rejected) for fault in row["faults"]}
 
 
+def exported_rows(workspace: Workspace, name: str) -> list[dict]:
+    """The latest export ``name`` as another program would read it: with Python's own CSV and JSON."""
+    rows = []
+    for part in sorted(Path(complete_versions(workspace.spark, workspace.path(f"exports/{name}"))[-1]).glob("part-*")):
+        with part.open(encoding="utf-8", newline="") as file:
+            rows += csv.DictReader(file) if part.suffix == ".csv" else map(json.loads, file)
+    return rows
+
+
 def run_sql(folder: str, query: str) -> tuple[list[str], list[dict]]:
     with duckdb.connect() as connection:
         for name in TABLES:
@@ -77,6 +106,7 @@ def assert_matches_sql(
 ) -> None:
     """The same rows in any order, apart from ``unstated`` columns and the layout of ``json_columns``."""
     columns, expected = run_sql(folder, query)
+    assert expected, "The statement returns nothing, so the comparison would prove nothing."
     stated = result.drop(*unstated)
     assert stated.columns == columns
     assert_same_rows(*([_with_parsed(row, json_columns) for row in rows] for rows in (records(stated), expected)))
