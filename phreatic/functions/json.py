@@ -25,19 +25,25 @@ def parse_json(text: ColumnOrName) -> Column:
     return F.get(F.filter(F.array(wrapped), lambda values: F.array_size(values) == 2), 0)[0]
 
 
-# The three ``*_sql`` functions map SQL for a variant to SQL for its typed value. They are text so
+# The ``*_sql`` functions map SQL for a variant to SQL that tests or reads it. They work on text so
 # that a whole document schema can be handed to Spark as one expression.
 
 
+def is_text_sql(value: str) -> str:
+    return f"schema_of_variant({value}) = 'STRING'"
+
+
+def is_number_sql(value: str) -> str:
+    is_numeral = f"left(schema_of_variant({value}), 7) IN ('BIGINT', 'DOUBLE', 'DECIMAL')"
+    return f"({is_numeral} OR cast({value} AS string) RLIKE r'{DECIMAL_TEXT}')"
+
+
 def text_sql(value: str) -> str:
-    return f"CASE WHEN schema_of_variant({value}) = 'STRING' THEN cast({value} AS string) END"
+    return f"CASE WHEN {is_text_sql(value)} THEN cast({value} AS string) END"
 
 
 def number_sql(value: str) -> str:
-    return f"""CASE
-        WHEN left(schema_of_variant({value}), 7) IN ('BIGINT', 'DOUBLE', 'DECIMAL')
-          OR cast({value} AS string) RLIKE r'{DECIMAL_TEXT}'
-        THEN try_cast({value} AS double) END"""
+    return f"CASE WHEN {is_number_sql(value)} THEN try_cast({value} AS double) END"
 
 
 def whole_sql(value: str) -> str:
@@ -77,8 +83,7 @@ def to_json(value: ColumnOrName) -> Column:
 
 def object_text(text: ColumnOrName) -> Column:
     """``text`` itself if it holds a JSON object, else ``{}``; safe to splice into other JSON."""
-    text = column(text)
-    return F.when(text.rlike(r"\A\s*+\{") & parse_json(text).isNotNull(), text).otherwise("{}")
+    return F.when(_is_object(column(text)), column(text)).otherwise("{}")
 
 
 def splice_json(fields: Column, **members: ColumnOrName) -> Column:
@@ -90,21 +95,24 @@ def splice_json(fields: Column, **members: ColumnOrName) -> Column:
 def patch_json(text: ColumnOrName, changes: Mapping[str, object]) -> Column:
     """The object in ``text`` with ``changes`` made and all other keys and values kept.
 
-    A change is a column (null is written as JSON null), ``REMOVE``, or a mapping of changes to the
-    object under that key, which is created if there is none.
+    A change is a text column (null is written as JSON null), ``REMOVE``, or a mapping of changes to the
+    object under that key, which is created if there is none. Changed keys move to the end.
     """
-    members = _members(column(text))
-    written = []
-    for key, change in changes.items():
-        if isinstance(change, Mapping):
-            written += [F.lit(key), patch_json(members[key], change)]
-        elif change is not REMOVE:
-            written += [F.lit(key), F.coalesce(_quoted(change), F.lit("null"))]
-    patched = F.map_filter(members, lambda key, _: ~key.isin(*changes))
-    if written:
-        patched = F.map_concat(patched, F.create_map(*written))
-    entries = F.transform(F.map_entries(patched), lambda e: F.concat(_quoted(e.key), F.lit(":"), e.value))
-    return F.concat(F.lit("{"), F.array_join(entries, ","), F.lit("}"))
+
+    def patched(members: Column) -> Column:
+        def written(key: str, change: Mapping | Column) -> Column:
+            if not isinstance(change, Mapping):
+                return _quoted(change)
+            current = F.try_element_at(F.filter(members, lambda member: member.key == key), F.lit(-1))
+            return patch_json(current.json, change)
+
+        kept = F.filter(members, lambda member: ~member.key.isin(*changes))
+        old = F.transform(kept, lambda member: F.concat(_quoted(member.key), F.lit(":"), member.json))
+        new = [F.concat(F.lit(f'"{key}":'), written(key, to)) for key, to in changes.items() if to is not REMOVE]
+        return F.concat(F.lit("{"), F.concat_ws(",", old, *new), F.lit("}"))
+
+    # As the one item of a list, the members are worked out once for all their uses.
+    return F.transform(F.array(_members(column(text))), patched)[0]
 
 
 def _value_sql(parsed: str, paths: tuple[str, ...]) -> str:
@@ -112,21 +120,25 @@ def _value_sql(parsed: str, paths: tuple[str, ...]) -> str:
     return f"coalesce({', '.join(found)})" if found else parsed
 
 
-def _quoted(value: Column) -> Column:
-    return F.to_json(value.cast("variant"))
+def _is_object(text: Column) -> Column:
+    return text.rlike(r"\A\s*+\{") & parse_json(text).isNotNull()
+
+
+def _quoted(text: Column) -> Column:
+    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
 
 
 def _members(text: Column) -> Column:
-    """The top-level members of an object, each as JSON text.
+    """The top-level members of an object in their order, each as its ``key`` and its ``json`` text.
 
-    A variant knows every value's type but writes ``2.0`` as ``2``. The plain reader keeps that
-    spelling but strips the quotes from strings. Its text is used wherever it means the same.
+    A variant would write ``2.0`` back as ``2``. Read as strings, values keep their form but text loses
+    its quotes, so the variants serve only to tell which values were text.
     """
 
-    def spelling(_: Column, value: Column, plain: Column) -> Column:
-        canonical = F.to_json(value)
-        return F.when(F.to_json(F.try_parse_json(plain)) == canonical, plain).otherwise(canonical)
+    def member(entry: Column, typed: Column) -> Column:
+        was_text = typed.try_cast("binary").isNotNull()
+        json = F.when(was_text | entry.value.isNull(), _quoted(entry.value)).otherwise(entry.value)
+        return F.struct(entry.key.alias("key"), json.alias("json"))
 
-    values = parse_json(text).try_cast("map<string,variant>")
-    members = F.map_zip_with(values, F.from_json(text, "map<string,string>"), spelling)
-    return F.coalesce(members, F.create_map().cast("map<string,string>"))
+    plain, typed = (F.from_json(text, f"map<string,{kind}>") for kind in ("string", "variant"))
+    return F.when(_is_object(text), F.zip_with(F.map_entries(plain), F.map_values(typed), member))

@@ -15,7 +15,8 @@ SECONDS_PER_DAY = 86_400
 YEAR_SHAPE = "[0-9]{4}"
 MONTH_SHAPE = "[0-9]{4}-[0-9]{2}"
 DATE_SHAPE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_CLOCK_SHAPE = DATE_SHAPE + "T[0-9]{2}:[0-9]{2}:[0-9]{2}"
+_REAL_YEAR = "(?!0000)"
+_CLOCK_SHAPE = _REAL_YEAR + DATE_SHAPE + "T[0-9]{2}:[0-9]{2}:[0-9]{2}"
 
 
 def has_shape(text: ColumnOrName, shape: str) -> Column:
@@ -40,12 +41,12 @@ def offset_time_seconds(text: ColumnOrName) -> Column:
 
 def full_date(text: ColumnOrName) -> Column:
     """The day in text that is exactly ``yyyy-MM-dd`` and exists, else null."""
-    return F.when(has_shape(text, DATE_SHAPE), column(text).try_cast("date"))
+    return F.when(has_shape(text, _REAL_YEAR + DATE_SHAPE), column(text).try_cast("date"))
 
 
 def first_day(text: ColumnOrName) -> Column:
     """Like ``full_date``, but ``yyyy-MM`` and ``yyyy`` count as their first day."""
-    return F.when(has_shape(text, YEAR_SHAPE + "(?:-[0-9]{2}){0,2}"), column(text).try_cast("date"))
+    return F.when(has_shape(text, _REAL_YEAR + YEAR_SHAPE + "(?:-[0-9]{2}){0,2}"), column(text).try_cast("date"))
 
 
 def utc_timestamp(seconds: ColumnOrName) -> Column:

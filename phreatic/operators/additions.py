@@ -13,9 +13,9 @@ from phreatic.functions.times import offset_time_seconds, utc_text
 from phreatic.operators.assembly import with_document
 from phreatic.operators.envelopes import DEFAULT_REGIME, wrap_tasks
 from phreatic.operators.faults import own_faults_sql
-from phreatic.operators.ordering import TASK_ROWS, aggregate_chunks, crowded_groups
+from phreatic.operators.ordering import TASK_ROWS, Share, aggregate_chunks, split_by_group_size
 from phreatic.operators.readings import pending
-from phreatic.operators.relational import evaluate_once, lookup, select_records
+from phreatic.operators.relational import evaluate_once, lookup, select_records, union_all
 from phreatic.operators.series import CONTROL_MEASUREMENT, METHOD_KEYS, REGULAR_MEASUREMENT
 from phreatic.schemas.documents import ADDITION
 
@@ -68,17 +68,17 @@ def level_chunks(
     """
     procedure = ["series_id", "procedure_no"]
     periods = routes.select(*procedure, "from_second", "to_second").distinct()
-    due = due_readings(readings, periods).withColumn("reading", compact_reading()).select(*procedure, "reading.*")
-    chunks = aggregate_chunks(
-        due,
-        keys=procedure,
-        order=["second", "reading_id"],
-        size=chunk_size,
-        aggregates=[F.sort_array(F.collect_list(F.struct(*due.drop(*procedure).columns))).alias("readings")],
-        crowded=crowded_groups(readings, ["series_id"], task_rows),
-    )
+
+    def chunks_of(share: Share) -> DataFrame:
+        due = due_readings(share.rows, periods).withColumn("reading", compact_reading()).select(*procedure, "reading.*")
+        listed = F.sort_array(F.collect_list(F.struct(*due.drop(*procedure).columns))).alias("readings")
+        chunks = aggregate_chunks(Share(due, share.crowded), procedure, ["second", "reading_id"], chunk_size, listed)
+        return chunks.join(routes, procedure)
+
+    # Counting raw rows per series reads one column, and lets each share parse only its own readings.
+    shares = split_by_group_size(readings, ["series_id"], task_rows)
     first, last = F.element_at("readings", 1), F.element_at("readings", -1)
-    described = chunks.join(routes, procedure).select(
+    described = union_all(map(chunks_of, shares)).select(
         *routes.columns,
         "chunk_no",
         # The content is part of the id: once readings are marked, other readings take their chunk number.

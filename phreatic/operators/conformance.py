@@ -8,7 +8,7 @@ a document is handled where it lies, without a shuffle.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from phreatic.functions.json import either_spelling, number_sql, text_sql, whole_sql
+from phreatic.functions.json import either_spelling, is_number_sql, is_text_sql, number_sql, text_sql, whole_sql
 from phreatic.operators.assembly import per_kind
 from phreatic.operators.faults import (
     NO_FAULTS_SQL,
@@ -26,7 +26,7 @@ _READERS = {
     "text": text_sql,
     "number": number_sql,
     "whole": whole_sql,
-    "text_or_number": lambda v: f"if({number_sql(v)} IS NULL, {text_sql(v)}, cast({v} AS string))",
+    "text_or_number": lambda v: f"if({is_text_sql(v)} OR {is_number_sql(v)}, cast({v} AS string), NULL)",
     "text_or_whole": lambda v: f"coalesce({text_sql(v)}, cast({whole_sql(v)} AS string))",
 }
 
@@ -93,20 +93,23 @@ def _record_faults(record: Record, holder: str, depth: int) -> str:
     return f"concat({', '.join([own_faults_sql(codes), *deeper])})"
 
 
+def _fits(shape: Record | ListOf | Scalar, value: str) -> str:
+    """Whether a variant has the right JSON type, found without converting it where that is possible."""
+    if not isinstance(shape, Scalar):
+        return f"try_cast({value} AS {'array<struct<>>' if isinstance(shape, ListOf) else 'struct<>'}) IS NOT NULL"
+    quick_test = {"text": is_text_sql, "number": is_number_sql}.get(shape.name)
+    return quick_test(value) if quick_test else f"{_READERS[shape.name](value)} IS NOT NULL"
+
+
 def _fault_code(field: Field, value: str) -> str:
     shape = field.shape
-    if isinstance(shape, Scalar):
-        typed = _READERS[shape.name](value)
-    else:
-        # Casting to an empty struct tells the JSON type without copying what is inside.
-        typed = f"try_cast({value} AS {'array<struct<>>' if isinstance(shape, ListOf) else 'struct<>'})"
     cases = [
         (f"{value} IS NULL", "NULL" if field.may_be_absent else "'missing'"),
         (f"is_variant_null({value})", "NULL" if field.may_be_null else "'null'"),
-        (f"{typed} IS NULL", "'type'"),
+        (f"NOT ({_fits(shape, value)})", "'type'"),
     ]
     if isinstance(shape, Scalar) and shape.choices:
-        cases.append((f"{typed} NOT IN ({', '.join(map(repr, shape.choices))})", "'enum'"))
+        cases.append((f"cast({value} AS string) NOT IN ({', '.join(map(repr, shape.choices))})", "'enum'"))
     return "CASE " + " ".join(f"WHEN {condition} THEN {code}" for condition, code in cases) + " END"
 
 
@@ -116,11 +119,10 @@ def _faults_inside(shape: Record | ListOf, value: str, depth: int) -> str:
         faults = f"if({inner} IS NULL, {NO_FAULTS_SQL}, {_record_faults(shape, inner, depth + 1)})"
         return _let(inner, _members(shape, value), faults)
     if isinstance(shape.item, Record):
-        typed, inside = inner, _record_faults(shape.item, inner, depth + 1)
+        fits, inside = f"{inner} IS NOT NULL", _record_faults(shape.item, inner, depth + 1)
     else:
-        typed, inside = _READERS[shape.item.name](inner), NO_FAULTS_SQL
-    faults = f"if({typed} IS NULL, {self_fault_sql('type')}, {inside})"
-    return item_faults_sql(_members(shape, value), inner, faults)
+        fits, inside = _fits(shape.item, inner), NO_FAULTS_SQL
+    return item_faults_sql(_members(shape, value), inner, f"if({fits}, {inside}, {self_fault_sql('type')})")
 
 
 def _typed_record(record: Record, holder: str, depth: int) -> str:

@@ -76,8 +76,9 @@ def acknowledged_ids(readings: DataFrame, series: DataFrame, locations: DataFram
 
 
 def mark_delivered(readings: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of the listed readings, copies included, marked as delivered."""
-    return readings.join(ids, "reading_id", "left_semi").withColumn("validation_code", F.lit(DELIVERED))
+    """The unmarked rows of the listed readings, copies included, marked as delivered."""
+    listed = readings.where(~is_marked()).join(ids, "reading_id", "left_semi")
+    return listed.withColumn("validation_code", F.lit(DELIVERED))
 
 
 def reconcile_readings(readings: DataFrame, series: DataFrame, locations: DataFrame, tasks: DataFrame) -> DataFrame:

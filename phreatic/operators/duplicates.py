@@ -8,8 +8,9 @@ from phreatic.functions.json import REMOVE, json_text, object_text, parse_json,
 from phreatic.functions.text import list_text
 from phreatic.operators.dossiers import OBJECT_ID, parse_lists
 from phreatic.operators.envelopes import outbox_rows, task_payload
+from phreatic.operators.faults import Checked, fault
 from phreatic.operators.graph import connected_components, follow_pointers
-from phreatic.operators.ordering import aggregate_chunks
+from phreatic.operators.ordering import aggregate_chunks, split_by_group_size
 from phreatic.operators.relational import evaluate_once, first_per_key, lookup, select_records, union_all
 from phreatic.operators.task_log import OWN_CORRECTION, additions, reset_tasks
 from phreatic.sources.files import materialize
@@ -31,15 +32,30 @@ def listed_ids(sheet: DataFrame) -> DataFrame:
     return items.select("row_no", F.col("item_no").cast("bigint"), "target_id", "current_id")
 
 
-def plan_merges(sheet: DataFrame, dossiers: DataFrame, tasks: DataFrame) -> DataFrame:
-    """One row per dossier to retire: whether it has observations to move, and in how many tasks."""
+def listed_merges(sheet: DataFrame) -> DataFrame:
+    """The merges as the sheet has them: each later item of a list into its first."""
+    return listed_ids(sheet).where("item_no > 0")
+
+
+def settled_merges(sheet: DataFrame) -> Checked:
+    """One merge per retired dossier, straight into the one that finally stays. Cycles are rejected."""
+    first_listed = _first_merges(sheet)
+    chains = first_listed.join(resolve_chains(sheet), "current_id")
+    return Checked(
+        chains.where("NOT in_cycle").selectExpr(*MERGE_KEY, "final_target AS target_id", "current_id"),
+        chains.where("in_cycle").select(*first_listed.columns, fault("bro_ids", "cycle").alias("faults")),
+    )
+
+
+def plan_merges(merges: DataFrame, dossiers: DataFrame, tasks: DataFrame) -> DataFrame:
+    """For each merge: whether the dossier to retire has observations to move, and in how many tasks."""
     logged = additions(tasks).groupBy("bro_id").agg(F.count("*").alias("logged"))
     filled = (
         dossiers.where(F.array_size("observations") > 0)
         .join(logged, "bro_id", "left")
         .select(F.col("bro_id").alias("current_id"), F.zeroifnull("logged").alias("logged"))
     )
-    return lookup(listed_ids(sheet).where("item_no > 0"), filled, "current_id", "left").select(
+    return lookup(merges, filled, "current_id", "left").select(
         *MERGE_KEY,
         "target_id",
         "current_id",
@@ -112,19 +128,24 @@ def merge_worklist(surplus: DataFrame, ids_per_cell: int = IDS_PER_CELL) -> Data
     the same result.
     """
     retired = F.sort_array(F.collect_list("bro_id")).alias("retired")
-    lists = aggregate_chunks(surplus.select("target_id", "bro_id"), ["target_id"], ["bro_id"], ids_per_cell, [retired])
+    shares = split_by_group_size(surplus.select("target_id", "bro_id"), ["target_id"])
+    lists = union_all(aggregate_chunks(share, ["target_id"], ["bro_id"], ids_per_cell, retired) for share in shares)
     return lists.select(list_text(F.array_prepend("retired", F.col("target_id"))).alias("bro_ids"))
 
 
 def resolve_chains(sheet: DataFrame) -> DataFrame:
     """For each retired dossier, the one that finally stays once all listed merges are made."""
-    merges = first_per_key(listed_ids(sheet).where("current_id <> target_id"), ["current_id"], "row_no")
-    direct = materialize(merges.selectExpr("current_id AS node", "target_id AS target"))
+    direct = materialize(_first_merges(sheet).selectExpr("current_id AS node", "target_id AS target"))
     return direct.join(follow_pointers(direct), "node").selectExpr(
         "node AS current_id", "target AS direct_target", "root AS final_target", "hops", "root IS NULL AS in_cycle"
     )
 
 
+def _first_merges(sheet: DataFrame) -> DataFrame:
+    """Of a dossier that is listed to go several ways, the first listing stands."""
+    return first_per_key(listed_ids(sheet).where("current_id <> target_id"), ["current_id"], F.struct(MERGE_KEY))
+
+
 def suspect_groups(dossiers: DataFrame, sheet: DataFrame) -> DataFrame:
     """Each level dossier with its group: all that it is tied to by tube, by name or by the worklist."""
     level = select_records(dossiers, bro_domain="GLD").select("bro_id", *_SAME_TUBE, OBJECT_ID)

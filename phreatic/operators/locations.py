@@ -5,13 +5,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from phreatic.functions.columns import first_match, is_true
+from phreatic.functions.columns import first_match, is_true, length_or_zero
 from phreatic.functions.json import json_text, json_whole, parse_json, patch_json
 from phreatic.functions.text import has_text, location_code
 from phreatic.operators.faults import fault
+from phreatic.operators.readings import pending
 from phreatic.operators.relational import evaluate_once, first_per_key, lookup, select_records
-from phreatic.operators.series import DOSSIER_KEY
+from phreatic.operators.series import DOSSIER_KEY, is_level_series
 from phreatic.operators.task_log import task_order
+from phreatic.sources.files import materialize
 
 # The keys under ``bro`` that hold a dossier id, and the quality regime that dossier should have.
 IMBRO_KEY, IMBRO_A_KEY = "gldIdImbro", "gldIdImbroA"
@@ -100,6 +102,36 @@ def audit_dossier_ids(locations: DataFrame, dossiers: DataFrame) -> DataFrame:
     )
 
 
+def propose_dossiers(locations: DataFrame, series: DataFrame, readings: DataFrame, dossiers: DataFrame) -> DataFrame:
+    """What to do for each code whose readings wait because its first location names no dossier.
+
+    If the registry has open IMBRO dossiers under that code, the ``action`` is to ``note`` the fullest,
+    then lowest, as ``bro_id``. Otherwise it is to ``start`` one.
+    """
+    firsts = with_noted_ids(first_per_key(locations.dropna(subset="code"), ["code"], "uuid"), noted=DOSSIER_KEY)
+    lacking = firsts.where(~has_text("noted")).selectExpr("uuid AS location_uuid", "code")
+    level_series = series.where(is_level_series()).selectExpr("series_id", "location_code AS code")
+    blocked = materialize(lookup(level_series, lacking, "code"))
+    waiting = (
+        pending(readings.join(blocked, "series_id"))
+        .groupBy("location_uuid", "code")
+        .agg(F.count_distinct("reading_id").alias("waiting_readings"))
+    )
+    usable = select_records(dossiers, bro_domain="GLD", quality_regime=KEY_REGIMES[DOSSIER_KEY])
+    best = F.min_by("bro_id", F.struct(-length_or_zero("observations"), "bro_id"))
+    candidates = (
+        usable.where("closed_on IS NULL")
+        .groupBy(F.col("object_id_accountable_party").alias("code"))
+        .agg(best.alias("bro_id"), F.count("*").alias("candidates"))
+    )
+    return waiting.join(candidates, "code", "left").select(
+        *waiting.columns,
+        F.when(F.col("bro_id").isNull(), "start").otherwise("note").alias("action"),
+        "bro_id",
+        F.zeroifnull("candidates").alias("candidate_count"),
+    )
+
+
 def _first_with_code(locations: DataFrame, per_code: DataFrame) -> DataFrame:
     return first_per_key(locations.dropna(subset="code"), ["code"], "uuid").join(per_code, "code")
 

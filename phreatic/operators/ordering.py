@@ -1,6 +1,7 @@
 """Operations that follow an order within a group, without sending a large group to one task."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,54 +13,48 @@ TASK_ROWS = 200_000
 """The largest group that is sorted by a single task."""
 
 
-def crowded_groups(rows: DataFrame, keys: Sequence[str], task_rows: int = TASK_ROWS) -> DataFrame:
-    """The keys that have more than ``task_rows`` rows."""
-    return rows.groupBy(*keys).count().where(F.col("count") > task_rows).select(*keys)
+class Share(NamedTuple):
+    """Whole groups of a table: either those that fit a task each, or the ``crowded`` ones."""
 
+    rows: DataFrame
+    crowded: bool
 
-def number_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], crowded: DataFrame | None = None
-) -> DataFrame:
-    """Add ``position``: each row's place within its non-null ``keys`` by ``order``, from 0.
 
-    ``crowded`` lists the groups to spread over many tasks, by some or all of the keys. It affects only
-    the speed; pass it when it can be had more cheaply than by counting ``rows``.
-    """
-    return union_all(_numbered_parts(rows, keys, order, crowded))
+def split_by_group_size(rows: DataFrame, keys: Sequence[str], task_rows: int = TASK_ROWS) -> list[Share]:
+    """Separate the groups of more than ``task_rows`` rows, if there are any, from the others."""
+    keys = list(keys)
+    crowded = materialize(rows.groupBy(keys).count().where(F.col("count") > task_rows).select(keys))
+    if crowded.isEmpty():
+        return [Share(rows, crowded=False)]
+    return [
+        Share(rows.join(crowded, keys, "left_anti"), crowded=False),
+        Share(rows.join(crowded, keys, "left_semi"), crowded=True),
+    ]
+
+
+def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], task_rows: int = TASK_ROWS) -> DataFrame:
+    """Add ``position``: each row's place within its non-null ``keys`` by ``order``, from 0."""
+    return union_all(_numbered(share, keys, order) for share in split_by_group_size(rows, keys, task_rows))
 
 
 def aggregate_chunks(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    size: int,
-    aggregates: Sequence[Column],
-    crowded: DataFrame | None = None,
+    share: Share, keys: Sequence[str], order: Sequence[str], size: int, *aggregates: Column
 ) -> DataFrame:
     """Cut each group into consecutive chunks of ``size`` rows; one row per key and ``chunk_no``.
 
-    An ordinary group is numbered and aggregated within one shuffle. See ``number_rows`` for ``crowded``.
+    Groups that are not crowded are numbered and aggregated within one shuffle.
     """
     if size < 1:
         raise ValueError(f"A chunk must hold at least one row, not {size}.")
     chunk_no = F.expr(f"position div {size}").alias("chunk_no")
-    parts = _numbered_parts(rows, keys, order, crowded)
-    return union_all(part.groupBy(*keys, chunk_no).agg(*aggregates) for part in parts)
+    return _numbered(share, keys, order).groupBy(*keys, chunk_no).agg(*aggregates)
 
 
-def _numbered_parts(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], crowded: DataFrame | None
-) -> list[DataFrame]:
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint") - 1
-    if crowded is None:
-        crowded = crowded_groups(rows, keys)
-    crowded = materialize(crowded)
-    if crowded.isEmpty():
-        return [rows.withColumn("position", position)]
-    return [
-        rows.join(crowded, crowded.columns, "left_anti").withColumn("position", position),
-        _number_across_tasks(rows.join(crowded, crowded.columns, "left_semi"), keys, order),
-    ]
+def _numbered(share: Share, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    if share.crowded:
+        return _number_across_tasks(share.rows, keys, order)
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return share.rows.withColumn("position", number.cast("bigint") - 1)
 
 
 def _number_across_tasks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

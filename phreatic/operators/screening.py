@@ -1,11 +1,11 @@
 """Models that learn from past verdicts which readings and tasks deserve a look before they are sent.
 
-Both describe a row by a few categorical ``traits``. Training rows with the same traits and label are
-counted first, so the fit runs on a weighted summary instead of on the whole history.
+Both describe a row by a few categorical ``traits`` and are naive Bayes classifiers. Such a model is
+made of counts: it takes one pass over the history, and comes out the same however that is partitioned.
 """
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from phreatic.functions.columns import first_match
 from phreatic.functions.json import either_spelling, json_text, parse_json
 from phreatic.functions.pairs import is_rejected
-from phreatic.functions.times import SECONDS_PER_DAY, full_date, utc_timestamp
+from phreatic.functions.times import SECONDS_PER_DAY, utc_timestamp
 from phreatic.operators.hydrographs import measured
 from phreatic.operators.readings import in_series
 from phreatic.operators.relational import evaluate_once, lookup
@@ -64,28 +64,23 @@ def reading_traits(readings: DataFrame, series: DataFrame) -> DataFrame:
 
 def task_traits(tasks: DataFrame) -> DataFrame:
     """Per task: its time ``at``, its ``label`` and ``traits`` that were known before it was sent."""
-    parsed = evaluate_once(tasks, meta=parse_json("metadata"), document=parse_json("sourcedocument_data"))
-    event_day = full_date(json_text("document", *either_spelling("event_date")))
+    parsed = evaluate_once(tasks, parsed=parse_json("metadata"))
     traits = _traits(
         **{name: F.col(name) for name in ("data_owner", "bro_domain", "registration_type", "request_type")},
-        regime=json_text("meta", *either_spelling("quality_regime")),
-        reason=json_text("meta", *either_spelling("correction_reason")),
-        readable=F.col("document").isNotNull(),
-        size=_magnitude(F.octet_length("sourcedocument_data")),
-        delay=_magnitude(F.date_diff(F.col("created_at").cast("date"), event_day)),
+        regime=json_text("parsed", *either_spelling("quality_regime")),
     )
     label = first_match([(F.col("status") == "FAILED", 1), (F.col("status").isin(*ACCEPTED), 0)]).cast("bigint")
     return parsed.select("uuid", F.col("created_at").alias("at"), label.alias("label"), traits.alias("traits"))
 
 
-def fit_model(history: DataFrame, regularization: float) -> PipelineModel:
-    """A logistic regression of ``label`` on hashed ``traits``; unlabelled rows are ignored."""
+def fit_model(history: DataFrame) -> PipelineModel:
+    """A classifier of ``label`` from hashed ``traits``; unlabelled rows are ignored."""
     counted = history.dropna(subset="label").groupBy("traits", "label").agg(F.count("*").alias("weight"))
     # One blank example of each label keeps the fit defined when the history lacks a label, or is empty.
     prior = history.sparkSession.range(0, 2, numPartitions=1).selectExpr("array()", "id", "1L")
     stages = [
         HashingTF(inputCol="traits", outputCol="features", numFeatures=TRAIT_BUCKETS),
-        LogisticRegression(weightCol="weight", regParam=regularization, standardization=False, maxIter=30),
+        NaiveBayes(weightCol="weight"),
     ]
     return Pipeline(stages=stages).fit(materialize(counted.union(prior)))
 

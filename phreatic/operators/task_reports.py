@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from phreatic.functions.columns import first_match
+from phreatic.functions.json import either_spelling, json_text, parse_json
 from phreatic.functions.text import has_text, list_items
 from phreatic.operators.relational import evaluate_once, lookup
-from phreatic.operators.task_log import OPEN, additions, with_pair_count
+from phreatic.operators.task_log import ACCEPTED, OPEN, additions, current_status, task_order, with_pair_count
 
 SKETCH_BITS = 14
 """A sketch of 2**14 registers estimates within about one percent, in 8 kB."""
@@ -97,6 +99,61 @@ def failure_causes(tasks: DataFrame) -> DataFrame:
     return lookup(causes, ranks, "task_count").select(*causes.columns, "cause_rank")
 
 
+def unsettled_tasks(tasks: DataFrame, polls: DataFrame) -> DataFrame:
+    """The tasks about which the sender, going by its last poll, knows less or other than the log.
+
+    ``outcome_missed`` is the one that causes repeats: the sender stopped asking while the task was
+    open, so it never marked what the task delivered.
+    """
+    polled = current_status(polls).selectExpr("task_uuid AS uuid", "status AS polled_status", "is_open", "last_seen")
+    finding = first_match(
+        [
+            (F.col("status").isNull(), "not_in_log"),
+            (F.col("polled_status").isNull(), "never_polled"),
+            (F.col("is_open") & F.col("status").isin(*OPEN), "still_open"),
+            (F.col("is_open"), "outcome_missed"),
+            (F.col("status") != F.col("polled_status"), "outcome_changed"),
+        ]
+    )
+    compared = tasks.join(polled, "uuid", "full").withColumn("finding", finding).dropna(subset="finding")
+    return compared.select("uuid", "registration_type", "finding", "status", "polled_status", "last_seen")
+
+
+def event_deliveries(changes: DataFrame, tasks: DataFrame) -> DataFrame:
+    """How far each well event in the change log got: delivered, in progress, failed or not sent.
+
+    An event is a well, a kind and a date. Its tasks are matched by the well that their metadata
+    addresses, because the log's own ``bro_id`` is often empty for a task that has not succeeded.
+    """
+    key = ["bro_id", "kind", "event_date"]
+    events = changes.where(F.col("kind").startswith("GMW_")).dropna(subset="event_date")
+    sent = tasks.where(F.col("registration_type").startswith("GMW_") & ~F.col("request_type").eqNullSafe("delete"))
+    attempts = (
+        evaluate_once(sent, meta=parse_json("metadata"), document=parse_json("sourcedocument_data"))
+        .groupBy(
+            json_text("meta", *either_spelling("bro_id")).alias("bro_id"),
+            F.col("registration_type").alias("kind"),
+            json_text("document", *either_spelling("event_date")).alias("event_date"),
+        )
+        .agg(
+            F.count("*").alias("attempts"),
+            F.bool_or(F.col("status").isin(*ACCEPTED)).alias("accepted"),
+            F.bool_or(F.col("status").isin(*OPEN)).alias("open"),
+            F.max(task_order())["uuid"].alias("last_task_uuid"),
+        )
+    )
+    state = first_match(
+        [(F.col("attempts").isNull(), "not_sent"), (F.col("accepted"), "delivered"), (F.col("open"), "in_progress")],
+        "failed",
+    )
+    return (
+        events.groupBy(key)
+        .agg(F.min("recorded_at").alias("recorded_at"))
+        .join(attempts, key, "left")
+        .select(*key, "recorded_at", state.alias("state"), F.zeroifnull("attempts").alias("attempts"), "last_task_uuid")
+    )
+
+
 def dossier_sketches(tasks: DataFrame) -> DataFrame:
     """Per owner and year: the completed additions, and a mergeable sketch of their dossiers."""
     return (

@@ -8,7 +8,13 @@ from phreatic.plans.common import worklist
 from phreatic.sources.files import materialize
 from phreatic.workspace import Workspace
 
-__all__ = ["audit_location_dossier_ids", "backfill_ids_by_code", "backfill_ids_by_regime", "repoint_merged_locations"]
+__all__ = [
+    "audit_location_dossier_ids",
+    "backfill_ids_by_code",
+    "backfill_ids_by_regime",
+    "propose_location_dossiers",
+    "repoint_merged_locations",
+]
 
 
 def backfill_ids_by_regime(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -52,6 +58,20 @@ def audit_location_dossier_ids(spark: SparkSession, data_dir: str, out_dir: str
     return locations.audit_dossier_ids(workspace.table("locations"), workspace.table("dossiers"))
 
 
+def propose_location_dossiers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Find the locations whose readings wait for a dossier id, and the registered dossier that fits each.
+
+    The dossiers found go to the export ``ids``, a sheet that ``backfill_ids_by_code`` takes once
+    somebody has looked it over. The other locations need a dossier to be started.
+    """
+    workspace = Workspace(spark, data_dir, out_dir)
+    proposed = locations.propose_dossiers(*map(workspace.table, ["locations", "level_series", "readings", "dossiers"]))
+    proposals = workspace.publish("dossier_proposals", proposed)
+    ids = proposals.where("action = 'note'").selectExpr("code AS object_id_accountable_party", "bro_id")
+    workspace.export("ids", ids)
+    return proposals
+
+
 def _store(workspace: Workspace, updated: DataFrame) -> DataFrame:
     updated = materialize(updated)
     store = workspace.working_copy("locations")

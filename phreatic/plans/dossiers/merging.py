@@ -9,13 +9,14 @@ from phreatic.functions.json import json_text, parse_json
 from phreatic.operators import duplicates
 from phreatic.operators.dossiers import parse_lists
 from phreatic.operators.relational import evaluate_once
-from phreatic.plans.common import worklist
+from phreatic.plans.common import keep_valid, worklist
 from phreatic.sources.files import materialize
 from phreatic.workspace import Workspace
 
 __all__ = [
     "duplicate_dossier_groups",
     "find_duplicate_dossiers",
+    "merge_dossier_chains",
     "merge_duplicate_dossiers",
     "reassign_additions",
     "resolve_dossier_chains",
@@ -34,15 +35,23 @@ def merge_duplicate_dossiers(
     Malformed lists are quarantined.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    lists, tasks = worklist(workspace, "duplicates", sheet), workspace.table("upload_tasks")
+    lists = worklist(workspace, "duplicates", sheet)
     workspace.quarantine("duplicate_lists", parse_lists(lists, "bro_ids").rejected)
-    merges = workspace.publish("merges", duplicates.plan_merges(lists, workspace.table("dossiers"), tasks))
-    workspace.outbox().add(duplicates.replay_outbox_rows(duplicates.replay_additions(merges, tasks)))
-    workspace.export("retired_ids", merges.select(F.col("current_id").alias("broId")))
-    counts = merges.agg(*(F.count_if(F.col("action") == action).alias(action) for action in ("moved", "skipped")))
-    summary = workspace.publish("merge_summary", counts).first()
-    logger.info("Moving %d dossiers; skipped %d that have no observations.", summary.moved, summary.skipped)
-    return merges
+    return _merge(workspace, duplicates.listed_merges(lists))
+
+
+def merge_dossier_chains(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, sheet: str | None = None
+) -> DataFrame:
+    """Merge like ``merge_duplicate_dossiers``, but each dossier once and into the one that finally stays.
+
+    Use this when lists overlap: it never moves observations into a dossier that is itself retired.
+    Dossiers whose merges run in a circle are left alone and quarantined.
+    """
+    workspace = Workspace(spark, data_dir, out_dir)
+    lists = worklist(workspace, "duplicates", sheet)
+    workspace.quarantine("duplicate_lists", parse_lists(lists, "bro_ids").rejected)
+    return _merge(workspace, keep_valid(workspace, "merge_cycles", duplicates.settled_merges(lists)))
 
 
 def reassign_additions(
@@ -51,7 +60,8 @@ def reassign_additions(
     """Queue and return the two tasks that move each addition out of a retired dossier: delete, then register."""
     workspace = Workspace(spark, data_dir, out_dir)
     tasks = workspace.table("upload_tasks")
-    merges = duplicates.plan_merges(worklist(workspace, "duplicates", sheet), workspace.table("dossiers"), tasks)
+    listed = duplicates.listed_merges(worklist(workspace, "duplicates", sheet))
+    merges = duplicates.plan_merges(listed, workspace.table("dossiers"), tasks)
     replays = materialize(duplicates.replay_additions(materialize(merges), tasks))
     workspace.outbox().add(duplicates.replay_outbox_rows(replays))
     return evaluate_once(replays, parsed=parse_json("metadata")).select(
@@ -95,3 +105,14 @@ def duplicate_dossier_groups(
     """Gather level dossiers into groups of suspected duplicates; one that spans tubes is unsafe to merge."""
     workspace = Workspace(spark, data_dir, out_dir)
     return duplicates.suspect_groups(workspace.table("dossiers"), worklist(workspace, "duplicates", sheet))
+
+
+def _merge(workspace: Workspace, wanted: DataFrame) -> DataFrame:
+    tasks = workspace.table("upload_tasks")
+    merges = workspace.publish("merges", duplicates.plan_merges(wanted, workspace.table("dossiers"), tasks))
+    workspace.outbox().add(duplicates.replay_outbox_rows(duplicates.replay_additions(merges, tasks)))
+    workspace.export("retired_ids", merges.select(F.col("current_id").alias("broId")))
+    counts = merges.agg(*(F.count_if(F.col("action") == action).alias(action) for action in ("moved", "skipped")))
+    summary = workspace.publish("merge_summary", counts).first()
+    logger.info("Moving %d dossiers; skipped %d that have no observations.", summary.moved, summary.skipped)
+    return merges

@@ -20,7 +20,7 @@ def learn_reading_rejection(
     """Learn which sensor readings were rejected before ``cutoff``, and score all later ones for review."""
     workspace = Workspace(spark, data_dir, out_dir)
     described = screening.reading_traits(workspace.table("readings"), workspace.table("level_series"))
-    return _learn_and_score(workspace, "reading_rejection", described, cutoff, regularization=1e-5)
+    return _learn_and_score(workspace, "reading_rejection", described, cutoff)
 
 
 def learn_task_failure(
@@ -29,17 +29,15 @@ def learn_task_failure(
     """Learn which tasks failed before ``cutoff``, and score all later ones by their risk of failing."""
     workspace = Workspace(spark, data_dir, out_dir)
     described = screening.task_traits(workspace.table("upload_tasks"))
-    return _learn_and_score(workspace, "task_failure", described, cutoff, regularization=1e-2)
+    return _learn_and_score(workspace, "task_failure", described, cutoff)
 
 
-def _learn_and_score(
-    workspace: Workspace, name: str, described: DataFrame, cutoff: str, regularization: float
-) -> DataFrame:
+def _learn_and_score(workspace: Workspace, name: str, described: DataFrame, cutoff: str) -> DataFrame:
     """Write the model to ``models/<name>``, and the tables ``<name>_scores`` and ``<name>_quality``."""
     described = materialize(described)
     is_history = F.col("at") < F.lit(cutoff).cast("timestamp_ntz")
     model_path = next_version(workspace.spark, workspace.path(f"models/{name}"))
-    screening.fit_model(described.where(is_history), regularization).save(model_path)
+    screening.fit_model(described.where(is_history)).save(model_path)
     stored_model = PipelineModel.load(model_path)
     scored = workspace.publish(f"{name}_scores", screening.score(stored_model, described.where(~is_history)))
     workspace.publish(f"{name}_quality", screening.model_quality(scored).withColumn("model", F.lit(model_path)))

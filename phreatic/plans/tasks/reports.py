@@ -5,7 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from phreatic.operators import task_log, task_reports
 from phreatic.workspace import Workspace
 
-__all__ = ["approx_delivered_dossiers", "delivered_totals", "delivery_report", "task_failure_causes", "task_outcomes"]
+__all__ = [
+    "approx_delivered_dossiers",
+    "delivered_totals",
+    "delivery_report",
+    "reconcile_task_polls",
+    "task_failure_causes",
+    "task_outcomes",
+    "track_event_deliveries",
+]
 
 
 def delivered_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -30,6 +38,18 @@ def task_outcomes(
     return task_log.task_outcomes(Workspace(spark, data_dir, out_dir).table("task_polls"), wait_seconds)
 
 
+def reconcile_task_polls(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Find the tasks that need polling again: still open, never polled, or ended unseen by their sender."""
+    workspace = Workspace(spark, data_dir, out_dir)
+    return task_reports.unsettled_tasks(workspace.table("upload_tasks"), workspace.table("task_polls"))
+
+
+def track_event_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Say for each well event in the change log whether it was delivered, is under way, failed or was never sent."""
+    workspace = Workspace(spark, data_dir, out_dir)
+    return task_reports.event_deliveries(workspace.table("change_log"), workspace.table("upload_tasks"))
+
+
 def approx_delivered_dossiers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Estimate how many dossiers received readings per owner and year, per owner, and in all.
 

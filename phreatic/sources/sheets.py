@@ -10,7 +10,8 @@ from phreatic.sources.files import materialize, reader
 
 _ROW_NO = SheetColumn("row_no", "row_no")
 _RAGGED = "_ragged_row"
-_NUMBER_CELL = r"\A\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*\z"
+# Spark's own cast would also take "5d" and hexadecimal text for numbers.
+_NUMBER_CELL = r"\A\s*[+-]?(?:[0-9.]+(?:[eE][+-]?[0-9]+)?|NaN|Infinity)\s*\z"
 
 
 def read_sheet(spark: SparkSession, path: str, sheet: Sheet) -> Checked:

@@ -18,6 +18,7 @@ UNSTATED_COLUMNS = {
     "deliver_level_additions": ["task_id"],
     "bundle_level_upload": ["bundle_id"],
     "bundle_sample_upload": ["bundle_id"],
+    "conform_addition_documents": ["observation_id", "observation_process_id", "measurement_timeseries_id"],
     "backfill_ids_by_regime": ["extra_metadata"],
 }
 JSON_COLUMNS = {
@@ -31,7 +32,7 @@ JSON_COLUMNS = {
 UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow|ExistingRDD|CollectLimit")
 
 # These gather partial totals, or the distinct values of a count, in one task. No job gathers rows there.
-GATHER_TOTALS = {"delivered_totals", "merge_duplicate_dossiers", "task_failure_causes"}
+GATHER_TOTALS = {"delivered_totals", "merge_dossier_chains", "merge_duplicate_dossiers", "task_failure_causes"}
 
 
 @pytest.fixture(scope="module")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from phreatic.operators import graph, ordering
-from phreatic.operators.relational import evaluate_once, first_per_key, lookup, meeting_keys, select_records
+from phreatic.operators.relational import evaluate_once, first_per_key, lookup, meeting_keys, select_records, union_all
 from phreatic.sources.files import materialize
 from tests.support import keyed, physical_plan, settings
 
@@ -80,7 +80,7 @@ def test_rows_are_numbered_alike_however_groups_are_spread(spark, chance, task_r
     data = [(hot_key(chance), chance.randrange(400)) for _ in range(1500)] + [(0, 123)] * 700
     chance.shuffle(data)
     rows = spark.createDataFrame(data, "k int, t int")
-    numbered = ordering.number_rows(rows, ["k"], ["t"], ordering.crowded_groups(rows, ["k"], task_rows))
+    numbered = ordering.number_rows(rows, ["k"], ["t"], task_rows)
     expected = [(k, t, n) for k in range(12) for n, t in enumerate(sorted(t for key, t in data if key == k))]
     assert tuples(numbered) == sorted(expected, key=repr)
 
@@ -88,7 +88,7 @@ def test_rows_are_numbered_alike_however_groups_are_spread(spark, chance, task_r
 def test_even_a_group_of_exact_copies_is_numbered_by_several_tasks(spark):
     rows = materialize(spark.range(0, 40_000, numPartitions=8).selectExpr("1 AS k", "5 AS t"))
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        numbered = ordering.number_rows(rows, ["k"], ["t"], ordering.crowded_groups(rows, ["k"], 100))
+        numbered = ordering.number_rows(rows, ["k"], ["t"], task_rows=100)
         placed = numbered.select("position", F.spark_partition_id().alias("task")).collect()
     assert sorted(row.position for row in placed) == list(range(40_000))
     assert max(Counter(row.task for row in placed).values()) <= 20_000
@@ -98,15 +98,15 @@ def test_even_a_group_of_exact_copies_is_numbered_by_several_tasks(spark):
 def test_chunks_are_full_except_the_last(spark, task_rows):
     rows = spark.createDataFrame([(size, n) for size in (1, 4, 5, 13) for n in range(size)], "k int, t int")
     members = F.sort_array(F.collect_list("t"))
-    crowded = ordering.crowded_groups(rows, ["k"], task_rows)
-    chunks = ordering.aggregate_chunks(rows, ["k"], ["t"], 4, [members], crowded)
+    shares = ordering.split_by_group_size(rows, ["k"], task_rows)
+    chunks = union_all(ordering.aggregate_chunks(share, ["k"], ["t"], 4, members) for share in shares)
     expected = [(k, start // 4, list(range(k))[start : start + 4]) for k in (1, 4, 5, 13) for start in range(0, k, 4)]
     assert tuples(chunks) == sorted(expected, key=repr)
 
 
 def test_an_empty_chunk_size_is_refused(spark):
     with pytest.raises(ValueError, match="at least one row"):
-        ordering.aggregate_chunks(spark.range(1), ["id"], ["id"], 0, [])
+        ordering.aggregate_chunks(ordering.Share(spark.range(1), crowded=False), ["id"], ["id"], 0)
 
 
 def test_the_highest_earlier_value_carries_across_blocks(spark, chance):

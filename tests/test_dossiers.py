@@ -6,7 +6,7 @@ from datetime import date
 from phreatic.operators import duplicates
 from phreatic.plans.dossiers import lifecycle, location_ids, merging
 from phreatic.sources.stored import complete_versions
-from tests.rows import at, dossier, duplicates_row, location, poll, start_task, task
+from tests.rows import at, dossier, duplicates_row, location, poll, reading, series, start_task, task
 from tests.support import exported_rows, fault_paths, keyed, payloads, records
 
 
@@ -93,6 +93,20 @@ def test_a_merge_deletes_and_then_registers_each_addition(given, run, workspace)
     assert fault_paths(workspace.quarantined("duplicate_lists"), "row_no") == {(3, "bro_ids")}
 
 
+def test_merging_along_chains_moves_nothing_into_a_retired_dossier(given, run, workspace):
+    lists = [["B", "C"], ["A", "B", "C"], ["X", "Y"], ["Y", "X"]]
+    given(
+        worklists=[duplicates_row(n, ids) for n, ids in enumerate(lists)],
+        dossiers=[dossier(name, observations=1) for name in "BCXY"],
+        upload_tasks=[task(name, bro_id=name) for name in "BCXY"],
+    )
+    assert keyed(run(merging.merge_dossier_chains), "current_id", "target_id") == {"B": "A", "C": "A"}
+
+    registrations = [sent for sent in payloads(workspace.outbox().read()) if sent["request_type"] == "registration"]
+    assert [sent["metadata"]["broId"] for sent in registrations] == ["A", "A"]
+    assert fault_paths(workspace.quarantined("merge_cycles"), "current_id") == {("X", "bro_ids"), ("Y", "bro_ids")}
+
+
 def test_the_sheet_of_found_duplicates_can_be_merged_as_it_is(spark, given, run, workspace):
     given(
         dossiers=[
@@ -149,6 +163,22 @@ def test_the_last_sheet_row_for_a_code_wins(given, run, workspace):
     assert fault_paths(workspace.quarantined("dossier_ids"), "row_no") == {(3, "code")}
 
 
+def test_proposed_dossier_ids_can_be_noted_as_they_are(spark, given, run, workspace):
+    named = {"object_id_accountable_party": "W-001"}
+    given(
+        locations=[location(bro_id=""), location("new", "W-002", None), location("idle", "W-003", None)],
+        level_series=[series(), series(2, "W-002"), series(3, "W-003")],
+        readings=[reading(1), reading(1), reading(2, series_id=2), reading(3, series_id=3, validation_code="V")],
+        dossiers=[dossier("A", **named), dossier("B", 1, **named), dossier("C", 9, closed_on=date.min, **named)],
+    )
+    proposals = keyed(run(location_ids.propose_location_dossiers), "code", "action", "bro_id", "waiting_readings")
+    assert proposals == {"W-001": ("note", "B", 1), "W-002": ("start", None, 1)}
+
+    (sheet,) = complete_versions(spark, workspace.path("exports/ids"))
+    run(location_ids.backfill_ids_by_code, sheet=sheet)
+    assert keyed(run(location_ids.propose_location_dossiers), "code", "action") == {"W-002": "start"}
+
+
 def test_locations_follow_a_chain_of_merges_once_and_stay_out_of_cycles(given, run):
     lists = [["B", "C"], ["A", "B"], ["Z", "C"], ["X", "Y"], ["Y", "X"]]
     given(

@@ -101,7 +101,7 @@ def test_the_local_day_can_be_ahead_of_the_utc_day(check):
 
 def test_partial_dates_start_on_their_first_day(check):
     cases = {"2024": "2024-01-01", "2024-02": "2024-02-01", "2024-02-29": "2024-02-29"}
-    check(times.first_day("x").cast("string"), cases | dict.fromkeys(["2024-13", "2023-02-29", "01-02-2024", ""]))
+    check(times.first_day("x").cast("string"), cases | dict.fromkeys(["2024-13", "2023-02-29", "01-02-2024", "0000"]))
     check(times.full_date("x").cast("string"), {"2024": None, "2024-02": None, "2024-02-29": "2024-02-29"})
 
 

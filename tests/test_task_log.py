@@ -7,7 +7,7 @@ import pytest
 from phreatic.operators import task_reports
 from phreatic.operators.task_log import ALREADY_DELIVERED_ERROR, BEFORE_CONSTRUCTION_ERROR, OUT_OF_ORDER_ERROR
 from phreatic.plans.tasks import reports, upkeep
-from tests.rows import NOON, at, poll, task
+from tests.rows import NOON, at, change, poll, task
 from tests.support import exported_rows, fault_paths, keyed, records, table
 
 
@@ -86,6 +86,39 @@ def test_only_polls_within_the_waiting_time_count(given, run):
     }
 
 
+def test_tasks_whose_last_poll_differs_from_the_log(given, run):
+    logged = {"agreed": "COMPLETED", "missed": "COMPLETED", "open": "PENDING", "changed": "FAILED", "unasked": "FAILED"}
+    polled = {"agreed": "COMPLETED", "missed": "PROCESSING", "open": None, "changed": "COMPLETED", "deleted": "PENDING"}
+    given(
+        upload_tasks=[task(uuid, status=status) for uuid, status in logged.items()],
+        task_polls=[poll(n, uuid, 0, status) for n, (uuid, status) in enumerate(polled.items())],
+    )
+    assert keyed(run(reports.reconcile_task_polls), "uuid", "finding") == {
+        "missed": "outcome_missed",
+        "open": "still_open",
+        "changed": "outcome_changed",
+        "unasked": "never_polled",
+        "deleted": "not_in_log",
+    }
+
+
+def test_one_accepted_attempt_delivers_an_event(given, run):
+    def attempt(uuid: str, day: str, status: str) -> dict:
+        return task(uuid, {"event_date": day}, {"broId": "GMW1"}, registration_type="GMW_Owner", status=status)
+
+    given(
+        change_log=[change(n, "GMW_Owner", day) for n, day in enumerate(["2020", "2020", "2021", "2022"])],
+        upload_tasks=[
+            attempt("a", "2020", "COMPLETED"),
+            attempt("b", "2020", "FAILED"),
+            attempt("c", "2021", "FAILED"),
+            attempt("d", "2022", "COMPLETED") | {"request_type": "delete"},
+        ],
+    )
+    states = keyed(run(reports.track_event_deliveries), "event_date", "state", "attempts")
+    assert states == {"2020": ("delivered", 2), "2021": ("failed", 1), "2022": ("not_sent", 0)}
+
+
 def test_failure_patterns_share_a_rank_when_tied(given, run):
     tasks = [failed("a", "line 1", "line 22"), failed("b", "line 3", "late"), failed("c", "late"), failed("d")]
     given(upload_tasks=tasks)
