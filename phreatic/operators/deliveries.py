@@ -8,14 +8,7 @@ from phreatic.functions.json import either_spelling, json_number, json_text, jso
 from phreatic.functions.text import has_text
 from phreatic.functions.times import offset_time_seconds
 from phreatic.operators.readings import DELIVERED, is_marked, pending, timed
-from phreatic.operators.relational import (
-    evaluate_once,
-    first_per_key,
-    last_per_key,
-    lookup,
-    meeting_keys,
-    union_all,
-)
+from phreatic.operators.relational import evaluate_once, first_per_key, last_per_key, lookup, meeting_keys
 from phreatic.operators.series import OBSERVATION_TYPES, is_level_series, location_limits
 from phreatic.operators.task_log import ACCEPTED, additions, task_order
 from phreatic.sources.files import materialize
@@ -82,39 +75,49 @@ def mark_delivered(readings: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def reconcile_readings(readings: DataFrame, series: DataFrame, locations: DataFrame, tasks: DataFrame) -> DataFrame:
-    """Per dossier and observation type, count instants by whether they are marked and were delivered."""
-    dossier = ["bro_id", "observation_type"]
-    links = location_limits(locations).select("code", "bro_id").distinct()
-    targets = materialize(lookup(_level_series(series), links, "code").drop("code"))
-    stored = timed(readings).join(targets, "series_id")
-    stored = stored.select(
-        *dossier, "second", "level", "reading_id", F.when(is_marked(), F.col("reading_id")).alias("marked_id")
+    """Per dossier and observation type, count instants by whether they are marked and were delivered.
+
+    Dossiers that draw on one and the same code share a ``feed``, whose instants are worked out and
+    counted once. Only what was delivered is then compared per dossier.
+    """
+    dossier, fed = ["bro_id", "observation_type"], ["feed", "observation_type"]
+    links = location_limits(locations).select("code", "bro_id").dropna().distinct()
+    feed = F.expr("if(count(*) = 1, 'code ' || min(code), 'dossier ' || bro_id) AS feed")
+    links = materialize(lookup(links, links.groupBy("bro_id").agg(feed), "bro_id"))
+    feeds = links.select("bro_id", "feed").distinct()
+
+    feeding = materialize(lookup(_level_series(series), links.select("code", "feed").distinct(), "code"))
+    stored = materialize(
+        timed(readings)
+        .join(feeding, "series_id")
+        .groupBy(*fed, "second")
+        .agg(F.max_by("level", "reading_id").alias("stored_level"), F.max_by(is_marked(), "reading_id").alias("marked"))
     )
-    sent = unpack_pairs(tasks.where(is_accepted())).dropna(subset=[*dossier, "second"])
-    sent = sent.select(*dossier, "second", "level", F.lit(True).alias("sent"))
+    totals = stored.groupBy(fed).agg(F.expr("count_if(marked) AS marks"), F.expr("count_if(NOT marked) AS blanks"))
 
-    # First per value, then per instant: the values of an instant are compared without listing them.
-    values = (
-        union_all([stored, sent])
-        .groupBy(*dossier, "second", "level")
-        .agg(*(F.max(name).alias(name) for name in ("reading_id", "marked_id", "sent")))
+    sent = unpack_pairs(tasks.where(is_accepted())).dropna(subset=[*dossier, "second"])
+    delivered = (
+        lookup(lookup(sent, feeds, "bro_id", "left"), stored, [*fed, "second"], "left")
+        .groupBy(*dossier, "second", "marked")
+        .agg(F.expr("bool_or(level <=> stored_level) AS same_value"))
+        .groupBy(dossier)
+        .agg(
+            F.expr("count_if(marked) AS confirmed"),
+            F.expr("count_if(NOT marked) AS mark_missing"),
+            F.expr("count_if(marked IS NULL) AS not_in_store"),
+            F.expr("count_if(marked IS NOT NULL AND NOT same_value) AS value_changed"),
+        )
     )
-    latest = F.max("reading_id")
-    instants = values.groupBy(*dossier, "second").agg(
-        latest.isNotNull().alias("stored"),
-        is_true(F.max("marked_id") == latest).alias("marked"),
-        is_true(F.max("sent")).alias("sent"),
-        is_true(F.max(F.when(F.col("sent"), F.col("reading_id"))) == latest).alias("same_value"),
+    counts = lookup(feeds, totals, "feed").join(delivered, dossier, "full").fillna(0)
+    return counts.selectExpr(
+        *dossier,
+        "confirmed",
+        "marks - confirmed AS marked_only",
+        "mark_missing",
+        "blanks - mark_missing AS waiting",
+        "not_in_store",
+        "value_changed",
     )
-    findings = {
-        "confirmed": "marked AND sent",
-        "marked_only": "marked AND NOT sent",
-        "mark_missing": "stored AND NOT marked AND sent",
-        "waiting": "stored AND NOT marked AND NOT sent",
-        "not_in_store": "NOT stored",
-        "value_changed": "stored AND sent AND NOT same_value",
-    }
-    return instants.groupBy(*dossier).agg(*(F.count_if(F.expr(rule)).alias(name) for name, rule in findings.items()))
 
 
 def reconcile_observations(tasks: DataFrame, dossiers: DataFrame) -> DataFrame:

@@ -24,9 +24,14 @@ def ingest_task_pages(
 def ingest_reading_pages(
     spark: SparkSession, landing_dir: str, out_dir: str | None = None, *, multi_line: bool = False
 ) -> DataFrame:
-    """Load the series store's pages as the table ``landed_readings``; unreadable pages are quarantined."""
+    """Load the series store's pages as the table ``readings``; unreadable pages are quarantined.
+
+    The returned rows have a value as ``level`` if it came as a number, and as ``value_text`` if as text.
+    """
     workspace = Workspace(spark, out_dir=out_dir)
-    return publish_valid(workspace, "landed_readings", read_reading_pages(spark, landing_dir, multi_line))
+    loaded = publish_valid(workspace, "readings", read_reading_pages(spark, landing_dir, multi_line))
+    leading = ["reading_id", "series_id", "time", "level", "value_text"]
+    return loaded.select(*leading, *loaded.drop("value", *leading).columns)
 
 
 def ingest_construction_csv(spark: SparkSession, sheet: str, out_dir: str | None = None) -> DataFrame:

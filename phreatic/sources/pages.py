@@ -5,9 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phreatic.functions.json import json_number, json_text
+from phreatic.functions.json import is_text_sql
+from phreatic.functions.text import plain_decimal
 from phreatic.operators.faults import Checked, fault
-from phreatic.operators.relational import last_per_key
+from phreatic.operators.relational import evaluate_once, last_per_key
 from phreatic.schemas.tables import UPLOAD_TASKS
 from phreatic.sources.files import materialize
 
@@ -55,12 +56,13 @@ def read_task_pages(spark: SparkSession, path: str, multi_line: bool = False) ->
 
 
 def read_reading_pages(spark: SparkSession, path: str, multi_line: bool = False) -> Checked:
-    """Readings, with ``level`` where the value was a number and ``value_text`` where it was a text."""
-    records, unreadable = read_pages(spark, path, READING_RECORD, "series_id bigint", multi_line, _split_values)
-    leading = ["reading_id", "series_id", "time", "level", "value_text"]
-    return Checked(records.select(*leading, *records.drop(*leading).columns), unreadable)
+    """Readings with their ``value`` as text, and again as ``level`` or ``value_text`` by its JSON type."""
+    return read_pages(spark, path, READING_RECORD, "series_id bigint", multi_line, _split_values)
 
 
 def _split_values(records: DataFrame) -> DataFrame:
-    text = json_text("value")
-    return records.withColumns({"level": F.when(text.isNull(), json_number("value")), "value_text": text}).drop("value")
+    text, was_text = F.col("text"), F.expr(is_text_sql("value"))
+    level = F.when(~was_text, text.try_cast("double"))
+    without_exponent = F.when(text.contains("E") & level.isNotNull(), plain_decimal(level)).otherwise(text)
+    values = {"level": level, "value_text": F.when(was_text, text), "value": without_exponent}
+    return evaluate_once(records, text=F.col("value").cast("string")).withColumns(values).drop("text")

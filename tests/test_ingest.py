@@ -57,15 +57,15 @@ def test_a_page_may_span_lines(land, load):
     assert load(ingest.ingest_task_pages, folder, multi_line=True).count() == 1
 
 
-def test_reading_pages_keep_numbers_texts_and_nulls_apart(land, load):
-    values = [1.25, 3, "1.25", "None", "", None]
+def test_reading_pages_keep_numbers_texts_and_nulls_apart(land, load, workspace):
+    values = [1.25, 3e-07, "1.25", "None", "", None]
     results = [{"reading_id": n, "value": value, "comment": ""} for n, value in enumerate(values)]
     pages = [{"series_id": 7, "results": results, "next": "?page=2"}, {"series_id": 8, "results": results[:1] * 2}]
     rows = records(load(ingest.ingest_reading_pages, land(pages=pages)), "series_id", "reading_id")
 
     assert [(row["series_id"], row["level"], row["value_text"]) for row in rows] == [
         (7, 1.25, None),
-        (7, 3.0, None),
+        (7, 3e-07, None),
         (7, None, "1.25"),
         (7, None, "None"),
         (7, None, ""),
@@ -74,6 +74,8 @@ def test_reading_pages_keep_numbers_texts_and_nulls_apart(land, load):
         (8, 1.25, None),
     ]
     assert {(row["comment"], row["time"]) for row in rows} == {("", None)}
+    stored = keyed(workspace.table("readings").where("series_id = 7"), "reading_id", "value")
+    assert stored == dict(enumerate(["1.25", "0.0000003", "1.25", "None", "", None]))
 
 
 def test_well_records_keep_their_codes_as_text_and_their_unknown_fields(land, load):
