@@ -9,6 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from typing import get_args, get_origin
 
 from phreatic.catalog import JOBS
+from phreatic.operators.envelopes import DEFAULT_PARTY
 from phreatic.session import build_session
 from phreatic.sources.stored import StoredTable
 
@@ -41,7 +42,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag = "--" + parameter.name.replace("_", "-")
-    if parameter.default is inspect.Parameter.empty or parameter.name == "out_dir":
+    # A real run must not end up in a temporary folder, or be sent in the name of the placeholder party.
+    if parameter.default in (inspect.Parameter.empty, DEFAULT_PARTY) or parameter.name == "out_dir":
         command.add_argument(flag, required=True)
     elif parameter.name == "run_time":
         now = datetime.datetime.now(datetime.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")

@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phreatic.functions.columns import first_match, is_true
-from phreatic.functions.json import either_spelling, json_number, json_text, json_value, parse_json
+from phreatic.functions.json import either_spelling, json_number, json_text, json_value
 from phreatic.functions.text import has_text
 from phreatic.functions.times import offset_time_seconds
 from phreatic.operators.readings import DELIVERED, is_marked, pending, timed
-from phreatic.operators.relational import evaluate_once, first_per_key, last_per_key, lookup, meeting_keys
+from phreatic.operators.relational import evaluate_once, first_per_key, last_per_key, lookup, meeting_keys, with_json
 from phreatic.operators.series import OBSERVATION_TYPES, is_level_series, location_limits
 from phreatic.operators.task_log import ACCEPTED, additions, task_order
 from phreatic.sources.files import materialize
@@ -25,7 +25,7 @@ def is_accepted() -> Column:
 def unpack_pairs(tasks: DataFrame) -> DataFrame:
     """One row per pair in each addition, valid or not, with its instant ``second`` and ``level``."""
     listed = json_value("parsed", *either_spelling("time_value_pairs"))
-    documents = evaluate_once(additions(tasks), parsed=parse_json("sourcedocument_data")).select(
+    documents = with_json(additions(tasks), parsed="sourcedocument_data").select(
         "uuid",
         "bro_id",
         "created_at",
@@ -124,7 +124,7 @@ def reconcile_observations(tasks: DataFrame, dossiers: DataFrame) -> DataFrame:
     """The observations on which the delivery log and the registry disagree."""
     key = ["bro_id", "observation_id"]
     identified = has_text("bro_id") & has_text("observation_id")
-    logged = evaluate_once(additions(tasks).where(is_accepted()), parsed=parse_json("sourcedocument_data")).select(
+    logged = with_json(additions(tasks).where(is_accepted()), parsed="sourcedocument_data").select(
         "bro_id",
         "uuid",
         "created_at",

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from phreatic.functions.json import json_text, parse_json
+from phreatic.functions.json import json_text
 from phreatic.functions.text import list_items
 from phreatic.operators.assembly import assemble, with_document
 from phreatic.operators.faults import Checked, fault, split_faulty
 from phreatic.operators.ordering import number_rows
-from phreatic.operators.relational import evaluate_once, lookup, select_records
+from phreatic.operators.relational import evaluate_once, lookup, select_records, with_json
 from phreatic.operators.task_log import task_order
 from phreatic.schemas.documents import LEVEL_CLOSURE, LEVEL_START, RESISTANCE_START
 from phreatic.schemas.model import ByKind
@@ -73,6 +73,6 @@ def assigned_dossiers(sheet: DataFrame, tasks: DataFrame, outcomes: DataFrame) -
 
 def _start_tasks(tasks: DataFrame) -> DataFrame:
     starts = select_records(tasks, registration_type="GLD_StartRegistration")
-    return evaluate_once(starts, parsed=parse_json("sourcedocument_data")).select(
+    return with_json(starts, parsed="sourcedocument_data").select(
         "uuid", "created_at", "bro_id", json_text("parsed", "objectIdAccountableParty").alias(OBJECT_ID)
     )

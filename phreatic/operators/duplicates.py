@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phreatic.functions.columns import length_or_zero, stable_uuid
-from phreatic.functions.json import REMOVE, json_text, object_text, parse_json, patch_json, to_json
+from phreatic.functions.json import REMOVE, json_text, object_text, patch_json, to_json
 from phreatic.functions.text import list_text
 from phreatic.operators.dossiers import OBJECT_ID, parse_lists
 from phreatic.operators.envelopes import outbox_rows, task_payload
 from phreatic.operators.faults import Checked, fault
 from phreatic.operators.graph import connected_components, follow_pointers
 from phreatic.operators.ordering import aggregate_chunks, split_by_group_size
-from phreatic.operators.relational import evaluate_once, first_per_key, lookup, select_records, union_all
+from phreatic.operators.relational import first_per_key, lookup, select_records, union_all, with_json
 from phreatic.operators.task_log import OWN_CORRECTION, additions, reset_tasks
 from phreatic.sources.files import materialize
 
@@ -68,7 +68,7 @@ def replay_additions(merges: DataFrame, tasks: DataFrame) -> DataFrame:
     """Two fresh tasks per addition of a moved dossier: ``step`` 0 deletes it, 1 registers it in the target."""
     logged = additions(tasks).withColumns({"source_uuid": F.col("uuid"), "current_id": F.col("bro_id")})
     moves = merges.where("action = 'moved'").select(*MERGE_KEY, "target_id", "current_id")
-    moved = evaluate_once(lookup(reset_tasks(logged), moves, "current_id"), parsed=parse_json("metadata"))
+    moved = with_json(lookup(reset_tasks(logged), moves, "current_id"), parsed="metadata")
 
     reference = F.replace(json_text("parsed", "requestReference"), F.col("current_id"), F.col("target_id"))
     redirect = {"correctionReason": REMOVE, "broId": F.col("target_id")}

@@ -13,6 +13,8 @@ from phreatic.schemas.documents import DOCUMENTS, ENVELOPE, TASK_METADATA
 from phreatic.schemas.model import ByKind, Record
 
 DEFAULT_PARTY = "00000042"
+"""A placeholder company number, for trial runs."""
+
 DEFAULT_PROJECT = "1"
 DEFAULT_REGIME = "IMBRO"
 
@@ -34,8 +36,8 @@ def wrap_tasks(
     """One outbox row per ``document``. Each envelope value is a constant or a column.
 
     ``source`` names the columns that tell the documents apart. Unless ``task_id`` is given, the id
-    derives from them, the document and the request, but not from the request reference: the same
-    work under a new label is still the same task.
+    derives from them, the document, its target and the request type. Sending the same document under
+    another label or project is still the same task.
     """
     mixed = isinstance(registration_type, ByKind)
     layout = registration_type if mixed else DOCUMENTS[registration_type]

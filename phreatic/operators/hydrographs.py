@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from phreatic.functions.columns import first_match, is_true
+from phreatic.functions.columns import is_true
 from phreatic.functions.pairs import is_rejected
 from phreatic.functions.text import decimal_number
 from phreatic.functions.times import SECONDS_PER_DAY, local_date, utc_date, utc_text, utc_timestamp
@@ -145,37 +145,36 @@ def readings_outside_limits(
 ) -> DataFrame:
     """Levels above the tube top of their day or below the filter bottom.
 
-    The limits are first tested against each day's lowest and highest level. Only the readings of days
-    that cross a limit are looked at one by one.
+    The readings are first sifted by the lowest top that their tube ever had. Only those that remain
+    are set against the top of their own day.
     """
     tube = ["gmw_bro_id", "tube_number"]
+    changes = tube_tops.withColumnsRenamed({"bro_id": "gmw_bro_id", "valid_from": "day"})
+    lowest_tops = changes.groupBy(tube).agg(F.min("tube_top_position").alias("lowest_top"))
     limits = lookup(series_limits(series.where(is_level_series()), locations), dossiers, "bro_id", "left")
-    levels = measured(readings).withColumn("day", utc_date("second"))
-    days = levels.groupBy("series_id", "day").agg(F.min("level").alias("lowest"), F.max("level").alias("highest"))
-    days = materialize(lookup(days, limits.select("series_id", *tube, "upper_limit", "lower_limit"), "series_id"))
+    limits = lookup(limits.select("series_id", *tube, "upper_limit", "lower_limit"), lowest_tops, tube, "left")
 
-    changes = tube_tops.withColumnsRenamed({"bro_id": "gmw_bro_id", "valid_from": "day"})
-    tops = in_force_on(days.dropna(subset=tube), changes, tube, "tube_top_position")
-    crossing = (
-        lookup(days, tops, [*tube, "day"], "left")
-        .withColumn("top", F.coalesce("tube_top_position", "upper_limit"))
-        .where("highest > top OR lowest < lower_limit")
-        .select("series_id", "day", "top", "tube_top_position", "lower_limit")
+    levels = evaluate_once(readings, level=decimal_number("value")).join(materialize(limits), "series_id")
+    suspects = materialize(
+        timed(levels.where("level > least(upper_limit, lowest_top) OR level < lower_limit"))
+        .select("reading_id", "time", "level", utc_date("second").alias("day"), *limits.columns)
+        .distinct()
     )
-    above, below = F.col("level") > F.col("top"), F.col("level") < F.col("lower_limit")
+    tops = in_force_on(suspects.dropna(subset=tube), changes, tube, "tube_top_position")
+    top = F.coalesce("tube_top_position", "upper_limit")
+    above, below = F.col("level") > top, F.col("level") < F.col("lower_limit")
     return (
-        levels.join(materialize(crossing), ["series_id", "day"])
+        lookup(suspects, tops, [*tube, "day"], "left")
         .where(above | below)
         .select(
             "reading_id",
             "series_id",
             "time",
             "level",
-            first_match([(above, "above")], "below").alias("side"),
-            first_match([(above, F.col("top"))], F.col("lower_limit")).alias("limit_value"),
+            F.when(above, "above").otherwise("below").alias("side"),
+            F.when(above, top).otherwise(F.col("lower_limit")).alias("limit_value"),
             is_true(above & F.col("tube_top_position").isNotNull()).alias("from_history"),
         )
-        .distinct()
     )
 
 

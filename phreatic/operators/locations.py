@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phreatic.functions.columns import first_match, is_true, length_or_zero
-from phreatic.functions.json import json_text, json_whole, parse_json, patch_json
+from phreatic.functions.json import json_text, json_whole, patch_json
 from phreatic.functions.text import has_text, location_code
 from phreatic.operators.faults import fault
 from phreatic.operators.readings import pending
-from phreatic.operators.relational import evaluate_once, first_per_key, lookup, select_records
+from phreatic.operators.relational import evaluate_once, first_per_key, lookup, select_records, with_json
 from phreatic.operators.series import DOSSIER_KEY, is_level_series
 from phreatic.operators.task_log import task_order
 from phreatic.sources.files import materialize
@@ -29,7 +29,7 @@ class Backfill(NamedTuple):
 
 def with_noted_ids(locations: DataFrame, **keys: str) -> DataFrame:
     """Add one column per ``name=key``: the text under that key of the metadata's ``bro`` object."""
-    parsed = evaluate_once(locations, parsed=parse_json("extra_metadata"))
+    parsed = with_json(locations, parsed="extra_metadata")
     return parsed.withColumns({name: json_text("parsed", f"bro.{key}") for name, key in keys.items()}).drop("parsed")
 
 
@@ -43,17 +43,13 @@ def backfill_by_code(sheet: DataFrame, locations: DataFrame) -> Backfill:
 
 def backfill_by_regime(tasks: DataFrame, locations: DataFrame) -> Backfill:
     """Note the dossier of each completed start registration under the key of its regime; the latest wins."""
-    starts = evaluate_once(
-        select_records(tasks, status="COMPLETED", registration_type="GLD_StartRegistration"),
-        document=parse_json("sourcedocument_data"),
-        meta=parse_json("metadata"),
-    )
+    starts = select_records(tasks, status="COMPLETED", registration_type="GLD_StartRegistration")
     started = evaluate_once(
-        starts,
+        with_json(starts, document="sourcedocument_data", meta="metadata"),
         code=location_code(json_text("document", "gmwBroId"), json_whole("document", "tubeNumber")),
         key=F.when(json_text("meta", "qualityRegime") == "IMBRO", IMBRO_KEY).otherwise(IMBRO_A_KEY),
     )
-    started = started.select("uuid", "created_at", "bro_id", "code", "key").dropna(subset="code")
+    started = materialize(started.select("uuid", "created_at", "bro_id", "code", "key").dropna(subset="code"))
     keys = [IMBRO_KEY, IMBRO_A_KEY]
     # The struct tells a task without an id from no task at all.
     latest = started.groupBy("code").agg(

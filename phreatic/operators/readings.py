@@ -7,7 +7,7 @@ from phreatic.functions.columns import first_match
 from phreatic.functions.pairs import compact_reading, time_value_pair
 from phreatic.functions.text import decimal_number
 from phreatic.functions.times import utc_seconds, utc_text, utc_timestamp
-from phreatic.operators.faults import Checked
+from phreatic.operators.faults import Checked, fault
 from phreatic.operators.relational import evaluate_once, last_per_key, lookup
 
 DELIVERED = "V"
@@ -67,9 +67,11 @@ def screen_readings(readings: DataFrame, series: DataFrame) -> Checked:
         .withColumns({"measured_at": utc_timestamp("second"), "marked": is_marked(), "verdict": verdict})
     )
     raw_text = [name for name in readings.columns if name not in TYPED_COLUMNS]
+    at_fault = F.expr("CASE verdict WHEN 'bad_time' THEN 'time' WHEN 'bad_value' THEN 'value' ELSE 'series_id' END")
+    faults = fault(at_fault, F.col("verdict"))
     return Checked(
         judged.where("verdict = 'loaded'").select(*TYPED_COLUMNS).distinct(),
-        judged.where("verdict <> 'loaded'").select(*TYPED_COLUMNS, *raw_text).distinct(),
+        judged.where("verdict <> 'loaded'").select(*TYPED_COLUMNS, *raw_text, faults.alias("faults")).distinct(),
     )
 
 

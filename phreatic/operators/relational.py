@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phreatic.functions.columns import ColumnOrName
+from phreatic.functions.json import parse_json
 
 
 def select_records(rows: DataFrame, starts_with: Mapping[str, str] | None = None, **equals: object) -> DataFrame:
@@ -31,6 +32,11 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(computed)))
 
 
+def with_json(rows: DataFrame, **texts: ColumnOrName) -> DataFrame:
+    """Add each of the JSON ``texts`` parsed, under its keyword, for the ``json_*`` functions to read."""
+    return evaluate_once(rows, **{name: parse_json(text) for name, text in texts.items()})
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: ColumnOrName) -> DataFrame:
     """The whole row with the lowest ``order`` per key, reduced before the shuffle."""
     return rows.groupBy(*keys).agg(F.min_by(F.struct(*rows.columns), order).alias("row")).select("row.*")

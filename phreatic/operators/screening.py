@@ -13,12 +13,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from phreatic.functions.columns import first_match
-from phreatic.functions.json import either_spelling, json_text, parse_json
+from phreatic.functions.json import either_spelling, json_text
 from phreatic.functions.pairs import is_rejected
 from phreatic.functions.times import SECONDS_PER_DAY, utc_timestamp
 from phreatic.operators.hydrographs import measured
 from phreatic.operators.readings import in_series
-from phreatic.operators.relational import evaluate_once, lookup
+from phreatic.operators.relational import lookup, with_json
 from phreatic.operators.series import SENSOR_SERIES
 from phreatic.operators.task_log import ACCEPTED
 from phreatic.sources.files import materialize
@@ -64,7 +64,7 @@ def reading_traits(readings: DataFrame, series: DataFrame) -> DataFrame:
 
 def task_traits(tasks: DataFrame) -> DataFrame:
     """Per task: its time ``at``, its ``label`` and ``traits`` that were known before it was sent."""
-    parsed = evaluate_once(tasks, parsed=parse_json("metadata"))
+    parsed = with_json(tasks, parsed="metadata")
     traits = _traits(
         **{name: F.col(name) for name in ("data_owner", "bro_domain", "registration_type", "request_type")},
         regime=json_text("parsed", *either_spelling("quality_regime")),

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phreatic.functions.columns import first_match, is_true
-from phreatic.functions.json import json_number, json_text, json_value, parse_json
+from phreatic.functions.json import json_number, json_text, json_value
 from phreatic.functions.times import utc_seconds
-from phreatic.operators.relational import evaluate_once, first_per_key, lookup
+from phreatic.operators.relational import evaluate_once, first_per_key, lookup, with_json
 
 # The series store's two types of level series, and the registry's observation type for each.
 HAND_SERIES, SENSOR_SERIES = 28, 911
@@ -34,7 +34,7 @@ def is_level_series() -> Column:
 
 def location_limits(locations: DataFrame) -> DataFrame:
     """The locations that name a dossier, with that ``bro_id`` and the limits of their tube."""
-    parsed = evaluate_once(locations, parsed=parse_json("extra_metadata"))
+    parsed = with_json(locations, parsed="extra_metadata")
     return parsed.select(
         "uuid",
         "code",
@@ -56,7 +56,7 @@ def procedure_intervals(series: DataFrame) -> DataFrame:
 
     A procedure is known by its position in the series' list. Overlaps and repeats are kept.
     """
-    parsed = evaluate_once(series, parsed=parse_json("extra_metadata"))
+    parsed = with_json(series, parsed="extra_metadata")
     listed = json_value("parsed", "bro.procedure")
     items = parsed.select(
         "series_id",
@@ -78,7 +78,7 @@ def procedure_intervals(series: DataFrame) -> DataFrame:
 
 def series_eligibility(locations: DataFrame, series: DataFrame) -> DataFrame:
     """For each location and type of level series, whether it can be delivered and if not, why."""
-    slots = evaluate_once(locations, parsed=parse_json("extra_metadata")).select(
+    slots = with_json(locations, parsed="extra_metadata").select(
         F.col("uuid").alias("location_uuid"),
         "code",
         json_text("parsed", f"bro.{DOSSIER_KEY}").alias("bro_id"),

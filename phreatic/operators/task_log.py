@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phreatic.functions.columns import first_match, is_true
-from phreatic.functions.json import json_whole, parse_json, patch_json
+from phreatic.functions.json import json_whole, patch_json
 from phreatic.functions.times import DATE_SHAPE
-from phreatic.operators.relational import evaluate_once, lookup, select_records
+from phreatic.operators.relational import lookup, select_records, with_json
 
 OPEN = ("PENDING", "PROCESSING")
 ACCEPTED = ("COMPLETED", "UNFINISHED")
@@ -33,7 +33,7 @@ def task_order() -> Column:
 
 def with_pair_count(tasks: DataFrame, where: Column | bool = True) -> DataFrame:
     """Add ``pair_count``, the count that the service noted in the document; 0 outside ``where``."""
-    parsed = evaluate_once(tasks, parsed=F.when(F.lit(where), parse_json("sourcedocument_data")))
+    parsed = with_json(tasks, parsed=F.when(F.lit(where), F.col("sourcedocument_data")))
     count = F.coalesce(json_whole("parsed", "timeValuePairsCount"), F.lit(0))
     return parsed.select(*tasks.columns, count.alias("pair_count"))
 

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from phreatic.functions.columns import first_match
-from phreatic.functions.json import either_spelling, json_text, parse_json
+from phreatic.functions.json import either_spelling, json_text
 from phreatic.functions.text import has_text, list_items
-from phreatic.operators.relational import evaluate_once, lookup
+from phreatic.operators.relational import evaluate_once, lookup, with_json
 from phreatic.operators.task_log import ACCEPTED, OPEN, additions, current_status, task_order, with_pair_count
 
 SKETCH_BITS = 14
@@ -129,7 +129,7 @@ def event_deliveries(changes: DataFrame, tasks: DataFrame) -> DataFrame:
     events = changes.where(F.col("kind").startswith("GMW_")).dropna(subset="event_date")
     sent = tasks.where(F.col("registration_type").startswith("GMW_") & ~F.col("request_type").eqNullSafe("delete"))
     attempts = (
-        evaluate_once(sent, meta=parse_json("metadata"), document=parse_json("sourcedocument_data"))
+        with_json(sent, meta="metadata", document="sourcedocument_data")
         .groupBy(
             json_text("meta", *either_spelling("bro_id")).alias("bro_id"),
             F.col("registration_type").alias("kind"),

@@ -10,7 +10,7 @@ from phreatic.operators.assembly import document_json
 from phreatic.operators.conformance import conformed, json_faults
 from phreatic.operators.envelopes import outbox_rows, task_payload
 from phreatic.operators.faults import fault
-from phreatic.operators.relational import evaluate_once, lookup
+from phreatic.operators.relational import evaluate_once, lookup, with_json
 from phreatic.schemas.documents import DOCUMENTS, ENVELOPE, TASK_METADATA
 from phreatic.schemas.model import ByKind, Record
 
@@ -29,9 +29,8 @@ def check_envelopes(tasks: DataFrame) -> DataFrame:
             ),
         )
 
-    parsed = evaluate_once(
-        tasks, envelope=F.to_variant_object(F.struct(*ENVELOPE.fields)), parsed=parse_json("metadata")
-    )
+    parsed = evaluate_once(tasks, envelope=F.to_variant_object(F.struct(*ENVELOPE.fields)))
+    parsed = with_json(parsed, parsed="metadata")
     faults = F.concat(
         reported(json_faults(ENVELOPE, "envelope"), ""),
         reported(json_faults(TASK_METADATA, "parsed"), "metadata."),
@@ -41,14 +40,14 @@ def check_envelopes(tasks: DataFrame) -> DataFrame:
 
 def check_documents(tasks: DataFrame, layout: Record | ByKind = ANY_DOCUMENT) -> DataFrame:
     """Add the ``faults`` of each task's document. A type without a schema is a fault in itself."""
-    parsed = evaluate_once(tasks, parsed=parse_json("sourcedocument_data"))
+    parsed = with_json(tasks, parsed="sourcedocument_data")
     faults = F.coalesce(json_faults(layout, "parsed"), fault("registration_type", "enum"))
     return evaluate_once(parsed, faults=faults).drop("parsed")
 
 
 def conform_documents(tasks: DataFrame, registration_type: str) -> DataFrame:
     """The ``uuid`` and typed ``document`` of tasks of one type that passed ``check_documents``."""
-    parsed = evaluate_once(tasks, parsed=parse_json("sourcedocument_data"))
+    parsed = with_json(tasks, parsed="sourcedocument_data")
     typed = evaluate_once(parsed, document=conformed(DOCUMENTS[registration_type], "parsed"))
     typed = typed.select("uuid", "document")
     return complete_additions(typed, ["uuid"]) if registration_type == "GLD_Addition" else typed
@@ -56,7 +55,7 @@ def conform_documents(tasks: DataFrame, registration_type: str) -> DataFrame:
 
 def replayable_tasks(tasks: DataFrame) -> DataFrame:
     """Logged tasks as outbox rows under their own uuid, with tidied metadata and the document as it is."""
-    parsed = evaluate_once(tasks, parsed=parse_json("metadata"))
+    parsed = with_json(tasks, parsed="metadata")
     tidied = evaluate_once(parsed, meta=conformed(TASK_METADATA, "parsed"))
     payload = task_payload(document_json(TASK_METADATA, "meta"), object_text("sourcedocument_data"))
     return outbox_rows(tidied, F.col("uuid"), to_json(F.struct("uuid")), payload)

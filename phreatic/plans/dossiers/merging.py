@@ -5,10 +5,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phreatic.functions.json import json_text, parse_json
+from phreatic.functions.json import json_text
 from phreatic.operators import duplicates
 from phreatic.operators.dossiers import parse_lists
-from phreatic.operators.relational import evaluate_once
+from phreatic.operators.relational import with_json
 from phreatic.plans.common import keep_valid, worklist
 from phreatic.sources.files import materialize
 from phreatic.workspace import Workspace
@@ -64,7 +64,7 @@ def reassign_additions(
     merges = duplicates.plan_merges(listed, workspace.table("dossiers"), tasks)
     replays = materialize(duplicates.replay_additions(materialize(merges), tasks))
     workspace.outbox().add(duplicates.replay_outbox_rows(replays))
-    return evaluate_once(replays, parsed=parse_json("metadata")).select(
+    return with_json(replays, parsed="metadata").select(
         *duplicates.REPLAY_KEY,
         "request_type",
         "status",

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from phreatic.plans.common import construction_sheet, publish_valid
+from phreatic.plans.common import construction_sheet, keep_valid, publish_valid
 from phreatic.schemas.tables import WELLS
 from phreatic.sources.pages import read_reading_pages, read_task_pages
 from phreatic.sources.records import read_records, with_expected_columns
@@ -45,7 +45,9 @@ def ingest_well_records(
 ) -> DataFrame:
     """Load undeclared JSON records as the table ``wells``. The legacy code is always read as text.
 
-    ``overrides`` maps further columns to the Spark type to read them as.
+    ``overrides`` maps further columns to the Spark type to read them as. Unreadable lines are
+    quarantined.
     """
+    workspace = Workspace(spark, out_dir=out_dir)
     records = read_records(spark, landing_dir, {"nitg_code": "string", **(overrides or {})})
-    return Workspace(spark, out_dir=out_dir).publish("wells", with_expected_columns(records, WELLS.schema))
+    return workspace.publish("wells", with_expected_columns(keep_valid(workspace, "wells", records), WELLS.schema))

@@ -7,7 +7,7 @@ from phreatic.functions.columns import is_true
 from phreatic.functions.times import utc_timestamp
 from phreatic.operators import deliveries, readings
 from phreatic.plans.levels.delivery import routes_of
-from phreatic.sources.stored import AppendOnlyTable, StoredTable
+from phreatic.sources.stored import StoredTable
 from phreatic.workspace import Workspace
 
 __all__ = [
@@ -27,14 +27,11 @@ def load_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None
     Returns every reading in either place with its verdict. No reading is ever added twice.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    screened = readings.screen_readings(workspace.table("readings"), workspace.table("level_series"))
-
-    def add_to(folder: str, rows: DataFrame) -> DataFrame:
-        table = AppendOnlyTable(spark, workspace.path(f"{folder}/typed_readings"), "reading_id", rows.schema)
-        table.add(rows)
-        return table.read().select(readings.TYPED_COLUMNS)
-
-    return add_to("tables", screened.valid).union(add_to("quarantine", screened.rejected))
+    loaded, rejected = readings.screen_readings(workspace.table("readings"), workspace.table("level_series"))
+    table = workspace.growing("typed_readings", "reading_id", loaded.schema)
+    table.add(loaded)
+    workspace.quarantine("typed_readings", rejected, key="reading_id")
+    return table.read().union(workspace.quarantined("typed_readings").select(loaded.columns))
 
 
 def upsert_readings(

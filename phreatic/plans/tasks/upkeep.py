@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phreatic.functions.json import json_text, parse_json
+from phreatic.functions.json import json_text
 from phreatic.operators import task_log, validation
 from phreatic.operators.faults import split_faulty
-from phreatic.operators.relational import evaluate_once, select_records
+from phreatic.operators.relational import evaluate_once, select_records, with_json
 from phreatic.plans.common import keep_valid
 from phreatic.schemas.documents import ENVELOPE, TASK_METADATA
 from phreatic.schemas.model import camel_case
@@ -22,7 +22,7 @@ def repair_failed_tasks(spark: SparkSession, data_dir: str, out_dir: str | None
     failed = select_records(log.read(), status="FAILED")
     repairs = workspace.publish("task_repairs", task_log.repair_tasks(failed))
     log.upsert(repairs.where(task_log.was_repaired()).select(failed.columns))
-    return evaluate_once(repairs, meta=parse_json("metadata"), document=parse_json("sourcedocument_data")).select(
+    return with_json(repairs, meta="metadata", document="sourcedocument_data").select(
         "uuid",
         "order_fixed",
         "date_fixed",

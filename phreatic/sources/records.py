@@ -6,17 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
+from phreatic.operators.faults import Checked, fault
+from phreatic.sources.files import materialize
 
-def read_records(spark: SparkSession, path: str, overrides: Mapping[str, str] | None = None) -> DataFrame:
+_UNREADABLE = "_unreadable_line"
+
+
+def read_records(spark: SparkSession, path: str, overrides: Mapping[str, str] | None = None) -> Checked:
     """Read JSON lines with the names and types found in all of them.
 
     ``overrides`` fixes the type of a column before it is parsed. A code that some records write as a
-    number thus keeps its digits instead of passing through a double.
+    number thus keeps its digits instead of passing through a double. A line that is not JSON, or does
+    not fit an override, is rejected with its text.
     """
-    files = spark.read.option("recursiveFileLookup", True)
+    files = spark.read.options(recursiveFileLookup=True, columnNameOfCorruptRecord=_UNREADABLE)
     types = {field.name: field.dataType for field in files.json(path, samplingRatio=1.0).schema}
-    types |= {name: DataType.fromDDL(ddl) for name, ddl in (overrides or {}).items()}
-    return files.json(path, schema=StructType([StructField(name, kind) for name, kind in types.items()]))
+    types |= {name: DataType.fromDDL(ddl) for name, ddl in {**(overrides or {}), _UNREADABLE: "string"}.items()}
+    lines = materialize(files.json(path, schema=StructType([StructField(*typed) for typed in types.items()])))
+    text = F.col(_UNREADABLE)
+    return Checked(
+        lines.where(text.isNull()).drop(_UNREADABLE),
+        lines.where(text.isNotNull()).select(text.alias("line"), fault("", "unreadable").alias("faults")),
+    )
 
 
 def with_expected_columns(records: DataFrame, schema: str) -> DataFrame:

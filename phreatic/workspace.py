@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from phreatic.schemas.tables import TABLES
 from phreatic.session import apply_defaults
 from phreatic.sources.files import new_shared_path, reader, write_folder
-from phreatic.sources.stored import AppendOnlyTable, StoredTable, next_version
+from phreatic.sources.stored import AppendOnlyTable, StoredTable, complete_versions, next_version
 
 logger = logging.getLogger(__name__)
 
@@ -58,13 +58,23 @@ class Workspace:
         """Store ``rows`` as the table ``name`` and return them as stored."""
         return self.stored(name).replace(rows, partition_by)
 
-    def quarantine(self, name: str, rows: DataFrame) -> None:
-        """Set aside the rows that this run could not use."""
-        StoredTable(self.spark, self.path(f"quarantine/{name}")).replace(rows)
+    def growing(self, name: str, key: str, schema: StructType | str) -> AppendOnlyTable:
+        """The table ``name`` to which runs only add rows, each ``key`` once."""
+        return AppendOnlyTable(self.spark, self.path(f"tables/{name}"), key, schema)
+
+    def quarantine(self, name: str, rows: DataFrame, key: str | None = None) -> None:
+        """Set aside rows that could not be used: in place of the earlier ones, or by ``key`` next to them."""
+        path = self.path(f"quarantine/{name}")
+        if key is None:
+            StoredTable(self.spark, path).replace(rows)
+        else:
+            AppendOnlyTable(self.spark, path, key, rows.schema).add(rows)
 
     def quarantined(self, name: str) -> DataFrame:
-        """What the latest run set aside under ``name``."""
-        return StoredTable(self.spark, self.path(f"quarantine/{name}")).read()
+        """What is set aside under ``name``."""
+        path = self.path(f"quarantine/{name}")
+        replaced = StoredTable(self.spark, path)
+        return replaced.read() if replaced.exists() else reader(self.spark).load(complete_versions(self.spark, path))
 
     def export(self, name: str, rows: DataFrame, file_format: str = "csv") -> str:
         """Write ``rows`` for people or other programs, and return the folder."""

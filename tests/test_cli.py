@@ -20,17 +20,17 @@ def test_a_job_runs_with_its_options_and_stores_its_result(spark, given, tmp_pat
 
 def test_options_take_the_types_of_their_parameters():
     parse = cli.build_parser().parse_args
-    delivery = parse("deliver_level_additions --data-dir in --out-dir out --chunk-size 10 --keep-censored".split())
+    delivery = parse("resume_level_delivery --data-dir in --out-dir out --party 007 --chunk-size 10".split())
     records = parse(["ingest_well_records", "--landing-dir", "in", "--out-dir", "out", "--overrides", '{"a": "int"}'])
 
-    assert (delivery.chunk_size, delivery.keep_censored, delivery.party) == (10, True, "00000042")
+    assert (delivery.chunk_size, delivery.keep_censored, delivery.party) == (10, False, "007")
     assert records.overrides == {"a": "int"}
 
 
-def test_the_output_folder_must_be_named(capsys):
+def test_the_output_folder_and_the_party_must_be_named(capsys):
     with pytest.raises(SystemExit):
-        cli.main(["delivered_totals", "--data-dir", "in"])
-    assert "--out-dir" in capsys.readouterr().err
+        cli.main(["deliver_level_additions", "--data-dir", "in", "--keep-censored"])
+    assert "required: --out-dir, --party" in capsys.readouterr().err
 
 
 def test_the_help_lists_every_job():

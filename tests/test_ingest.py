@@ -78,11 +78,12 @@ def test_reading_pages_keep_numbers_texts_and_nulls_apart(land, load, workspace)
     assert stored == dict(enumerate(["1.25", "0.0000003", "1.25", "None", "", None]))
 
 
-def test_well_records_keep_their_codes_as_text_and_their_unknown_fields(land, load):
+def test_well_records_keep_their_codes_as_text_and_their_unknown_fields(land, load, workspace):
     folder = land(
         records=[
             {"uuid": "a", "nitg_code": 123456789012345, "datum_offset": 0, "depth": 4, "owner": 7},
             {"uuid": "b", "nitg_code": 1.5, "well_construction_date": "2020-01-01", "depth": 4.5},
+            '{"uuid": "cut',
         ]
     )
     wells = load(ingest.ingest_well_records, folder, overrides={"owner": "string"})
@@ -90,6 +91,7 @@ def test_well_records_keep_their_codes_as_text_and_their_unknown_fields(land, lo
         "a": ("123456789012345", None, 0.0, 4.0, "7", None),
         "b": ("1.5", "2020-01-01", None, 4.5, None, None),
     }
+    assert [row["line"] for row in records(workspace.quarantined("wells"))] == ['{"uuid": "cut']
 
 
 def test_an_export_is_read_by_its_headers_and_defaults_fill_only_absent_columns(land, load, workspace):

@@ -210,7 +210,7 @@ def test_loading_twice_adds_nothing_and_keeps_the_raw_text_of_rejects(given, run
 
     verdicts = {1: "loaded", 2: "bad_time", 3: "bad_value", 4: "unknown_series", 5: "loaded", 6: "loaded"}
     assert keyed(run(store.load_readings), "reading_id", "verdict") == verdicts
-    rejects = workspace.spark.read.parquet(workspace.path("quarantine/typed_readings"))
+    rejects = workspace.quarantined("typed_readings")
     assert keyed(rejects, "reading_id", "time", "value") == {2: ("noon", "1.5"), 3: (utc(), "NaN"), 4: (utc(), "1.5")}
 
 

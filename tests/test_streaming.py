@@ -67,10 +67,8 @@ def test_a_copy_in_a_later_batch_is_its_own_task_and_rejects_are_quarantined(spa
     summary = levels.stream_level_additions(spark, str(landing), folder, str(tmp_path / "out"), files_per_batch=1)
 
     assert keyed(summary, "series_id", "task_count", "pair_total") == {1: (2, 2)}
-    untimed = spark.read.parquet(workspace.path("quarantine/streamed_readings"))
-    chunks = spark.read.parquet(workspace.path("quarantine/streamed_chunks"))
-    assert fault_paths(untimed, "reading_id") == {(2, "time")}
-    assert fault_paths(chunks, "series_id") == {(2, "evaluation_procedure")}
+    assert fault_paths(workspace.quarantined("streamed_readings"), "reading_id") == {(2, "time")}
+    assert fault_paths(workspace.quarantined("streamed_chunks"), "series_id") == {(2, "evaluation_procedure")}
 
 
 def test_daily_levels(interrupted, odd_dir):
