@@ -70,10 +70,10 @@ def replay_additions(merges: DataFrame, tasks: DataFrame) -> DataFrame:
     moves = merges.where("action = 'moved'").select(*MERGE_KEY, "target_id", "current_id")
     moved = with_json(lookup(reset_tasks(logged), moves, "current_id"), parsed="metadata")
 
-    reference = F.replace(json_text("parsed", "requestReference"), F.col("current_id"), F.col("target_id"))
+    label = F.replace(json_text("parsed", "requestReference"), F.col("current_id"), F.col("target_id"))
     redirect = {"correctionReason": REMOVE, "broId": F.col("target_id")}
-    registration = F.when(reference.isNull(), patch_json("metadata", redirect)).otherwise(
-        patch_json("metadata", {**redirect, "requestReference": reference})
+    registration = F.when(label.isNull(), patch_json("metadata", redirect)).otherwise(
+        patch_json("metadata", {**redirect, "requestReference": label})
     )
     deletion = patch_json("metadata", {"correctionReason": F.lit(OWN_CORRECTION)})
     deletes = F.col("step") == 0

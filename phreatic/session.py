@@ -7,6 +7,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A reading takes about six bytes of Parquet, so half a megabyte is already worth a task.
     "spark.sql.files.openCostInBytes": "512k",
+    # A document can take a megabyte, and Spark's usual batch of 4096 of them would not fit a task.
+    "spark.sql.parquet.columnarReaderBatchSize": "128",
     # A repeated JSON key keeps its last value instead of making the whole document unreadable.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Late rows are never dropped, so stream state only grows: keep it on disk, not on the heap.

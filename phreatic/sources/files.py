@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 FORMAT_OPTIONS = {
-    # A document can take a megabyte. Small row groups and frequent size checks keep both the
-    # writer's buffer and a reader's batch within an executor's memory.
+    # A document can take a megabyte. Small row groups and frequent size checks bound the writer's buffer.
     "parquet": {"parquet.block.size": str(32 << 20), "parquet.page.size.row.check.max": "200"},
     # RFC 4180, with white space and line breaks inside cells kept.
     "csv": {
