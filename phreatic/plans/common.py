@@ -1,5 +1,9 @@
 """Steps that many jobs share."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from phreatic.operators.faults import Checked
@@ -8,6 +12,15 @@ from phreatic.schemas.sheets import CONSTRUCTION, WORKLIST_SHEETS
 from phreatic.sources.sheets import read_sheet
 from phreatic.workspace import Workspace
 
+CONCURRENT_WRITES = 8
+
+
+def side_by_side(workspace: Workspace, *writes: Callable[[], object]) -> list:
+    """Run independent writes at once, so that small ones do not leave the cluster idle in turn."""
+    with ThreadPoolExecutor(CONCURRENT_WRITES) as threads:
+        started = [threads.submit(inheritable_thread_target(workspace.spark)(write)) for write in writes]
+        return [write.result() for write in started]
+
 
 def keep_valid(workspace: Workspace, name: str, checked: Checked) -> DataFrame:
     """Quarantine the rejected rows under ``name`` and go on with the valid ones."""
@@ -17,7 +30,10 @@ def keep_valid(workspace: Workspace, name: str, checked: Checked) -> DataFrame:
 
 def publish_valid(workspace: Workspace, name: str, checked: Checked) -> DataFrame:
     """Like ``keep_valid``, and store the valid rows as the table ``name``."""
-    return workspace.publish(name, keep_valid(workspace, name, checked))
+    published, _ = side_by_side(
+        workspace, lambda: workspace.publish(name, checked.valid), lambda: workspace.quarantine(name, checked.rejected)
+    )
+    return published
 
 
 def construction_sheet(workspace: Workspace, export: str | None) -> DataFrame:

@@ -9,7 +9,7 @@ from phreatic.functions.json import json_text
 from phreatic.operators import duplicates
 from phreatic.operators.dossiers import parse_lists
 from phreatic.operators.relational import with_json
-from phreatic.plans.common import keep_valid, worklist
+from phreatic.plans.common import keep_valid, side_by_side, worklist
 from phreatic.sources.files import materialize
 from phreatic.workspace import Workspace
 
@@ -110,9 +110,12 @@ def duplicate_dossier_groups(
 def _merge(workspace: Workspace, wanted: DataFrame) -> DataFrame:
     tasks = workspace.table("upload_tasks")
     merges = workspace.publish("merges", duplicates.plan_merges(wanted, workspace.table("dossiers"), tasks))
-    workspace.outbox().add(duplicates.replay_outbox_rows(duplicates.replay_additions(merges, tasks)))
-    workspace.export("retired_ids", merges.select(F.col("current_id").alias("broId")))
     counts = merges.agg(*(F.count_if(F.col("action") == action).alias(action) for action in ("moved", "skipped")))
-    summary = workspace.publish("merge_summary", counts).first()
+    *_, summary = side_by_side(
+        workspace,
+        lambda: workspace.outbox().add(duplicates.replay_outbox_rows(duplicates.replay_additions(merges, tasks))),
+        lambda: workspace.export("retired_ids", merges.select(F.col("current_id").alias("broId"))),
+        lambda: workspace.publish("merge_summary", counts).first(),
+    )
     logger.info("Moving %d dossiers; skipped %d that have no observations.", summary.moved, summary.skipped)
     return merges

@@ -11,7 +11,7 @@ from phreatic.operators.envelopes import DEFAULT_PARTY, DEFAULT_PROJECT, DEFAULT
 from phreatic.operators.faults import split_faulty
 from phreatic.operators.relational import select_records
 from phreatic.operators.series import METHOD_KEYS
-from phreatic.plans.common import keep_valid, worklist
+from phreatic.plans.common import keep_valid, side_by_side, worklist
 from phreatic.schemas.documents import LEVEL_BULK_DOCUMENT, OBJECT_BULK_METADATA
 from phreatic.sources.bundles import write_manifest, write_rows
 from phreatic.sources.files import materialize
@@ -230,8 +230,11 @@ def _queue_additions(
     """Put the readings that are due on ``routes`` in the outbox, and return the chunks that were sound."""
     rows = _candidates(workspace.table("readings"), keep_censored)
     sound, rejected = split_faulty(materialize(additions.level_chunks(rows, routes, chunk_size)))
-    workspace.quarantine("level_chunks", rejected.drop("pairs"))
-    workspace.outbox().add(additions.addition_tasks(sound, sender))
+    side_by_side(
+        workspace,
+        lambda: workspace.outbox().add(additions.addition_tasks(sound, sender)),
+        lambda: workspace.quarantine("level_chunks", rejected.drop("pairs")),
+    )
     return sound
 
 

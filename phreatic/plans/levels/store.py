@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from phreatic.functions.columns import is_true
 from phreatic.functions.times import utc_timestamp
 from phreatic.operators import deliveries, readings
+from phreatic.plans.common import side_by_side
 from phreatic.plans.levels.delivery import routes_of
 from phreatic.sources.stored import StoredTable
 from phreatic.workspace import Workspace
@@ -29,8 +30,9 @@ def load_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None
     workspace = Workspace(spark, data_dir, out_dir)
     loaded, rejected = readings.screen_readings(workspace.table("readings"), workspace.table("level_series"))
     table = workspace.growing("typed_readings", "reading_id", loaded.schema)
-    table.add(loaded)
-    workspace.quarantine("typed_readings", rejected, key="reading_id")
+    side_by_side(
+        workspace, lambda: table.add(loaded), lambda: workspace.quarantine("typed_readings", rejected, key="reading_id")
+    )
     return table.read().union(workspace.quarantined("typed_readings").select(loaded.columns))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from phreatic.operators import samples
 from phreatic.operators.assembly import assemble, camel_cased
 from phreatic.operators.envelopes import DEFAULT_PARTY, DEFAULT_PROJECT, DEFAULT_REGIME, wrap_tasks
-from phreatic.plans.common import publish_valid
+from phreatic.plans.common import publish_valid, side_by_side
 from phreatic.schemas.documents import SAMPLE_BULK_METADATA
 from phreatic.sources.bundles import BundleFile, write_manifest, write_rows
 from phreatic.sources.files import materialize
@@ -66,10 +66,13 @@ def bundle_sample_upload(
     """
     workspace = Workspace(spark, data_dir, out_dir)
     rows = workspace.table("sample_rows")
-    workspace.quarantine("sample_bundles", samples.rows_without_sample(rows))
     assigned = materialize(samples.assign_bundles(rows))
-    fieldwork = write_rows(workspace, "sample_bundles/fieldwork", samples.fieldwork_file(rows, assigned), "row_no")
-    laboratory = write_rows(workspace, "sample_bundles/laboratory", samples.laboratory_file(rows, assigned), "row_no")
+    fieldwork, laboratory, _ = side_by_side(
+        workspace,
+        lambda: write_rows(workspace, "sample_bundles/fieldwork", samples.fieldwork_file(rows, assigned), "row_no"),
+        lambda: write_rows(workspace, "sample_bundles/laboratory", samples.laboratory_file(rows, assigned), "row_no"),
+        lambda: workspace.quarantine("sample_bundles", samples.rows_without_sample(rows)),
+    )
 
     def written(file: BundleFile, name: str) -> DataFrame:
         return file.rows.groupBy("bundle_id").agg(F.count("*").alias(name))

@@ -1,8 +1,7 @@
 """Checking the logged tasks against the registry's formats, and storing their documents as typed tables."""
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +9,7 @@ from phreatic.operators import additions, validation
 from phreatic.operators.faults import is_faulty
 from phreatic.operators.relational import select_records
 from phreatic.operators.series import METHOD_KEYS
+from phreatic.plans.common import side_by_side
 from phreatic.plans.wells.views import part_lists, well_columns
 from phreatic.schemas.documents import DOCUMENTS
 from phreatic.workspace import Workspace
@@ -24,8 +24,6 @@ __all__ = [
     "validate_task_envelopes",
 ]
 
-CONCURRENT_WRITES = 8
-
 
 def validate_task_envelopes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List the faults in every task's envelope and metadata; ``checked_envelopes`` gets the tasks by verdict."""
@@ -57,14 +55,10 @@ def validate_all_documents(spark: SparkSession, data_dir: str, out_dir: str | No
     folder = F.when(is_faulty(), "rejected").otherwise(F.col("registration_type"))
     checked = validation.check_documents(workspace.table("upload_tasks")).withColumn("folder", folder)
     checked = workspace.publish("checked_documents", checked, partition_by=["folder"])
-    workspace.quarantine("documents", select_records(checked, folder="rejected").drop("folder"))
-
-    @inheritable_thread_target(spark)
-    def publish(registration_type: str) -> None:
-        _publish_typed(workspace, select_records(checked, folder=registration_type), registration_type)
 
-    with ThreadPoolExecutor(CONCURRENT_WRITES) as writers:
-        list(writers.map(publish, DOCUMENTS))
+    rejected = select_records(checked, folder="rejected").drop("folder")
+    typed = [partial(_publish_typed, workspace, select_records(checked, folder=kind), kind) for kind in DOCUMENTS]
+    side_by_side(workspace, partial(workspace.quarantine, "documents", rejected), *typed)
     return checked.select("uuid", "registration_type", (~is_faulty()).alias("valid"), "faults")
 
 

@@ -1,5 +1,6 @@
 """File formats, folder listings and scratch space on the cluster's shared storage."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
@@ -9,6 +10,8 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
+logger = logging.getLogger(__name__)
+
 FORMAT_OPTIONS = {
     # A document can take a megabyte. Small row groups and frequent size checks bound the writer's buffer.
     "parquet": {"parquet.block.size": str(32 << 20), "parquet.page.size.row.check.max": "200"},
@@ -33,6 +36,7 @@ def write_folder(
     writer = rows.write.format(file_format).options(**FORMAT_OPTIONS[file_format])
     writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     writer.mode("errorifexists").partitionBy(*partition_by).save(path)
+    logger.info("Wrote %s", path)
 
 
 def reader(

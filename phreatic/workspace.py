@@ -1,6 +1,5 @@
 """Where a job finds its input and leaves its output."""
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +10,6 @@ from phreatic.session import apply_defaults
 from phreatic.sources.files import new_shared_path, reader, write_folder
 from phreatic.sources.stored import AppendOnlyTable, StoredTable, complete_versions, next_version
 
-logger = logging.getLogger(__name__)
-
 OUTBOX_SCHEMA = """task_id string, after_task_id string, source string, payload string,
     bro_domain string, registration_type string"""
 BARE_DOCUMENT_SCHEMA = "document_id string, source string, payload string, document_type string"
@@ -29,20 +26,16 @@ class Workspace:
     def __init__(self, spark: SparkSession, data_dir: str | None = None, out_dir: str | None = None):
         self.spark = apply_defaults(spark)
         self.data_dir = data_dir
-        self._out_dir = out_dir
+        self.out_dir = out_dir or new_shared_path(spark, "run")
 
     def path(self, name: str) -> str:
         """The path of ``name`` in the output folder."""
-        if self._out_dir is None:
-            self._out_dir = new_shared_path(self.spark, "run")
-            logger.info("Writing to %s", self._out_dir)
-        return f"{self._out_dir}/{name}"
+        return f"{self.out_dir}/{name}"
 
     def table(self, name: str) -> DataFrame:
         """An input table: the workspace's own copy if it has one, else the export."""
-        if self._out_dir is not None and (copy := self._copy_of(name)).exists():
-            return copy.read()
-        return self._exported(name)
+        copy = self._copy_of(name)
+        return copy.read() if copy.exists() else self._exported(name)
 
     def working_copy(self, name: str) -> StoredTable:
         """The changeable copy of an input table, made from the export on first use."""

@@ -2,6 +2,7 @@
 
 import datetime
 import json
+import random
 import uuid
 
 import pytest
@@ -145,6 +146,26 @@ def test_a_patch_keeps_all_other_values_and_their_spelling(results):
     assert json.dumps(json.loads(patched), sort_keys=True) == json.dumps(expected, sort_keys=True)
 
 
+def test_patching_random_documents_equals_patching_them_in_python(results):
+    chance = random.Random(4)
+    texts = ["", "bro", "id", "1", "null", "[x]", "{}", '"', "\\", "a\n\t\x00", "é𝔁", " "]
+
+    def value(depth: int) -> object:
+        shape = chance.choice(["scalar", "list", "object"] if depth else ["scalar"])
+        if shape == "scalar":
+            return chance.choice([*texts, None, True, 0, -7, 2**70, 3.0, chance.uniform(-1e9, 1e9), 1e-12])
+        items = [value(depth - 1) for _ in range(chance.randrange(4))]
+        return items if shape == "list" else {chance.choice(texts): item for item in items}
+
+    documents = [{chance.choice(texts): value(3) for _ in range(6)} for _ in range(300)]
+    written = [json.dumps(document, ensure_ascii=n % 2, indent=n % 3 or None) for n, document in enumerate(documents)]
+    patches = results(patch_json("x", {"bro": {"id": F.lit("G")}}), written)
+    for document, patched in zip(documents, patches, strict=True):
+        inner = document["bro"] if isinstance(document.get("bro"), dict) else {}
+        expected = document | {"bro": inner | {"id": "G"}}
+        assert json.dumps(json.loads(patched), sort_keys=True) == json.dumps(expected, sort_keys=True)
+
+
 def test_a_patch_creates_the_objects_on_its_path(check):
     sources = [None, "{", "[1]", "{}", '{"bro": 3}', '{"bro": "{\\"a\\": 1}"}', '{"bro": "x", "bro": {"id": 1}}']
     check(patch_json("x", {"bro": {"id": F.lit("G")}}), dict.fromkeys(sources, '{"bro":{"id":"G"}}'))
