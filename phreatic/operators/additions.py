@@ -73,7 +73,9 @@ def level_chunks(
         due = due_readings(share.rows, periods).withColumn("reading", compact_reading()).select(*procedure, "reading.*")
         listed = F.sort_array(F.collect_list(F.struct(*due.drop(*procedure).columns))).alias("readings")
         chunks = aggregate_chunks(Share(due, share.crowded), procedure, ["second", "reading_id"], chunk_size, listed)
-        return chunks.join(routes, procedure)
+        routed = chunks.join(routes, procedure)
+        # Unless it was a broadcast, the join has gathered a crowded procedure again, just before the costly part.
+        return routed.repartition(*procedure, "chunk_no") if share.crowded else routed
 
     # Counting raw rows per series reads one column, and lets each share parse only its own readings.
     shares = split_by_group_size(readings, ["series_id"], task_rows)

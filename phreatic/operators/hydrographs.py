@@ -1,6 +1,7 @@
 """Checks and summaries of the level series themselves, made before their readings are delivered."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,9 +10,9 @@ from phreatic.functions.columns import is_true
 from phreatic.functions.pairs import is_rejected
 from phreatic.functions.text import decimal_number
 from phreatic.functions.times import SECONDS_PER_DAY, local_date, utc_date, utc_text, utc_timestamp
-from phreatic.operators.ordering import in_force_on, nearest_within
+from phreatic.operators.ordering import TASK_ROWS, Share, in_force_on, nearest_within, split_by_group_size
 from phreatic.operators.readings import in_series, timed
-from phreatic.operators.relational import evaluate_once, lookup
+from phreatic.operators.relational import evaluate_once, lookup, union_all
 from phreatic.operators.series import (
     HAND_SERIES,
     SENSOR_SERIES,
@@ -178,21 +179,39 @@ def readings_outside_limits(
     )
 
 
+def summarize_series(
+    readings: DataFrame, prepare: Callable[[DataFrame], DataFrame], *aggregates: Column, task_rows: int = TASK_ROWS
+) -> DataFrame:
+    """Aggregate per series what ``prepare`` makes of the readings, counting copies of a row once.
+
+    Dropping copies the usual way scatters every series over all tasks, and a partial summary is then
+    larger than the few rows it stands for. So only crowded series go that way. The others are shuffled
+    once, by series.
+    """
+
+    def summarize(share: Share) -> DataFrame:
+        rows = prepare(share.rows)
+        placed = rows if share.crowded else rows.repartition("series_id")
+        return placed.distinct().groupBy("series_id").agg(*aggregates)
+
+    return union_all(map(summarize, split_by_group_size(readings, ["series_id"], task_rows)))
+
+
 def level_percentiles(readings: DataFrame, series: DataFrame, accuracy: int = 500) -> DataFrame:
     """Low, middle and high level per series from a mergeable sketch; the rank error is 1 / ``accuracy``."""
-    levels = in_series(readings, series, HAND_SERIES, SENSOR_SERIES).where(~is_rejected("flag"))
-    levels = evaluate_once(levels, level=decimal_number("value")).dropna(subset="level")
+
+    def levels(rows: DataFrame) -> DataFrame:
+        usable = in_series(rows, series, HAND_SERIES, SENSOR_SERIES).where(~is_rejected("flag"))
+        return evaluate_once(usable, level=decimal_number("value")).select("reading_id", "series_id", "level").dropna()
+
     quantiles = F.percentile_approx("level", [0.05, 0.5, 0.95], accuracy)
-    return (
-        levels.select("reading_id", "series_id", "level")
-        .distinct()
-        .groupBy("series_id")
-        .agg(
-            F.count("*").alias("value_count"),
-            F.min("level").alias("min_level"),
-            F.max("level").alias("max_level"),
-            *(quantiles[n].alias(name) for n, name in enumerate(["p05", "p50", "p95"])),
-        )
+    return summarize_series(
+        readings,
+        levels,
+        F.count("*").alias("value_count"),
+        F.min("level").alias("min_level"),
+        F.max("level").alias("max_level"),
+        *(quantiles[n].alias(name) for n, name in enumerate(["p05", "p50", "p95"])),
     )
 
 
@@ -202,19 +221,24 @@ def seasonal_fit(readings: DataFrame, series: DataFrame, min_days: int = 100) ->
     Least squares needs only the covariances of the terms, and those merge across tasks. The three
     equations that remain per series are solved by Cramer's rule.
     """
-    usable = measured(in_series(readings, series, SENSOR_SERIES).where(~is_rejected("flag")))
+
+    def points(rows: DataFrame) -> DataFrame:
+        usable = in_series(rows, series, SENSOR_SERIES).where(~is_rejected("flag"))
+        return measured(usable).select("reading_id", "series_id", "second", "level")
+
     years = (F.col("second") - FIT_ORIGIN) / SECONDS_PER_YEAR
-    points = usable.select("reading_id", "series_id", "second", "level").distinct()
-    points = points.withColumns({"x0": years, "x1": F.sin(math.tau * years), "x2": F.cos(math.tau * years)})
-    terms = range(3)
-    moments = points.groupBy("series_id").agg(
+    x = [years, F.sin(math.tau * years), F.cos(math.tau * years)]
+    terms = range(len(x))
+    moments = summarize_series(
+        readings,
+        points,
         F.count("*").alias("value_count"),
         # The calendar bounds this set.
         F.array_size(F.collect_set(utc_date("second"))).alias("day_count"),
         (F.max("second") - F.min("second")).alias("span"),
         F.var_pop("level").alias("yy"),
-        *(F.covar_pop(f"x{i}", "level").alias(f"xy{i}") for i in terms),
-        *(F.covar_pop(f"x{i}", f"x{j}").alias(f"xx{i}{j}") for i in terms for j in terms if i <= j),
+        *(F.covar_pop(x[i], "level").alias(f"xy{i}") for i in terms),
+        *(F.covar_pop(x[i], x[j]).alias(f"xx{i}{j}") for i in terms for j in terms if i <= j),
     )
     matrix = [[F.col(f"xx{min(i, j)}{max(i, j)}") for j in terms] for i in terms]
     targets = [F.col(f"xy{i}") for i in terms]

@@ -8,7 +8,7 @@ from phreatic.functions.pairs import compact_reading, time_value_pair
 from phreatic.functions.text import decimal_number
 from phreatic.functions.times import utc_seconds, utc_text, utc_timestamp
 from phreatic.operators.faults import Checked, fault
-from phreatic.operators.relational import evaluate_once, last_per_key, lookup
+from phreatic.operators.relational import evaluate_once, last_per_key
 
 DELIVERED = "V"
 """The validation code with which the series store marks a delivered reading."""
@@ -94,25 +94,22 @@ def encode_pairs(readings: DataFrame, limits: DataFrame) -> DataFrame:
 
 def backlog(readings: DataFrame, routes: DataFrame) -> DataFrame:
     """Count each series' readings by what stands between them and the registry."""
-    # All periods of a series come out of one metadata cell, which bounds the list.
-    periods = routes.groupBy("series_id").agg(F.collect_set(F.struct("from_second", "to_second")).alias("periods"))
-    covered = F.exists("periods", lambda period: F.col("second").between(period.from_second, period.to_second))
-    state = first_match(
-        [
-            (is_marked(), "delivered"),
-            (F.col("second").isNull(), "bad_time"),
-            (F.col("value").isNull(), "no_value"),
-            (F.col("periods").isNull(), "series_skipped"),
-            (~covered, "no_procedure"),
-        ],
-        "due",
+    own_state = first_match(
+        [(is_marked(), "delivered"), (F.col("second").isNull(), "bad_time"), (F.col("value").isNull(), "no_value")]
     )
-    return (
-        lookup(typed(readings), periods, "series_id", "left")
-        .groupBy("series_id", state.alias("state"))
+    judged = typed(readings).select("series_id", "reading_id", "second", own_state.alias("state"))
+    periods = routes.selectExpr("series_id AS covered", "from_second", "to_second").distinct()
+    covers = F.expr("series_id = covered AND state IS NULL AND second BETWEEN from_second AND to_second")
+    counts = (
+        judged.join(periods, covers, "left")
+        .groupBy("series_id", F.expr("if(covered IS NULL, state, 'due') AS state"))
         .agg(
             F.count_distinct("reading_id").alias("reading_count"),
             utc_text(F.min("second")).alias("first_time"),
             utc_text(F.max("second")).alias("last_time"),
         )
     )
+    # What is left lies outside every period, which for a series without a route has another cause.
+    routed = routes.selectExpr("series_id", "'no_procedure' AS cause").distinct()
+    explained = F.coalesce("state", "cause", F.lit("series_skipped"))
+    return counts.join(routed, "series_id", "left").withColumn("state", explained).drop("cause")

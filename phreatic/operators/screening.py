@@ -86,7 +86,7 @@ def fit_model(history: DataFrame) -> PipelineModel:
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Replace ``at`` and ``traits`` by ``score``, the estimated chance of label 1."""
+    """Replace ``at`` and ``traits`` by a ``score`` from 0 to 1. It ranks rows, but is not a calibrated chance."""
     kept = rows.drop("at", "traits").columns
     return model.transform(rows).select(*kept, vector_to_array("probability")[1].alias("score"))
 

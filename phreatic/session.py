@@ -5,8 +5,12 @@ from pyspark.sql import SparkSession
 RUNTIME_DEFAULTS = {
     # Split a hot join key over many tasks even when that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A reading takes about six bytes of Parquet, so half a megabyte is already worth a task.
+    # A reading takes six bytes in a file and sixteen in a shuffle. Spark's usual sizes would hand a
+    # task minutes of work before it counted as skewed.
     "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     # A document can take a megabyte, and Spark's usual batch of 4096 of them would not fit a task.
     "spark.sql.parquet.columnarReaderBatchSize": "128",
     # A repeated JSON key keeps its last value instead of making the whole document unreadable.

@@ -6,10 +6,12 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from phreatic.operators.hydrographs import summarize_series
 from phreatic.plans.levels import analysis, store
 from tests.rows import addition, at, change, dossier, location, procedure, reading, series, utc
-from tests.support import keyed, records
+from tests.support import keyed, records, table
 
 HOUR, DAY = 3600, 86_400
 
@@ -93,6 +95,12 @@ def test_the_tube_top_of_the_day_replaces_the_upper_limit(given, run):
     assert outside == {1: ("above", 2.0, False), 3: ("above", 3.0, True), 4: ("below", -8.0, False)}
 
 
+def test_crowded_and_ordinary_series_both_count_copies_once(spark):
+    rows = [reading(n, series_id=1) for n in range(30)] * 2 + [reading(100, series_id=2)] * 3
+    summary = summarize_series(table(spark, "readings", rows), lambda part: part, F.count("*").alias("n"), task_rows=10)
+    assert keyed(summary, "series_id", "n") == {1: 30, 2: 1}
+
+
 def test_percentiles_are_within_one_percent_of_their_rank(given, run):
     chance = random.Random(3)
     levels = {1: [f"{chance.expovariate(1):.3f}" for _ in range(60_000)], 2: ["4.0"], 3: ["1", "1", "2"]}
