@@ -27,6 +27,7 @@ FORMAT_OPTIONS = {
 }
 
 _scratch_in_scope: ContextVar[list | None] = ContextVar("scratch_in_scope", default=None)
+_scratch_roots: dict[tuple[str, str], str] = {}
 
 
 def write_folder(
@@ -61,17 +62,8 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def new_shared_path(spark: SparkSession, label: str) -> str:
-    """An unused path under ``spark.checkpoint.dir``, which every executor can reach.
-
-    Only a session on one machine may leave that setting out; it then gets a temporary folder.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that the whole cluster shares.")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="phreatic-"))
-        root = spark.sparkContext.getCheckpointDir()
-    return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    """An unused path that every executor can reach. What is written there lasts until the application ends."""
+    return f"{_scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -84,12 +76,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = new_shared_path(spark, "scratch")
     write_folder(rows, path)
-    file_system, made = _locate(spark, path)
     scope = _scratch_in_scope.get()
-    if scope is None:
-        file_system.deleteOnExit(made)
-    else:
-        scope.append((file_system, made))
+    if scope is not None:
+        scope.append(_locate(spark, path))
     return reader(spark, rows.schema).load(path)
 
 
@@ -106,6 +95,26 @@ def scratch_scope() -> Iterator[None]:
             file_system.delete(path, True)
 
 
+def _scratch_root(spark: SparkSession) -> str:
+    """This application's own new folder under ``spark.checkpoint.dir``.
+
+    Only a session that runs in a single process may leave that setting out.
+    """
+    context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that the whole cluster shares.")
+        shared = tempfile.gettempdir()
+    key = (context.applicationId, shared)
+    if key not in _scratch_roots:
+        file_system, root = _locate(spark, f"{shared.rstrip('/')}/phreatic-{uuid.uuid4().hex}")
+        file_system.mkdirs(root)
+        file_system.deleteOnExit(root)
+        _scratch_roots[key] = file_system.makeQualified(root).toString()
+    return _scratch_roots[key]
+
+
 def _locate(spark: SparkSession, path: str) -> tuple:
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
