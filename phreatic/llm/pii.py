@@ -37,7 +37,7 @@ def train_pii_tagger(
     labelled: DataFrame,
     max_examples: int = 6000,
     hidden: int = 10,
-    steps: int = 250,
+    steps: int = 350,
     batch: int = 64,
     seed: int = 0,
     text_col: str = "text",

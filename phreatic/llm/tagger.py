@@ -53,10 +53,13 @@ class Tagger:
 
     def fit(self, symbols: np.ndarray, tags: np.ndarray, steps: int, batch: int, random: np.random.Generator) -> None:
         """Raise the likelihood of the ``tags`` of ``[positions, windows]`` ``symbols``."""
-        optimizer = Adam(self.parameters, rate=0.08, steps=steps)
+        optimizer = Adam(self.parameters, rate=0.03, steps=steps)
         for _ in range(steps):
             chosen = random.integers(symbols.shape[1], size=batch)
-            optimizer.step(self.gradients(symbols[:, chosen], tags[:, chosen]))
+            gradients = self.gradients(symbols[:, chosen], tags[:, chosen])
+            # Gradients through time have spikes, and one would drown the many steps after it.
+            length = math.sqrt(sum(np.square(gradient, dtype=float).sum() for gradient in gradients))
+            optimizer.step([gradient / max(length, 1.0) for gradient in gradients])
 
     def tag(self, texts: list[str]) -> list[np.ndarray]:
         """The tag of every character of every text.
