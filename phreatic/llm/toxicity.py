@@ -64,7 +64,7 @@ def train_toxicity_model(
     label_col: str = "toxic",
     max_rows: int = 20_000,
     max_features: int = 2048,
-    sparsity: float = 0.25,
+    sparsity: float = 0.05,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> ToxicityModel:
