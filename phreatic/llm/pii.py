@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from phreatic.llm.pii_rules import KINDS, Span, base_spans, confirmed, plain_forms, respellings
+from phreatic.llm.pii_rules import KINDS, Span, base_spans, confirmed, respellings
 from phreatic.llm.tagger import PADDING, Tagger, encode
 from phreatic.llm.texts import annotate, unused_name
 from phreatic.llm.training import sample_rows, thin_rows
@@ -27,10 +27,14 @@ _EXAMPLE_SHARES = {"personal": 0.5, "other_number": 0.2, "anywhere": 0.3}
 def label_by_rules(documents: DataFrame, about_rows: int = 20_000, text_col: str = "text") -> DataFrame:
     """Labelled spans for a corpus that has none: ``text`` and ``spans`` of the plain forms in a sample.
 
-    Numbers are labelled whether or not they are valid. A checksum is for the check after the tagger.
+    Card numbers are labelled whatever their checksum. That is for the check after the tagger to judge.
     """
+
+    def spans(texts: list[str]) -> list[list[list[Span]]]:
+        return [[base_spans(text, checksums=False) for text in texts]]
+
     sample = thin_rows(documents.select(F.col(text_col).alias("text")), ["text"], about_rows)
-    return annotate(sample, "text", f"spans {SPANS}", lambda texts: [[list(plain_forms(text)) for text in texts]])
+    return annotate(sample, "text", f"spans {SPANS}", spans)
 
 
 def train_pii_tagger(

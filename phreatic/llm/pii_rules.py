@@ -25,23 +25,9 @@ _ANY_SPELLING = {
 _SLACK = 24
 
 
-def plain_forms(text: str) -> Iterator[Span]:
-    """``(kind, start, end)`` of what has a kind's plain form: leftmost and not overlapping per kind, by kind."""
-    floor = 0
-    for match in _MAIL_DOMAIN.finditer(text):
-        start = floor + len(text[floor : match.start()].rstrip(_MAILBOX_CHARACTERS))
-        floor = match.start()
-        if start < match.start():
-            yield "email", start, match.end()
-            floor = match.end()
-    if any(digit in text for digit in string.digits):
-        for kind, pattern in _PLAIN_NUMBERS.items():
-            yield from ((kind, *match.span()) for match in pattern.finditer(text))
-
-
-def base_spans(text: str) -> list[Span]:
-    """The ``plain_forms`` whose numbers are valid."""
-    return [(kind, start, end) for kind, start, end in plain_forms(text) if _is_valid(kind, text[start:end], 16)]
+def base_spans(text: str, checksums: bool = True) -> list[Span]:
+    """``(kind, start, end)`` of each valid value in a plain form: leftmost and not overlapping per kind, by kind."""
+    return [span for span in _plain_forms(text) if _is_valid(span[0], text[span[1] : span[2]], 16, checksums)]
 
 
 def confirmed(text: str, kind: str, start: int, end: int) -> Iterator[Span]:
@@ -66,13 +52,26 @@ def respellings(kind: str, value: str) -> list[str]:
     return [national, "-".join(re.findall("[0-9]+", national))]
 
 
-def _is_valid(kind: str, value: str, min_card_digits: int) -> bool:
+def _plain_forms(text: str) -> Iterator[Span]:
+    floor = 0
+    for match in _MAIL_DOMAIN.finditer(text):
+        start = floor + len(text[floor : match.start()].rstrip(_MAILBOX_CHARACTERS))
+        floor = match.start()
+        if start < match.start():
+            yield "email", start, match.end()
+            floor = match.end()
+    if any(digit in text for digit in string.digits):
+        for kind, pattern in _PLAIN_NUMBERS.items():
+            yield from ((kind, *match.span()) for match in pattern.finditer(text))
+
+
+def _is_valid(kind: str, value: str, min_card_digits: int, checksums: bool = True) -> bool:
     numbers = re.findall("[0-9]+", value)
     digits = "".join(numbers)
     if kind == "ip":
         return all(len(part.lstrip("0")) <= 3 and int(part[-3:]) <= 255 for part in numbers)
     if kind == "card":
-        return min_card_digits <= len(digits) <= 19 and _passes_luhn(digits)
+        return min_card_digits <= len(digits) <= 19 and (not checksums or _passes_luhn(digits))
     return kind != "phone" or 8 <= len(digits) <= 15
 
 
