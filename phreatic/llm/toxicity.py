@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phreatic.llm.texts import annotate, map_characters, offsets_of, text_chunks, utf8
@@ -20,6 +20,10 @@ from phreatic.sources.files import materialize
 GRAM_LENGTHS = (3, 4, 5)
 HASH_BITS = 22
 
+MIN_EVIDENCE = 15.1
+"""The G statistic that chance exceeds once in 10,000. A very long text holds nearly every harmless n-gram, so
+even the small weights of n-grams below this would add up there."""
+
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 _TRAINING_STEPS = 200
 
@@ -136,7 +140,7 @@ def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _log_count_ratios(sample: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams with the highest chi-square statistic, and their smoothed ratios."""
+    """The n-grams with the highest G statistic, and their smoothed ratios."""
     counts = materialize(
         sample.select("label", utf8("text").alias("text"))
         .mapInArrow(_count_documents, "gram long, clean int, toxic int")
@@ -146,12 +150,20 @@ def _log_count_ratios(sample: DataFrame, max_features: int) -> tuple[np.ndarray,
     clean, toxic = F.col("clean").cast("double"), F.col("toxic").cast("double")
     rows, toxic_rows = sample.agg(F.count("*"), F.count_if("label")).first()
     clean_total, toxic_total = counts.agg(F.sum(clean + 1), F.sum(toxic + 1)).first()
-    dependence = (toxic * rows - (clean + toxic) * toxic_rows) ** 2 / ((clean + toxic) * (rows + 1 - clean - toxic))
+    cells = [clean, toxic, rows - toxic_rows - clean, toxic_rows - toxic, F.lit(rows)]
+    margins = [clean + toxic, rows - clean - toxic, F.lit(toxic_rows), F.lit(rows - toxic_rows)]
+    evidence = 2 * (sum(map(_times_log, cells)) - sum(map(_times_log, margins)))
     ratio = F.log((toxic + 1) / F.lit(toxic_total)) - F.log((clean + 1) / F.lit(clean_total))
-    chosen = counts.orderBy(dependence.desc(), "gram").limit(max_features).select("gram", ratio.alias("ratio")).toArrow()
+    judged = counts.select("gram", ratio.alias("ratio"), evidence.alias("evidence"))
+    chosen = judged.where(F.col("evidence") >= MIN_EVIDENCE).orderBy(F.desc("evidence"), "gram")
+    chosen = chosen.limit(max_features).toArrow()
     return chosen["gram"].to_numpy(), chosen["ratio"].to_numpy()
 
 
+def _times_log(count: Column) -> Column:
+    return count * F.log(F.greatest(count, F.lit(1)))
+
+
 def _fit(features: pa.ListArray, labels: np.ndarray, ratios: np.ndarray, sparsity: float) -> tuple[np.ndarray, float]:
     """Proximal gradient descent on the summed log loss. Noise in the gradient grows as the root of the rows."""
     row_of = np.repeat(np.arange(len(labels)), features.value_lengths().to_numpy())
