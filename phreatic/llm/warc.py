@@ -18,6 +18,10 @@ from pyspark.sql.types import StructType
 
 from phreatic.llm.warc_records import Headers, encode_record, http_payload, read_records
 
+PARTITION_BYTES = 32 << 20
+FILE_BYTES = 256 << 20
+GZIP_LEVEL = 3
+
 # The columns that hold one header each.
 HEADER_COLUMNS = {
     "record_type": "warc-type",
@@ -52,7 +56,7 @@ def read_warc(
     where: Column | str | None = None,
     extra_headers: Sequence[str] = (),
     payloads: bool = True,
-    partition_bytes: int = 32 << 20,
+    partition_bytes: int = PARTITION_BYTES,
 ) -> DataFrame:
     """The records of an archive, or of all ``.warc`` and ``.warc.gz`` files under a folder, that meet ``where``.
 
@@ -64,14 +68,14 @@ def read_warc(
     """
     _register(spark)
     options = {"extraHeaders": ",".join(extra_headers), "payloads": payloads, "partitionBytes": partition_bytes}
-    records = spark.read.format("warc").options(**options).load(path)
+    records = spark.read.format("warc").options(**options, pushdown=True).load(path)
     records = records if where is None else records.where(where)
     # Spark 4.1 keeps one reader per ``load``, so a filter pushed for one query would hold for later ones too.
     # Filters do not pass a generator.
     return records.select(F.inline(F.array(F.struct("*"))))
 
 
-def write_warc(records: DataFrame, path: str, file_bytes: int = 256 << 20, level: int = 3) -> None:
+def write_warc(records: DataFrame, path: str, file_bytes: int = FILE_BYTES, level: int = GZIP_LEVEL) -> None:
     """Write rows of a ``headers`` map and a binary ``block`` as gzip archives of about ``file_bytes``.
 
     The files appear only when all tasks have succeeded, next to any that the folder has. A null block is
@@ -88,7 +92,10 @@ def _register(spark: SparkSession) -> None:
 
 
 class WarcDataSource(datasource.DataSource):
-    """The format behind ``read_warc`` and ``write_warc``."""
+    """The format ``warc``, whose options are the arguments of ``read_warc`` and ``write_warc`` in camelCase.
+
+    The option ``pushdown`` is safe only if the loaded table serves a single query, which ``read_warc`` sees to.
+    """
 
     @classmethod
     def name(cls) -> str:
@@ -98,32 +105,47 @@ class WarcDataSource(datasource.DataSource):
         return ", ".join([*(f"`{column}` string" for column in self._header_columns()), _OTHER_COLUMNS])
 
     def reader(self, schema: StructType) -> "WarcReader":
-        payloads = self.options["payloads"].lower() == "true"
-        partition_bytes = int(self.options["partitionBytes"])
-        return WarcReader(self.options["path"], to_arrow_schema(schema), self._header_columns(), payloads, partition_bytes)
+        return WarcReader(
+            self.options["path"],
+            to_arrow_schema(schema),
+            self._header_columns(),
+            payloads=self.options.get("payloads", "true").lower() == "true",
+            pushdown=self.options.get("pushdown", "false").lower() == "true",
+            partition_bytes=int(self.options.get("partitionBytes", PARTITION_BYTES)),
+        )
 
     def writer(self, schema: StructType, overwrite: bool) -> "WarcWriter":
         if overwrite:
             raise ValueError("Archives are never overwritten; append, or write to a new folder.")
-        return WarcWriter(self.options["path"], int(self.options["fileBytes"]), int(self.options["level"]))
+        file_bytes, level = self.options.get("fileBytes", FILE_BYTES), self.options.get("level", GZIP_LEVEL)
+        return WarcWriter(self.options["path"], int(file_bytes), int(level))
 
     def _header_columns(self) -> dict[str, str]:
-        extra = filter(None, self.options["extraHeaders"].lower().split(","))
+        extra = filter(None, self.options.get("extraHeaders", "").lower().split(","))
         return HEADER_COLUMNS | {header.replace("-", "_"): header for header in extra}
 
 
 class WarcReader(datasource.DataSourceReader):
-    def __init__(self, path: str, schema: pa.Schema, columns: dict[str, str], payloads: bool, partition_bytes: int):
+    def __init__(
+        self,
+        path: str,
+        schema: pa.Schema,
+        columns: dict[str, str],
+        payloads: bool,
+        pushdown: bool,
+        partition_bytes: int,
+    ):
         self.file_system, self.path = _locate(path)
         self.schema = schema
         self.columns = columns
         self.payloads = payloads
+        self.pushdown = pushdown
         self.partition_bytes = partition_bytes
         self.tests: list[Callable[[Headers], bool | None]] = []
 
     def pushFilters(self, filters: list[datasource.Filter]) -> Iterable[datasource.Filter]:
         """Take over the conditions on header columns, and hand back the rest."""
-        tests = [self._test_for(condition) for condition in filters]
+        tests = [self.pushdown and self._test_for(condition) for condition in filters]
         self.tests = [test for test in tests if test]
         return [condition for condition, test in zip(filters, tests, strict=True) if not test]
 
@@ -159,8 +181,8 @@ class WarcReader(datasource.DataSourceReader):
     def _rows(self, path: str) -> Iterator[dict]:
         with io.BufferedReader(self.file_system.open_input_file(path), _BUFFER_BYTES) as file:
             try:
-                for offset, headers, block in read_records(file, lambda found: self.payloads and self._wants(found)):
-                    if block is None and not self._wants(headers):
+                for offset, headers, block in read_records(file, lambda found: self.payloads and self.wants(found)):
+                    if block is None and not self.wants(headers):
                         continue
                     is_http = block is not None and headers.get("content-type", "").startswith("application/http")
                     status, payload = http_payload(block) if is_http else (None, block)
@@ -169,7 +191,7 @@ class WarcReader(datasource.DataSourceReader):
             except (ValueError, zlib.error) as error:
                 raise ValueError(f"{path} is damaged before byte {file.tell()}: {error}") from error
 
-    def _wants(self, headers: Headers) -> bool:
+    def wants(self, headers: Headers) -> bool:
         return all(test(headers) for test in self.tests)
 
     def _test_for(self, condition: datasource.Filter) -> Callable[[Headers], bool | None] | None:
