@@ -74,7 +74,8 @@ def payload_digest(payload: Column | str) -> Column:
     """SHA-1 in upper-case base32. Ten hexadecimal digits make eight of those."""
     digits = F.sha1(payload)
     groups = [F.lpad(F.conv(F.substring(digits, start, 10), 16, 32), 8, "0") for start in range(1, 41, 10)]
-    return F.translate(F.concat(*groups), string.digits + string.ascii_uppercase[:22], string.ascii_uppercase + "234567")
+    letters = string.ascii_uppercase
+    return F.translate(F.concat(*groups), string.digits + letters[:22], letters + "234567")
 
 
 def _urn(record: str) -> Column:

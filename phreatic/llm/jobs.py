@@ -114,7 +114,10 @@ def warc_round_trip(spark: SparkSession, data_dir: str, archive_dir: str | None
     archive_dir = archive_dir or new_shared_path(spark, "archives")
     crawls.archive_pages(pages, archive_dir, f"{datetime.datetime.now(datetime.UTC):%Y-%m-%dT%H:%M:%SZ}")
     records = crawls.read_page_records(
-        spark, archive_dir, payload_bytes=F.length("payload").cast("long"), payload_digest=crawls.payload_digest("payload")
+        spark,
+        archive_dir,
+        payload_bytes=F.length("payload").cast("long"),
+        payload_digest=crawls.payload_digest("payload"),
     )
     page_id, refers_to = (F.col(name).cast(pages.schema["page_id"].dataType) for name in ("page_id", "refers_to"))
     return records.select(page_id, "payload_bytes", "payload_digest", "record_type", refers_to)

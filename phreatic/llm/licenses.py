@@ -136,7 +136,8 @@ def _verify(spans: DataFrame, gram_words: int, min_score: float) -> DataFrame:
     score = F.least(F.size(covered), length) / F.greatest("template_words", length)
     may_differ = ~F.col("is_base") & (F.col("template_words") > VERBATIM_WORDS)
     accepted = F.col("verbatim_at").isNotNull() | (may_differ & (score >= min_score))
-    return spans.withColumn("span", F.when(accepted, F.struct("start", end.alias("end"), "label", score.alias("score"))))
+    span = F.struct("start", end.alias("end"), "label", score.alias("score"))
+    return spans.withColumn("span", F.when(accepted, span))
 
 
 def _per_document(spans: DataFrame) -> DataFrame:

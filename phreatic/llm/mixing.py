@@ -48,7 +48,9 @@ class Recipe:
         return Fraction(str(weight))
 
 
-def mix_sources(documents: DataFrame, recipe: Recipe, tokens: Column | None = None, id_col: str = "doc_id") -> DataFrame:
+def mix_sources(
+    documents: DataFrame, recipe: Recipe, tokens: Column | None = None, id_col: str = "doc_id"
+) -> DataFrame:
     """The mixture: each chosen row once per ``epoch`` (from 0) that uses it, with its ``n_tokens``.
 
     ``tokens`` is a row's size, by default its ``word_count``. Texts are never shuffled. A row with null or no

@@ -119,7 +119,9 @@ def train_quality_model(
     return _fit(chains, features.astype(float), rows["label"].to_numpy())
 
 
-def score_quality(documents: DataFrame, model: QualityModel, threshold: float = 0.3, text_col: str = "text") -> DataFrame:
+def score_quality(
+    documents: DataFrame, model: QualityModel, threshold: float = 0.3, text_col: str = "text"
+) -> DataFrame:
     """Add to each row its ``score`` from 0 to 1, its labelled ``lines``, and ``predicted``: 1 from ``threshold`` up.
 
     Every line of the whole text is labelled, but for blank ones. Offsets are in code points, end exclusive.

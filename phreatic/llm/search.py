@@ -117,7 +117,8 @@ def _search_units(batches: Iterator[pa.RecordBatch], k: int, exclude_own: bool)
     for batch in batches:
         for row in range(batch.num_rows):
             ids, floors, query_ids = (batch[name][row].values.to_numpy() for name in ("ids", "floors", "query_ids"))
-            slices = np.frombuffer(batch["slices"][row].as_py(), "<u8").reshape(len(floors), -1, math.ceil(len(ids) / 64))
+            shape = (len(floors), -1, math.ceil(len(ids) / 64))
+            slices = np.frombuffer(batch["slices"][row].as_py(), "<u8").reshape(shape)
             weights = _matrix(batch["vectors"][row].values, len(floors))
             for first in range(0, len(weights), _QUERIES_AT_ONCE):
                 some = slice(first, first + _QUERIES_AT_ONCE)

@@ -94,7 +94,9 @@ def covering_masks(radius: int) -> list[int]:
     """
     tables = 2 ** (radius + 1) - 1
     vectors = [bit % tables + 1 for bit in range(64)]
-    masks = [sum((vector & v).bit_count() % 2 << bit for bit, vector in enumerate(vectors)) for v in range(1, tables + 1)]
+    masks = [
+        sum((vector & v).bit_count() % 2 << bit for bit, vector in enumerate(vectors)) for v in range(1, tables + 1)
+    ]
     return [mask - (mask >> 63 << 64) for mask in masks]
 
 

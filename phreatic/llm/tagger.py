@@ -39,7 +39,8 @@ class Tagger:
     @classmethod
     def untrained(cls, tags: int, hidden: int, random: np.random.Generator) -> "Tagger":
         """Embeddings start from a character's class, so that one unseen in training acts like its kind."""
-        classes = (str.isalpha, str.isdigit, str.isspace, *(marks.__contains__ for marks in ("@", ".", "+", "()[]", "-")))
+        marks = ("@", ".", "+", "()[]", "-")
+        classes = (str.isalpha, str.isdigit, str.isspace, *(group.__contains__ for group in marks))
         characters = [*map(chr, range(128)), "é", "€"]
         embedding = np.array([[2.0 * within(character) for character in characters] for within in classes])
         gates = random.normal(0, 0.3, (2, 4 * hidden, len(classes) + hidden + 1))
@@ -68,7 +69,9 @@ class Tagger:
         are joined and decoded as one chain, which can run over any number of windows.
         """
         counts = [math.ceil(len(text) / _CORE) for text in texts]
-        padded = [PADDING * MARGIN + text.ljust(n * _CORE + MARGIN, PADDING) for text, n in zip(texts, counts, strict=True)]
+        padded = [
+            PADDING * MARGIN + text.ljust(n * _CORE + MARGIN, PADDING) for text, n in zip(texts, counts, strict=True)
+        ]
         cut = [text[start : start + WINDOW] for text in padded for start in range(0, len(text) - 2 * MARGIN, _CORE)]
         symbols = encode("".join(cut)).reshape(-1, WINDOW).T
         tags, emissions = np.zeros(symbols.shape, np.uint8), []

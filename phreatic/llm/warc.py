@@ -187,7 +187,7 @@ class WarcReader(datasource.DataSourceReader):
                     is_http = block is not None and headers.get("content-type", "").startswith("application/http")
                     status, payload = http_payload(block) if is_http else (None, block)
                     row = {column: headers.get(header) for column, header in self.columns.items()}
-                    yield row | {"headers": headers, "path": path, "offset": offset, "http_status": status, "payload": payload}
+                    yield dict(row, headers=headers, path=path, offset=offset, http_status=status, payload=payload)
             except (ValueError, zlib.error) as error:
                 raise ValueError(f"{path} is damaged before byte {file.tell()}: {error}") from error
 
