@@ -58,8 +58,9 @@ class LanguageIdentifier:
         return list(zip(*rows, strict=True))
 
     def _decide(self, text: str, bits: np.ndarray, length: int) -> tuple:
-        if not self.models or not any(map(str.isalpha, text)):
-            return UNDETERMINED, 0.0, True, None, 0
+        has_letter = any(map(str.isalpha, text))
+        if not has_letter or not self.models:
+            return UNDETERMINED, 0.0, not has_letter, None, 0
         language, lowest = list(self.models)[bits.argmin()], bits.min()
         usual, margin = self.limits.get(language, (math.inf, 0.0))
         limit = usual + margin * math.sqrt(1 + SHORT_TEXT / length)
@@ -110,8 +111,9 @@ def identify_languages(documents: DataFrame, identifier: LanguageIdentifier, tex
     """Add ``lang_pred``, its ``score`` from 0 to 1, ``rejected``, ``cross_entropy`` and ``n_symbols`` to each row.
 
     The whole text is scored. A rejected text still names its nearest language; a tie goes to the first in
-    alphabetical order. A null text, one without a letter, and any text if no language was learned, is
-    ``und``, scores 0 and is rejected. Columns with the new names are replaced.
+    alphabetical order. A null text or one without a letter is ``und``, scores 0 and is rejected. If no
+    language was learned, the other texts are ``und`` too, but not rejected. Repeated rows each get their
+    result, an empty table stays empty, and columns with the new names are replaced.
     """
     return annotate(documents, text_col, FIELDS, identifier.identify)
 

@@ -91,7 +91,8 @@ def test_ties_and_no_training_rows(spark):
 
     assert train_language_identifier(twins).identify(["words"])[:3] == [("xx",), (0.5,), (False,)]
     untrained = train_language_identifier(twins.limit(0))
-    assert [row["lang_pred"] for row in records(identify_languages(twins, untrained))] == ["und", "und"]
+    found = keyed(identify_languages(twins, untrained), "lang", "lang_pred", "rejected")
+    assert found == dict.fromkeys(["xx", "yy"], ("und", False))
     assert identify_languages(twins.limit(0), untrained).count() == 0
 
 
