@@ -15,7 +15,7 @@ from phreatic.sources.files import materialize
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that fit none of the corpus's languages, and with them null texts and those without letters.
 
-    A kept document without a ``lang`` is unchanged too. If no document has one, nothing is learned and all go.
+    A document without a ``lang`` is judged like any other. If none has one, every text with a letter stays.
     """
     apply_defaults(spark)
     identifier = language.train_language_identifier(docs)
