@@ -17,6 +17,9 @@ from phreatic.schemas.model import camel_case
 REMOVE = object()
 """In a ``patch_json`` change set: take this key out."""
 
+_NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)([0-9-][0-9.eE+-]*+)'
+_NUMBER_MARK = "number-6d1f0c52e9a74b38:"
+
 
 def parse_json(text: ColumnOrName) -> Column:
     """``text`` as a variant, or null if it is not exactly one JSON value."""
@@ -98,21 +101,26 @@ def patch_json(text: ColumnOrName, changes: Mapping[str, object]) -> Column:
     A change is a text column (null is written as JSON null), ``REMOVE``, or a mapping of changes to the
     object under that key, which is created if there is none. Changed keys move to the end.
     """
+    # Spark reads fractions as doubles. Numbers therefore travel as marked text, and keep every digit.
+    guarded = F.regexp_replace(object_text(text), _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+    return F.regexp_replace(_patched(guarded, changes), f'"{_NUMBER_MARK}([^"]*+)"', "$1")
+
 
+def _patched(text: Column, changes: Mapping[str, object]) -> Column:
     def patched(members: Column) -> Column:
         def written(key: str, change: Mapping | Column) -> Column:
             if not isinstance(change, Mapping):
                 return _quoted(change)
             current = F.try_element_at(F.filter(members, lambda member: member.key == key), F.lit(-1))
-            return patch_json(current.json, change)
+            return _patched(F.when(current.json.startswith("{"), current.json), change)
 
         kept = F.filter(members, lambda member: ~member.key.isin(*changes))
         old = F.transform(kept, lambda member: F.concat(_quoted(member.key), F.lit(":"), member.json))
         new = [F.concat(F.lit(f'"{key}":'), written(key, to)) for key, to in changes.items() if to is not REMOVE]
         return F.concat(F.lit("{"), F.concat_ws(",", old, *new), F.lit("}"))
 
-    # As the one item of a list, the members are worked out once for all their uses.
-    return F.transform(F.array(_members(column(text))), patched)[0]
+    # As the one item of a list, the text and its members are worked out once for all their uses.
+    return F.transform(F.transform(F.array(text), _members), patched)[0]
 
 
 def _value_sql(parsed: str, paths: tuple[str, ...]) -> str:
@@ -131,7 +139,7 @@ def _quoted(text: Column) -> Column:
 def _members(text: Column) -> Column:
     """The top-level members of an object in their order, each as its ``key`` and its ``json`` text.
 
-    A variant would write ``2.0`` back as ``2``. Read as strings, values keep their form but text loses
+    A variant would sort the keys inside a value. Read as strings, values keep their form but text loses
     its quotes, so the variants serve only to tell which values were text.
     """
 
@@ -141,4 +149,4 @@ def _members(text: Column) -> Column:
         return F.struct(entry.key.alias("key"), json.alias("json"))
 
     plain, typed = (F.from_json(text, f"map<string,{kind}>") for kind in ("string", "variant"))
-    return F.when(_is_object(text), F.zip_with(F.map_entries(plain), F.map_values(typed), member))
+    return F.zip_with(F.map_entries(plain), F.map_values(typed), member)

@@ -146,6 +146,12 @@ def test_a_patch_keeps_all_other_values_and_their_spelling(results):
     assert json.dumps(json.loads(patched), sort_keys=True) == json.dumps(expected, sort_keys=True)
 
 
+def test_a_patch_keeps_numbers_that_no_double_can_hold(check):
+    members = '"a":12345678901234567.89,"b":[1e400,-0.10,{"c-1":1E-400}],"d":"1.50 \\" 2"'
+    patch = patch_json("x", {"bro": {"id": F.lit("3")}})
+    check(patch, {f'{{{members},"bro":{{{members}}}}}': f'{{{members},"bro":{{{members},"id":"3"}}}}'})
+
+
 def test_patching_random_documents_equals_patching_them_in_python(results):
     chance = random.Random(4)
     texts = ["", "bro", "id", "1", "null", "[x]", "{}", '"', "\\", "a\n\t\x00", "é𝔁", " "]
