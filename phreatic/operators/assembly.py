@@ -15,6 +15,7 @@ from phreatic.operators.faults import (
     own_faults_sql,
     self_fault_sql,
 )
+from phreatic.operators.ordering import ordered_lists
 from phreatic.operators.relational import evaluate_once, lookup, union_all
 from phreatic.schemas.model import ByKind, Field, ListOf, Record, Scalar, camel_case
 
@@ -47,12 +48,20 @@ def with_document(rows: DataFrame, layout: Record | ByKind, **sources: ColumnOrN
     return assembled.withColumn("faults", per_kind(layout, lambda record: _missing_sql(record, "document")))
 
 
-def nest(heads: DataFrame, items: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> Checked:
+def nest(
+    heads: DataFrame,
+    items: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    name: str,
+    task_rows: int | None = None,
+) -> Checked:
     """Give the ``document`` of each head a list ``name``: the documents of its items, by ``order``.
 
     Both sides come from ``with_document``; ``heads`` has one row per key. One fault rejects the whole
     document. The rows at fault are returned flat, along with items whose key is incomplete. A list
-    is gathered only for documents that are known to be sound, and is then part of the result.
+    is gathered only for documents that are known to be sound, and is then part of the result. Where
+    lists grow with the data, ``task_rows`` has the longer ones sorted by many tasks.
     """
     keys = list(keys)
     key_faults = own_faults_sql({key: f"if({key} IS NULL, 'missing', NULL)" for key in keys})
@@ -62,7 +71,10 @@ def nest(heads: DataFrame, items: DataFrame, keys: Sequence[str], order: Sequenc
     spoiled = items.where(is_faulty()).select(*keys).distinct()
     sound = heads.where(~is_faulty()).drop("faults").join(spoiled, keys, "left_anti")
     members = lookup(items, sound.select(*keys), keys, "left_semi")
-    lists = members.groupBy(*keys).agg(ordered_list("document", *order).alias("members"))
+    if task_rows is None:
+        lists = members.groupBy(*keys).agg(ordered_list("document", *order).alias("members"))
+    else:
+        lists = ordered_lists(members.select(*keys, *order, "document"), keys, order, "document", task_rows)
     document = F.col("document").withField(name, F.coalesce("members", F.array()))
     valid = sound.join(lists, keys, "left").withColumn("document", document).drop("members")
     return Checked(valid, union_all(part.where(is_faulty()).drop("document") for part in (heads, items)))

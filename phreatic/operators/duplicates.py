@@ -10,14 +10,11 @@ from phreatic.operators.dossiers import OBJECT_ID, parse_lists
 from phreatic.operators.envelopes import outbox_rows, task_payload
 from phreatic.operators.faults import Checked, fault
 from phreatic.operators.graph import connected_components, follow_pointers
-from phreatic.operators.ordering import aggregate_chunks, split_by_group_size
+from phreatic.operators.ordering import ordered_lists, with_row_numbers
 from phreatic.operators.relational import first_per_key, lookup, select_records, union_all, with_json
 from phreatic.operators.task_log import OWN_CORRECTION, additions, reset_tasks
 from phreatic.sources.files import materialize
 
-IDS_PER_CELL = 1500
-"""Dossier ids whose list text still fits the 32,767 characters of a spreadsheet cell."""
-
 MERGE_KEY = ["row_no", "item_no"]
 REPLAY_KEY = [*MERGE_KEY, "source_uuid", "step"]
 
@@ -121,16 +118,11 @@ def surplus_dossiers(dossiers: DataFrame, sheet: DataFrame) -> DataFrame:
     )
 
 
-def merge_worklist(surplus: DataFrame, ids_per_cell: int = IDS_PER_CELL) -> DataFrame:
-    """A duplicates sheet for ``surplus_dossiers``: one list text per group, the dossier to keep first.
-
-    A group too large for one cell continues on further rows with the same first id, which merge to
-    the same result.
-    """
-    retired = F.sort_array(F.collect_list("bro_id")).alias("retired")
-    shares = split_by_group_size(surplus.select("target_id", "bro_id"), ["target_id"])
-    lists = union_all(aggregate_chunks(share, ["target_id"], ["bro_id"], ids_per_cell, retired) for share in shares)
-    return lists.select(list_text(F.array_prepend("retired", F.col("target_id"))).alias("bro_ids"))
+def merge_worklist(surplus: DataFrame) -> DataFrame:
+    """A duplicates sheet for ``surplus_dossiers``: one list text per group, the dossier to keep first."""
+    lists = ordered_lists(surplus.select("target_id", "bro_id"), ["target_id"], ["bro_id"], "bro_id")
+    texts = lists.select(list_text(F.array_prepend("members", F.col("target_id"))).alias("bro_ids"))
+    return with_row_numbers(texts, "bro_ids")
 
 
 def resolve_chains(sheet: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from phreatic.functions.times import DATE_SHAPE, MONTH_SHAPE, YEAR_SHAPE, first_
 from phreatic.operators.assembly import nest, with_document
 from phreatic.operators.faults import Checked, split_faulty
 from phreatic.operators.hydrographs import measured
+from phreatic.operators.ordering import TASK_ROWS
 from phreatic.operators.readings import is_marked
 from phreatic.operators.relational import first_per_key, last_per_key, lookup
 from phreatic.operators.series import is_level_series, location_limits
@@ -29,7 +30,7 @@ UNKNOWN_DATE = "onbekend"
 _TUBE = ["gmw_bro_id", "tube_number"]
 
 
-def network_starts(changes: DataFrame) -> Checked:
+def network_starts(changes: DataFrame, task_rows: int = TASK_ROWS) -> Checked:
     """One start registration ``document`` per network, with its measuring points by code."""
     rows = of_kind(changes, START)
     first = first_per_key(rows.select("change_id", "bro_id", "event_date", "network.*"), ["bro_id"], "change_id")
@@ -37,7 +38,7 @@ def network_starts(changes: DataFrame) -> Checked:
     points = with_document(rows, NETWORK_START.item_of("measuring_points"), bro_id="gmw_bro_id")
     kept = ["change_id", "bro_id", "document", "faults"]
     order = ["measuring_point_code", "change_id"]
-    return nest(heads.select(kept), points.select(*kept, order[0]), ["bro_id"], order, "measuring_points")
+    return nest(heads.select(kept), points.select(*kept, order[0]), ["bro_id"], order, "measuring_points", task_rows)
 
 
 def network_events(changes: DataFrame) -> Checked:

@@ -3,9 +3,10 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from phreatic.functions.columns import ColumnOrName, ordered_list
 from phreatic.operators.relational import lookup, union_all
 from phreatic.sources.files import materialize
 
@@ -20,10 +21,16 @@ class Share(NamedTuple):
     crowded: bool
 
 
-def split_by_group_size(rows: DataFrame, keys: Sequence[str], task_rows: int = TASK_ROWS) -> list[Share]:
-    """Separate the groups of more than ``task_rows`` rows, if there are any, from the others."""
+def split_by_group_size(
+    rows: DataFrame, keys: Sequence[str], task_rows: int = TASK_ROWS, among: DataFrame | None = None
+) -> list[Share]:
+    """Separate the groups of more than ``task_rows`` rows, if there are any, from the others.
+
+    With ``among``, a group whose key is not in that table does not count as crowded.
+    """
     keys = list(keys)
-    crowded = materialize(rows.groupBy(keys).count().where(F.col("count") > task_rows).select(keys))
+    large = rows.groupBy(keys).count().where(F.col("count") > task_rows).select(keys)
+    crowded = materialize(large if among is None else large.join(among, keys, "left_semi"))
     if crowded.isEmpty():
         return [Share(rows, crowded=False)]
     return [
@@ -37,6 +44,12 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], task
     return union_all(_numbered(share, keys, order) for share in split_by_group_size(rows, keys, task_rows))
 
 
+def with_row_numbers(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
+    """Put ``row_no`` in front: each row's place in the whole table by ``order``, from 0."""
+    packed = rows.select(F.lit(0).alias("table"), F.struct(*order).alias("place"), F.struct("*").alias("row"))
+    return number_rows(materialize(packed), ["table"], ["place"]).select(F.col("position").alias("row_no"), "row.*")
+
+
 def aggregate_chunks(
     share: Share, keys: Sequence[str], order: Sequence[str], size: int, *aggregates: Column
 ) -> DataFrame:
@@ -50,6 +63,24 @@ def aggregate_chunks(
     return _numbered(share, keys, order).groupBy(*keys, chunk_no).agg(*aggregates)
 
 
+def ordered_lists(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], item: str, task_rows: int = TASK_ROWS
+) -> DataFrame:
+    """Per key, as ``members``, the list of every ``item`` by ``order``.
+
+    A crowded group is sorted and packed in slices by many tasks. One task only strings those together.
+    """
+    listed = ordered_list(item, *order).alias("members")
+
+    def gathered(share: Share) -> DataFrame:
+        if not share.crowded:
+            return share.rows.groupBy(*keys).agg(listed)
+        slices = aggregate_chunks(share, keys, order, task_rows, listed)
+        return slices.groupBy(*keys).agg(F.flatten(ordered_list("members", "chunk_no")).alias("members"))
+
+    return union_all(map(gathered, split_by_group_size(rows, keys, task_rows)))
+
+
 def _numbered(share: Share, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     if share.crowded:
         return _number_across_tasks(share.rows, keys, order)
@@ -96,6 +127,29 @@ def highest_before(rows: DataFrame, keys: Sequence[str], serial: str, value: str
     )
 
 
+def neighbouring_values(rows: DataFrame, key: str, order: str, value: str, reach: int, block_size: int) -> DataFrame:
+    """Per ``key`` and distinct whole number ``order``: as ``around``, the ``value`` of ``reach`` rows on either side.
+
+    Rows are windowed in blocks of ``block_size`` consecutive numbers. Those near a block's border get their
+    neighbours from a second window, which holds only the few outermost rows of every block.
+    """
+
+    def around(window: WindowSpec) -> Column:
+        steps = [step for step in range(-reach, reach + 1) if step]
+        return F.array_compact(F.array(*(F.lag(value, step).over(window) for step in steps)))
+
+    in_block = Window.partitionBy(key, F.floor(F.col(order) / block_size)).orderBy(order)
+
+    def is_within(steps: int) -> Column:
+        return F.lag(order, steps).over(in_block).isNull() | F.lead(order, steps).over(in_block).isNull()
+
+    placed = materialize(
+        rows.withColumns({"around": around(in_block), "at_border": is_within(reach), "near": is_within(2 * reach)})
+    )
+    across = placed.where("near").withColumn("around", around(Window.partitionBy(key).orderBy(order)))
+    return placed.where("NOT at_border").union(across.where("at_border")).select(key, order, "around")
+
+
 def in_force_on(days: DataFrame, changes: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """As-of join: for each key and ``day`` in ``days``, the ``value`` of the last change up to that day.
 

@@ -9,7 +9,7 @@ from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phreatic.functions.columns import first_match
@@ -17,6 +17,7 @@ from phreatic.functions.json import either_spelling, json_text
 from phreatic.functions.pairs import is_rejected
 from phreatic.functions.times import SECONDS_PER_DAY, utc_timestamp
 from phreatic.operators.hydrographs import measured
+from phreatic.operators.ordering import neighbouring_values
 from phreatic.operators.readings import in_series
 from phreatic.operators.relational import lookup, with_json
 from phreatic.operators.series import SENSOR_SERIES
@@ -27,24 +28,23 @@ NEIGHBOURS = 3
 """Instants on either side of a reading that show what its level should have been."""
 
 BLOCK_SECONDS = 30 * SECONDS_PER_DAY
+"""The stretch of a series that one task orders. It has no effect on the result."""
+
 TRAIT_BUCKETS = 1 << 12
 
 
 def reading_traits(readings: DataFrame, series: DataFrame) -> DataFrame:
     """Per sensor reading: its time ``at``, its ``label`` and ``traits`` that say how far it stands out.
 
-    The traits use times and levels only. Neighbours are sought within a block of thirty days that has
-    one level per second at most, which bounds the window.
+    The traits use times and levels only.
     """
     label = first_match([(is_rejected("flag"), 1), (F.col("flag").isin(0, 1), 0)]).cast("bigint")
     sensed = measured(in_series(readings, series, SENSOR_SERIES))
     sensed = materialize(sensed.select("reading_id", "series_id", "second", "level", label.alias("label")).distinct())
 
     instants = sensed.groupBy("series_id", "second").agg(F.max_by("level", "reading_id").alias("level"))
-    in_time = Window.partitionBy("series_id", F.floor(F.col("second") / BLOCK_SECONDS)).orderBy("second")
-    steps = [step for step in range(-NEIGHBOURS, NEIGHBOURS + 1) if step]
-    around = F.sort_array(F.array_compact(F.array(*(F.lag("level", step).over(in_time) for step in steps))))
-    surroundings = instants.select("series_id", "second", around.alias("around")).selectExpr(
+    surroundings = neighbouring_values(instants, "series_id", "second", "level", NEIGHBOURS, BLOCK_SECONDS)
+    surroundings = surroundings.withColumn("around", F.sort_array("around")).selectExpr(
         "series_id",
         "second",
         "size(around) AS neighbours",

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from phreatic.operators import duplicates, locations
 from phreatic.operators.locations import IMBRO_A_KEY, IMBRO_KEY
+from phreatic.operators.ordering import with_row_numbers
 from phreatic.plans.common import worklist
 from phreatic.sources.files import materialize
 from phreatic.workspace import Workspace
@@ -68,7 +69,7 @@ def propose_location_dossiers(spark: SparkSession, data_dir: str, out_dir: str |
     proposed = locations.propose_dossiers(*map(workspace.table, ["locations", "level_series", "readings", "dossiers"]))
     proposals = workspace.publish("dossier_proposals", proposed)
     ids = proposals.where("action = 'note'").selectExpr("code AS object_id_accountable_party", "bro_id")
-    workspace.export("ids", ids)
+    workspace.export("ids", with_row_numbers(ids, *ids.columns))
     return proposals
 
 

@@ -3,7 +3,6 @@
 import json
 from datetime import date
 
-from phreatic.operators import duplicates
 from phreatic.plans.dossiers import lifecycle, location_ids, merging
 from phreatic.sources.stored import complete_versions
 from tests.rows import at, dossier, duplicates_row, location, poll, reading, series, start_task, task
@@ -122,10 +121,13 @@ def test_the_sheet_of_found_duplicates_can_be_merged_as_it_is(spark, given, run,
     assert keyed(run(merging.merge_duplicate_dossiers, sheet=sheet), "current_id", "target_id") == {"A": "B", "C": "B"}
 
 
-def test_a_group_too_large_for_one_cell_continues_on_further_rows(spark):
-    surplus = spark.createDataFrame([("K", name) for name in "cab"], "target_id string, bro_id string")
-    lists = records(duplicates.merge_worklist(surplus, ids_per_cell=2), "bro_ids")
-    assert [row["bro_ids"] for row in lists] == ["['K', 'a', 'b']", "['K', 'c']"]
+def test_a_group_of_any_size_is_one_list_text(given, run, workspace):
+    names = [f"GLD{n:04d}" for n in range(2000)]
+    given(dossiers=[dossier(name, observations=int(name == "GLD0007")) for name in names])
+    run(merging.find_duplicate_dossiers)
+
+    names.insert(0, names.pop(7))
+    assert exported_rows(workspace, "duplicates") == [{"row_no": "0", "bro_ids": repr(names)}]
 
 
 def test_start_registrations_write_under_the_key_of_their_regime(given, run, workspace):

@@ -6,9 +6,10 @@ from bisect import bisect_left, bisect_right
 import pytest
 from pyspark.ml import PipelineModel
 
+from phreatic.operators import screening
 from phreatic.plans import learning
 from tests.rows import NOON, reading, series, task
-from tests.support import data_dir, keyed, records
+from tests.support import data_dir, keyed, records, table
 
 HOUR = 3600
 
@@ -37,6 +38,18 @@ def test_held_out_quality_is_good_and_reported_truly(spark, workspace, tmp_path,
     assert PipelineModel.load(quality["model"]).stages
 
 
+def test_traits_do_not_depend_on_where_blocks_end(spark, monkeypatch):
+    chance = random.Random(3)
+    hours = [*range(40), *sorted(chance.sample(range(50, 400), 30))]
+    rows = table(spark, "readings", [reading(hour, hour * HOUR, f"{chance.expovariate(1):.3f}") for hour in hours])
+
+    def traits(block_seconds: int) -> dict:
+        monkeypatch.setattr(screening, "BLOCK_SECONDS", block_seconds)
+        return keyed(screening.reading_traits(rows, table(spark, "level_series", [series()])), "reading_id", "traits")
+
+    assert traits(15 * HOUR) == traits(10**12)
+
+
 def test_later_flags_do_not_leak_into_the_scores(given, run):
     def readings(flag_later_spikes: bool) -> list[dict]:
         chance = random.Random(2)

@@ -2,9 +2,10 @@
 
 from datetime import date
 
+from phreatic.operators.networks import network_starts
 from phreatic.plans.networks import jobs
 from tests.rows import change, dossier, location, reading, series
-from tests.support import exported_rows, fault_paths, keyed, payloads, records
+from tests.support import exported_rows, fault_paths, keyed, payloads, records, table
 
 HEADER = dict.fromkeys(
     ["object_id_accountable_party", "name", "delivery_context", "monitoring_purpose", "groundwater_aspect"], "x"
@@ -16,6 +17,16 @@ def point(change_id: int, kind: str, day: str | None = "2024-01-01", code: str |
     return change(change_id, f"GMN_{kind}", day, **tube | changes)
 
 
+def test_a_large_network_is_sorted_in_slices_and_keeps_all_its_points_in_order(spark):
+    codes = [f"P{n * 37 % 250:03d}" for n in range(500)]
+    rows = [point(n, "Startregistration", code=code, tube_number=n, network=HEADER) for n, code in enumerate(codes)]
+    rows.append(point(500, "Startregistration", network=HEADER, bro_id="GMN2"))
+    starts = network_starts(table(spark, "change_log", rows), task_rows=60).valid
+
+    listed = keyed(starts, "bro_id", "document.measuring_points.tube_number")
+    assert listed == {"GMN1": sorted(range(500), key=codes.__getitem__), "GMN2": [1]}
+
+
 def test_a_network_is_registered_with_its_points_or_not_at_all(given, run, workspace):
     given(
         change_log=[
