@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from phreatic.functions.columns import first_match
 from phreatic.functions.json import either_spelling, json_text
 from phreatic.functions.text import has_text, list_items
-from phreatic.operators.relational import evaluate_once, lookup, with_json
+from phreatic.operators.relational import evaluate_once, lookup, union_all, with_json
 from phreatic.operators.task_log import ACCEPTED, OPEN, additions, current_status, task_order, with_pair_count
 
 SKETCH_BITS = 14
@@ -165,7 +165,9 @@ def dossier_sketches(tasks: DataFrame) -> DataFrame:
 
 def combine_sketches(sketches: DataFrame) -> DataFrame:
     """Estimates per owner and year, per owner, and overall, from sketches of any parts of the log."""
-    return sketches.rollup("data_owner", "created_year").agg(
-        F.sum("task_count").alias("task_count"),
+    figures = [
+        F.zeroifnull(F.sum("task_count")).alias("task_count"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("dossier_estimate"),
-    )
+    ]
+    # Unlike a rollup, an aggregate without keys has its row even when there is nothing to count.
+    return union_all(sketches.groupBy(["data_owner", "created_year"][:depth]).agg(*figures) for depth in (2, 1, 0))
