@@ -32,6 +32,7 @@ def wrap_tasks(
     quality_regime: str | Column = DEFAULT_REGIME,
     correction_reason: str | Column | None = None,
     task_id: Column | None = None,
+    supersedes: Column | None = None,
 ) -> DataFrame:
     """One outbox row per ``document``. Each envelope value is a constant or a column.
 
@@ -51,6 +52,7 @@ def wrap_tasks(
     }
     tasks = evaluate_once(documents, body=document_json(layout)).select(
         F.lit(task_id).cast("string").alias("given_id"),
+        F.lit(supersedes).cast("array<string>").alias("supersedes"),
         to_json(F.struct(*source)).alias("source"),
         F.substring_index(kind, "_", 1).alias("bro_domain"),
         F.lit(project_number).alias("project_number"),
@@ -61,7 +63,8 @@ def wrap_tasks(
     )
     derived_id = stable_uuid("registration_type", "request_type", "meta.bro_id", "source", F.xxhash64("body"))
     payload = task_payload(document_json(TASK_METADATA, "meta"), F.col("body"))
-    return outbox_rows(tasks, F.coalesce("given_id", derived_id), F.col("source"), payload)
+    own_id = F.coalesce("given_id", derived_id)
+    return outbox_rows(tasks, own_id, F.col("source"), payload, supersedes=F.col("supersedes"))
 
 
 def event_tasks(
@@ -85,11 +88,17 @@ def task_payload(metadata: Column, document: Column, fields: Sequence[str] = tup
 
 
 def outbox_rows(
-    tasks: DataFrame, task_id: Column, source: Column, payload: Column, after_task_id: Column | None = None
+    tasks: DataFrame,
+    task_id: Column,
+    source: Column,
+    payload: Column,
+    after_task_id: Column | None = None,
+    supersedes: Column | None = None,
 ) -> DataFrame:
     return tasks.select(
         task_id.alias("task_id"),
         F.lit(after_task_id).cast("string").alias("after_task_id"),
+        F.lit(supersedes).cast("array<string>").alias("supersedes"),
         source.alias("source"),
         payload.alias("payload"),
         "bro_domain",

@@ -1,10 +1,11 @@
 """File formats, folder listings and scratch space on the cluster's shared storage."""
 
+import hashlib
 import logging
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -61,12 +62,42 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file or folder."""
+    file_system, located = _locate(spark, path)
+    return file_system.getContentSummary(located).getLength()
+
+
+def listing_digest(spark: SparkSession, path: str) -> str:
+    """A digest that changes when the file or folder is written anew; empty if there is none."""
+    file_system, located = _locate(spark, path)
+    if not file_system.exists(located):
+        return ""
+    entries = [(entry.getLen(), entry.getModificationTime()) for entry in file_system.listStatus(located)]
+    return hashlib.sha256(repr([size_of(spark, path), *sorted(entries)]).encode()).hexdigest()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file, which appears whole or not at all."""
+    file_system, draft = _locate(spark, f"{path}.draft")
+    with closing(file_system.create(draft, False)) as file:
+        file.write(text.encode())
+    if not file_system.rename(draft, _locate(spark, path)[1]):
+        raise OSError(f"{path} could not be written.")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, located = _locate(spark, path)
+    with closing(file_system.open(located)) as file:
+        return file.readAllBytes().decode()
+
+
 def new_shared_path(spark: SparkSession, label: str) -> str:
     """An unused path that every executor can reach. What is written there lasts until the application ends."""
     return f"{_scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into a scratch table on shared storage and read them from there.
 
     This cuts the lineage in a way that survives lost executors. It also tells Spark the true size,
@@ -75,7 +106,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_shared_path(spark, "scratch")
-    write_folder(rows, path)
+    write_folder(rows, path, partition_by=partition_by)
     scope = _scratch_in_scope.get()
     if scope is not None:
         scope.append(_locate(spark, path))

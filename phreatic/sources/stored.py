@@ -1,94 +1,170 @@
 """Tables that jobs write, kept as numbered folders.
 
-Every write makes the next folder, and a folder counts only once Spark has marked it complete. Nothing
-is overwritten or removed, so a job that stops halfway leaves the previous state readable. A table has
-one writer at a time.
+Every write makes the next folder, and a folder counts only once it is marked complete. Nothing is
+overwritten or removed, so a job that stops halfway leaves the previous state readable. A table has one
+writer at a time.
 """
 
-from collections.abc import Sequence
+import json
+import math
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from phreatic.operators.relational import lookup
-from phreatic.sources.files import child_names, exists, reader, write_folder
+from phreatic.operators.relational import lookup, union_all
+from phreatic.sources.files import child_names, exists, read_text, reader, size_of, write_folder, write_text
 
 COMPACT_AFTER = 16
-"""Change sets that a table may pile up before it is rewritten whole."""
+"""Change sets that a bucket may pile up before they are merged into it."""
 
-_FULL, _CHANGED, _ADDED = "full", "changed", "added"
+BUCKET_BYTES = 128 << 20
+"""The size at which a keyed table is cut into buckets."""
 
+_BUCKET = "key_bucket"
+_STATE = "_state.json"
 
-def next_version(spark: SparkSession, path: str, kind: str = _FULL) -> str:
+
+def next_version(spark: SparkSession, path: str) -> str:
     """The folder for the next write under ``path``, numbered past any that were left unfinished."""
-    taken = [int(name.removeprefix("version=").split("-")[0]) for name in _version_names(spark, path)]
-    return f"{path}/version={max(taken, default=0) + 1:08d}-{kind}"
+    last = max(_version_names(spark, path), default="version=0")
+    return f"{path}/version={int(last.removeprefix('version=')) + 1:08d}"
 
 
-def complete_versions(spark: SparkSession, path: str) -> list[str]:
-    """The finished folders under ``path``, oldest first."""
-    folders = [f"{path}/{name}" for name in _version_names(spark, path)]
-    return [folder for folder in folders if exists(spark, f"{folder}/_SUCCESS")]
+def complete_versions(spark: SparkSession, path: str, after: str = "") -> list[str]:
+    """The finished folders under ``path``, oldest first; only those named later than ``after``."""
+    folders = [f"{path}/{name}" for name in _version_names(spark, path) if name > after]
+    return [folder for folder in folders if _is_complete(spark, folder)]
 
 
 def _version_names(spark: SparkSession, path: str) -> list[str]:
-    return [name for name in child_names(spark, path) if name.startswith("version=")]
+    return [name for name in child_names(spark, path) if name.removeprefix("version=").isdecimal()]
+
+
+def _is_complete(spark: SparkSession, folder: str) -> bool:
+    return exists(spark, f"{folder}/_SUCCESS")
 
 
 class StoredTable:
-    """A table that can be replaced whole, or changed by key without rewriting the other rows."""
+    """A table that can be replaced whole, or changed by key at the cost of the buckets that change.
+
+    Rows fall into buckets by the hash of their key, or by ``bucket_by``, a whole number that is the same
+    for all rows of a key. Each write notes which folders then make up each bucket: first its base, then
+    its change sets. A read looks at that one note, however long the table's history is.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str] = (), schema: StructType | str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        schema: StructType | str | None = None,
+        bucket_by: Column | None = None,
     ):
         self.spark = spark
         self.path = path
         self.key = list(key)
         self.schema = schema
+        self.bucket_by = bucket_by
 
     def exists(self) -> bool:
-        return bool(self._current_versions())
+        return bool(self._state())
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not affect the returned rows."""
-        versions = self._current_versions()
-        if not versions:
-            raise FileNotFoundError(f"No table has been stored at {self.path}.")
-        base = reader(self.spark, self.schema).load(versions[0])
-        if len(versions) == 1:
-            return base
-        if not self.key:
-            raise ValueError(f"The table at {self.path} has change sets; its key is needed to read it.")
-        changed = reader(self.spark, base.schema).option("basePath", self.path).load(versions[1:])
-        newest = changed.groupBy(*self.key).agg(F.max("version").alias("version"))
-        if len(versions) > 2:
-            changed = lookup(changed, newest, [*self.key, "version"], "left_semi")
-        unchanged = lookup(base, newest, self.key, "left_anti")
-        return unchanged.select(base.columns).union(changed.select(base.columns))
-
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Make ``rows`` the whole table and return them as stored."""
-        return self._write(rows, _FULL, partition_by)
-
-    def upsert(self, rows: DataFrame) -> DataFrame:
-        """Let ``rows`` take the place of all stored rows with their keys; return ``rows`` as stored."""
-        earlier = self._current_versions()
-        written = self._write(rows, _CHANGED if earlier else _FULL)
-        if len(earlier) > COMPACT_AFTER:
-            self.replace(self.read())
-        return written
+    def notes(self) -> dict[str, str]:
+        """What the writes have said about the table."""
+        return self._state().get("notes", {})
 
-    def _write(self, rows: DataFrame, kind: str, partition_by: Sequence[str] = ()) -> DataFrame:
-        folder = next_version(self.spark, self.path, kind)
-        write_folder(rows, folder, partition_by=partition_by)
-        return reader(self.spark, rows.schema).load(folder).select(rows.columns)
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The table as it is now, or just the buckets in which the rows of ``near`` fall.
 
-    def _current_versions(self) -> list[str]:
-        """The last full version and the change sets after it."""
-        versions = complete_versions(self.spark, self.path)
-        fulls = [n for n, folder in enumerate(versions) if folder.endswith(_FULL)]
-        return versions[fulls[-1] :] if fulls else []
+        Later writes do not affect the returned rows.
+        """
+        state = self._state()
+        if not state:
+            raise FileNotFoundError(f"No table has been stored at {self.path}.")
+        if near is None:
+            return self._read(state, state["parts"])
+        return self._read(state, [str(row[0]) for row in near.select(self._bucket(state)).distinct().collect()])
+
+    def replace(
+        self, rows: DataFrame, partition_by: Sequence[str] = (), expected_bytes: int = 0, **notes: str
+    ) -> DataFrame:
+        """Make ``rows`` the whole table and return them as stored. ``expected_bytes`` sizes the buckets."""
+        state = {
+            "schema": rows.schema.jsonValue(),
+            "key": self.key,
+            "buckets": max(math.ceil(expected_bytes / BUCKET_BYTES), 1),
+            "notes": notes,
+        }
+        folder, written = self._write(rows, state, partition_by)
+        return self._read(self._commit(folder, state | {"parts": written}), written)
+
+    def upsert(self, rows: DataFrame, **notes: str) -> DataFrame:
+        """Let ``rows`` take the place of all stored rows with their keys; return ``rows`` as stored."""
+        state = self._state()
+        if not state:
+            return self.replace(rows, **notes)
+        folder, written = self._write(rows, state)
+        piled = {bucket: state["parts"].get(bucket, []) + new for bucket, new in written.items()}
+        changes = {"key": self.key, "parts": state["parts"] | piled, "notes": state["notes"] | notes}
+        state = self._commit(folder, state | changes)
+        if overdue := [bucket for bucket, parts in piled.items() if len(parts) > COMPACT_AFTER + 1]:
+            self._compact(state, overdue)
+        return self._read(state | {"parts": written}, written)
+
+    def _compact(self, state: dict, buckets: list[str]) -> None:
+        """Merge the change sets of some buckets. A table that has outgrown its buckets gets more of them."""
+        folder, written = self._write(self._read(state, buckets), state)
+        state = self._commit(folder, state | {"parts": state["parts"] | written})
+        bucket_bytes = size_of(self.spark, folder) // len(buckets)
+        if self.bucket_by is None and bucket_bytes > 2 * BUCKET_BYTES:
+            self.replace(self.read(), expected_bytes=bucket_bytes * state["buckets"], **state["notes"])
+
+    def _bucket(self, state: Mapping) -> Column:
+        return F.pmod(F.xxhash64(*self.key), F.lit(state["buckets"])) if self.bucket_by is None else self.bucket_by
+
+    def _write(self, rows: DataFrame, state: Mapping, partition_by: Sequence[str] = ()) -> tuple[str, dict]:
+        """Write the next folder; return it, and for each bucket a list of the one part that it got."""
+        folder = next_version(self.spark, self.path)
+        name = folder.rpartition("/")[2]
+        if state["buckets"] == 1 and self.bucket_by is None:
+            write_folder(rows, folder, partition_by=partition_by)
+            return folder, {"0": [name]}
+        bucketed = rows.withColumn(_BUCKET, self._bucket(state)).hint("rebalance", _BUCKET)
+        write_folder(bucketed, folder, partition_by=[_BUCKET])
+        parts = [part for part in child_names(self.spark, folder) if part.startswith(_BUCKET)]
+        return folder, {part.partition("=")[2]: [f"{name}/{part}"] for part in parts}
+
+    def _read(self, state: Mapping, buckets: Iterable[str]) -> DataFrame:
+        schema, key = self.schema or StructType.fromJson(state["schema"]), state["key"]
+
+        def load(parts: Iterable[str]) -> DataFrame:
+            rows = reader(self.spark, schema).load([f"{self.path}/{part}" for part in parts])
+            return rows if self.schema else rows.select(*(f"`{name}`" for name in schema.names))
+
+        chains = [state["parts"].get(bucket, []) for bucket in buckets]
+        settled, pending = load(chain[0] for chain in chains if len(chain) == 1), [c for c in chains if len(c) > 1]
+        if not pending:
+            return settled
+        version = F.regexp_extract("_metadata.file_path", ".*/version=([0-9]+)/", 1)
+        changed = load(part for chain in pending for part in chain[1:]).withColumn("version", version)
+        newest = changed.groupBy(*key).agg(F.max("version").alias("version"))
+        if any(len(chain) > 2 for chain in pending):
+            changed = lookup(changed, newest, [*key, "version"], "left_semi")
+        unchanged = lookup(load(chain[0] for chain in pending), newest, key, "left_anti")
+        return union_all([settled, unchanged, changed.drop("version")])
+
+    def _commit(self, folder: str, state: dict) -> dict:
+        write_text(self.spark, f"{folder}/{_STATE}", json.dumps(state))
+        return state
+
+    def _state(self) -> dict:
+        for name in reversed(_version_names(self.spark, self.path)):
+            if exists(self.spark, f"{self.path}/{name}/{_STATE}") and _is_complete(self.spark, f"{self.path}/{name}"):
+                return json.loads(read_text(self.spark, f"{self.path}/{name}/{_STATE}"))
+        return {}
 
 
 class AppendOnlyTable:
@@ -98,8 +174,8 @@ class AppendOnlyTable:
         self,
         spark: SparkSession,
         path: str,
-        key: str,
-        schema: StructType | str,
+        key: str | None = None,
+        schema: StructType | str | None = None,
         partition_by: Sequence[str] = (),
     ):
         self.spark = spark
@@ -108,17 +184,36 @@ class AppendOnlyTable:
         self.schema = schema
         self.partition_by = partition_by
 
+    def exists(self) -> bool:
+        return exists(self.spark, self.path)
+
     def read(self) -> DataFrame:
-        return self._read(complete_versions(self.spark, self.path))
+        folders = [f"{self.path}/{name}" for name in child_names(self.spark, self.path) if name.startswith("version=")]
+        return self._read([folder for folder in folders if _is_complete(self.spark, folder)])
 
     def add(self, rows: DataFrame) -> None:
-        """Append those of ``rows`` whose key is new, all at once or not at all."""
-        versions = complete_versions(self.spark, self.path)
-        if versions:
-            rows = rows.join(self._read(versions).select(self.key), self.key, "left_anti")
-        write_folder(rows, next_version(self.spark, self.path, _ADDED), partition_by=self.partition_by)
-
-    def _read(self, versions: list[str]) -> DataFrame:
-        if not versions:
-            return self.spark.createDataFrame([], self.schema)
-        return reader(self.spark, self.schema).option("basePath", self.path).load(versions).drop("version")
+        """Append those of ``rows`` whose key is new, all at once or not at all.
+
+        Keys are checked against the last few folders and an index of all earlier ones.
+        """
+        index = StoredTable(self.spark, f"{self.path}/keys", [self.key])
+        indexed = index.notes().get("up_to", "")
+        recent = complete_versions(self.spark, self.path, after=indexed)
+        known = [self._read(recent).select(self.key), *([index.read()] if indexed else [])]
+        if recent or indexed:
+            rows = lookup(rows, union_all(known).distinct(), self.key, "left_anti")
+        write_folder(rows, next_version(self.spark, self.path), partition_by=self.partition_by)
+        if len(recent) >= COMPACT_AFTER:
+            index.upsert(known[0].distinct(), up_to=recent[-1].rpartition("/")[2])
+
+    def add_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Append a batch of the table's one stream, unless it is there already. No earlier batch is looked at."""
+        for folder in (f"{self.path}/version=batch-{batch_id:08d}-{attempt}" for attempt in count()):
+            if not exists(self.spark, folder):
+                write_folder(rows, folder, partition_by=self.partition_by)
+            if _is_complete(self.spark, folder):
+                return
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        base = {"basePath": self.path} if folders else {}
+        return reader(self.spark, self.schema).options(**base).load(folders).drop("version")

@@ -21,6 +21,8 @@ from phreatic.sources.stored import complete_versions
 
 
 def data_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
@@ -60,6 +62,16 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def write_landing(folder: Path, name: str, *batches: Iterable[Mapping]) -> str:
+    """A landing folder for the table ``name``, with a file per batch, landed in that order."""
+    landing = folder / "landing"
+    landing.mkdir()
+    for number, rows in enumerate(batches):
+        pq.write_table(arrow_table(TABLES[name].schema, rows), landing / f"{number}.parquet")
+        os.utime(landing / f"{number}.parquet", (number + 1, number + 1))
+    return str(landing)
+
+
 def records(rows: DataFrame, *order: str) -> list[dict]:
     """All rows as plain dicts, sorted by the ``order`` columns."""
     plain = [row.asDict(recursive=True) for row in rows.collect()]
@@ -86,7 +98,7 @@ def fault_paths(rejected: DataFrame, key: str) -> set[tuple]:
 def exported_rows(workspace: Workspace, name: str) -> list[dict]:
     """The latest export ``name`` as another program would read it: with Python's own CSV and JSON."""
     rows = []
-    for part in sorted(Path(complete_versions(workspace.spark, workspace.path(f"exports/{name}"))[-1]).glob("part-*")):
+    for part in sorted(Path(complete_versions(workspace.spark, workspace.path(f"exports/{name}"))[-1]).rglob("part-*")):
         with part.open(encoding="utf-8", newline="") as file:
             rows += csv.DictReader(file) if part.suffix == ".csv" else map(json.loads, file)
     return rows
