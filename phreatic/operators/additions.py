@@ -12,9 +12,9 @@ from phreatic.functions.text import has_text
 from phreatic.functions.times import offset_time_seconds, utc_text
 from phreatic.operators.assembly import with_document
 from phreatic.operators.envelopes import DEFAULT_REGIME, wrap_tasks
-from phreatic.operators.faults import own_faults_sql
+from phreatic.operators.faults import is_faulty, own_faults_sql
 from phreatic.operators.ordering import TASK_ROWS, Share, aggregate_chunks, split_by_group_size
-from phreatic.operators.readings import pending
+from phreatic.operators.readings import pending, undelivered
 from phreatic.operators.relational import evaluate_once, lookup, select_records, union_all
 from phreatic.operators.series import CONTROL_MEASUREMENT, METHOD_KEYS, REGULAR_MEASUREMENT
 from phreatic.schemas.documents import ADDITION
@@ -64,7 +64,8 @@ def level_chunks(
     """One row per route and chunk of due readings, with its encoded ``pairs`` and its ``faults``.
 
     Readings are shuffled as a few numbers each, once per procedure however many locations share the
-    series. Texts, limits and method fields are added to whole chunks afterwards.
+    series. Texts, limits and method fields are added to whole chunks afterwards, and a faulty chunk is not
+    encoded. ``reading_ids`` runs beside the pairs, and ``content_id`` is equal for chunks that say the same.
     """
     procedure = ["series_id", "procedure_no"]
     periods = routes.select(*procedure, "from_second", "to_second").distinct()
@@ -77,21 +78,27 @@ def level_chunks(
         # Unless it was a broadcast, the join has gathered a crowded procedure again, just before the costly part.
         return routed.repartition(*procedure, "chunk_no") if share.crowded else routed
 
-    # Counting raw rows per series reads one column, and lets each share parse only its own readings.
-    shares = split_by_group_size(readings, ["series_id"], task_rows)
+    # Series are sized before any time is parsed, so that each share parses only its own readings.
+    shares = split_by_group_size(undelivered(readings), ["series_id"], task_rows, among=periods)
+    chunks = union_all(map(chunks_of, shares))
+    chunks = chunks.withColumns({"digest": F.xxhash64("readings"), "faults": method_faults()})
     first, last = F.element_at("readings", 1), F.element_at("readings", -1)
-    described = union_all(map(chunks_of, shares)).select(
+    pairs = F.transform("readings", lambda reading: time_value_pair(reading, "upper_limit", "lower_limit"))
+    described = chunks.select(
         *routes.columns,
         "chunk_no",
         # The content is part of the id: once readings are marked, other readings take their chunk number.
-        stable_uuid(*CHUNK_KEY, "bro_id", F.xxhash64("readings")).alias("task_id"),
+        stable_uuid(*CHUNK_KEY, "bro_id", "digest").alias("task_id"),
+        stable_uuid(*ROUTE_KEY, "bro_id", "digest").alias("content_id"),
+        F.lit(None).cast("array<string>").alias("supersedes"),
         F.array_size("readings").cast("bigint").alias("pair_count"),
         utc_text(first["second"]).alias("first_time"),
         utc_text(last["second"]).alias("last_time"),
         first["reading_id"].alias("first_reading_id"),
         last["reading_id"].alias("last_reading_id"),
-        F.transform("readings", lambda r: time_value_pair(r, "upper_limit", "lower_limit")).alias("pairs"),
-        method_faults().alias("faults"),
+        F.col("readings.reading_id").alias("reading_ids"),
+        F.when(~is_faulty(), pairs).alias("pairs"),
+        "faults",
     )
     return described.withColumns(observation_period())
 
@@ -118,6 +125,7 @@ def addition_tasks(chunks: DataFrame, sender: Sender) -> DataFrame:
         "GLD_Addition",
         source=CHUNK_KEY,
         task_id=F.col("task_id"),
+        supersedes=F.col("supersedes"),
         request_reference=addition_reference(sender.run_time),
         party=sender.party,
         project_number=sender.project_number,

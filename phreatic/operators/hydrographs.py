@@ -265,25 +265,25 @@ def _determinant(rows: list[list[Column]]) -> Column:
     return a * (e * i - f * h) - b * (d * i - f * g) + c * (d * h - e * g)
 
 
-def daily_levels(readings: DataFrame) -> DataFrame:
-    """Counts and levels per series and local day, each reading counted once. Also runs on a stream."""
-    facts = timed(readings).select(
+def day_facts(readings: DataFrame) -> DataFrame:
+    """What ``daily_levels`` needs of each reading that has a readable time."""
+    return timed(readings).select(
         "reading_id",
         "series_id",
         local_date("second").alias("local_day"),
         "level",
         is_rejected("flag").alias("rejected"),
     )
+
+
+def daily_levels(facts: DataFrame) -> DataFrame:
+    """Counts and levels per series and local day, from the ``day_facts`` of distinct readings."""
     usable = F.when(~F.col("rejected"), F.col("level"))
-    return (
-        facts.dropDuplicates(["reading_id"])
-        .groupBy("series_id", "local_day")
-        .agg(
-            F.count("*").alias("reading_count"),
-            F.count_if(F.col("level").isNull()).alias("missing_count"),
-            F.count_if("rejected").alias("rejected_count"),
-            F.min(usable).alias("min_level"),
-            F.max(usable).alias("max_level"),
-            F.avg(usable).alias("mean_level"),
-        )
+    return facts.groupBy("series_id", "local_day").agg(
+        F.count("*").alias("reading_count"),
+        F.count_if(F.col("level").isNull()).alias("missing_count"),
+        F.count_if("rejected").alias("rejected_count"),
+        F.min(usable).alias("min_level"),
+        F.max(usable).alias("max_level"),
+        F.avg(usable).alias("mean_level"),
     )

@@ -34,9 +34,19 @@ def timed(readings: DataFrame) -> DataFrame:
     return typed(readings).dropna(subset="second")
 
 
+def untimed(readings: DataFrame) -> DataFrame:
+    """The readings whose time is missing or malformed, as they came, with that as their ``faults``."""
+    return readings.where(utc_seconds("time").isNull()).withColumn("faults", fault("time", "bad_time"))
+
+
+def undelivered(readings: DataFrame) -> DataFrame:
+    """The readings that have a value and are not marked as delivered."""
+    return readings.where(~is_marked() & F.col("value").isNotNull())
+
+
 def pending(readings: DataFrame) -> DataFrame:
-    """The ``timed`` readings that have a value and are not marked as delivered."""
-    return timed(readings.where(~is_marked() & F.col("value").isNotNull()))
+    """The ``undelivered`` readings that are ``timed``."""
+    return timed(undelivered(readings))
 
 
 def nulls_as_censored(readings: DataFrame) -> DataFrame:

@@ -9,12 +9,14 @@ from phreatic.operators.additions import CHUNK_KEY, CHUNK_SIZE, ROUTE_KEY, Sende
 from phreatic.operators.assembly import assemble, camel_cased
 from phreatic.operators.envelopes import DEFAULT_PARTY, DEFAULT_PROJECT, DEFAULT_REGIME
 from phreatic.operators.faults import split_faulty
-from phreatic.operators.relational import select_records
+from phreatic.operators.relational import lookup, select_records
 from phreatic.operators.series import METHOD_KEYS
+from phreatic.operators.task_log import ACCEPTED
 from phreatic.plans.common import keep_valid, side_by_side, worklist
+from phreatic.plans.levels.queue import LevelQueue
 from phreatic.schemas.documents import LEVEL_BULK_DOCUMENT, OBJECT_BULK_METADATA
 from phreatic.sources.bundles import write_manifest, write_rows
-from phreatic.sources.files import materialize
+from phreatic.sources.files import materialize, reader
 from phreatic.workspace import Workspace
 
 __all__ = [
@@ -25,7 +27,9 @@ __all__ = [
     "deliver_level_additions",
     "encode_level_pairs",
     "location_limits",
+    "mark_sent_chunks",
     "procedure_intervals",
+    "resend_failed_chunks",
     "resume_level_delivery",
     "series_eligibility",
 ]
@@ -48,7 +52,8 @@ def deliver_level_additions(
 ) -> DataFrame:
     """Turn undelivered readings into quality-coded additions, and put a task for each in the outbox.
 
-    Returns one row per task with its pairs. Chunks whose procedure lacks a required method field are
+    Returns one row per task with its pairs; the table ``task_readings`` says which reading each pair is.
+    Readings with a malformed time, and chunks whose procedure lacks a required method field, are
     quarantined. All locations are delivered, unless ``code_prefix`` names some. Readings without any
     value are held back, unless ``keep_censored`` sends them as censored.
     """
@@ -84,6 +89,61 @@ def acknowledge_delivered_readings(
     return marked.select(*leading, *marked.drop(*leading).columns)
 
 
+def mark_sent_chunks(spark: SparkSession, data_dir: str, out_dir: str, *, answers: str) -> DataFrame:
+    """Mark exactly the readings that went into the accepted ones of the workspace's level tasks.
+
+    ``answers`` is a Parquet table of ``task_id`` and ``status``. Returns a row per pair of every task, with
+    the answer and the code that its reading then has in the workspace's copy of ``readings``.
+    """
+    workspace = Workspace(spark, data_dir, out_dir)
+    queue, store = LevelQueue(workspace), workspace.working_copy("readings")
+    queue.note_answers(reader(spark, "task_id string, status string").load(answers))
+    pairs = queue.links.read().join(materialize(queue.with_answers()), ["task_id", "series_id"])
+    accepted = pairs.where(F.col("status").isin(*ACCEPTED)).select("reading_id").distinct()
+    store.upsert(deliveries.mark_delivered(store.read(), accepted))
+    codes = store.read().select("reading_id", "validation_code").distinct()
+    return lookup(pairs, codes, "reading_id", "left").selectExpr(
+        *CHUNK_KEY, "pair_no", "task_id", "bro_id", "reading_id", "status AS task_status", "validation_code"
+    )
+
+
+def resend_failed_chunks(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    *,
+    party: str = DEFAULT_PARTY,
+    project_number: str = DEFAULT_PROJECT,
+    run_time: str = DEFAULT_RUN_TIME,
+    chunk_size: int = CHUNK_SIZE,
+) -> DataFrame:
+    """After ``mark_sent_chunks``, queue what stayed unmarked as new tasks in the same outbox.
+
+    Returns every level task in the outbox with the run that queued it, its answer or else ``PENDING``, and
+    the chunk numbers of the tasks that it supersedes.
+    """
+    workspace = Workspace(spark, data_dir, out_dir)
+    _queue_additions(workspace, routes_of(workspace), Sender(party, project_number, run_time), chunk_size)
+    tasks = materialize(LevelQueue(workspace).with_answers())
+    superseded = (
+        tasks.select("task_id", F.explode("supersedes").alias("earlier_id"))
+        .join(tasks.selectExpr("task_id AS earlier_id", "chunk_no"), "earlier_id")
+        .groupBy("task_id")
+        .agg(F.sort_array(F.collect_set("chunk_no")).alias("chunk_numbers"))
+    )
+    return tasks.join(superseded, "task_id", "left").select(
+        "run_no",
+        *CHUNK_KEY,
+        "task_id",
+        "bro_id",
+        F.coalesce("status", F.lit("PENDING")).alias("task_status"),
+        "pair_count",
+        "first_reading_id",
+        "last_reading_id",
+        F.coalesce("chunk_numbers", F.array()).alias("supersedes"),
+    )
+
+
 def resume_level_delivery(
     spark: SparkSession,
     data_dir: str,
@@ -97,7 +157,8 @@ def resume_level_delivery(
 ) -> DataFrame:
     """Deliver after a stop between sending and marking, without sending accepted readings again.
 
-    The marks that the log implies are stored first. Returns one row per task for what then remains.
+    The marks that the log implies are stored first. Returns one row per task for what then remains. A
+    chunk that still waits in the outbox stays as it is, and one that was sent in vain is queued anew.
     """
     workspace = Workspace(spark, data_dir, out_dir)
     _store_marks(workspace, keep_censored)
@@ -121,7 +182,8 @@ def backfill_then_deliver(
     """Note new dossier ids at their locations, and deliver the readings that this unlocks or redirects.
 
     Returns per changed location how much was queued. Once the locations are stored they no longer
-    show which of them changed, so that list is stored before them, and a restart picks it up.
+    show which of them changed, so that list is stored before them. A restart picks it up, and it is
+    closed once the tasks are in the outbox.
     """
     workspace = Workspace(spark, data_dir, out_dir)
     store = workspace.working_copy("locations")
@@ -136,6 +198,7 @@ def backfill_then_deliver(
     redirected = journal.read()
     routes = routes_of(workspace, store.read().join(redirected, "uuid", "left_semi"))
     chunks = _queue_additions(workspace, routes, Sender(party, project_number, run_time), chunk_size)
+    journal.replace(redirected.where(F.lit(False)))
     queued = chunks.groupBy("location_uuid").agg(
         F.count("*").alias("task_count"),
         F.sum("pair_count").alias("pair_total"),
@@ -228,25 +291,31 @@ def _queue_additions(
     workspace: Workspace, routes: DataFrame, sender: Sender, chunk_size: int, keep_censored: bool = False
 ) -> DataFrame:
     """Put the readings that are due on ``routes`` in the outbox, and return the chunks that were sound."""
-    rows = _candidates(workspace.table("readings"), keep_censored)
-    sound, rejected = split_faulty(materialize(additions.level_chunks(rows, routes, chunk_size)))
-    side_by_side(
+    queue = LevelQueue(workspace)
+    rows, untimed = queue.candidates(keep_censored), readings.untimed(workspace.table("readings"))
+    chunks, _ = side_by_side(
+        workspace,
+        lambda: materialize(additions.level_chunks(rows, routes, chunk_size)),
+        lambda: workspace.quarantine("reading_times", untimed),
+    )
+    sound, rejected = split_faulty(chunks)
+    queued, _ = side_by_side(
         workspace,
-        lambda: workspace.outbox().add(additions.addition_tasks(sound, sender)),
+        lambda: queue.add(sound, sender),
         lambda: workspace.quarantine("level_chunks", rejected.drop("pairs")),
     )
-    return sound
+    return queued
 
 
 def _store_marks(workspace: Workspace, keep_censored: bool) -> DataFrame:
-    """Store the marks that the delivery log implies, and return the rows that got one."""
-    store = workspace.working_copy("readings")
-    stored = store.read()
-    ids = deliveries.acknowledged_ids(
-        _candidates(stored, keep_censored), *map(workspace.table, ["level_series", "locations", "upload_tasks"])
+    """Store the marks and answers that the delivery log implies, and return the rows that got a mark."""
+    queue, tables = LevelQueue(workspace), ["readings", "level_series", "locations", "upload_tasks"]
+    *_, tasks = inputs = [workspace.table(name) for name in tables]
+    if queue.tasks.exists():
+        queue.note_answers(deliveries.logged_answers(tasks, queue.unsettled()))
+    store, marked = side_by_side(
+        workspace,
+        lambda: workspace.working_copy("readings"),
+        lambda: materialize(deliveries.acknowledged_readings(*inputs, keep_censored)),
     )
-    return store.upsert(deliveries.mark_delivered(stored, materialize(ids)))
-
-
-def _candidates(rows: DataFrame, keep_censored: bool) -> DataFrame:
-    return readings.nulls_as_censored(rows) if keep_censored else rows
+    return store.upsert(marked)

@@ -5,9 +5,13 @@ from pyspark.sql import functions as F
 
 from phreatic.functions.columns import is_true
 from phreatic.functions.times import utc_timestamp
-from phreatic.operators import deliveries, readings
+from phreatic.operators import deliveries, readings, revisions
+from phreatic.operators.envelopes import wrap_tasks
+from phreatic.operators.faults import is_faulty
+from phreatic.operators.task_log import OWN_CORRECTION
 from phreatic.plans.common import side_by_side
 from phreatic.plans.levels.delivery import routes_of
+from phreatic.sources.files import materialize
 from phreatic.sources.stored import StoredTable
 from phreatic.workspace import Workspace
 
@@ -17,6 +21,7 @@ __all__ = [
     "reconcile_readings_with_deliveries",
     "reconcile_registry_observations",
     "repeated_deliveries",
+    "replace_revised_additions",
     "unpack_delivered_pairs",
     "upsert_readings",
 ]
@@ -91,6 +96,50 @@ def reconcile_registry_observations(spark: SparkSession, data_dir: str, out_dir:
     return deliveries.reconcile_observations(workspace.table("upload_tasks"), workspace.table("dossiers"))
 
 
+def replace_revised_additions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Queue a replace request for each accepted addition whose readings were revised after delivery.
+
+    A request keeps the ids, project, party and regime of its source. The table ``replaced_pairs`` says which
+    task it replaces and which readings revised it. Additions that cannot be replaced are quarantined.
+    """
+    workspace = Workspace(spark, data_dir, out_dir)
+    accepted = materialize(revisions.accepted_additions(workspace.table("upload_tasks")))
+    workspace.quarantine("irreplaceable_additions", accepted.where(is_faulty()).drop("document"))
+    standing = materialize(revisions.standing_additions(accepted))
+    sources = map(workspace.table, ["readings", "level_series", "locations"])
+    revised = materialize(revisions.revised_pairs(standing, *sources))
+    requests = materialize(revisions.replacements(standing, revised).withColumnRenamed("uuid", "source_uuid"))
+
+    record = revised.selectExpr("uuid AS source_uuid", "pair_no", "reading_id")
+    record = requests.select("task_id", "source_uuid").join(record, "source_uuid")
+    workspace.growing("replaced_pairs", "task_id", record.schema).add(record)
+    request = {"request_type": "replace", "correction_reason": OWN_CORRECTION}
+    workspace.outbox().add(
+        wrap_tasks(
+            requests,
+            "GLD_Addition",
+            source=["source_uuid"],
+            task_id=F.col("task_id"),
+            request_reference=F.format_string("%s: revision of %s", *revisions.OBSERVATION_KEY),
+            party=F.col("delivery_accountable_party"),
+            project_number=F.col("project_number"),
+            quality_regime=F.col("quality_regime"),
+            bro_id=F.col("bro_id"),
+            **request,
+        )
+    )
+    return requests.select(
+        *revisions.OBSERVATION_KEY,
+        "source_uuid",
+        *(F.lit(value).alias(name) for name, value in request.items()),
+        "document.observation_type",
+        "document.begin_position",
+        "document.end_position",
+        "revised_count",
+        F.col("document.time_value_pairs").alias("pairs"),
+    )
+
+
 def repeated_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Find accepted additions with readings that their dossier had received before."""
     return deliveries.repeated_deliveries(Workspace(spark, data_dir, out_dir).table("upload_tasks"))

@@ -1,7 +1,7 @@
 """Bulk uploads: CSV rows, and a JSON manifest record for each bundle of them.
 
-The rows of all bundles share a folder and are told apart by their first column, ``bundle_id``. A folder
-per bundle would mean millions of tiny files, and one task for the largest bundle.
+Rows are sorted by ``bundle_id``, their first column, and cut into even parts. A large bundle is thus written
+by many tasks, small ones share a file, and each manifest record names the few files that hold its rows.
 """
 
 from typing import NamedTuple
@@ -9,33 +9,41 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from phreatic.sources.files import reader
+from phreatic.functions.columns import ordered_list
+from phreatic.operators.relational import lookup
+from phreatic.sources.files import materialize
 from phreatic.workspace import Workspace
 
+_LISTING = "path string, modificationTime timestamp, length long, content binary, part int"
+
 
 class BundleFile(NamedTuple):
-    """A finished folder of CSV rows, and those rows as read back from it."""
+    """The ``rows`` of a finished folder of CSV files, and per ``bundle_id`` the ``files`` that hold it."""
 
-    folder: str
     rows: DataFrame
+    files: DataFrame
 
 
 def write_rows(workspace: Workspace, name: str, rows: DataFrame, *order: str) -> BundleFile:
-    """Write ``rows`` so that within each file a bundle's rows lie together, by ``order``."""
-    arranged = rows.select("bundle_id", *rows.drop("bundle_id").columns).sortWithinPartitions("bundle_id", *order)
-    folder = workspace.export(name, arranged)
-    # With a null marker that never occurs, a bare empty cell is read as null and a quoted one as "".
-    written = reader(workspace.spark, arranged.schema, "csv").options(nullValue="\0", lineSep="\n").load(folder)
-    return BundleFile(folder, written)
+    """Write ``rows`` so that a bundle's rows lie together, by ``order``."""
+    arranged = materialize(rows.select("bundle_id", *rows.drop("bundle_id").columns))
+    # The bounds of the parts come from a sample, so the parts are stored before anything relies on them.
+    parts = materialize(arranged.repartitionByRange("bundle_id", *order).withColumn("part", F.spark_partition_id()))
+    folder = workspace.export(name, parts.sortWithinPartitions("part", "bundle_id", *order), partition_by=["part"])
+    written = workspace.spark.read.format("binaryFile").schema(_LISTING).load(folder).select("part", "path")
+    holding = lookup(parts.select("bundle_id", "part").distinct(), written, "part")
+    return BundleFile(parts.drop("part"), holding.groupBy("bundle_id").agg(ordered_list("path", "part").alias("files")))
 
 
 def write_manifest(
     workspace: Workspace, name: str, bundles: DataFrame, files: dict[str, BundleFile], **records: Column
 ) -> None:
-    """Publish one JSON line per bundle: its id, its ``records`` and the folders that hold its rows.
+    """Publish one JSON line per bundle: its id, its ``records`` and, per role, the files that hold its rows.
 
     A ``BundleFile`` exists only once its rows are written, so a manifest never precedes them.
     """
-    folders = F.struct(*(F.lit(file.folder).alias(role) for role, file in files.items()))
-    described = [record.alias(key) for key, record in records.items()]
-    workspace.export(name, bundles.select("bundle_id", *described, folders.alias("files")), "json")
+    described = bundles.select("bundle_id", *(record.alias(key) for key, record in records.items()))
+    for role, file in files.items():
+        described = described.join(file.files.withColumnRenamed("files", role), "bundle_id", "left")
+    listed = F.struct(*(F.coalesce(role, F.array()).alias(role) for role in files))
+    workspace.export(name, described.select("bundle_id", *records, listed.alias("files")), "json")

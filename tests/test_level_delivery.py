@@ -1,7 +1,8 @@
 """From readings to the outbox and back to marks."""
 
+import csv
 import uuid
-from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pytest
 
@@ -11,11 +12,20 @@ from phreatic.operators.series import delivery_routes
 from phreatic.plans.levels import delivery, store
 from phreatic.sources.stored import AppendOnlyTable
 from tests.rows import addition, location, procedure, reading, series, task, utc
-from tests.support import assert_same_rows, exported_rows, fault_paths, keyed, payloads, records, table
+from tests.support import assert_same_rows, exported_rows, fault_paths, keyed, payloads, records, settings, table
 
 ONE_SERIES = {"locations": [location()], "level_series": [series()]}
 
 
+def bundle_rows(manifest: dict) -> list[dict]:
+    """A bundle as an uploader would fetch it."""
+    rows = []
+    for url in manifest["files"]["measurement_tvp_file"]:
+        with open(unquote(urlparse(url).path), encoding="utf-8", newline="") as file:
+            rows += [row for row in csv.DictReader(file) if row["bundle_id"] == manifest["bundle_id"]]
+    return rows
+
+
 def test_the_payload_of_an_addition(given, run, workspace):
     given(
         **ONE_SERIES,
@@ -31,6 +41,7 @@ def test_the_payload_of_an_addition(given, run, workspace):
     )
     run(delivery.deliver_level_additions, party="12345678", project_number="9", run_time="2025-01-01T00:00:00Z")
 
+    assert fault_paths(workspace.quarantined("reading_times"), "reading_id") == {(7, "time")}
     (payload,) = payloads(workspace.outbox().read())
     document = payload.pop("sourcedocument_data")
     assert payload == {
@@ -184,6 +195,24 @@ def test_a_stop_between_backfill_and_delivery_loses_nothing(given, run, workspac
     assert [payload["metadata"]["broId"] for payload in payloads(workspace.outbox().read())] == ["GLD9"]
 
 
+def test_a_second_backfill_returns_only_its_own_locations(given, run):
+    for code in ("W-001", "X-001"):
+        ids = [{"row_no": 1, "sheet": "ids", "object_id_accountable_party": code, "bro_id": "GLD9"}]
+        given(locations=[location("W-001", "W-001"), location("X-001", "X-001")], worklists=ids)
+        assert keyed(run(delivery.backfill_then_deliver), "location_uuid", "task_count") == {code: 0}
+
+
+def test_a_large_bundle_is_written_by_several_tasks_and_a_small_one_lies_in_one_file(spark, given, run, workspace):
+    rows = [*(reading(n, -n) for n in range(4000)), reading(4000, series_id=2)]
+    given(locations=[location()], level_series=[series(), series(2, kind=28)], readings=rows)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        run(delivery.bundle_level_upload)
+
+    small, large = sorted(exported_rows(workspace, "level_bundles/manifest"), key=lambda found: len(bundle_rows(found)))
+    assert len(small["files"]["measurement_tvp_file"]) == 1 < len(large["files"]["measurement_tvp_file"])
+    assert [int(row["reading_id"]) for row in bundle_rows(large)] == list(range(4000))[::-1]
+
+
 def test_a_level_bundle_is_plain_csv_that_its_manifest_points_to(given, run, workspace):
     comments = ['said "dry",\nthen\r\nwet', " padded ", "lone\rreturn", "back\\slash"]
     given(**ONE_SERIES, readings=[reading(n, n, comment=comment) for n, comment in enumerate(comments)])
@@ -193,7 +222,7 @@ def test_a_level_bundle_is_plain_csv_that_its_manifest_points_to(given, run, wor
     rows = exported_rows(workspace, "level_bundles/readings")
     assert [(row["bundle_id"], row["comment"]) for row in rows] == [(bundle["bundle_id"], text) for text in comments]
     assert bundle["row_count"] == 4
-    assert (Path(manifest["files"]["measurement_tvp_file"]) / "_SUCCESS").exists()
+    assert rows == bundle_rows(manifest)
     assert manifest["sourcedocument_data"]["resultTime"] == utc(3)
     assert manifest["metadata"] == {
         "requestReference": "batch 1",
