@@ -44,10 +44,12 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     flag = "--" + parameter.name.replace("_", "-")
     # A real run must not end up in a temporary folder, or be sent in the name of the placeholder party.
     if parameter.default in (inspect.Parameter.empty, DEFAULT_PARTY) or parameter.name == "out_dir":
-        command.add_argument(flag, required=True)
+        command.add_argument(flag, required=True, nargs="+" if get_origin(parameter.annotation) is Sequence else None)
     elif parameter.name == "run_time":
         now = datetime.datetime.now(datetime.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
         command.add_argument(flag, default=now, help="default: now")
+    elif parameter.name == "run_date":
+        command.add_argument(flag, default=datetime.date.today().isoformat(), help="default: today")
     elif parameter.annotation is bool:
         command.add_argument(flag, action="store_true")
     else:

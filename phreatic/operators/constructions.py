@@ -76,11 +76,8 @@ def rebuild_constructions(wells: DataFrame, tubes: DataFrame) -> Checked:
     heads = with_document(
         standing, _WELL, object_id_accountable_party="bro_id", offset="datum_offset", date_to_be_corrected=None
     )
-    cables = F.transform(
-        "geo_ohm_cables", lambda cable: cable.withField("electrodes", F.coalesce(cable.electrodes, F.array()))
-    )
     owned = tubes.withColumnRenamed("gmw_bro_id", "bro_id")
-    items = with_document(owned, TUBE, geo_ohm_cables=F.when(F.array_size("geo_ohm_cables") > 0, cables))
+    items = with_document(owned, TUBE, geo_ohm_cables=registered_cables())
     valid, rejected = _with_tubes(
         heads.select("bro_id", "uuid", "document", "faults"),
         items.select("bro_id", "uuid", "tube_number", "document", "faults"),
@@ -90,6 +87,14 @@ def rebuild_constructions(wells: DataFrame, tubes: DataFrame) -> Checked:
     return Checked(valid.drop("uuid"), lookup(rejected, wells.select("bro_id").distinct(), "bro_id", "left_semi"))
 
 
+def registered_cables() -> Column:
+    """A tube's cables as the registry takes them: null if there are none, and each with a list of electrodes."""
+    cables = F.transform(
+        "geo_ohm_cables", lambda cable: cable.withField("electrodes", F.coalesce(cable.electrodes, F.array()))
+    )
+    return F.when(F.array_size("geo_ohm_cables") > 0, cables)
+
+
 def _with_tubes(wells: DataFrame, tubes: DataFrame, key: str, order: list[str]) -> Checked:
     valid, rejected = nest(wells, tubes, [key], order, "monitoring_tubes")
     counted = F.col("document").withField("number_of_monitoring_tubes", length_or_zero("document.monitoring_tubes"))

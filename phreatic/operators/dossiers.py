@@ -1,14 +1,21 @@
 """Opening and closing dossiers."""
 
+import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from phreatic.functions.columns import is_true
 from phreatic.functions.json import json_text
-from phreatic.functions.text import list_items
+from phreatic.functions.text import list_items, location_code
+from phreatic.functions.times import utc_text
 from phreatic.operators.assembly import assemble, with_document
+from phreatic.operators.constructions import registered_wells
 from phreatic.operators.faults import Checked, fault, split_faulty
 from phreatic.operators.ordering import number_rows
+from phreatic.operators.readings import timed
 from phreatic.operators.relational import evaluate_once, lookup, select_records, with_json
+from phreatic.operators.series import is_level_series
 from phreatic.operators.task_log import task_order
 from phreatic.schemas.documents import LEVEL_CLOSURE, LEVEL_START, RESISTANCE_START
 from phreatic.schemas.model import ByKind
@@ -16,6 +23,8 @@ from phreatic.schemas.model import ByKind
 OBJECT_ID = "object_id_accountable_party"
 DOSSIER_START = ByKind("bro_domain", {"GLD": LEVEL_START, "FRD": RESISTANCE_START})
 
+_TUBE = ["gmw_bro_id", "tube_number"]
+
 
 def dossier_starts(dossiers: DataFrame) -> Checked:
     """The start ``document`` of each level and resistance dossier."""
@@ -71,6 +80,45 @@ def assigned_dossiers(sheet: DataFrame, tasks: DataFrame, outcomes: DataFrame) -
     )
 
 
+def unregistered_tubes(periods: DataFrame, dossiers: DataFrame, locations: DataFrame, day: str) -> Checked:
+    """The tubes that are in a network on ``day`` but have no open level dossier, with their ``monitoring_nets``.
+
+    Those whose code no location has are rejected.
+    """
+    today = F.lit(datetime.date.fromisoformat(day))
+    current = periods.where((F.col("valid_from") <= today) & ~is_true(F.col("valid_to") <= today))
+    registered = select_records(dossiers, bro_domain="GLD").where("closed_on IS NULL").select(_TUBE).distinct()
+    tubes = (
+        current.groupBy(*_TUBE, location_code(*_TUBE).alias(OBJECT_ID))
+        .agg(F.sort_array(F.collect_set("network_id")).alias("monitoring_nets"))
+        .dropna(subset=OBJECT_ID)
+        .join(registered, _TUBE, "left_anti")
+    )
+    codes = locations.select(F.col("code").alias(OBJECT_ID)).distinct()
+    homeless = tubes.join(codes, OBJECT_ID, "left_anti").withColumn("faults", fault(OBJECT_ID, "no_location"))
+    return Checked(tubes.join(codes, OBJECT_ID, "left_semi"), homeless)
+
+
+def draft_starts(tubes: DataFrame, wells: DataFrame, series: DataFrame, readings: DataFrame) -> DataFrame:
+    """Those of ``unregistered_tubes`` that have readings, with figures on these and the well's owner as party."""
+    coded = series.where(is_level_series()).select("series_id", F.col("location_code").alias(OBJECT_ID))
+    measured = (
+        timed(readings.dropna(subset="value"))
+        .join(lookup(coded, tubes, OBJECT_ID, "left_semi"), "series_id")
+        .groupBy(OBJECT_ID)
+        .agg(
+            F.count_distinct("reading_id").alias("reading_count"),
+            utc_text(F.min("second")).alias("first_time"),
+            utc_text(F.max("second")).alias("last_time"),
+        )
+    )
+    party = F.when(F.col("owner").rlike(r"\A[0-9]{1,18}\z"), F.col("owner").cast("bigint"))
+    owners = registered_wells(wells).select(
+        F.col("bro_id").alias("gmw_bro_id"), party.alias("delivery_accountable_party")
+    )
+    return lookup(tubes.join(measured, OBJECT_ID), owners, "gmw_bro_id", "left")
+
+
 def _start_tasks(tasks: DataFrame) -> DataFrame:
     starts = select_records(tasks, registration_type="GLD_StartRegistration")
     return with_json(starts, parsed="sourcedocument_data").select(

@@ -41,6 +41,28 @@ def backfill_by_code(sheet: DataFrame, locations: DataFrame) -> Backfill:
     return Backfill(_note(targets, DOSSIER_KEY, F.col("bro_id")), _unmatched(rows, locations))
 
 
+def noting_outcomes(sheet: DataFrame, locations: DataFrame) -> DataFrame:
+    """What ``backfill_by_code`` makes of each ``row_no``, and its location's dossier before and after."""
+    rows = sheet.selectExpr("row_no", "object_id_accountable_party AS code", "bro_id AS listed_id")
+    winners = rows.dropna().groupBy("code").agg(F.max(F.struct("row_no", "listed_id")).alias("winner"))
+    places = with_noted_ids(_first_with_code(locations, rows.select("code").distinct()), previous_bro_id=DOSSIER_KEY)
+    outcome = first_match(
+        [
+            (F.col("listed_id").isNull(), "no_id"),
+            (F.col("uuid").isNull(), "no_location"),
+            (F.col("row_no") < F.col("winner.row_no"), "overruled"),
+        ],
+        "noted",
+    )
+    return lookup(rows, places.join(winners, "code", "left"), "code", "left").select(
+        "row_no",
+        F.col("uuid").alias("location_uuid"),
+        outcome.alias("outcome"),
+        "previous_bro_id",
+        F.coalesce("winner.listed_id", "previous_bro_id").alias("bro_id"),
+    )
+
+
 def backfill_by_regime(tasks: DataFrame, locations: DataFrame) -> Backfill:
     """Note the dossier of each completed start registration under the key of its regime; the latest wins."""
     starts = select_records(tasks, status="COMPLETED", registration_type="GLD_StartRegistration")

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phreatic.operators.assembly import nest, with_document
-from phreatic.operators.faults import Checked, split_faulty
-from phreatic.operators.relational import first_per_key, last_per_key
+from phreatic.operators.conformance import conformed, json_faults
+from phreatic.operators.faults import Checked, fault, split_faulty
+from phreatic.operators.relational import evaluate_once, first_per_key, last_per_key, with_json
 from phreatic.operators.well_events import of_kind
 from phreatic.schemas.documents import (
     COIL_INSTRUMENT,
@@ -13,7 +14,9 @@ from phreatic.schemas.documents import (
     ELECTRODE_CONFIGURATIONS,
     ELECTRODE_MEASUREMENT,
     RESISTANCE_CALCULATION,
+    RESISTANCE_START,
 )
+from phreatic.schemas.model import ByKind
 
 # Kinds in the change log: geo-electric (Gem) work uses electrodes, electromagnetic (Emm) work coils.
 GEM_CONFIGURATION = "FRD_GemConfiguration"
@@ -22,9 +25,33 @@ GEM_CALCULATION = "FRD_GemCalculation"
 EMM_INSTRUMENT = "FRD_EmmInstrument"
 EMM_MEASUREMENT = "FRD_EmmMeasurement"
 
+START = "FRD_StartRegistration"
+BARE_DOCUMENT = ByKind(
+    "document_type",
+    {
+        START: RESISTANCE_START,
+        GEM_CONFIGURATION: ELECTRODE_CONFIGURATIONS,
+        GEM_MEASUREMENT: ELECTRODE_MEASUREMENT,
+        EMM_INSTRUMENT: COIL_INSTRUMENT,
+        EMM_MEASUREMENT: COIL_MEASUREMENT,
+    },
+)
+
 _KEPT = ["change_id", "bro_id", "document", "faults"]
 
 
+def check_bare_documents(documents: DataFrame) -> DataFrame:
+    """Add the ``faults`` of each JSON ``payload``, by path. An unknown ``document_type`` is a fault in itself."""
+    faults = F.coalesce(F.sort_array(json_faults(BARE_DOCUMENT, "parsed")), fault("document_type", "enum"))
+    return evaluate_once(with_json(documents, parsed="payload"), faults=faults).drop("parsed")
+
+
+def conform_bare_documents(documents: DataFrame, document_type: str) -> DataFrame:
+    """Documents of one type that passed ``check_bare_documents``, with a typed ``document`` for their payload."""
+    typed = conformed(BARE_DOCUMENT.records[document_type], "parsed")
+    return evaluate_once(with_json(documents, parsed="payload"), document=typed).drop("parsed", "payload", "faults")
+
+
 def electrode_configurations(changes: DataFrame) -> Checked:
     """One ``document`` per dossier with all its electrode pairs, under its lowest ``change_id``."""
     listed = "measurement_configurations"

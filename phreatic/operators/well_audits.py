@@ -19,6 +19,9 @@ TOLERANCE = 0.0005
 READY = "gebruiksklaar"
 TUBE_KEY = ["gmw_bro_id", "tube_number"]
 
+_WELL_FIELDS = ["ground_level_position", "well_construction_date"]
+_TUBE_FIELDS = ["plain_tube_part_length", "screen_length", "tube_top_position"]
+
 
 def _that_apply(findings: Mapping[str, Column]) -> Column:
     """An array with the name of each finding whose condition is true."""
@@ -48,10 +51,19 @@ def sheet_conflicts(sheet: DataFrame) -> DataFrame:
     )
 
 
+def match_sheet(sheet: DataFrame, wells: DataFrame, tubes: DataFrame) -> DataFrame:
+    """Each named sheet row with the ``gmw_bro_id`` of its well, the ``uuid`` of its tube, and their measures."""
+    rows = sheet.where(F.length("putnaam") >= 2).withColumns(
+        {"nitg_code": drop_last("putnaam", 1), "tube_number": F.col("filternummer")}
+    )
+    coded = wells.dropna(subset=["bro_id", "nitg_code"])
+    coded = coded.select("uuid", "nitg_code", F.col("bro_id").alias("gmw_bro_id"), *_WELL_FIELDS)
+    matched = lookup(rows, first_per_key(coded, ["nitg_code"], "uuid").drop("uuid"), "nitg_code", "left")
+    return lookup(matched, registered_tubes(tubes.select("uuid", *TUBE_KEY, *_TUBE_FIELDS)), TUBE_KEY, "left")
+
+
 def sheet_registry_differences(sheet: DataFrame, wells: DataFrame, tubes: DataFrame) -> DataFrame:
     """Whether each sheet row is a new well, a new tube, a correction or a repeat of what is registered."""
-    well_fields = ["ground_level_position", "well_construction_date"]
-    tube_fields = ["plain_tube_part_length", "screen_length", "tube_top_position"]
     cells = fields_fed(CONSTRUCTION.columns)
 
     def differs(field: str) -> Column:
@@ -60,21 +72,13 @@ def sheet_registry_differences(sheet: DataFrame, wells: DataFrame, tubes: DataFr
             return ~registered.eqNullSafe(cell)
         return ~registered.eqNullSafe(cell) & ~is_true(F.abs(registered - cell) <= TOLERANCE)
 
-    rows = sheet.where(F.length("putnaam") >= 2).withColumns(
-        {"nitg_code": drop_last("putnaam", 1), "tube_number": F.col("filternummer")}
-    )
-    coded = wells.dropna(subset=["bro_id", "nitg_code"])
-    coded = coded.select("uuid", "nitg_code", F.col("bro_id").alias("gmw_bro_id"), *well_fields)
-    matched = lookup(rows, first_per_key(coded, ["nitg_code"], "uuid").drop("uuid"), "nitg_code", "left")
-    matched = lookup(matched, registered_tubes(tubes.select("uuid", *TUBE_KEY, *tube_fields)), TUBE_KEY, "left")
-
     found = F.col("uuid").isNotNull()
-    changed = _that_apply({field: found & differs(field) for field in sorted(well_fields + tube_fields)})
+    changed = _that_apply({field: found & differs(field) for field in sorted(_WELL_FIELDS + _TUBE_FIELDS)})
     verdict = first_match(
         [(F.col("gmw_bro_id").isNull(), "new_well"), (~found, "new_tube"), (F.array_size(changed) > 0, "changed")],
         "same",
     )
-    return matched.select(
+    return match_sheet(sheet, wells, tubes).select(
         "row_no",
         "putnaam",
         F.col("gmw_bro_id").alias("bro_id"),

@@ -5,16 +5,29 @@ from pathlib import PurePosixPath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phreatic.operators import dossiers, task_log
+from phreatic.functions.text import list_text
+from phreatic.operators import dossiers, locations, networks, task_log
 from phreatic.operators.dossiers import OBJECT_ID
 from phreatic.operators.envelopes import DEFAULT_PARTY, DEFAULT_PROJECT, DEFAULT_REGIME, bare_json, wrap_tasks
+from phreatic.operators.ordering import with_row_numbers
 from phreatic.operators.relational import select_records, union_all
 from phreatic.plans.common import keep_valid, publish_valid, worklist
 from phreatic.schemas.documents import RESISTANCE_START
+from phreatic.schemas.sheets import WORKLIST_SHEETS
 from phreatic.sources.files import materialize
+from phreatic.sources.sheets import read_sheet, sheet_headers
 from phreatic.workspace import Workspace
 
-__all__ = ["dossier_lifecycle_documents", "start_dossiers", "write_back_start_worklist"]
+__all__ = [
+    "dossier_lifecycle_documents",
+    "draft_start_worklist",
+    "note_started_dossiers",
+    "start_dossiers",
+    "write_back_start_worklist",
+]
+
+DEFAULT_RUN_DATE = "2025-07-04"
+"""Jobs never read the clock, so that a rerun repeats its output. The command line passes today's date."""
 
 
 def start_dossiers(
@@ -66,15 +79,66 @@ def start_dossiers(
 def write_back_start_worklist(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, sheet: str | None = None
 ) -> DataFrame:
-    """Export the start worklist as ``<its name>_v2``, with each row's assigned dossier id as ``broId``."""
+    """Export the start worklist as ``<its name>_v2``, with each row's assigned dossier id as ``broId``.
+
+    A ``sheet`` goes back with all its rows, under its own headers and with its cells as they came.
+    """
+    answered, _ = _write_back(Workspace(spark, data_dir, out_dir), sheet)
+    return answered.select("row_no", OBJECT_ID, "gmw_bro_id", "tube_number", "task_uuid", "assigned_bro_id")
+
+
+def note_started_dossiers(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, sheet: str) -> DataFrame:
+    """Write a start sheet back with the assigned dossier ids, and note those ids at their locations.
+
+    Returns each row as it was loaded from the written sheet, with the owner's own columns, its ``outcome``,
+    and its location's dossier before and after.
+    """
     workspace = Workspace(spark, data_dir, out_dir)
-    outcomes = task_log.task_outcomes(workspace.table("task_polls"))
-    answered = materialize(
-        dossiers.assigned_dossiers(worklist(workspace, "start", sheet), workspace.table("upload_tasks"), outcomes)
+    _, written = _write_back(workspace, sheet)
+    rows = worklist(workspace, "ids", written)
+    store = workspace.working_copy("locations")
+    before = store.read()
+    updated, unmatched = locations.backfill_by_code(rows, before)
+    workspace.quarantine("dossier_ids", unmatched)
+    store.upsert(updated.select(before.columns))
+
+    start = WORKLIST_SHEETS["start"]
+    known = {"bro_id", *start.names, *(column.header for column in start.columns)}
+    outcomes = locations.noting_outcomes(rows, before)
+    return outcomes.join(rows.withColumnRenamed("bro_id", "assigned_bro_id"), "row_no").select(
+        "row_no",
+        F.lit(sheet_headers(spark, written)).alias("headers"),
+        OBJECT_ID,
+        *(f"`{name}`" for name in rows.columns if name not in known),
+        *("assigned_bro_id", "location_uuid", "outcome", "previous_bro_id", "bro_id"),
+    )
+
+
+def draft_start_worklist(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    run_date: str = DEFAULT_RUN_DATE,
+    project_number: int = int(DEFAULT_PROJECT),
+) -> DataFrame:
+    """Export a ``start`` sheet for the network tubes that have readings but no open level dossier.
+
+    ``start_dossiers`` takes that sheet as it is. Such tubes without a location are quarantined.
+    """
+    workspace = Workspace(spark, data_dir, out_dir)
+    periods = networks.membership(workspace.table("change_log"))
+    tubes = dossiers.unregistered_tubes(periods, workspace.table("dossiers"), workspace.table("locations"), run_date)
+    tubes = publish_valid(workspace, "unregistered_tubes", tubes)
+    drafts = materialize(dossiers.draft_starts(tubes, *map(workspace.table, ["wells", "level_series", "readings"])))
+    drafts = drafts.withColumn("project_number", F.lit(project_number).cast("bigint"))
+    cells = drafts.withColumn("groundwater_monitoring_nets", list_text("monitoring_nets"))
+    cells = cells.select(*(F.col(column.name).alias(column.header) for column in WORKLIST_SHEETS["start"].columns))
+    workspace.export("start", with_row_numbers(cells, "gmwBroId", "tubeNumber"))
+    return drafts.select(
+        *("gmw_bro_id", "tube_number", OBJECT_ID, "monitoring_nets", "delivery_accountable_party", "project_number"),
+        *("reading_count", "first_time", "last_time"),
     )
-    written_back = answered.drop("task_uuid", "broId").withColumnRenamed("assigned_bro_id", "broId")
-    workspace.export(f"{PurePosixPath(sheet or 'worklists').stem}_v2", written_back.orderBy("row_no"))
-    return answered.select("row_no", OBJECT_ID, "gmw_bro_id", "tube_number", "task_uuid", "assigned_bro_id")
 
 
 def dossier_lifecycle_documents(
@@ -115,3 +179,21 @@ def dossier_lifecycle_documents(
             closures.selectExpr("bro_id", "'GLD_Closure' AS document_type", "document.*"),
         ]
     )
+
+
+def _write_back(workspace: Workspace, sheet: str | None) -> tuple[DataFrame, str]:
+    """The usable rows with their ``assigned_bro_id``, and the folder to which the sheet was written."""
+    spark, outcomes = workspace.spark, task_log.task_outcomes(workspace.table("task_polls"))
+    if sheet is None:
+        rows = worklist(workspace, "start", None)
+        headers, unusable = rows.columns, []
+        rows = rows.withColumn("cells", F.struct("*"))
+    else:
+        checked = read_sheet(spark, sheet, WORKLIST_SHEETS["start"], keep_cells=True)
+        headers, unusable = sheet_headers(spark, sheet), [checked.rejected]
+        rows = keep_valid(workspace, "start_sheet", checked)
+    answered = materialize(dossiers.assigned_dossiers(rows, workspace.table("upload_tasks"), outcomes))
+    whole = union_all([answered.select("row_no", "cells", "assigned_bro_id"), *unusable]).orderBy("row_no")
+    cells = [F.col("cells")[header].alias(header) for header in headers if header != "broId"]
+    name = f"{PurePosixPath(sheet or 'worklists').stem}_v2"
+    return answered, workspace.export(name, whole.select(*cells, F.col("assigned_bro_id").alias("broId")))

@@ -1,16 +1,29 @@
 """Jobs that load landed files into the workspace's tables."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from phreatic.operators.constructions import registered_cables
+from phreatic.operators.faults import Checked
+from phreatic.operators.relational import union_all
+from phreatic.operators.well_corrections import conform_exports
 from phreatic.plans.common import construction_sheet, keep_valid, publish_valid
+from phreatic.plans.wells.views import cable_lists
+from phreatic.schemas.documents import TUBE_RECORD, WELL_RECORD
 from phreatic.schemas.tables import WELLS
 from phreatic.sources.pages import read_reading_pages, read_task_pages
 from phreatic.sources.records import read_records, with_expected_columns
 from phreatic.workspace import Workspace
 
-__all__ = ["ingest_construction_csv", "ingest_reading_pages", "ingest_task_pages", "ingest_well_records"]
+__all__ = [
+    "conform_well_tables",
+    "ingest_construction_csv",
+    "ingest_reading_pages",
+    "ingest_task_pages",
+    "ingest_well_records",
+]
 
 
 def ingest_task_pages(
@@ -51,3 +64,35 @@ def ingest_well_records(
     workspace = Workspace(spark, out_dir=out_dir)
     records = read_records(spark, landing_dir, {"nitg_code": "string", **(overrides or {})})
     return workspace.publish("wells", with_expected_columns(keep_valid(workspace, "wells", records), WELLS.schema))
+
+
+def conform_well_tables(
+    spark: SparkSession, out_dir: str | None = None, *, wells: Sequence[str], tubes: Sequence[str]
+) -> DataFrame:
+    """Load Parquet exports in either spelling and with loose types as the tables ``wells`` and ``tubes``.
+
+    A record with a missing, null or mistyped field is quarantined. Returns every record with the paths of its
+    faults, or else with its main values.
+    """
+    workspace = Workspace(spark, out_dir=out_dir)
+    valid, rejected = conform_exports([spark.read.parquet(path) for path in wells], WELL_RECORD, "bro_id")
+    valid = valid.withColumnRenamed("offset", "datum_offset")
+    typed_wells = publish_valid(workspace, "wells", Checked(valid, rejected))
+    valid, rejected = conform_exports([spark.read.parquet(path) for path in tubes], TUBE_RECORD, "gmw_bro_id")
+    valid = valid.withColumn("geo_ohm_cables", registered_cables()).fillna(0, "number_of_geo_ohm_cables")
+    typed_tubes = publish_valid(workspace, "tubes", Checked(valid, rejected))
+
+    def report(name: str, well_id: str, typed: DataFrame, *shown: Column | str) -> DataFrame:
+        identity = [F.lit(name).alias("source_table"), "uuid", F.col(well_id).alias("bro_id")]
+        faulty = workspace.quarantined(name).select(*identity, F.sort_array("faults.path").alias("fault_paths"))
+        return union_all([typed.select(*identity, F.array().alias("fault_paths"), *shown), faulty])
+
+    of_wells = ["nitg_code", "owner", "well_construction_date", "delivered_location", "datum_offset"]
+    of_tubes = ["tube_number", "tube_status", "tube_top_diameter", "tube_top_position", "screen_length"]
+    cables = cable_lists("coalesce(geo_ohm_cables, array())")
+    return union_all(
+        [
+            report("wells", "bro_id", typed_wells, *of_wells, "ground_level_position"),
+            report("tubes", "gmw_bro_id", typed_tubes, *of_tubes, "number_of_geo_ohm_cables", *cables),
+        ]
+    )

@@ -1,13 +1,16 @@
-"""Writing the documents of resistance dossiers as bare JSON. Incomplete ones are quarantined."""
+"""Writing and checking the documents of resistance dossiers, as bare JSON. Faulty ones are quarantined."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phreatic.operators import resistance
 from phreatic.operators.envelopes import bare_json
-from phreatic.operators.relational import union_all
+from phreatic.operators.faults import is_faulty
+from phreatic.operators.relational import select_records, union_all
 from phreatic.operators.resistance import EMM_INSTRUMENT, EMM_MEASUREMENT, GEM_CONFIGURATION, GEM_MEASUREMENT
-from phreatic.plans.common import keep_valid, publish_valid
+from phreatic.plans.common import keep_valid, publish_valid, side_by_side
 from phreatic.schemas.documents import (
     COIL_INSTRUMENT,
     COIL_MEASUREMENT,
@@ -17,7 +20,12 @@ from phreatic.schemas.documents import (
 )
 from phreatic.workspace import Workspace
 
-__all__ = ["coil_measurement_documents", "electrode_measurement_documents", "resistance_setup_documents"]
+__all__ = [
+    "coil_measurement_documents",
+    "electrode_measurement_documents",
+    "resistance_setup_documents",
+    "validate_resistance_documents",
+]
 
 _COILS = ("transmitter_coil", "primary_receiver_coil", "secondary_receiver_coil")
 
@@ -75,3 +83,25 @@ def coil_measurement_documents(spark: SparkSession, data_dir: str, out_dir: str
     documents = keep_valid(workspace, "coil_measurements", resistance.coil_measurements(workspace.table("change_log")))
     workspace.bare_documents().add(bare_json(documents, EMM_MEASUREMENT, COIL_MEASUREMENT, ["change_id", "bro_id"]))
     return documents.select("change_id", "bro_id", "document.*")
+
+
+def validate_resistance_documents(spark: SparkSession, landing_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Check incoming resistance documents in either spelling, and return each with its faults.
+
+    ``landing_dir`` is a Parquet table of ``document_type`` and the JSON ``payload``; its other columns are
+    passed on. Sound documents become the typed table ``documents/<type>``, and the rest is quarantined.
+    """
+    workspace = Workspace(spark, out_dir=out_dir)
+    folder = F.when(is_faulty(), "rejected").otherwise(F.col("document_type"))
+    checked = resistance.check_bare_documents(spark.read.parquet(landing_dir)).withColumn("folder", folder)
+    checked = workspace.publish("checked_resistance_documents", checked, partition_by=["folder"])
+
+    def filed_under(name: str) -> DataFrame:
+        return select_records(checked, folder=name).drop("folder")
+
+    def publish(kind: str) -> None:
+        workspace.publish(f"documents/{kind}", resistance.conform_bare_documents(filed_under(kind), kind))
+
+    typed = [partial(publish, kind) for kind in resistance.BARE_DOCUMENT.kinds]
+    side_by_side(workspace, partial(workspace.quarantine, "resistance_documents", filed_under("rejected")), *typed)
+    return checked.drop("payload", "folder")

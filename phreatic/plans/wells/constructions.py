@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phreatic.operators import constructions
+from phreatic.operators import constructions, well_corrections
 from phreatic.operators.envelopes import DEFAULT_PARTY, DEFAULT_PROJECT, DEFAULT_REGIME, wrap_tasks
 from phreatic.operators.faults import fault, is_faulty, split_faulty
 from phreatic.operators.task_log import OWN_CORRECTION
@@ -14,6 +14,7 @@ from phreatic.workspace import Workspace
 
 __all__ = [
     "clear_legacy_codes",
+    "correct_wells_from_sheet",
     "move_construction_dates",
     "rebuild_well_constructions",
     "register_wells_from_sheet",
@@ -161,6 +162,45 @@ def clear_legacy_codes(
     )
 
 
+def correct_wells_from_sheet(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    sheet: str | None = None,
+    party: str = DEFAULT_PARTY,
+    project_number: str = DEFAULT_PROJECT,
+    quality_regime: str = DEFAULT_REGIME,
+    correction_reason: str = OWN_CORRECTION,
+    request_reference: str = "Height and length correction",
+) -> DataFrame:
+    """Correct the heights and lengths of registered wells from the worksheet, with a replace request each.
+
+    Returns every well that the sheet corrects, with its old and new values. The records that keep such a
+    well from being sent are quarantined.
+    """
+    workspace = Workspace(spark, data_dir, out_dir)
+    inputs = construction_sheet(workspace, sheet), workspace.table("wells"), workspace.table("tubes")
+    wells = publish_valid(workspace, "sheet_corrections", well_corrections.correct_from_sheet(*inputs))
+    request = {
+        "project_number": project_number,
+        "request_type": "replace",
+        "quality_regime": quality_regime,
+        "correction_reason": correction_reason,
+    }
+    ready = wells.where("document IS NOT NULL")
+    _queue_corrections(workspace, ready, "bro_id", request_reference, F.lit(party), request)
+    return wells.select("*", *well_columns()).select(
+        "bro_id",
+        F.when(F.col("document").isNull(), "invalid_well").otherwise("ready").alias("outcome"),
+        F.lit(request["request_type"]).alias("request_type"),
+        "corrections",
+        "document.nitg_code",
+        F.when(F.col("document").isNotNull(), F.col("ground_level")).alias("ground_level"),
+        *tube_lists("tube_ends"),
+    )
+
+
 def _queue_corrections(
     workspace: Workspace, wells: DataFrame, source: str, request_reference: str, party: Column, request: dict[str, str]
 ) -> None:

@@ -3,17 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phreatic.operators import well_events, well_history
+from phreatic.operators import networks, well_corrections, well_events, well_history
+from phreatic.operators.assembly import assemble
 from phreatic.operators.envelopes import DEFAULT_PARTY, DEFAULT_PROJECT, event_tasks
 from phreatic.operators.well_events import EVENT_KEY, TUBE_EVENT, WELL_EVENT
 from phreatic.plans.common import keep_valid, publish_valid
+from phreatic.plans.levels.delivery import routes_of
 from phreatic.plans.wells.views import tube_lists
+from phreatic.schemas.documents import DOCUMENTS
+from phreatic.schemas.model import ByKind
 from phreatic.workspace import Workspace
 
 __all__ = [
     "apply_well_changes",
     "electrode_status_documents",
     "precheck_well_events",
+    "retire_removed_wells",
     "tube_event_documents",
     "tube_top_history",
     "well_event_documents",
@@ -91,3 +96,35 @@ def apply_well_changes(spark: SparkSession, data_dir: str, out_dir: str | None =
 def tube_top_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List the periods during which each tube's top stood at each height."""
     return well_history.tube_top_history(Workspace(spark, data_dir, out_dir).table("change_log"))
+
+
+def retire_removed_wells(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    party: str = DEFAULT_PARTY,
+    project_number: str = DEFAULT_PROJECT,
+) -> DataFrame:
+    """Close the open level dossiers and end the measuring points of removed wells.
+
+    A dossier that still has readings to deliver gets no task yet, and is listed in ``held_dossiers``.
+    """
+    workspace = Workspace(spark, data_dir, out_dir)
+    changes = workspace.table("change_log")
+    endings = well_corrections.retirements(
+        well_history.current_wells(workspace.table("wells"), changes),
+        workspace.table("dossiers"),
+        networks.membership(changes),
+        workspace.table("readings"),
+        routes_of(workspace),
+    )
+    endings = workspace.publish("retirements", endings)
+    workspace.export("held_dossiers", endings.where("outcome = 'held'").select("bro_id", "gmw_bro_id", "due_readings"))
+
+    layout = ByKind("kind", {kind: DOCUMENTS[kind] for kind in (well_corrections.DOSSIER_CLOSED, networks.POINT_ENDED)})
+    ready = endings.where("outcome = 'ready'").withColumnRenamed("registration_type", "kind")
+    document = assemble(layout, bro_id="gmw_bro_id", year_month=None, year=None, void_reason=None)
+    source = ["bro_id", "measuring_point_code"]
+    workspace.outbox().add(event_tasks(ready.withColumn("document", document), layout, source, party, project_number))
+    return endings

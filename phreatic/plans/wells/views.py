@@ -51,10 +51,13 @@ def tube_lists(*without: str) -> list[Column]:
 
 def part_lists() -> list[Column]:
     """``tube_lists``, followed by all cables and all electrodes of the well in tube order."""
-    cables = "flatten(array_compact(document.monitoring_tubes.geo_ohm_cables))"
+    return [*tube_lists(), *cable_lists("flatten(array_compact(document.monitoring_tubes.geo_ohm_cables))")]
+
+
+def cable_lists(cables: str) -> list[Column]:
+    """Given SQL for a list of cables: each with its number of electrodes, and all those electrodes in a row."""
     summary = "struct(c.cable_number, bigint(array_size(c.electrodes)) AS electrode_count)"
     return [
-        *tube_lists(),
         F.expr(f"transform({cables}, c -> {summary})").alias("geo_ohm_cables"),
         F.expr(f"flatten(array_compact({cables}.electrodes))").alias("electrodes"),
     ]

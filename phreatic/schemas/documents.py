@@ -71,6 +71,18 @@ CONSTRUCTION = Record(
     date_to_be_corrected=optional(TEXT),
 )
 
+# The delivery service's own records of wells and tubes, as plain tables hold them.
+WELL_RECORD = Record(
+    uuid=TEXT,
+    bro_id=optional(TEXT),
+    **CONSTRUCTION.without(
+        "object_id_accountable_party", "number_of_monitoring_tubes", "monitoring_tubes", "date_to_be_corrected"
+    ).fields,
+)
+TUBE_RECORD = Record(
+    uuid=TEXT, gmw_bro_id=optional(TEXT), **TUBE.fields | {"number_of_geo_ohm_cables": optional(WHOLE)}
+)
+
 _GROUND_LEVEL = {"ground_level_position": NUMBER, "ground_level_positioning_method": TEXT}
 _TUBE_TOP = {"tube_top_position": NUMBER, "tube_top_positioning_method": TEXT}
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
+from phreatic.functions.json import either_spelling
 from phreatic.operators.faults import Checked, fault
 from phreatic.sources.files import materialize
 
@@ -31,10 +32,16 @@ def read_records(spark: SparkSession, path: str, overrides: Mapping[str, str] |
 
 
 def with_expected_columns(records: DataFrame, schema: str) -> DataFrame:
-    """Lead with the columns of ``schema`` in their types, null where no record had them; keep the rest."""
-    expected = StructType.fromDDL(schema)
+    """Lead with the columns of ``schema`` in their types, null where no record had them; keep the rest.
+
+    A record may spell a key in camelCase or in snake_case.
+    """
+    spellings = {field: either_spelling(field.name) for field in StructType.fromDDL(schema)}
     known = [
-        (F.col(field.name) if field.name in records.columns else F.lit(None)).try_cast(field.dataType).alias(field.name)
-        for field in expected
+        F.coalesce(*(F.col(key).try_cast(field.dataType) for key in keys if key in records.columns), F.lit(None))
+        .cast(field.dataType)
+        .alias(field.name)
+        for field, keys in spellings.items()
     ]
-    return records.select(*known, *(f"`{name}`" for name in records.columns if name not in expected.names))
+    others = records.drop(*(key for keys in spellings.values() for key in keys)).columns
+    return records.select(*known, *(f"`{name}`" for name in others))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType, StructType, TimestampNTZType, TimestampType
 
 from phreatic.operators.faults import Checked, split_faulty
+from phreatic.operators.ordering import with_row_numbers
 from phreatic.schemas.sheets import Sheet, SheetColumn
 from phreatic.sources.files import materialize, reader
 
@@ -14,18 +15,16 @@ _RAGGED = "_ragged_row"
 _NUMBER_CELL = r"\A\s*[+-]?(?:[0-9.]+(?:[eE][+-]?[0-9]+)?|NaN|Infinity)\s*\z"
 
 
-def read_sheet(spark: SparkSession, path: str, sheet: Sheet) -> Checked:
+def read_sheet(spark: SparkSession, path: str, sheet: Sheet, keep_cells: bool = False) -> Checked:
     """Load an export of ``sheet``: Parquet if ``path`` ends in ``.parquet``, else UTF-8 CSV with a header.
 
     Columns may stand in any order, and those that the sheet does not know are passed on. A column
     that the export lacks takes its default; if it is required, the export is refused with a
-    ``ValueError``. A row with a cell that does not fit its type is rejected with all its ``cells``.
-    Without a ``row_no`` column, rows are numbered in file order.
+    ``ValueError``. A row with a cell that does not fit its type is rejected with all its ``cells``, which
+    ``keep_cells`` leaves on the other rows too. Without a ``row_no`` column, rows are numbered by file
+    name and then by their place in the file.
     """
-    export = spark.read.parquet(path) if path.rstrip("/").endswith(".parquet") else _read_csv(spark, path)
-    if _ROW_NO.name not in export.columns:
-        export = materialize(export.withColumn(_ROW_NO.name, F.monotonically_increasing_id()))
-
+    export = _read_cells(spark, path)
     columns = (_ROW_NO, *sheet.columns)
     headers = {c.name: h for c in columns for h in (c.header, c.name) if h in export.columns}
     lacking = [c.name for c in columns if c.required and c.name not in headers]
@@ -51,7 +50,24 @@ def read_sheet(spark: SparkSession, path: str, sheet: Sheet) -> Checked:
     judged = export.select(*values, *others, F.struct("*").alias("cells"), faults.alias("faults"))
     # The CSV reader notices a ragged row only when all columns are asked for, so the verdict is stored.
     valid, rejected = split_faulty(materialize(judged))
-    return Checked(valid.drop("cells"), rejected.select("row_no", "cells", "faults"))
+    return Checked(valid if keep_cells else valid.drop("cells"), rejected.select("row_no", "cells", "faults"))
+
+
+def sheet_headers(spark: SparkSession, path: str) -> list[str]:
+    """The headers of an export, as its owner wrote them."""
+    return [name for name in _read_export(spark, path).columns if name != _RAGGED]
+
+
+def _read_cells(spark: SparkSession, path: str) -> DataFrame:
+    export = _read_export(spark, path)
+    if _ROW_NO.name in export.columns:
+        return export
+    place = ["_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()]
+    return with_row_numbers(export, *place)
+
+
+def _read_export(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path) if path.rstrip("/").endswith(".parquet") else _read_csv(spark, path)
 
 
 def _read_csv(spark: SparkSession, path: str) -> DataFrame:

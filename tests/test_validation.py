@@ -1,5 +1,6 @@
 """Checking and conforming untyped documents."""
 
+import json
 import uuid
 
 from phreatic.operators.conformance import conform_table
@@ -134,6 +135,51 @@ def test_conformed_constructions_have_one_form_whatever_the_spelling_and_types(g
     assert camel["electrodes"] == [electrode()]
 
 
+def test_documents_as_the_registry_spells_them_need_each_of_their_fields(given, run):
+    observed = "abnormalityInCooling abnormalityInDevice pollutedByEngine filterAerated groundWaterLevelDroppedTooMuch"
+    observed += " abnormalFilter sampleAerated hoseReused temperatureDifficultToMeasure"
+    visit = {"samplingDateTime": "2024-01-01T10:00:00", "samplingStandard": "NEN5744", "pumpType": "peristaltischePomp"}
+    day, point = {"eventDate": "2024-01-01"}, {"measuringPointCode": "P1", "broId": "GMW1", "tubeNumber": 1}
+    ground = {"groundLevelPosition": 1.25, "groundLevelPositioningMethod": "AHN3"}
+    top = {"tubeNumber": 1, "tubeTopPosition": 2.0, "tubeTopPositioningMethod": "AHN3"}
+    network = {
+        "name": "Dunes", "deliveryContext": "waterwet", "monitoringPurpose": "beheer", "groundwaterAspect": "kwantiteit"
+    }
+    smallest = {
+        "GAR": {
+            "objectIdAccountableParty": "sample 1",
+            "qualityControlMethod": "onbekend",
+            "gmwBroId": "GMW1",
+            "tubeNumber": 1,
+            "fieldResearch": visit | dict.fromkeys(observed.split(), "nee"),
+        },
+        "GMN_Startregistration": network
+        | {"objectIdAccountableParty": "net 1", "startDateMonitoring": "2024", "measuringPoints": [point]},
+        "GMN_MeasuringPoint": day | point,
+        "GMN_MeasuringPointEndDate": point | {"eventDate": None, "yearMonth": None, "year": "2024", "voidReason": None},
+        "GMN_Closure": {"endDateMonitoring": "2024-01-01"},
+        "GMW_GroundLevel": day | ground,
+        "GMW_Owner": day | {"owner": "12345678"},
+        "GMW_Positions": day | ground | {"monitoringTubes": [top]},
+        "GMW_Shortening": day | {"monitoringTubes": [top | {"plainTubePartLength": 3.0}]},
+        "GMW_Insertion": day | top | {
+            "insertedPartLength": 1.0, "insertedPartDiameter": 20, "insertedPartMaterial": "pvc"
+        },
+    }
+    cases = {
+        (kind, left_out): without(document, left_out)
+        for kind, document in smallest.items()
+        for left_out in ["", *document]
+    }
+    given(
+        upload_tasks=[
+            task(str(case), json.dumps(document), registration_type=case[0]) for case, document in cases.items()
+        ]
+    )
+
+    assert keyed(run(validation.validate_all_documents), "uuid", "valid") == {str(case): not case[1] for case in cases}
+
+
 def test_every_type_of_document_comes_back_exactly_from_its_typed_table(given, run, workspace):
     sound = [task(kind, camel_example(record), registration_type=kind) for kind, record in DOCUMENTS.items()]
     odd_report = camel_example(SAMPLE_REPORT, groundwaterMonitoringNets=["a", 1], fieldResearch=[], tubeNumber=1.5)
