@@ -19,6 +19,7 @@ LINE_FEATURES = (
     "repeated_pair_share",
     "ends_in_punctuation",
     "repeats_earlier_line",
+    "letterless_word_share",
 )
 
 _BREAK, _SPACE, _LETTER, _UPPER, _DIGIT, _PUNCTUATION, _SYMBOL = _KINDS = range(7)
@@ -68,6 +69,7 @@ def measure_lines(texts: list[str]) -> Lines:
         per_word(_seen_before(line_of, pair_hashes)),
         kinds[ends - 1] == _PUNCTUATION,
         _seen_before(text_of, line_hashes),
+        per_word(~np.logical_or.reduceat((kinds == _LETTER) | (kinds == _UPPER), word_starts)),
     ]
     offsets = text_starts[text_of]
     return Lines(counts, starts - offsets, ends - offsets, np.column_stack(features).astype(np.float32))

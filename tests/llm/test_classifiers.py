@@ -88,8 +88,8 @@ def test_line_features():
 
     assert lines.counts.tolist() == [3, 0, 1]
     assert list(zip(lines.starts, lines.ends, strict=True)) == [(2, 15), (20, 24), (25, 29), (0, 1)]
-    shares = [first[f"{name}_share"] for name in ("upper_case", "digit", "symbol", "stuttered_word")]
-    assert shares == pytest.approx([1 / 13, 2 / 13, 1 / 13, 1 / 5])
+    shares = [first[f"{name}_share"] for name in ("upper_case", "digit", "symbol", "stuttered_word", "letterless_word")]
+    assert shares == pytest.approx([1 / 13, 2 / 13, 1 / 13, 1 / 5, 2 / 5])
     assert (first["repeats_earlier_line"], again["repeats_earlier_line"], again["ends_in_punctuation"]) == (0, 1, 1)
 
 
