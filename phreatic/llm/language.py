@@ -5,6 +5,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ SHORT_TEXT = 2000
 """The number of symbols at which chance moves a text's cross-entropy as much as its subject does."""
 
 _PENDING_COUNTS = 1 << 20
+_RARITY_STEPS = 64
 
 
 @dataclass(frozen=True)
@@ -80,10 +82,10 @@ def train_language_identifier(
 ) -> LanguageIdentifier:
     """Learn a Kneser-Ney model per language from all rows that have one. Repeated rows count again.
 
-    Spark counts the n-grams of the whole input. So that the models fit every task, together they keep the
-    ``max_ngrams`` with the highest share of their language. Rejection is calibrated by Cantelli's
-    inequality: whatever their distribution, at most ``false_rejections`` of a language's own texts lie
-    above its limit.
+    Spark counts the n-grams of the whole input. So that the models fit every task, together they keep at
+    most ``max_ngrams``: those with the highest share of their language. Rejection is calibrated by
+    Cantelli's inequality: whatever their distribution, at most ``false_rejections`` of a language's own
+    texts lie above its limit.
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"The order must be from 1 to {MAX_ORDER}.")
@@ -98,10 +100,7 @@ def train_language_identifier(
         .groupBy("lang", "gram")
         .agg(F.sum("n").alias("n"), F.sum(F.when(F.col("calibrates"), 0).otherwise(F.col("n"))).alias("n_fitting"))
     )
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    if counts.count() > max_ngrams:
-        counts = lookup(counts, totals, "lang").orderBy(F.col("total") / F.col("n"), "lang", "gram").limit(max_ngrams)
-    kept = counts.toArrow()
+    kept = _most_common(counts, max_ngrams).toArrow()
     blind = LanguageIdentifier(_models(kept, "n_fitting", order), order)
     limits = _calibrate(labelled.where("calibrates"), blind, false_rejections)
     return LanguageIdentifier(_models(kept, "n", order), order, limits)
@@ -144,6 +143,18 @@ def _summed(pending: dict[tuple[str, bool], list[pa.Table]]) -> Iterator[pa.Reco
         yield from pa.table(keys | {"gram": sums["gram"], "n": sums["n_sum"]}).to_batches()
 
 
+def _most_common(counts: DataFrame, max_ngrams: int) -> DataFrame:
+    """The n-grams up to the highest rarity at which they still fit. A histogram finds it, so nothing is sorted."""
+    if counts.count() <= max_ngrams:
+        return counts
+    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
+    rated = lookup(counts, totals, "lang").withColumn("rarity", F.floor(_RARITY_STEPS * F.log2(F.expr("total / n"))))
+    histogram = sorted(rated.groupBy("rarity").count().collect())
+    sizes = accumulate(count for _, count in histogram)
+    fitting = [rarity for (rarity, _), size in zip(histogram, sizes, strict=True) if size <= max_ngrams]
+    return rated.where(F.col("rarity") <= max(fitting, default=-1)).select(counts.columns)
+
+
 def _models(kept: pa.Table, count_col: str, order: int) -> dict[str, CharacterModel]:
     languages = kept["lang"].combine_chunks().dictionary_encode()
     grams, counts = kept["gram"].to_numpy().view(np.uint64), kept[count_col].to_numpy()

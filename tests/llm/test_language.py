@@ -81,7 +81,7 @@ def test_the_whole_text_decides_and_one_without_letters_is_undetermined(spark, i
 def test_pruned_models_keep_every_language(training):
     identifier = train_language_identifier(training, max_ngrams=600)
 
-    assert sum(len(model.shares[-1].hashes) for model in identifier.models.values()) == 600
+    assert 550 < sum(len(model.shares[-1].hashes) for model in identifier.models.values()) <= 600
     texts, languages = zip(*corpus(5, 20), strict=True)
     assert identifier.identify(list(texts))[0] == languages
 
