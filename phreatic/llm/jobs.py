@@ -16,11 +16,24 @@ from phreatic.llm.pii_rules import KINDS
 from phreatic.session import apply_defaults
 from phreatic.sources.files import new_shared_path
 
+__all__ = [
+    "benchmark_overlap",
+    "language_id",
+    "license_scan",
+    "nearest_vectors",
+    "personal_data",
+    "quality_scores",
+    "simhash_groups",
+    "source_mixture",
+    "toxicity_scores",
+    "warc_round_trip",
+]
+
 # The default mixture: which sources are curated, and how much each domain and language should count.
-SOURCE_DOMAINS = {"src1": "books", "src2": "books", "src3": "books", "src4": "reference", "src5": "reference"}
+SOURCE_DOMAINS = {"src1": "books", "src2": "books", "src3": "books", "src4": "science", "src5": "science"}
 OTHER_DOMAIN = "web"
 RECIPE = mixing.Recipe(
-    weights={"domain": {"web": 6, "books": 2, "reference": 2}, "lang": {"en": 3}}, share=0.6, max_epochs=2
+    weights={"domain": {"web": 6, "books": 2, "science": 2}, "lang": {"en": 3}}, share=0.6, max_epochs=2
 )
 
 

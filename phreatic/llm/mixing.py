@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from phreatic.llm.texts import unused_name
+from phreatic.llm.tokens import word_count
 from phreatic.sources.files import materialize
 
 Path = tuple[str | None, ...]
@@ -61,11 +62,6 @@ def mix_sources(
     return apply_mixture(documents, plan_mixture(documents, recipe, tokens, id_col), recipe, tokens, id_col)
 
 
-def word_count(text_col: str = "text") -> Column:
-    """The number of runs of other than white space."""
-    return F.regexp_count(text_col, F.lit(r"\S+"))
-
-
 def allocate(available: Mapping[Path, int], recipe: Recipe) -> dict[Path, int]:
     """The budget of each leaf, given the tokens that it has.
 
