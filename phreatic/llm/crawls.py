@@ -26,7 +26,8 @@ def archive_pages(
 
     Of the pages with one payload of at least ``min_revisit_bytes``, that with the smallest id is the response
     and the others revisit it. Null html is an empty payload, and a page without a URL gets a URN. Rows equal
-    in id, URL and html are one page; a null id comes last. Other columns are ignored.
+    in id, URL and html are one page; a null id comes last. Payloads are written whole. An empty table gives
+    a folder without archives, and other columns are ignored.
     """
     payload = F.coalesce(F.col(html_col), F.lit("")).cast("binary")
     captures = (

@@ -37,7 +37,8 @@ def find_contamination(
     hit ``spans`` in words and in code points of the original (end exclusive), ``n_hit`` and ``contaminated``.
 
     A null or empty text has no words, and such a passage matches nothing. A passage without an id hits
-    words but is not listed. Repeated items count once; repeated documents each get their result.
+    words but is not listed. Items that share a window are all listed, repeated ones once. Repeated documents
+    each get their result. An empty benchmark hits nothing, and an empty table stays empty.
 
     One automaton takes about ``automaton_chars`` of benchmark text, which bounds what is collected and sent to
     the tasks. A larger benchmark is split by hash and takes a pass per part, with the same result.

@@ -38,7 +38,7 @@ def scan_licenses(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Find ``(label, text)`` templates in whole texts, ignoring ASCII case and punctuation.
+    """Find ``(label, text)`` templates in whole texts of any length, ignoring ASCII case and punctuation.
 
     ``phrases`` must stand word for word, and every place is counted. Longer ``notices`` may be edited:
     diagonals up to ``max_drift`` apart form one span, which is accepted if its matched words make up
@@ -47,7 +47,8 @@ def scan_licenses(
     Returns the id, ``n_words``, the phrases' ``n_base`` places with their ``first_word`` and ``last_word``
     start, ``base_labels`` and all ``labels`` (sorted, comma-joined), the best ``score``, and the ``spans``
     in words from 0, end exclusive. A null, empty or unmatched text has no places or labels, and scores 0.
-    Rows equal in id and text give one row, a null id is an id like any other, and other columns are ignored.
+    Templates that match at the same place are all reported. Rows equal in id and text give one row, a null id
+    is an id like any other, an empty table gives no rows, and other columns are ignored.
     """
     texts = documents.select(
         F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), _words(text_col).alias("words")

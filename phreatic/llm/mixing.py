@@ -56,7 +56,9 @@ def mix_sources(
 
     ``tokens`` is a row's size, by default its ``word_count``. Texts are never shuffled. A row with null or no
     tokens is never chosen, and null is a node of the tree like any other. Rows of a leaf that share an id
-    are taken or left together. Columns with the new names are replaced.
+    are taken or left together. A document is never cut: one that is too long for what is left of its leaf's
+    budget ends that leaf. Siblings that tie for a spare token are served in alphabetical order. An empty table
+    stays empty, and columns with the new names are replaced.
     """
     tokens = word_count() if tokens is None else tokens
     return apply_mixture(documents, plan_mixture(documents, recipe, tokens, id_col), recipe, tokens, id_col)

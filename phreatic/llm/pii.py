@@ -77,7 +77,8 @@ def find_pii(documents: DataFrame, tagger: Tagger | None, text_col: str = "text"
     The tagger reads every character of every text. What it marks counts once it passes the exact check of
     its kind, and is left out of ``spans`` if a base span covers it. Spans are ``(kind, start, end)`` in code
     points, end exclusive, ordered by kind as in ``KINDS`` and then by start. A null or empty text has none.
-    Every row gets its result, repeated ones too, and columns with the new names are replaced.
+    Spans of different kinds may overlap. Every row gets its result, repeated ones too, an empty table stays
+    empty, and columns with the new names are replaced.
     """
     fields = f"base_spans {SPANS}, tagged_spans {SPANS}, spans {SPANS}"
     return annotate(documents, text_col, fields, partial(_find, tagger=tagger))

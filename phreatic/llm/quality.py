@@ -125,7 +125,8 @@ def score_quality(
     """Add to each row its ``score`` from 0 to 1, its labelled ``lines``, and ``predicted``: 1 from ``threshold`` up.
 
     Every line of the whole text is labelled, but for blank ones. Offsets are in code points, end exclusive.
-    A null or blank text has no lines and scores 0. Columns with the new names are replaced.
+    A null or blank text has no lines and scores 0, and a line at even odds is good. Repeated rows each get
+    their result, an empty table stays empty, and columns with the new names are replaced.
     """
     scored = annotate(documents, text_col, FIELDS, model.label)
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

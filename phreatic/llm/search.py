@@ -33,7 +33,8 @@ def build_index(
 
     A block holds its ``ids`` in order, each attribute's lowest value as ``floors``, and the bit ``slices``
     of what lies above those. A row with a null id or vector, or a null or non-finite component, takes no
-    part. An id counts once, with the lowest of its vectors. Shorter vectors count as filled up with zeros.
+    part. An id counts once, with the lowest of its vectors. Shorter vectors, empty ones too, count as filled
+    up with zeros. An empty table gives an empty index, and other columns are ignored.
     """
     blocks, _ = _blocks(vectors, scale, block_rows, id_col, vector_col)
     return blocks.mapInArrow(_slice_blocks, INDEX_SCHEMA)
@@ -53,7 +54,8 @@ def top_k(
 
     Ties go to the smaller id, and a query gets all candidates if there are fewer than ``k``. With
     ``exclude_own`` the indexed row with the query's id is no candidate. Queries are read as ``build_index``
-    reads vectors; other columns are ignored. A score beyond 64 bits is an error, never a wrong result.
+    reads vectors, and with none on either side there are no rows. A score beyond 64 bits is an error, never a
+    wrong result.
     """
     index = materialize(index)
     last_block = index.agg(F.coalesce(F.max("block"), F.lit(0))).first()[0]

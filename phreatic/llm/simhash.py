@@ -36,9 +36,10 @@ def near_duplicate_groups(
     smallest id in its group. Only distinct fingerprints are compared, so exact copies cost nothing extra.
     ``block_size`` bounds the work of one task and has no effect on the result.
 
-    A text with fewer than ``shingle_words`` words is one shingle. A null or blank text has fingerprint
-    zero and is linked like any other. A bit on which the shingles tie is 0. A null id never names a group
-    that has another id. Other columns are ignored.
+    A text counts whole however long it is, and one with fewer than ``shingle_words`` words is one shingle. A
+    null or blank text has fingerprint zero and is linked like any other. A bit on which the shingles tie is 0.
+    A null id never names a group that has another id. Repeated rows each get their result, an empty table
+    gives no rows, and other columns are ignored.
     """
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     return _grouped(texts, shingle_words, max_distance, block_size).withColumnRenamed("id", id_col)
@@ -55,7 +56,7 @@ def drop_near_duplicates(
     """Keep exactly one whole row of each group of ``near_duplicate_groups``: that with the smallest id.
 
     A null id comes last. Rows that tie on the id are told apart by their content, and of repeated rows
-    one stays.
+    one stays. All columns are kept, whatever their names.
     """
     key = unused_name()
     content = F.xxhash64(F.struct("*").cast("string"))

@@ -97,8 +97,8 @@ def score_toxicity(
 ) -> DataFrame:
     """Add to each row the ``score`` of its whole text, from 0 to 1, and ``predicted``: 1 from ``threshold`` up.
 
-    A null or empty text has the score of a text without any known n-gram. Columns with the new names are
-    replaced.
+    A null or empty text has the score of a text without any known n-gram. Repeated rows each get their
+    result, an empty table stays empty, and columns with the new names are replaced.
     """
     scored = annotate(documents, text_col, "score double", lambda texts: [model.scores(texts)])
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
