@@ -1,7 +1,8 @@
 """From raw documents to a training mixture, in five stages that each store what they keep.
 
 A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder (see ``phreatic.llm.jobs``). All
-but the last return the columns that they were given, and an empty input gives an empty result.
+but the last return the columns that they were given, whatever their names. Texts count whole at any length,
+repeated rows share their fate unless a stage says otherwise, and an empty input gives an empty result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_per_near_duplicate_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each SimHash group. Null and blank texts form one group."""
+    """Keep the document with the smallest id of each SimHash group, and of repeated rows one.
+
+    A null id comes last. Null and blank texts form one group.
+    """
     apply_defaults(spark)
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
@@ -42,7 +46,10 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row per use of a document, with its ``domain``, ``epoch`` and ``n_tokens``. Texts without words go."""
+    """A row per use of a document, with its ``domain``, ``epoch`` and ``n_tokens``.
+
+    These replace columns of the same names. Texts without words go; a null language or source is one of its own.
+    """
     apply_defaults(spark)
     return mixing.mix_sources(jobs.with_domain(docs), jobs.RECIPE)
 
