@@ -55,7 +55,7 @@ def find_contamination(
         return annotate(rows, text_col, FIELDS, _Scanner([tuple(row) for row in own.collect()], window_words).scan)
 
     def scan_further(rows: DataFrame, part: int) -> DataFrame:
-        earlier = unused_name()
+        earlier = unused_name(rows, "earlier")
         rows = scan(materialize(rows).withColumn(earlier, F.struct("item_ids", "spans")), part)
         item_ids = F.sort_array(F.array_union(F.col(earlier)["item_ids"], "item_ids"))
         spans = _merged(F.concat(F.col(earlier)["spans"], "spans"))

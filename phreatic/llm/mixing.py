@@ -114,7 +114,7 @@ def apply_mixture(
     documents: DataFrame, plan: DataFrame, recipe: Recipe, tokens: Column, id_col: str = "doc_id"
 ) -> DataFrame:
     """The rows of ``mix_sources`` under a ``plan`` that ``plan_mixture`` made for the same arguments."""
-    rule, size, epoch = unused_name(), unused_name(), unused_name()
+    rule, size, epoch = (unused_name(documents, stem) for stem in ("rule", "size", "epoch"))
     rules = plan.select(F.struct("leaf", "full_epochs", "cut").alias(rule))
     full_epochs = F.col(rule)["full_epochs"]
     uses = full_epochs + (_draw(recipe, full_epochs, F.col(id_col)) < F.col(rule)["cut"]).cast("long")

@@ -94,7 +94,7 @@ def redact_pii(documents: DataFrame, tagger: Tagger | None, text_col: str = "tex
         *_, found = _find(texts, tagger)
         return [[_masked(text, spans) if spans else None for text, spans in zip(texts, found, strict=True)]]
 
-    changed = unused_name()
+    changed = unused_name(documents, "changed")
     rows = annotate(documents, text_col, f"{changed} string", redacted)
     return rows.withColumn(text_col, F.coalesce(changed, text_col)).drop(changed)
 

@@ -58,7 +58,7 @@ def drop_near_duplicates(
     A null id comes last. Rows that tie on the id are told apart by their content, and of repeated rows
     one stays. All columns are kept, whatever their names.
     """
-    key = unused_name()
+    key = unused_name(documents, "key")
     content = F.xxhash64(F.struct("*").cast("string"))
     keyed = documents.withColumn(
         key, F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), content.alias("content"))

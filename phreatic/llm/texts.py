@@ -1,7 +1,7 @@
 """Running vectorised Python over a text column, a bounded amount of text at a time."""
 
-import uuid
 from collections.abc import Callable, Iterator, Sequence
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +35,7 @@ def annotate(
         return pa.concat_arrays([as_structs(compute(chunk)) for chunk in text_chunks(texts)])
 
     # The optimizer would copy a plain column into every filter on it; it does not look through a generator.
-    result = unused_name()
+    result = unused_name(documents, "result")
     once = documents.select("*", F.explode_outer(F.array(computed(utf8(text_col)))).alias(result))
     return once.withColumns({name: F.col(result)[name] for name in schema.names}).drop(result)
 
@@ -59,9 +59,10 @@ def text_chunks(texts: pa.Array) -> Iterator[list[str]]:
         yield chunk
 
 
-def unused_name() -> str:
-    """A name for a working column that no input column can have."""
-    return f"_{uuid.uuid4().hex}"
+def unused_name(rows: DataFrame, stem: str) -> str:
+    """A name for a working column that none of the columns of ``rows`` has."""
+    taken = {name.lower() for name in rows.columns}
+    return next(name for number in count() if (name := f"_{stem}{number}") not in taken)
 
 
 def code_points(text: str) -> np.ndarray:
