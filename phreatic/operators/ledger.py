@@ -27,7 +27,7 @@ def reading_links(chunks: DataFrame) -> DataFrame:
 
 
 def identify_chunks(chunks: DataFrame, live: DataFrame, links: DataFrame) -> DataFrame:
-    """Give each chunk its final ``task_id`` and the ids of the tasks that it ``supersedes``.
+    """Give each chunk its final ``task_id``, whether that ``is_new``, and the tasks that it ``supersedes``.
 
     ``live`` are the earlier tasks that nothing supersedes yet, with the ``status`` of those that were answered,
     and ``links`` their readings. An accepted task is never superseded or queued again.
@@ -50,7 +50,10 @@ def identify_chunks(chunks: DataFrame, live: DataFrame, links: DataFrame) -> Dat
     )
     resent_id = F.when(F.col("supersedes").isNotNull(), stable_uuid("task_id", "supersedes"))
     final = placed.join(overlaps, "task_id", "left").select(
-        "task_id", "supersedes", F.coalesce("waiting_id", resent_id, "task_id").alias("final_id")
+        "task_id",
+        "supersedes",
+        F.col("waiting_id").isNull().alias("is_new"),
+        F.coalesce("waiting_id", resent_id, "task_id").alias("final_id"),
     )
     identified = chunks.drop("supersedes").join(materialize(final), "task_id")
     return identified.withColumn("task_id", F.col("final_id")).drop("final_id")

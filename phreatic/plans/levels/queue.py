@@ -1,6 +1,7 @@
 """The tables that level deliveries share, so that batch runs, restarts and streams see each other's work."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,21 +59,25 @@ class LevelQueue:
     def add(self, chunks: DataFrame, sender: Sender) -> DataFrame:
         """Queue those of the sound ``chunks`` that do not wait already; return all with their final ``task_id``."""
         last_run = self.queued().agg(F.max("run_no")).first()[0] if self.tasks.exists() else None
-        if last_run is not None:
-            live = materialize(self.with_answers().join(self.workspace.live_tasks(), "task_id", "left_semi"))
-            chunks = ledger.identify_chunks(chunks, live, self.links.read())
-        self._write(chunks.withColumn("run_no", F.lit((last_run or 0) + 1)), sender, AppendOnlyTable.add)
+        if last_run is None:
+            self._write(chunks, 1, sender, AppendOnlyTable.add)
+            return chunks
+        live = materialize(self.with_answers().join(self.workspace.live_tasks(), "task_id", "left_semi"))
+        chunks = ledger.identify_chunks(chunks, live, self.links.read())
+        if not chunks.where("is_new").isEmpty():
+            self._write(chunks.where("is_new"), last_run + 1, sender, AppendOnlyTable.add)
         return chunks
 
     def add_batch(self, chunks: DataFrame, sender: Sender, batch_id: int) -> None:
         """Queue the sound ``chunks`` of a stream's batch, as run 0."""
-        self._write(chunks.withColumn("run_no", F.lit(0)), sender, lambda table, rows: table.add_batch(rows, batch_id))
+        self._write(chunks, 0, sender, partial(AppendOnlyTable.add_batch, batch_id=batch_id))
 
-    def _write(self, chunks: DataFrame, sender: Sender, append: Callable[[AppendOnlyTable, DataFrame], None]) -> None:
+    def _write(
+        self, chunks: DataFrame, run_no: int, sender: Sender, append: Callable[[AppendOnlyTable, DataFrame], None]
+    ) -> None:
         """The records go first, so that no task is ever in the outbox without them."""
+        tasks = chunks.withColumn("run_no", F.lit(run_no)).to(StructType.fromDDL(ledger.TASK_SCHEMA))
         side_by_side(
-            self.workspace,
-            lambda: append(self.links, ledger.reading_links(chunks)),
-            lambda: append(self.tasks, chunks.to(StructType.fromDDL(ledger.TASK_SCHEMA))),
+            self.workspace, lambda: append(self.links, ledger.reading_links(chunks)), lambda: append(self.tasks, tasks)
         )
         append(self.workspace.outbox(), additions.addition_tasks(chunks, sender))

@@ -127,6 +127,14 @@ def test_a_reading_that_the_stream_acknowledged_is_not_due(spark, given, run, wo
     assert live_readings(workspace) == [[1, 2, 3, 4]]
 
 
+def test_a_batch_run_leaves_alone_what_the_stream_has_queued(spark, given, run, workspace, tmp_path):
+    landing = write_landing(tmp_path, "readings", FIVE_READINGS["readings"][:3])
+    levels.stream_level_additions(spark, landing, given(**FIVE_READINGS), workspace.out_dir, chunk_size=2)
+    run(delivery.deliver_level_additions, chunk_size=2)
+
+    assert live_readings(workspace) == [[0, 1], [2, 3], [4]]
+
+
 def sent(uuid: str, observation_id: str | None, *values: float | None, **changes: object) -> dict:
     document = {
         "observation_id": observation_id,
