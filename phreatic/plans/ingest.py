@@ -62,7 +62,7 @@ def ingest_well_records(
     quarantined.
     """
     workspace = Workspace(spark, out_dir=out_dir)
-    records = read_records(spark, landing_dir, {"nitg_code": "string", **(overrides or {})})
+    records = read_records(spark, landing_dir, {"nitg_code": "string", "nitgCode": "string", **(overrides or {})})
     return workspace.publish("wells", with_expected_columns(keep_valid(workspace, "wells", records), WELLS.schema))
 
 

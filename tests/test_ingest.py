@@ -83,6 +83,7 @@ def test_well_records_keep_their_codes_as_text_and_their_unknown_fields(land, lo
         records=[
             {"uuid": "a", "nitg_code": 123456789012345, "datum_offset": 0, "depth": 4, "owner": 7},
             {"uuid": "b", "nitg_code": 1.5, "well_construction_date": "2020-01-01", "depth": 4.5},
+            {"uuid": "c", "nitgCode": 12, "datumOffset": 1, "broId": "GMW3"},
             '{"uuid": "cut',
         ]
     )
@@ -90,6 +91,7 @@ def test_well_records_keep_their_codes_as_text_and_their_unknown_fields(land, lo
     assert keyed(wells, "uuid", "nitg_code", "well_construction_date", "datum_offset", "depth", "owner", "bro_id") == {
         "a": ("123456789012345", None, 0.0, 4.0, "7", None),
         "b": ("1.5", "2020-01-01", None, 4.5, None, None),
+        "c": ("12", None, 1.0, None, None, "GMW3"),
     }
     assert [row["line"] for row in records(workspace.quarantined("wells"))] == ['{"uuid": "cut']
 
