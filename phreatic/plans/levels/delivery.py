@@ -60,7 +60,7 @@ def deliver_level_additions(
     workspace = Workspace(spark, data_dir, out_dir)
     chosen = select_records(workspace.table("locations"), {"code": code_prefix} if code_prefix else None)
     sender = Sender(party, project_number, run_time)
-    chunks = _queue_additions(workspace, routes_of(workspace, chosen), sender, chunk_size, keep_censored)
+    chunks = _queue_additions(workspace, sender, chunk_size, keep_censored, chosen)
     return chunks.select(
         *CHUNK_KEY,
         "task_id",
@@ -123,7 +123,7 @@ def resend_failed_chunks(
     the chunk numbers of the tasks that it supersedes.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    _queue_additions(workspace, routes_of(workspace), Sender(party, project_number, run_time), chunk_size)
+    _queue_additions(workspace, Sender(party, project_number, run_time), chunk_size)
     tasks = materialize(LevelQueue(workspace).with_answers())
     superseded = (
         tasks.select("task_id", F.explode("supersedes").alias("earlier_id"))
@@ -163,7 +163,7 @@ def resume_level_delivery(
     workspace = Workspace(spark, data_dir, out_dir)
     _store_marks(workspace, keep_censored)
     sender = Sender(party, project_number, run_time)
-    return _queue_additions(workspace, routes_of(workspace), sender, chunk_size, keep_censored).select(
+    return _queue_additions(workspace, sender, chunk_size, keep_censored).select(
         *CHUNK_KEY, "bro_id", "pair_count", "first_time", "last_time", "first_reading_id", "last_reading_id"
     )
 
@@ -196,8 +196,8 @@ def backfill_then_deliver(
     store.upsert(changed.select(before.columns))
 
     redirected = journal.read()
-    routes = routes_of(workspace, store.read().join(redirected, "uuid", "left_semi"))
-    chunks = _queue_additions(workspace, routes, Sender(party, project_number, run_time), chunk_size)
+    chosen = store.read().join(redirected, "uuid", "left_semi")
+    chunks = _queue_additions(workspace, Sender(party, project_number, run_time), chunk_size, chosen_locations=chosen)
     journal.replace(redirected.where(F.lit(False)))
     queued = chunks.groupBy("location_uuid").agg(
         F.count("*").alias("task_count"),
@@ -288,14 +288,18 @@ def routes_of(workspace: Workspace, chosen_locations: DataFrame | None = None) -
 
 
 def _queue_additions(
-    workspace: Workspace, routes: DataFrame, sender: Sender, chunk_size: int, keep_censored: bool = False
+    workspace: Workspace,
+    sender: Sender,
+    chunk_size: int,
+    keep_censored: bool = False,
+    chosen_locations: DataFrame | None = None,
 ) -> DataFrame:
-    """Put the readings that are due on ``routes`` in the outbox, and return the chunks that were sound."""
+    """Put the due readings of all locations or the chosen ones in the outbox, and return the sound chunks."""
     queue = LevelQueue(workspace)
     rows, untimed = queue.candidates(keep_censored), readings.untimed(workspace.table("readings"))
     chunks, _ = side_by_side(
         workspace,
-        lambda: materialize(additions.level_chunks(rows, routes, chunk_size)),
+        lambda: materialize(additions.level_chunks(rows, routes_of(workspace, chosen_locations), chunk_size)),
         lambda: workspace.quarantine("reading_times", untimed),
     )
     sound, rejected = split_faulty(chunks)
