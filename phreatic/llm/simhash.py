@@ -5,12 +5,12 @@ The masks follow Pagh, "Locality-sensitive Hashing without False Negatives" (201
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import islice, repeat
+from itertools import cycle, islice, repeat
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phreatic.llm.texts import annotate, unused_name
@@ -86,40 +86,34 @@ def fingerprint(text: str, shingle_words: int) -> int:
     return int(np.packbits(2 * ones > len(hashes)).view("<i8")[0])
 
 
-def covering_masks(radius: int) -> list[int]:
-    """``2 ** (radius + 1) - 1`` signed masks, one of which avoids any ``radius`` bits.
+def covering_masks(radius: int, fixed: int = 0) -> list[int]:
+    """``2 ** (radius + 1) - 1`` signed masks over the bits outside ``fixed``, one of which avoids any ``radius`` bits.
 
     Each bit is given a non-zero vector of ``radius + 1`` binary digits, and mask ``v`` holds the bits whose
     vector has an odd product with ``v``. Any ``radius`` vectors leave a non-zero ``v`` orthogonal to them
     all, so two fingerprints that differ in just those bits are equal under that mask.
     """
-    tables = 2 ** (radius + 1) - 1
-    vectors = [bit % tables + 1 for bit in range(64)]
-    masks = [
-        sum((vector & v).bit_count() % 2 << bit for bit, vector in enumerate(vectors)) for v in range(1, tables + 1)
-    ]
+    vectors = range(1, 2 ** (radius + 1))
+    vector_of = dict(zip((bit for bit in range(64) if not fixed >> bit & 1), cycle(vectors)))
+    masks = [sum((vector & v).bit_count() % 2 << bit for bit, vector in vector_of.items()) for v in vectors]
     return [mask - (mask >> 63 << 64) for mask in masks]
 
 
 def fingerprint_links(fingerprints: DataFrame, max_distance: int, block_size: int) -> DataFrame:
     """Links ``(a, b)`` between distinct fingerprints that connect exactly what all close pairs would.
 
-    A bucket with more than ``block_size`` members is cut into blocks, and every two of them meet in a cell
-    of their own. A cell hands on a spanning forest, never its pairs.
+    A crowded bucket is covered once more, on the bits that its mask left free. That leaves about a quarter of
+    the bits free, which bounds every bucket whatever the data. One with more than ``block_size`` members is
+    cut into blocks, and every two of these meet in a cell. A cell hands on a spanning forest, never its pairs.
     """
-    keys = [
-        F.xxhash64(F.lit(table), F.col("fingerprint").bitwiseAND(mask))
-        for table, mask in enumerate(covering_masks(max_distance))
-    ]
-    members = fingerprints.select("fingerprint", F.explode(F.array(*keys)).alias("bucket"))
-    shared = (
-        members.groupBy("bucket")
-        .count()
-        .where("count > 1")
-        .select("bucket", F.ceil(F.col("count") / block_size).alias("blocks"))
-    )
+    masks = covering_masks(max_distance)
+    members = materialize(_shared_buckets(fingerprints.withColumn("bucket", F.lit(0)), F.lit(masks)))
+    is_crowded = F.col("count") > len(masks) * block_size
+    if not members.where(is_crowded).isEmpty():
+        finer_masks = F.lit([covering_masks(max_distance, fixed=mask) for mask in masks])[F.col("table")]
+        members = members.where(~is_crowded).unionByName(_shared_buckets(members.where(is_crowded), finer_masks))
     cells = (
-        lookup(members, shared, "bucket")
+        members.withColumn("blocks", F.ceil(F.col("count") / block_size))
         .withColumn("block", F.pmod(F.xxhash64("fingerprint"), "blocks"))
         .groupBy("bucket", "blocks", "block")
         .agg(F.collect_list("fingerprint").alias("members"))
@@ -131,6 +125,14 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int, block_size: in
     return cells.select("members").mapInArrow(partial(_forests, max_distance=max_distance), "a long, b long")
 
 
+def _shared_buckets(rows: DataFrame, masks: Column) -> DataFrame:
+    """Split each ``bucket`` by every mask, and keep the new buckets whose ``count`` of fingerprints is above one."""
+    members = rows.select("fingerprint", "bucket", F.posexplode(masks).alias("table", "mask")).select(
+        "fingerprint", "table", F.xxhash64("bucket", "table", F.expr("fingerprint & mask")).alias("bucket")
+    )
+    return lookup(members, members.groupBy("bucket").count().where("count > 1"), "bucket")
+
+
 def _grouped(texts: DataFrame, shingle_words: int, max_distance: int, block_size: int) -> DataFrame:
     def fingerprints(chunk: list[str]) -> list[list[int]]:
         return [[fingerprint(text, shingle_words) for text in chunk]]

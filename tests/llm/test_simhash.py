@@ -56,7 +56,12 @@ def test_some_mask_avoids_every_choice_of_differing_bits(radius):
         assert any(mask & differing == 0 for mask in masks)
 
 
-@pytest.mark.parametrize("block_size", [8, 1024])
+def test_covering_twice_leaves_few_bits_free():
+    for mask in covering_masks(3):
+        assert all(((mask | finer) & ALL_BITS).bit_count() >= 48 for finer in covering_masks(3, fixed=mask))
+
+
+@pytest.mark.parametrize("block_size", [2, 8, 1024])
 def test_links_connect_what_all_close_pairs_would_however_buckets_are_split(spark, block_size):
     random = Random(2)
     prints = {random.getrandbits(64) for _ in range(40)}
