@@ -3,7 +3,6 @@
 import math
 from collections import defaultdict
 from collections.abc import Sequence
-from functools import reduce
 
 import ahocorasick
 import numpy as np
@@ -11,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phreatic.llm.texts import annotate, code_points, unused_name
+from phreatic.operators.relational import lookup, union_all
 from phreatic.sources.files import materialize
 
 SPANS = "array<struct<start_word: long, end_word: long, start: long, end: long>>"
@@ -54,15 +54,14 @@ def find_contamination(
         own = passages.where(F.pmod(F.xxhash64("item_id", "passage"), F.lit(parts)) == part)
         return annotate(rows, text_col, FIELDS, _Scanner([tuple(row) for row in own.collect()], window_words).scan)
 
-    def scan_further(rows: DataFrame, part: int) -> DataFrame:
-        earlier = unused_name(rows, "earlier")
-        rows = scan(materialize(rows).withColumn(earlier, F.struct("item_ids", "spans")), part)
-        item_ids = F.sort_array(F.array_union(F.col(earlier)["item_ids"], "item_ids"))
-        spans = _merged(F.concat(F.col(earlier)["spans"], "spans"))
-        return rows.withColumns({"item_ids": item_ids, "spans": spans}).drop(earlier)
+    def hits_in(part: int) -> DataFrame:
+        hits = scan(documents.select(text_col), part).where(F.size("spans") > 0)
+        return materialize(hits.select(F.sha2(text_col, 256).alias("digest"), "item_ids", "spans").distinct())
 
+    scanned = scan(documents, 0)
+    if parts > 1:
+        scanned = _with_further_hits(scanned, union_all(map(hits_in, range(1, parts))), text_col)
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda hit, span: hit + span["end_word"] - span["start_word"])
-    scanned = reduce(scan_further, range(1, parts), scan(documents, 0))
     return scanned.withColumns({"n_hit": n_hit, "contaminated": F.size("spans") > 0})
 
 
@@ -72,6 +71,22 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, text_col: str
     return find_contamination(packed, benchmark, **options).where("NOT contaminated").select("row.*")
 
 
+def _with_further_hits(scanned: DataFrame, hits: DataFrame, text_col: str) -> DataFrame:
+    """Add to each row what the other parts of the benchmark have hit in a text with its ``digest``."""
+    digest, further = unused_name(scanned, "digest"), unused_name(scanned, "further")
+    lists = F.struct(*(F.flatten(F.collect_list(name)).alias(name) for name in ("item_ids", "spans")))
+    gathered = hits.groupBy(F.col("digest").alias(digest)).agg(lists.alias(further))
+
+    def both(name: str) -> Column:
+        return F.concat(name, F.coalesce(F.col(further)[name], F.array()))
+
+    return (
+        lookup(scanned.withColumn(digest, F.sha2(text_col, 256)), gathered, digest, "left")
+        .withColumns({"item_ids": F.sort_array(F.array_distinct(both("item_ids"))), "spans": _merged(both("spans"))})
+        .drop(digest, further)
+    )
+
+
 def _merged(spans: Column) -> Column:
     """Spans in order, with those that touch or overlap joined."""
 
