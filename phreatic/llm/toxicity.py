@@ -5,6 +5,7 @@ occurs, so one insult weighs as much in a long text as in a short one.
 """
 
 import math
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -105,8 +106,9 @@ def score_toxicity(
 
 
 def _symbol(character: str) -> int:
-    """Letters in lower case. Marks that stand in for letters stay; other punctuation only parts words."""
-    return ord(character.lower()[0]) if character.isalnum() or character in "*@$" or character > "☀" else ord(" ")
+    """Letters in lower case. Emoji and marks that stand in for letters stay; other punctuation only parts words."""
+    counts = character.isalnum() or character in "*@$" or unicodedata.category(character) in ("So", "Mn", "Mc")
+    return ord(character.lower()[0] if counts else " ")
 
 
 def _hashed_grams(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -155,9 +157,11 @@ def _log_count_ratios(sample: DataFrame, max_features: int) -> tuple[np.ndarray,
     evidence = 2 * (sum(map(_times_log, cells)) - sum(map(_times_log, margins)))
     ratio = F.log((toxic + 1) / F.lit(toxic_total)) - F.log((clean + 1) / F.lit(clean_total))
     judged = counts.select("gram", ratio.alias("ratio"), evidence.alias("evidence"))
-    chosen = judged.where(F.col("evidence") >= MIN_EVIDENCE).orderBy(F.desc("evidence"), "gram")
-    chosen = chosen.limit(max_features).toArrow()
-    return chosen["gram"].to_numpy(), chosen["ratio"].to_numpy()
+    best = judged.orderBy(F.desc("evidence"), "gram").limit(max_features).toArrow()
+    grams, ratios, strengths = (column.to_numpy() for column in best.columns)
+    # A handful of labels cannot prove anything, so there the best that they show has to do.
+    convincing = strengths >= np.clip(strengths.max(initial=0) / 2, 1, MIN_EVIDENCE)
+    return grams[convincing], ratios[convincing]
 
 
 def _times_log(count: Column) -> Column:

@@ -75,6 +75,12 @@ def test_insults_are_found_in_unseen_texts_of_any_length(spark, toxicity):
     assert keyed(scored, "doc_id", "predicted") == dict(enumerate([1] * len(toxic) + [0] * len(clean)))
 
 
+def test_a_handful_of_labels_is_enough_for_a_plain_case(spark):
+    texts = documents(spark, ["you grobnik", "a grobnik too", "grobnik", "you too", "a good day", "good"])
+    model = train_toxicity_model(texts, frame(spark, LABELS, enumerate([1, 1, 1, 0, 0, 0])), "label")
+    assert (model.scores(["such a grobnik", "such a day"]) >= 0.5).tolist() == [True, False]
+
+
 def test_a_score_does_not_depend_on_the_texts_beside_it(toxicity, quality):
     texts = ["grob", "nik", "", "a | b\n\na | b", "Zwutch, lo mine."]
 
