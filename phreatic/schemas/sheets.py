@@ -6,7 +6,7 @@ from phreatic.schemas.tables import CONSTRUCTION_SHEET, WORKLISTS, Table
 
 
 class SheetColumn(NamedTuple):
-    """An export may head a column with ``name`` or with ``header``.
+    """An export may head a column with ``name`` or with ``header``; if it has both, ``header`` counts.
 
     ``default`` applies only when the export lacks the whole column. ``field`` is the document field
     that the column feeds as it is.

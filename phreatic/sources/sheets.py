@@ -26,7 +26,7 @@ def read_sheet(spark: SparkSession, path: str, sheet: Sheet, keep_cells: bool =
     """
     export = _read_cells(spark, path)
     columns = (_ROW_NO, *sheet.columns)
-    headers = {c.name: h for c in columns for h in (c.header, c.name) if h in export.columns}
+    headers = {c.name: h for c in columns for h in (c.name, c.header) if h in export.columns}
     lacking = [c.name for c in columns if c.required and c.name not in headers]
     if lacking:
         raise ValueError(f"The export at {path} lacks the required columns {', '.join(lacking)}.")
@@ -45,7 +45,7 @@ def read_sheet(spark: SparkSession, path: str, sheet: Sheet, keep_cells: bool =
     if _RAGGED in export.columns:
         misfits.append(F.when(F.col(_RAGGED).isNotNull(), _fault("", "cell_count")))
 
-    others = [_cell(name) for name in export.columns if name not in {*headers.values(), _RAGGED}]
+    others = [_cell(name) for name in export.columns if name not in {*headers, *headers.values(), _RAGGED}]
     faults = F.array_compact(F.array(*misfits))
     judged = export.select(*values, *others, F.struct("*").alias("cells"), faults.alias("faults"))
     # The CSV reader notices a ragged row only when all columns are asked for, so the verdict is stored.

@@ -148,6 +148,12 @@ def test_rows_of_a_sheet_in_several_files_are_numbered_in_file_order(spark, tmp_
     assert keyed(rows, "row_no", "bro_ids") == {0: "first", 1: "second", 2: "third"}
 
 
+def test_a_written_back_id_counts_and_not_an_older_column_of_the_same_meaning(spark, tmp_path):
+    (tmp_path / "ids.csv").write_text("objectIdAccountableParty,bro_id,broId\nW-001,GLD1,GLD2\n")
+    rows, _ = read_sheet(spark, str(tmp_path / "ids.csv"), WORKLIST_SHEETS["ids"])
+    assert keyed(rows, "row_no", "bro_id") == {0: "GLD2"}
+
+
 def test_exports_in_either_spelling_give_the_same_typed_records(spark, workspace, tmp_path):
     def loose(value: object) -> object:
         if isinstance(value, dict):
