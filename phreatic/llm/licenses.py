@@ -24,7 +24,8 @@ VERBATIM_WORDS = 10
 BROADCAST_WORDS = 500_000
 """Templates with up to this many words in all are broadcast; for more, Spark chooses the join."""
 
-_DOCUMENT = ["id", "text_hash", "n_words"]
+# Equal rows are counted per input partition, so that no task has to repeat a result more often than one has read it.
+_DOCUMENT = ["id", "text_hash", "origin", "n_words"]
 _PAIR = [*_DOCUMENT, "template", "label", "is_base", "template_words"]
 
 
@@ -47,14 +48,17 @@ def scan_licenses(
     Returns the id, ``n_words``, the phrases' ``n_base`` places with their ``first_word`` and ``last_word``
     start, ``base_labels`` and all ``labels`` (sorted, comma-joined), the best ``score``, and the ``spans``
     in words from 0, end exclusive. A null, empty or unmatched text has no places or labels, and scores 0.
-    Templates that match at the same place are all reported. Rows equal in id and text give one row, a null id
+    Templates that match at the same place are all reported. Repeated rows each get their result, a null id
     is an id like any other, an empty table gives no rows, and other columns are ignored.
     """
     texts = documents.select(
-        F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), _words(text_col).alias("words")
+        F.col(id_col).alias("id"),
+        F.xxhash64(text_col).alias("text_hash"),
+        F.spark_partition_id().alias("origin"),
+        _words(text_col).alias("words"),
     )
     templates = _template_grams(documents.sparkSession, phrases, notices, gram_words)
-    # Each text's first row stays even without a hit, so that a single scan reports on all texts.
+    # Each text's first row stays even without a hit, so that a single scan reports on all texts and counts copies.
     hits = (
         _grams(texts, gram_words)
         .join(templates, "gram_hash", "left")
@@ -106,7 +110,7 @@ def _diagonals(hits: DataFrame, gram_words: int) -> DataFrame:
     """The template positions that vote for each diagonal. A hit whose words differ is a collision: no vote."""
     vote = F.when(F.col("gram") == F.col("template_gram"), F.col("template_position"))
     voted = hits.groupBy(*_PAIR, (F.col("position") - F.col("template_position")).cast("long").alias("diagonal")).agg(
-        F.collect_set(vote).alias("votes")
+        F.collect_set(vote).alias("votes"), F.expr("count_if(coalesce(position, 0) = 0) AS copies")
     )
     unanimous = F.size("votes") == F.col("template_words") - gram_words + 1
     return voted.withColumn("verbatim_at", F.when(unanimous, F.col("diagonal")))
@@ -125,6 +129,7 @@ def _merge_neighbours(diagonals: DataFrame, max_drift: int) -> DataFrame:
             F.array_distinct(F.flatten(F.collect_set("votes"))).alias("votes"),
             F.min(F.col("diagonal") + F.array_min("votes")).alias("start"),
             F.max(F.col("diagonal") + F.array_max("votes")).alias("last_gram"),
+            F.max("copies").alias("copies"),
         )
     )
 
@@ -156,6 +161,8 @@ def _per_document(spans: DataFrame) -> DataFrame:
             joined(F.col("span.label")).alias("labels"),
             F.coalesce(F.max("span.score"), F.lit(0.0)).alias("score"),
             F.sort_array(F.collect_list("span")).alias("spans"),
+            F.max("copies").alias("copies"),
         )
-        .drop("text_hash")
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+        .drop("text_hash", "origin", "copies", "copy")
     )

@@ -63,14 +63,17 @@ def test_one_word_tells_two_names_apart(spark):
     assert keyed(found, "doc_id", "base_labels", "labels", "score") == {0: ("mit", "gpl-3,mit", 1.0)}
 
 
-def test_repeated_rows_null_ids_and_other_columns(spark):
-    rows = frame(spark, TEXTS, [(1, "cc by nc"), (1, "cc by nc"), (1, "other"), (None, "x cc by nc")])
-    found = scan_licenses(with_clashes(rows, "words", "position", "label", "score"))
+@pytest.mark.parametrize("partitions", [1, 3])
+def test_repeated_rows_null_ids_and_other_columns(spark, partitions):
+    rows = [(1, "cc by nc, cc by nc")] * 3 + [(1, "other")] + [(None, "x cc by nc"), (2, None)] * 2
+    rows = frame(spark, TEXTS, rows).repartition(partitions)
+    found = scan_licenses(with_clashes(rows, "words", "position", "label", "score", "origin", "copies"))
 
     assert [(row["doc_id"], row["n_base"], row["score"]) for row in records(found, "doc_id", "n_base")] == [
-        (None, 1, 1.0),
+        *[(None, 1, 1.0)] * 2,
         (1, 0, 0.0),
-        (1, 1, 1.0),
+        *[(1, 2, 1.0)] * 3,
+        *[(2, 0, 0.0)] * 2,
     ]
     assert scan_licenses(documents(spark, [])).count() == 0
     with pytest.raises(ValueError, match="3 words"):
