@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phreatic.llm.warc import read_warc, write_warc
-from phreatic.operators.relational import lookup
+from phreatic.operators.relational import lookup, union_all
 from phreatic.sources.files import materialize
 
 PAGE_HEADER = "Page-ID"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+_COPIES_AT_ONCE = 50_000
+
 
 def archive_pages(
     pages: DataFrame,
@@ -22,12 +24,12 @@ def archive_pages(
     url_col: str = "url",
     html_col: str = "html",
 ) -> None:
-    """Write a record per page under ``path``, dated ``crawl_time`` (``yyyy-MM-ddTHH:mm:ssZ``).
+    """Write a record per row under ``path``, dated ``crawl_time`` (``yyyy-MM-ddTHH:mm:ssZ``).
 
     Of the pages with one payload of at least ``min_revisit_bytes``, that with the smallest id is the response
-    and the others revisit it. Null html is an empty payload, and a page without a URL gets a URN. Rows equal
-    in id, URL and html are one page; a null id comes last. Payloads are written whole. An empty table gives
-    a folder without archives, and other columns are ignored.
+    and the others revisit it. Null html is an empty payload, and a page without a URL gets a URN. Each
+    repeat of a row is a further revisit with its own record id; a null id comes last. Payloads are written whole.
+    An empty table gives a folder without archives, and other columns are ignored.
     """
     payload = F.coalesce(F.col(html_col), F.lit("")).cast("binary")
     captures = (
@@ -48,9 +50,12 @@ def archive_pages(
         .select("record", "count", F.nullif("original", "record").alias("refers_to"))
         .where("refers_to IS NOT NULL OR count > 1")
     )
-    decided = captures.join(exceptions, "record", "left")
+    decided = captures.join(exceptions, "record", "left").withColumns(
+        {"digest": payload_digest("payload"), "payload_bytes": F.length("payload")}
+    )
     if not exceptions.where("count > 1").isEmpty():
-        decided = decided.dropDuplicates(["record"])
+        repeated = materialize(decided.where("count > 1").dropDuplicates(["record"]))
+        decided = union_all([decided.where("coalesce(count, 1) = 1"), repeated, _further_copies(repeated)])
     write_warc(decided.select(_headers(crawl_time), _http_response()), path)
 
 
@@ -79,6 +84,19 @@ def payload_digest(payload: Column | str) -> Column:
     return F.translate(F.concat(*groups), string.digits + letters[:22], letters + "234567")
 
 
+def _further_copies(repeated: DataFrame) -> DataFrame:
+    """``count - 1`` revisits for each row, without the payload. Those of a much repeated one go to many tasks."""
+    last, first = F.col("count") - 1, F.col("first_copy")
+    return (
+        repeated.drop("payload")
+        .withColumn("first_copy", F.explode(F.sequence(F.lit(1), last, F.lit(_COPIES_AT_ONCE))))
+        .repartition(repeated.sparkSession.sparkContext.defaultParallelism, "record", first)
+        .withColumn("copy", F.explode(F.sequence(first, F.least(first + _COPIES_AT_ONCE - 1, last))))
+        .withColumn("refers_to", F.coalesce("refers_to", "record"))
+        .withColumn("record", F.md5(F.concat_ws(":", "record", "copy")))
+    )
+
+
 def _urn(record: str) -> Column:
     return F.regexp_replace(record, "(.{8})(.{4})(.{4})(.{4})(.{12})", "urn:uuid:$1-$2-$3-$4-$5")
 
@@ -90,7 +108,7 @@ def _headers(crawl_time: str) -> Column:
         "WARC-Record-ID": F.concat(F.lit("<"), _urn("record"), F.lit(">")),
         "WARC-Date": F.lit(crawl_time),
         "WARC-Target-URI": F.coalesce(F.nullif("url", F.lit("")), _urn("record")),
-        "WARC-Payload-Digest": F.concat(F.lit("sha1:"), payload_digest("payload")),
+        "WARC-Payload-Digest": F.concat(F.lit("sha1:"), "digest"),
         "WARC-Profile": F.when(revisits, REVISIT_PROFILE),
         "WARC-Refers-To": F.concat(F.lit("<"), _urn("refers_to"), F.lit(">")),
         PAGE_HEADER: F.col("id").cast("string"),
@@ -101,6 +119,6 @@ def _headers(crawl_time: str) -> Column:
 
 def _http_response() -> Column:
     head = F.format_string(
-        "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n", F.length("payload")
+        "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n", "payload_bytes"
     ).cast("binary")
     return F.when(F.col("refers_to").isNull(), F.concat(head, "payload")).otherwise(head).alias("block")

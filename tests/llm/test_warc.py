@@ -13,7 +13,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import datasource
 from pyspark.sql import functions as F
 
-from phreatic.llm import jobs
+from phreatic.llm import crawls, jobs
 from phreatic.llm.crawls import archive_pages, read_page_records
 from phreatic.llm.warc import HEADER_COLUMNS, WarcReader, WarcWriter, read_warc
 from phreatic.llm.warc_records import encode_record, http_payload, read_records
@@ -136,18 +136,35 @@ def test_odd_pages_come_back_whole(spark, tmp_path):
     archive_pages(with_clashes(frame(spark, PAGES, pages), "payload", "record", "count"), str(tmp_path), CRAWL_TIME, 1)
 
     found = read_page_records(spark, str(tmp_path), html=F.col("payload").cast("string"))
-    assert keyed(found, "page_id", "record_type", "refers_to", "html") == {
-        "-1": ("response", None, long_page),
-        "3": ("revisit", "-1", long_page),
-        None: ("revisit", "-1", long_page),
-        "4": ("response", None, ""),
-        "5": ("response", None, ""),
-        "6": ("response", None, "twice"),
-        "7": ("revisit", "6", "twice"),
-    }
+    columns = ["page_id", "record_type", "refers_to", "html"]
+    assert list(map(tuple, found.select(columns).orderBy("page_id", "record_type").collect())) == [
+        (None, "revisit", "-1", long_page),
+        ("-1", "response", None, long_page),
+        ("3", "revisit", "-1", long_page),
+        ("4", "response", None, ""),
+        ("5", "response", None, ""),
+        ("6", "response", None, "twice"),
+        ("6", "revisit", "6", "twice"),
+        ("7", "revisit", "6", "twice"),
+    ]
     assert sum(gzip.decompress(part.read_bytes()).count(b"twice") for part in tmp_path.glob("*.warc.gz")) == 1
 
 
+def test_every_repeat_of_a_row_is_a_revisit_of_its_own(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(crawls, "_COPIES_AT_ONCE", 3)
+    pages = [(1, "u", "same")] * 8 + [(2, "u", "same")] * 2 + [(3, "u", "other")]
+    archive_pages(frame(spark, PAGES, pages), str(tmp_path), CRAWL_TIME)
+
+    found = read_page_records(spark, str(tmp_path), html=F.col("payload").cast("string"))
+    assert sorted(map(tuple, found.select("page_id", "record_type", "refers_to", "html").collect())) == [
+        ("1", "response", None, "same"),
+        *[("1", "revisit", "1", "same")] * 7,
+        *[("2", "revisit", "1", "same")] * 2,
+        ("3", "response", None, "other"),
+    ]
+    assert read_warc(spark, str(tmp_path), payloads=False).select("record_id").distinct().count() == len(pages)
+
+
 def test_no_pages(spark, tmp_path):
     archive_pages(frame(spark, PAGES, []), str(tmp_path / "new"), CRAWL_TIME)
     assert read_warc(spark, str(tmp_path / "new")).count() == 0
