@@ -8,8 +8,13 @@ import unicodedata
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from phreatic.llm.texts import map_characters, offsets_of
+from phreatic.operators.relational import lookup, union_all
+from phreatic.sources.files import materialize
 
 SYMBOL_BITS = 16
 MAX_ORDER = 64 // SYMBOL_BITS
@@ -90,6 +95,67 @@ class CharacterModel:
             probability = shares.get(grams, 0.0) + leftovers.get(_context(grams), 1.0) * probability
         return probability
 
+    def surprises(self, hashes: np.ndarray) -> np.ndarray:
+        return -np.log2(self.probabilities(hashes))
+
+
+@dataclass(frozen=True)
+class ModelPart:
+    """Any part of one language's ``surprise_terms``. What all its parts give adds up to the model's surprise."""
+
+    terms: dict[tuple[int, bool], HashArray]
+
+    @classmethod
+    def from_terms(cls, table: pa.Table) -> "ModelPart":
+        table = table.take(np.argsort(table["hash"].to_numpy().view(np.uint64)))
+        hashes, bits = table["hash"].to_numpy().view(np.uint64), table["bits"].to_numpy()
+        lengths, of_context = table["length"].to_numpy(), table["of_context"].to_numpy()
+        kinds = {(n, of): (lengths == n) & (of_context == of) for n in range(MAX_ORDER + 1) for of in (False, True)}
+        return cls({kind: HashArray(hashes[own], bits[own]) for kind, own in kinds.items() if own.any()})
+
+    def surprises(self, hashes: np.ndarray) -> np.ndarray:
+        total = np.zeros(len(hashes))
+        for (length, of_context), bits in self.terms.items():
+            grams = _suffix(hashes, length)
+            total += bits.get(_context(grams) if of_context else grams, 0.0)
+        return total
+
+
+def surprise_terms(counts: DataFrame, order: int) -> DataFrame:
+    """The ``CharacterModel`` of each ``lang`` from its ``n`` per ``gram``, estimated in Spark, as terms of a sum.
+
+    An order multiplies the probability below it by what its context leaves, and by a gain if it has seen the
+    n-gram. So a symbol's surprise is the sum of the ``bits`` of each ``length`` whose ``hash`` is that of its
+    n-gram or, with ``of_context``, of its context. Unlike the recursion, a sum can be taken in any parts.
+    """
+
+    def suffix(length: int) -> Column:
+        return F.col("gram").bitwiseAND((1 << SYMBOL_BITS * length) - 1)
+
+    def as_terms(rows: DataFrame, length: int, key: str, factor: str) -> DataFrame:
+        kind = [F.lit(length).alias("length"), F.lit(key == "context").alias("of_context")]
+        return rows.select("lang", *kind, F.col(key).alias("hash"), (-F.log2(factor)).alias("bits"))
+
+    levels = [counts]
+    for length in reversed(range(order)):
+        levels.insert(0, levels[0].groupBy("lang", suffix(length).alias("gram")).agg(F.count("*").alias("n")))
+    below = levels[0].withColumn("probability", F.lit(2.0**-SYMBOL_BITS))
+    terms = [as_terms(below, 0, "gram", "probability")]
+    discount = F.expr("(count_if(n = 1) + 1) / (count_if(n = 1) + 2 * count_if(n = 2) + 2) AS discount")
+    for length, level in enumerate(levels[1:], start=1):
+        grams = level.withColumns({"context": F.shiftrightunsigned("gram", SYMBOL_BITS), "suffix": suffix(length - 1)})
+        totals = grams.groupBy("lang", "context").agg(F.sum("n").alias("total"), F.count("*").alias("kinds"))
+        contexts = lookup(totals, level.groupBy("lang").agg(discount), "lang")
+        lower = below.selectExpr("lang", "gram AS suffix", "probability AS lower")
+        below = materialize(
+            lookup(lookup(grams, contexts, ["lang", "context"]), lower, ["lang", "suffix"])
+            .withColumn("leftover", F.expr("discount * kinds / total"))
+            .withColumn("probability", F.expr("(n - discount) / total + leftover * lower"))
+            .selectExpr("lang", "gram", "context", "leftover", "probability", "probability / leftover / lower AS gain")
+        )
+        terms += [as_terms(below, length, "gram", "gain"), as_terms(below, length, "context", "leftover").distinct()]
+    return union_all(terms)
+
 
 def _context(hashes: np.ndarray) -> np.ndarray:
     return hashes >> np.uint64(SYMBOL_BITS)

@@ -2,21 +2,26 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
-from dataclasses import dataclass, field
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import partial
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from phreatic.llm.kneser_ney import MAX_ORDER, CharacterModel, gram_hashes
-from phreatic.llm.texts import annotate, offsets_of, text_chunks, utf8
-from phreatic.operators.relational import lookup
+from phreatic.llm.kneser_ney import MAX_ORDER, CharacterModel, ModelPart, gram_hashes, surprise_terms
+from phreatic.llm.texts import annotate, offsets_of, text_chunks, unused_name, utf8
+from phreatic.operators.ordering import with_row_numbers
+from phreatic.operators.relational import lookup, union_all
 from phreatic.sources.files import materialize
 
+Limits = Mapping[str, tuple[float, float]]
+"""For each calibrated language, its usual cross-entropy and the margin above it."""
+
 UNDETERMINED = "und"
 FIELDS = "lang_pred string, score double, rejected boolean, cross_entropy double, n_symbols long"
 
@@ -30,62 +35,83 @@ SHORT_TEXT = 2000
 """The number of symbols at which chance moves a text's cross-entropy as much as its subject does."""
 
 _PENDING_COUNTS = 1 << 20
-_RARITY_STEPS = 64
 
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """A model per language, and for the calibrated ones the usual cross-entropy and the margin above it."""
+    """A model per language, small enough together to travel with every task."""
 
     models: dict[str, CharacterModel]
     order: int
-    limits: dict[str, tuple[float, float]] = field(default_factory=dict)
-
-    def cross_entropies(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Bits per symbol as ``[texts, languages]``, and each text's number of symbols."""
-        hashes, lengths = gram_hashes(texts, self.order)
-        encoded = pa.array(hashes).dictionary_encode()
-        distinct, which = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
-        filled = lengths > 0
-        starts = offsets_of(lengths)[:-1][filled]
-        bits = np.zeros((len(texts), len(self.models)))
-        for column, model in enumerate(self.models.values()):
-            surprise = -np.log2(model.probabilities(distinct))
-            bits[filled, column] = np.add.reduceat(surprise.take(which), starts) / lengths[filled]
-        return bits, lengths
+    limits: Limits = field(default_factory=dict)
 
     def identify(self, texts: list[str]) -> list[tuple]:
         """The columns of ``FIELDS``."""
-        rows = map(self._decide, texts, *self.cross_entropies(texts))
+        rows = map(partial(_decide, list(self.models), self.limits), *_cross_entropies(self.models, self.order, texts))
         return list(zip(*rows, strict=True))
 
-    def _decide(self, text: str, bits: np.ndarray, length: int) -> tuple:
-        has_letter = any(map(str.isalpha, text))
-        if not has_letter or not self.models:
-            return UNDETERMINED, 0.0, not has_letter, None, 0
-        language, lowest = list(self.models)[bits.argmin()], bits.min()
-        usual, margin = self.limits.get(language, (math.inf, 0.0))
-        limit = usual + margin * math.sqrt(1 + SHORT_TEXT / length)
-        # "None of these" competes as a language at the limit. Symbols are not independent, hence the root.
-        rivals = np.append(bits, limit)
-        odds = np.exp2((rivals.min() - rivals) * math.sqrt(length))
-        return language, odds[bits.argmin()] / odds.sum(), bool(lowest > limit), lowest, length
+    def apply(self, documents: DataFrame, text_col: str) -> DataFrame:
+        return annotate(documents, text_col, FIELDS, self.identify)
+
+
+@dataclass(frozen=True)
+class StoredIdentifier:
+    """Models of any size, as a table of numbered ``surprise_terms``. A pass over the texts takes ``part_size``."""
+
+    terms: DataFrame
+    order: int
+    part_size: int
+    limits: Limits = field(default_factory=dict)
+
+    def apply(self, documents: DataFrame, text_col: str) -> DataFrame:
+        digest, found = unused_name(documents, "digest"), unused_name(documents, "found")
+        keyed = documents.withColumn(digest, F.sha2(F.coalesce(utf8(text_col), F.lit(b"")), 256))
+        texts = keyed.select(F.col(digest).alias("digest"), F.col(text_col).alias("text"))
+        sums = (
+            union_all(self._bits_by_part(texts, first) for first in range(0, self.terms.count(), self.part_size))
+            .groupBy("digest", "n_symbols", "lang")
+            .agg(F.round(F.sum("bits"), 9).alias("bits"))
+            .groupBy("digest", "n_symbols")
+            .agg(F.sort_array(F.collect_list(F.struct("lang", "bits"))).alias("sums"))
+            .select("digest", "sums.lang", "sums.bits", "n_symbols")
+        )
+        schema = StructType.fromDDL(f"digest string, {FIELDS}")
+        decided = sums.mapInArrow(partial(_decide_all, limits=self.limits, schema=to_arrow_schema(schema)), schema)
+        results = materialize(decided.select(F.col("digest").alias(digest), F.struct(*schema.names[1:]).alias(found)))
+        columns = {name: F.col(found)[name] for name in schema.names[1:]}
+        return lookup(keyed, results, digest).withColumns(columns).drop(digest, found)
+
+    def _bits_by_part(self, texts: DataFrame, first: int) -> DataFrame:
+        """What the terms from ``first`` on add to each distinct text's cross-entropy in their few languages."""
+        terms = self.terms.where(F.col("row_no").between(first, first + self.part_size - 1)).toArrow()
+        parts = {language: ModelPart.from_terms(own) for language, own in _by_language(terms)}
+        order = self.order
+
+        def measure(chunk: list[str]) -> list[list]:
+            return [column.tolist() for column in _cross_entropies(parts, order, chunk)]
+
+        measured = annotate(texts, "text", "bits array<double>, n_symbols long", measure)
+        per_language = F.explode(F.map_from_arrays(F.lit(list(parts)), "bits")).alias("lang", "bits")
+        return materialize(measured.select("digest", "n_symbols", per_language).dropDuplicates(["digest", "lang"]))
+
+
+Identifier = LanguageIdentifier | StoredIdentifier
 
 
 def train_language_identifier(
     documents: DataFrame,
     order: int = MAX_ORDER,
-    max_ngrams: int = 2_000_000,
+    task_ngrams: int = 2_000_000,
     false_rejections: float = 0.01,
     text_col: str = "text",
     lang_col: str = "lang",
-) -> LanguageIdentifier:
+) -> Identifier:
     """Learn a Kneser-Ney model per language from all rows that have one. Repeated rows count again.
 
-    Spark counts the n-grams of the whole input. So that the models fit every task, together they keep at
-    most ``max_ngrams``: those with the highest share of their language. Rejection is calibrated by
-    Cantelli's inequality: whatever their distribution, at most ``false_rejections`` of a language's own
-    texts lie above its limit.
+    Spark counts the n-grams of the whole input, and the models keep every one. Up to ``task_ngrams`` are collected
+    and sent to the tasks. Larger models are estimated in Spark and stay in a table; they are applied in parts of
+    that size, with the same result. Rejection is calibrated by Cantelli's inequality: whatever their
+    distribution, at most ``false_rejections`` of a language's own texts lie above its limit.
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"The order must be from 1 to {MAX_ORDER}.")
@@ -100,13 +126,15 @@ def train_language_identifier(
         .groupBy("lang", "gram")
         .agg(F.sum("n").alias("n"), F.sum(F.when(F.col("calibrates"), 0).otherwise(F.col("n"))).alias("n_fitting"))
     )
-    kept = _most_common(counts, max_ngrams).toArrow()
-    blind = LanguageIdentifier(_models(kept, "n_fitting", order), order)
-    limits = _calibrate(labelled.where("calibrates"), blind, false_rejections)
-    return LanguageIdentifier(_models(kept, "n", order), order, limits)
+    if counts.count() <= task_ngrams:
+        table = counts.toArrow()
+        blind, whole = (LanguageIdentifier(_models(table, name, order), order) for name in ("n_fitting", "n"))
+    else:
+        blind, whole = (_stored_models(counts, name, order, task_ngrams) for name in ("n_fitting", "n"))
+    return replace(whole, limits=_calibrate(labelled.where("calibrates"), blind, false_rejections))
 
 
-def identify_languages(documents: DataFrame, identifier: LanguageIdentifier, text_col: str = "text") -> DataFrame:
+def identify_languages(documents: DataFrame, identifier: Identifier, text_col: str = "text") -> DataFrame:
     """Add ``lang_pred``, its ``score`` from 0 to 1, ``rejected``, ``cross_entropy`` and ``n_symbols`` to each row.
 
     The whole text is scored. A rejected text still names its nearest language; a tie goes to the first in
@@ -114,7 +142,44 @@ def identify_languages(documents: DataFrame, identifier: LanguageIdentifier, tex
     language was learned, the other texts are ``und`` too, but not rejected. Repeated rows each get their
     result, an empty table stays empty, and columns with the new names are replaced.
     """
-    return annotate(documents, text_col, FIELDS, identifier.identify)
+    return identifier.apply(documents, text_col)
+
+
+def _cross_entropies(
+    models: Mapping[str, CharacterModel | ModelPart], order: int, texts: list[str]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Bits per symbol as ``[texts, languages]``, and each text's number of symbols: none if it has no letter."""
+    hashes, lengths = gram_hashes(texts, order)
+    encoded = pa.array(hashes).dictionary_encode()
+    distinct, which = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
+    filled = lengths > 0
+    starts = offsets_of(lengths)[:-1][filled]
+    bits = np.zeros((len(texts), len(models)))
+    for column, model in enumerate(models.values()):
+        bits[filled, column] = np.add.reduceat(model.surprises(distinct).take(which), starts) / lengths[filled]
+    return bits, lengths * [any(map(str.isalpha, text)) for text in texts]
+
+
+def _decide(languages: Sequence[str], limits: Limits, bits: np.ndarray, length: int) -> tuple:
+    """One row of ``FIELDS``."""
+    if not length or not languages:
+        return UNDETERMINED, 0.0, not length, None, 0
+    language, lowest = languages[bits.argmin()], bits.min()
+    usual, margin = limits.get(language, (math.inf, 0.0))
+    limit = usual + margin * math.sqrt(1 + SHORT_TEXT / length)
+    # "None of these" competes as a language at the limit. Symbols are not independent, hence the root.
+    rivals = np.append(bits, limit)
+    odds = np.exp2((rivals.min() - rivals) * math.sqrt(length))
+    return language, odds[bits.argmin()] / odds.sum(), bool(lowest > limit), lowest, length
+
+
+def _decide_all(batches: Iterator[pa.RecordBatch], limits: Limits, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = [
+            (row["digest"], *_decide(row["lang"], limits, np.array(row["bits"]), row["n_symbols"]))
+            for row in batch.to_pylist()
+        ]
+        yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(list(schema))))
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
@@ -143,30 +208,29 @@ def _summed(pending: dict[tuple[str, bool], list[pa.Table]]) -> Iterator[pa.Reco
         yield from pa.table(keys | {"gram": sums["gram"], "n": sums["n_sum"]}).to_batches()
 
 
-def _most_common(counts: DataFrame, max_ngrams: int) -> DataFrame:
-    """The n-grams up to the highest rarity at which they still fit. A histogram finds it, so nothing is sorted."""
-    if counts.count() <= max_ngrams:
-        return counts
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    rated = lookup(counts, totals, "lang").withColumn("rarity", F.floor(_RARITY_STEPS * F.log2(F.expr("total / n"))))
-    histogram = sorted(rated.groupBy("rarity").count().collect())
-    sizes = accumulate(count for _, count in histogram)
-    fitting = [rarity for (rarity, _), size in zip(histogram, sizes, strict=True) if size <= max_ngrams]
-    return rated.where(F.col("rarity") <= max(fitting, default=-1)).select(counts.columns)
+def _by_language(table: pa.Table) -> Iterator[tuple[str, pa.Table]]:
+    """The rows of each language, in alphabetical order."""
+    languages = table["lang"].combine_chunks().dictionary_encode()
+    for number, language in sorted(enumerate(languages.dictionary.to_pylist()), key=lambda entry: entry[1]):
+        yield language, table.filter(languages.indices.to_numpy() == number)
+
+
+def _models(counts: pa.Table, count_col: str, order: int) -> dict[str, CharacterModel]:
+    return {
+        language: CharacterModel.from_counts(own["gram"].to_numpy().view(np.uint64), own[count_col].to_numpy(), order)
+        for language, own in _by_language(counts.filter(counts[count_col].to_numpy() > 0))
+    }
 
 
-def _models(kept: pa.Table, count_col: str, order: int) -> dict[str, CharacterModel]:
-    languages = kept["lang"].combine_chunks().dictionary_encode()
-    grams, counts = kept["gram"].to_numpy().view(np.uint64), kept[count_col].to_numpy()
-    models = {}
-    for number, language in enumerate(languages.dictionary.to_pylist()):
-        own = (languages.indices.to_numpy() == number) & (counts > 0)
-        if own.any():
-            models[language] = CharacterModel.from_counts(grams[own], counts[own], order)
-    return dict(sorted(models.items()))
+def _stored_models(counts: DataFrame, count_col: str, order: int, part_size: int) -> Identifier:
+    seen = counts.select("lang", "gram", F.col(count_col).alias("n")).where("n > 0")
+    if seen.isEmpty():
+        return LanguageIdentifier({}, order)
+    terms = with_row_numbers(surprise_terms(seen, order), "lang", "length", "of_context", "hash")
+    return StoredIdentifier(materialize(terms), order, part_size)
 
 
-def _calibrate(unseen: DataFrame, blind: LanguageIdentifier, false_rejections: float) -> dict[str, tuple[float, float]]:
+def _calibrate(unseen: DataFrame, blind: Identifier, false_rejections: float) -> Limits:
     """The limits that follow from the texts which ``blind`` has not seen but places rightly."""
     weight, bits = 1 / (1 + SHORT_TEXT / F.col("n_symbols")), F.col("cross_entropy")
     moments = (

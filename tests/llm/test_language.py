@@ -7,7 +7,7 @@ import pytest
 
 from phreatic.llm import jobs
 from phreatic.llm.kneser_ney import CharacterModel, gram_hashes
-from phreatic.llm.language import identify_languages, train_language_identifier
+from phreatic.llm.language import StoredIdentifier, identify_languages, train_language_identifier
 from tests.llm.support import documents, frame, prose, sample_table, with_clashes
 from tests.support import data_dir, keyed, records
 
@@ -78,12 +78,20 @@ def test_the_whole_text_decides_and_one_without_letters_is_undetermined(spark, i
     assert found[3] == found[4] == ("bb", pytest.approx(1, abs=0.01), False)
 
 
-def test_pruned_models_keep_every_language(training):
-    identifier = train_language_identifier(training, max_ngrams=600)
-
-    assert 550 < sum(len(model.shares[-1].hashes) for model in identifier.models.values()) <= 600
-    texts, languages = zip(*corpus(5, 20), strict=True)
-    assert identifier.identify(list(texts))[0] == languages
+def test_models_too_large_for_a_task_give_the_same_results_in_parts(spark, training):
+    random = Random(5)
+    # Hangul lies in the upper half of the symbols, so its hashes are negative in Spark.
+    more = [(prose(random, 30, "하 흐 히 후 헤"), "ee") for _ in range(20)]
+    training = training.union(frame(spark, LABELLED, more))
+    whole, stored = train_language_identifier(training), train_language_identifier(training, task_ngrams=1100)
+    texts = [text for text, _ in corpus(5, 10) + more[:3] * 2] + [None, "", "12 ́", prose(random, 30, UNKNOWN)]
+    rows = with_clashes(documents(spark, texts), "digest", "bits", "lang", "score")
+
+    expected, found = (records(identify_languages(rows, each), "doc_id") for each in (whole, stored))
+    assert isinstance(stored, StoredIdentifier) and stored.terms.count() > stored.part_size
+    assert found == [pytest.approx(row, abs=1e-4) for row in expected]
+    assert list(found[0]) == list(expected[0])
+    assert {row["rejected"] for row in found} == {True, False}
 
 
 def test_ties_and_no_training_rows(spark):
