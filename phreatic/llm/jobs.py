@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phreatic.llm import crawls, decontamination, language, licenses, mixing, pii, quality, search, simhash, toxicity
+from phreatic.llm.budgets import Recipe
 from phreatic.llm.pii_rules import KINDS
 from phreatic.session import apply_defaults
 from phreatic.sources.files import new_shared_path
@@ -32,9 +33,7 @@ __all__ = [
 # The default mixture: which sources are curated, and how much each domain and language should count.
 SOURCE_DOMAINS = {"src1": "books", "src2": "books", "src3": "books", "src4": "science", "src5": "science"}
 OTHER_DOMAIN = "web"
-RECIPE = mixing.Recipe(
-    weights={"domain": {"web": 6, "books": 2, "science": 2}, "lang": {"en": 3}}, share=0.6, max_epochs=2
-)
+RECIPE = Recipe(weights={"domain": {"web": 6, "books": 2, "science": 2}, "lang": {"en": 3}}, share=0.6, max_epochs=2)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -136,7 +135,7 @@ def warc_round_trip(spark: SparkSession, data_dir: str, archive_dir: str | None
     return records.select(page_id, "payload_bytes", "payload_digest", "record_type", refers_to)
 
 
-def source_mixture(spark: SparkSession, data_dir: str, recipe: mixing.Recipe = RECIPE) -> DataFrame:
+def source_mixture(spark: SparkSession, data_dir: str, recipe: Recipe = RECIPE) -> DataFrame:
     """The training mixture, as one row per use of a document."""
     mixture = mixing.mix_sources(with_domain(read_table(spark, data_dir, "documents")), recipe)
     return mixture.select("doc_id", "epoch", *recipe.levels, "n_tokens")

@@ -4,86 +4,35 @@ A token budget flows down a tree, usually of domains, languages and sources. Eac
 whole epochs over its documents, and the rest on the start of one more epoch in a seeded order.
 """
 
-from collections import defaultdict
-from collections.abc import Mapping
-from dataclasses import dataclass, field
-from fractions import Fraction
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from phreatic.llm.budgets import Recipe, allocate, allocate_table
 from phreatic.llm.texts import unused_name
 from phreatic.llm.tokens import word_count
 from phreatic.sources.files import materialize
 
-Path = tuple[str | None, ...]
-
-MAX_LEAVES = 200_000
-"""The tree is worked out in one place and its plan is broadcast, so a larger one is refused."""
+SMALL_TREE = 200_000
+"""A tree of up to so many leaves is worked out in memory and broadcast. A larger one stays in Spark."""
 
 _BUCKET_ROWS = 50_000
 
 
-@dataclass(frozen=True)
-class Recipe:
-    """What a mixture should be.
-
-    ``levels`` are the columns that form the tree, from the top. A node's weight counts among its siblings.
-    It is that of its whole path in ``path_weights``, else that of its value in ``weights[level]``, else 1.
-    Weight 0 leaves a node out. The budget is ``total_tokens``, or else ``share`` of all tokens there are.
-    No document is used more than ``max_epochs`` times.
-    """
-
-    levels: tuple[str, ...] = ("domain", "lang", "source")
-    weights: Mapping[str, Mapping[str | None, float]] = field(default_factory=dict)
-    path_weights: Mapping[Path, float] = field(default_factory=dict)
-    total_tokens: int | None = None
-    share: float = 1.0
-    max_epochs: int = 1
-    seed: int = 0
-
-    def weight(self, path: Path) -> Fraction:
-        weight = self.path_weights.get(path, self.weights.get(self.levels[len(path) - 1], {}).get(path[-1], 1))
-        if weight < 0:
-            raise ValueError(f"The weight of {path} is negative.")
-        return Fraction(str(weight))
-
-
 def mix_sources(
     documents: DataFrame, recipe: Recipe, tokens: Column | None = None, id_col: str = "doc_id"
 ) -> DataFrame:
     """The mixture: each chosen row once per ``epoch`` (from 0) that uses it, with its ``n_tokens``.
 
-    ``tokens`` is a row's size, by default its ``word_count``. Texts are never shuffled. A row with null or no
-    tokens is never chosen, and null is a node of the tree like any other. Rows of a leaf that share an id
-    are taken or left together. A document is never cut: one that is too long for what is left of its leaf's
-    budget ends that leaf. Siblings that tie for a spare token are served in alphabetical order. An empty table
-    stays empty, and columns with the new names are replaced.
+    ``tokens`` is a row's size, by default its ``word_count``. Texts are not shuffled for a ``SMALL_TREE``, and a
+    larger one gives the same result by joins. A row with null or no tokens is never chosen, and null is a node
+    of the tree like any other. Rows of a leaf that share an id are taken or left together. A document is never
+    cut: one that is too long for what is left of its leaf's budget ends that leaf. Siblings that tie for a spare
+    token are served in alphabetical order. An empty table stays empty, and columns with the new names are replaced.
     """
     tokens = word_count() if tokens is None else tokens
     return apply_mixture(documents, plan_mixture(documents, recipe, tokens, id_col), recipe, tokens, id_col)
 
 
-def allocate(available: Mapping[Path, int], recipe: Recipe) -> dict[Path, int]:
-    """The budget of each leaf, given the tokens that it has.
-
-    What a node cannot supply goes to its siblings, by their weights. Only what all of them together cannot
-    supply goes to the siblings of their parent. If the whole tree is short, the mixture is smaller.
-    """
-    children, capacity = defaultdict(list), defaultdict(int)
-    for leaf in sorted(available, key=lambda path: [(value is None, value) for value in path]):
-        nodes = [leaf[:depth] for depth in range(1, len(leaf) + 1)]
-        for node in nodes if all(map(recipe.weight, nodes)) else []:
-            if node not in capacity:
-                children[node[:-1]].append(node)
-            capacity[node] += available[leaf] * recipe.max_epochs
-    total = round(recipe.share * sum(available.values())) if recipe.total_tokens is None else recipe.total_tokens
-    budgets = {(): total}
-    for parent, nodes in children.items():
-        budgets |= _divide(budgets[parent], {node: recipe.weight(node) for node in nodes}, capacity)
-    return {leaf: budgets.get(leaf, 0) for leaf in available}
-
-
 def plan_mixture(documents: DataFrame, recipe: Recipe, tokens: Column, id_col: str = "doc_id") -> DataFrame:
     """Per ``leaf`` its ``available`` tokens, its ``budget``, its ``full_epochs``, and the ``cut`` in the next.
 
@@ -93,20 +42,13 @@ def plan_mixture(documents: DataFrame, recipe: Recipe, tokens: Column, id_col: s
     sizes = materialize(
         documents.select(_leaf(recipe).alias("leaf"), F.col(id_col).alias("id"), tokens.cast("long").alias("tokens"))
     ).where("tokens > 0")
-    leaves = sizes.groupBy("leaf").agg(F.sum("tokens"), F.count("*")).limit(MAX_LEAVES + 1).collect()
-    if len(leaves) > MAX_LEAVES:
-        raise ValueError(f"The levels {recipe.levels} make more than {MAX_LEAVES} leaves; group the sources first.")
-    available = {tuple(leaf): total for leaf, total, _ in leaves}
-    planned = [
-        (list(leaf), available[leaf], budget, *divmod(budget, available[leaf]))
-        for leaf, budget in allocate(available, recipe).items()
-    ]
-    plan = documents.sparkSession.createDataFrame(
-        planned, "leaf array<string>, available long, budget long, full_epochs long, room long"
-    )
-    plan = materialize(plan.coalesce(1))
-    drawn = sizes.join(F.broadcast(plan), "leaf").withColumn("draw", _draw(recipe, F.col("full_epochs"), F.col("id")))
-    cuts = _first_draws_left_out(drawn, max((rows for _, _, rows in leaves), default=0))
+    leaves = sizes.groupBy("leaf").agg(F.sum("tokens").alias("available"), F.count("*").alias("rows"))
+    n_leaves, most_rows = leaves.agg(F.count("*"), F.max("rows")).first()
+    budgeted = _budgeted(leaves.drop("rows"), n_leaves, recipe)
+    plan = materialize(budgeted.selectExpr("*", "budget div available AS full_epochs", "budget % available AS room"))
+    draw = _draw(recipe, F.col("full_epochs"), F.col("id"))
+    drawn = sizes.join(_broadcast_if_small(plan, n_leaves), "leaf").withColumn("draw", draw)
+    cuts = _first_draws_left_out(drawn, n_leaves, most_rows or 0)
     return materialize(plan.drop("room").join(cuts, "leaf"))
 
 
@@ -119,7 +61,7 @@ def apply_mixture(
     full_epochs = F.col(rule)["full_epochs"]
     uses = full_epochs + (_draw(recipe, full_epochs, F.col(id_col)) < F.col(rule)["cut"]).cast("long")
     return (
-        documents.join(F.broadcast(rules), _leaf(recipe) == F.col(rule)["leaf"])
+        documents.join(_broadcast_if_small(rules, plan.count()), _leaf(recipe) == F.col(rule)["leaf"])
         .where(uses > 0)
         .withColumn(size, tokens.cast("long"))
         .withColumn(epoch, F.explode(F.when(F.col(size) > 0, F.sequence(F.lit(0), uses.cast("int") - 1))))
@@ -137,18 +79,19 @@ def _draw(recipe: Recipe, epoch: Column, document_id: Column) -> Column:
     return F.xxhash64(F.lit(recipe.seed), epoch, document_id)
 
 
-def _divide(budget: int, weights: dict[Path, Fraction], capacity: Mapping[Path, int]) -> dict[Path, int]:
-    """Whole shares by weight, none above its capacity. Tokens left by rounding go to the largest remainders."""
-    shares, left, weight_left = {}, Fraction(budget), sum(weights.values())
-    for node in sorted(weights, key=lambda node: capacity[node] / weights[node]):
-        shares[node] = min(capacity[node], left * weights[node] / weight_left)
-        left, weight_left = left - shares[node], weight_left - weights[node]
-    spare = int(sum(share % 1 for share in shares.values()))
-    rounded_up = set(sorted(weights, key=lambda node: -(shares[node] % 1))[:spare])
-    return {node: int(share) + (node in rounded_up) for node, share in shares.items()}
+def _budgeted(leaves: DataFrame, n_leaves: int, recipe: Recipe) -> DataFrame:
+    if n_leaves > SMALL_TREE:
+        return allocate_table(materialize(leaves), recipe)
+    available = {tuple(leaf): total for leaf, total in leaves.collect()}
+    rows = [(list(leaf), available[leaf], budget) for leaf, budget in allocate(available, recipe).items()]
+    return leaves.sparkSession.createDataFrame(rows, "leaf array<string>, available long, budget long").coalesce(1)
+
+
+def _broadcast_if_small(per_leaf: DataFrame, n_leaves: int) -> DataFrame:
+    return F.broadcast(per_leaf) if n_leaves <= SMALL_TREE else per_leaf
 
 
-def _first_draws_left_out(drawn: DataFrame, most_rows: int) -> DataFrame:
+def _first_draws_left_out(drawn: DataFrame, n_leaves: int, most_rows: int) -> DataFrame:
     """Per leaf, as ``cut``, the lowest ``draw`` at which the running ``tokens`` exceed its ``room``.
 
     A leaf is never sorted. Its draws are summed in buckets by their leading bits, and only the bucket in
@@ -162,5 +105,5 @@ def _first_draws_left_out(drawn: DataFrame, most_rows: int) -> DataFrame:
 
     bucketed = drawn.withColumn("bucket", F.shiftright("draw", 64 - max((most_rows // _BUCKET_ROWS).bit_length(), 6)))
     last_buckets = materialize(overflow(bucketed, "bucket"))
-    inside = bucketed.drop("room").join(F.broadcast(last_buckets), ["leaf", "bucket"])
+    inside = bucketed.drop("room").join(_broadcast_if_small(last_buckets, n_leaves), ["leaf", "bucket"])
     return overflow(inside, "draw").select("leaf", F.col("draw").alias("cut"))
