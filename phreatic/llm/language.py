@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from phreatic.llm.kneser_ney import MAX_ORDER, CharacterModel, ModelPart, gram_hashes, surprise_terms
+from phreatic.llm.kneser_ney import MAX_ORDER, SYMBOL_BITS, CharacterModel, ModelPart, gram_hashes, surprise_terms
 from phreatic.llm.texts import annotate, offsets_of, text_chunks, unused_name, utf8
 from phreatic.operators.ordering import with_row_numbers
 from phreatic.operators.relational import lookup, union_all
 from phreatic.sources.files import materialize
 
 Limits = Mapping[str, tuple[float, float]]
-"""For each calibrated language, its usual cross-entropy and the margin above it."""
+"""For each language, its usual cross-entropy and the margin above it; or a fixed bound and no margin."""
 
 UNDETERMINED = "und"
 FIELDS = "lang_pred string, score double, rejected boolean, cross_entropy double, n_symbols long"
@@ -29,7 +29,7 @@ CALIBRATION_FOLDS = 10
 """One in so many training texts is kept out of the models that the rejection limits are measured with."""
 
 MIN_CALIBRATION_TEXTS = 10
-"""A language with fewer such texts has no limit, and rejects nothing."""
+"""A language with fewer such texts is cross-validated over all of its texts."""
 
 SHORT_TEXT = 2000
 """The number of symbols at which chance moves a text's cross-entropy as much as its subject does."""
@@ -112,26 +112,35 @@ def train_language_identifier(
     and sent to the tasks. Larger models are estimated in Spark and stay in a table; they are applied in parts of
     that size, with the same result. Rejection is calibrated by Cantelli's inequality: whatever their
     distribution, at most ``false_rejections`` of a language's own texts lie above its limit.
+
+    Every learned language gets a finite limit. A rare one is cross-validated, and if even that measures too few
+    texts to show their spread, it rejects what is nearer to blind guessing than to its own texts.
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"The order must be from 1 to {MAX_ORDER}.")
     labelled = documents.where(F.col(lang_col).isNotNull()).select(
         F.col(lang_col).cast("string").alias("lang"),
-        (F.pmod(F.xxhash64(text_col), F.lit(CALIBRATION_FOLDS)) == 0).alias("calibrates"),
+        F.pmod(F.xxhash64(text_col), F.lit(CALIBRATION_FOLDS)).alias("fold"),
         F.col(text_col).alias("text"),
     )
     counts = materialize(
-        labelled.withColumn("text", utf8("text"))
-        .mapInArrow(partial(_count_grams, order=order), "lang string, calibrates boolean, gram long, n long")
+        _grams_by_fold(labelled.withColumn("fold", F.least("fold", F.lit(1))), order)
         .groupBy("lang", "gram")
-        .agg(F.sum("n").alias("n"), F.sum(F.when(F.col("calibrates"), 0).otherwise(F.col("n"))).alias("n_fitting"))
+        .agg(F.sum("n").alias("n"), F.sum(F.when(F.col("fold") == 0, 0).otherwise(F.col("n"))).alias("n_fitting"))
     )
     if counts.count() <= task_ngrams:
         table = counts.toArrow()
         blind, whole = (LanguageIdentifier(_models(table, name, order), order) for name in ("n_fitting", "n"))
     else:
         blind, whole = (_stored_models(counts, name, order, task_ngrams) for name in ("n_fitting", "n"))
-    return replace(whole, limits=_calibrate(labelled.where("calibrates"), blind, false_rejections))
+    languages = [row.lang for row in counts.select("lang").distinct().collect()]
+    moments = _moments(identify_languages(labelled.where("fold = 0"), blind))
+    if rare := [language for language in languages if moments[language][0] < MIN_CALIBRATION_TEXTS]:
+        is_rare = F.col("lang").isin(rare)
+        rivals = _estimate(counts.where(~is_rare), order, task_ngrams)
+        folds = list(_cross_validate(labelled.where(is_rare), rivals, task_ngrams))
+        moments |= {language: sum(fold[language] for fold in folds) for language in rare}
+    return replace(whole, limits={language: _limit(moments[language], false_rejections) for language in languages})
 
 
 def identify_languages(documents: DataFrame, identifier: Identifier, text_col: str = "text") -> DataFrame:
@@ -165,10 +174,11 @@ def _decide(languages: Sequence[str], limits: Limits, bits: np.ndarray, length:
     if not length or not languages:
         return UNDETERMINED, 0.0, not length, None, 0
     language, lowest = languages[bits.argmin()], bits.min()
-    usual, margin = limits.get(language, (math.inf, 0.0))
+    usual, margin = limits.get(language, (math.inf, 0.0))  # Limits are missing only while they are measured.
     limit = usual + margin * math.sqrt(1 + SHORT_TEXT / length)
     # "None of these" competes as a language at the limit. Symbols are not independent, hence the root.
-    rivals = np.append(bits, limit)
+    # A fixed bound says nothing about the texts within it, so there it does not compete.
+    rivals = np.append(bits, limit) if margin or lowest > limit else bits
     odds = np.exp2((rivals.min() - rivals) * math.sqrt(length))
     return language, odds[bits.argmin()] / odds.sum(), bool(lowest > limit), lowest, length
 
@@ -182,11 +192,16 @@ def _decide_all(batches: Iterator[pa.RecordBatch], limits: Limits, schema: pa.Sc
         yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(list(schema))))
 
 
+def _grams_by_fold(labelled: DataFrame, order: int) -> DataFrame:
+    texts = labelled.select("lang", "fold", utf8("text").alias("text"))
+    return texts.mapInArrow(partial(_count_grams, order=order), "lang string, fold long, gram long, n long")
+
+
 def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
     """N-gram counts per language and fold, summed within the task as far as a bounded buffer allows."""
     pending, size = defaultdict(list), 0
     for batch in batches:
-        keys = zip(batch["lang"].to_pylist(), batch["calibrates"].to_pylist(), strict=True)
+        keys = zip(batch["lang"].to_pylist(), batch["fold"].to_pylist(), strict=True)
         rows_of = defaultdict(list)
         for row, key in enumerate(keys):
             rows_of[key].append(row)
@@ -201,10 +216,10 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.R
     yield from _summed(pending)
 
 
-def _summed(pending: dict[tuple[str, bool], list[pa.Table]]) -> Iterator[pa.RecordBatch]:
-    for (lang, calibrates), parts in pending.items():
+def _summed(pending: dict[tuple[str, int], list[pa.Table]]) -> Iterator[pa.RecordBatch]:
+    for (lang, fold), parts in pending.items():
         sums = pa.concat_tables(parts).group_by("gram", use_threads=False).aggregate([("n", "sum")])
-        keys = {"lang": pa.repeat(lang, len(sums)), "calibrates": pa.repeat(calibrates, len(sums))}
+        keys = {"lang": pa.repeat(lang, len(sums)), "fold": pa.repeat(fold, len(sums))}
         yield from pa.table(keys | {"gram": sums["gram"], "n": sums["n_sum"]}).to_batches()
 
 
@@ -230,21 +245,44 @@ def _stored_models(counts: DataFrame, count_col: str, order: int, part_size: int
     return StoredIdentifier(materialize(terms), order, part_size)
 
 
-def _calibrate(unseen: DataFrame, blind: Identifier, false_rejections: float) -> Limits:
-    """The limits that follow from the texts which ``blind`` has not seen but places rightly."""
+def _estimate(counts: DataFrame, order: int, task_ngrams: int) -> Identifier:
+    if counts.count() <= task_ngrams:
+        return LanguageIdentifier(_models(counts.toArrow(), "n", order), order)
+    return _stored_models(counts, "n", order, task_ngrams)
+
+
+def _cross_validate(labelled: DataFrame, rivals: Identifier, task_ngrams: int) -> Iterator[dict[str, np.ndarray]]:
+    """The ``_moments`` of each fold under the models of the other folds.
+
+    A text that one of the ``rivals`` fits better is not measured, so a wrong label cannot widen a limit.
+    """
+    judged = identify_languages(labelled, rivals)
+    texts = materialize(judged.select(*labelled.columns, F.col("cross_entropy").alias("rival")))
+    counts = materialize(_grams_by_fold(texts, rivals.order))
+    for (fold,) in sorted(counts.select("fold").distinct().collect()):
+        others = counts.where(F.col("fold") != fold).groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+        unseen = identify_languages(texts.where(F.col("fold") == fold), _estimate(others, rivals.order, task_ngrams))
+        yield _moments(unseen.where("rival IS NULL OR cross_entropy <= rival"))
+
+
+def _moments(unseen: DataFrame) -> dict[str, np.ndarray]:
+    """Per language, over its rightly placed texts: their number, weight, and weighted bits and squared bits."""
     weight, bits = 1 / (1 + SHORT_TEXT / F.col("n_symbols")), F.col("cross_entropy")
     moments = (
-        identify_languages(unseen, blind)
-        .where("lang_pred = lang AND n_symbols > 0")
+        unseen.where("lang_pred = lang AND n_symbols > 0")
         .select("lang", "cross_entropy", "n_symbols")
         .distinct()
         .groupBy("lang")
-        .agg(F.count("*").alias("texts"), F.sum(weight), F.sum(weight * bits), F.sum(weight * bits * bits))
-        .where(F.col("texts") >= MIN_CALIBRATION_TEXTS)
+        .agg(F.count("*"), F.sum(weight), F.sum(weight * bits), F.sum(weight * bits * bits))
     )
-    deviations = math.sqrt(1 / false_rejections - 1)
-    limits = {}
-    for language, texts, weights, total, squares in moments.collect():
-        variance = max(squares - total**2 / weights, 0.0) / (texts - 1)
-        limits[language] = (round(total / weights, 9), round(deviations * math.sqrt(variance), 9))
-    return limits
+    return defaultdict(partial(np.zeros, 4), {language: np.array(sums) for language, *sums in moments.collect()})
+
+
+def _limit(moments: np.ndarray, false_rejections: float) -> tuple[float, float]:
+    """One entry of ``Limits``. Blind guessing costs ``SYMBOL_BITS``; an unmeasured language is taken to save half."""
+    texts, weights, total, squares = moments.tolist()
+    usual = total / weights if texts else SYMBOL_BITS / 2
+    if texts < MIN_CALIBRATION_TEXTS:
+        return round((usual + SYMBOL_BITS) / 2, 9), 0.0
+    variance = max(squares - total**2 / weights, 0.0) / (texts - 1)
+    return round(usual, 9), round(math.sqrt(1 / false_rejections - 1) * math.sqrt(variance), 9)

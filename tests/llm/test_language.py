@@ -68,6 +68,22 @@ def test_unseen_texts_are_placed_and_an_unknown_language_is_rejected(spark, iden
         assert row["rejected"] == (row["lang"] is None) == (row["score"] < 0.5)
 
 
+@pytest.mark.parametrize("few", [1, 4, 40])
+def test_a_rare_language_rejects_an_unseen_script_and_keeps_its_own_texts(spark, training, few):
+    random = Random(6)
+    rare, unseen = "πα λο μι νε ρυ σα τε", "ბა გო დი ვე ზუ"
+    # With enough texts, one of them also carries the wrong label.
+    more = [prose(random, 60, rare) for _ in range(few)] + [prose(random, 200, SYLLABLES["bb"])] * (few > 10)
+    identifier = train_language_identifier(training.union(frame(spark, LABELLED, [(text, "ee") for text in more])))
+
+    languages, _, rejected, *_ = identifier.identify([prose(random, 30, rare) for _ in range(50)])
+    assert set(languages) == {"ee"} and not any(rejected)
+    _, scores, rejected, *_ = identifier.identify([prose(random, words, unseen) for words in range(5, 200, 4)])
+    assert all(rejected) and max(scores) < 0.5
+    assert set(identifier.limits) == set(identifier.models) and np.isfinite(list(identifier.limits.values())).all()
+    assert (identifier.limits["ee"][1] > 0) == (few > 10)
+
+
 def test_the_whole_text_decides_and_one_without_letters_is_undetermined(spark, identifier):
     random = Random(4)
     mostly_bb = prose(random, 3000, SYLLABLES["aa"]) + prose(random, 200_000, SYLLABLES["bb"])
