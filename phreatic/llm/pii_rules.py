@@ -23,6 +23,8 @@ _ANY_SPELLING = {
     "phone": re.compile(r"(?<![\w+])(\+[0-9]{1,3} ?)?(\([0-9]{2,4}\) ?|[0-9]{2,4}[ -])[0-9]{3,4}[ -][0-9]{4}(?!\w)"),
 }
 _SLACK = 24
+_AT = re.compile(r" ?(?:@|[\[({]at[\])}]) ?| at ", re.IGNORECASE)
+_DOT = re.compile(r" ?[\[({](?:dot|\.)[\])}] ?| dot ", re.IGNORECASE)
 
 
 def base_spans(text: str, checksums: bool = True) -> list[Span]:
@@ -30,12 +32,19 @@ def base_spans(text: str, checksums: bool = True) -> list[Span]:
     return [span for span in _plain_forms(text) if _is_valid(span[0], text[span[1] : span[2]], 16, checksums)]
 
 
-def confirmed(text: str, kind: str, start: int, end: int) -> Iterator[Span]:
-    """The valid values of any spelling that lie mostly within a tagged stretch, with their exact ends."""
-    for match in _ANY_SPELLING[kind].finditer(text, max(start - _SLACK, 0), end + _SLACK):
-        inside = min(end, match.end()) - max(start, match.start())
-        if 2 * inside > len(match[0]) and match.end() < end + _SLACK and _is_valid(kind, match[0], 14):
-            yield kind, *match.span()
+def confirmed(text: str, kind: str, start: int, end: int) -> list[Span]:
+    """The valid values in a tagged stretch.
+
+    The stretch counts by its value, however that is spelled. Known spellings only mend a stretch that stops
+    short of its value, or holds more than one.
+    """
+    known = list(_known_spellings(text, kind, start, end))
+    first, last = _whole_words(text, kind, start, end)
+    if not _is_value(kind, text[first:last]) or any(span[1] <= first and last <= span[2] for span in known):
+        return known
+    touching = [(kind, first, last), *(span for span in known if span[1] < last and first < span[2])]
+    joined = kind, min(span[1] for span in touching), max(span[2] for span in touching)
+    return [joined, *(span for span in known if span not in touching)]
 
 
 def respellings(kind: str, value: str) -> list[str]:
@@ -52,6 +61,39 @@ def respellings(kind: str, value: str) -> list[str]:
     return [national, "-".join(re.findall("[0-9]+", national))]
 
 
+def _known_spellings(text: str, kind: str, start: int, end: int) -> Iterator[Span]:
+    """The valid values in a known spelling that lie mostly within a stretch, with their exact ends."""
+    for match in _ANY_SPELLING[kind].finditer(text, max(start - _SLACK, 0), end + _SLACK):
+        inside = min(end, match.end()) - max(start, match.start())
+        if 2 * inside > len(match[0]) and match.end() < end + _SLACK and _is_valid(kind, match[0], 14):
+            yield kind, *match.span()
+
+
+def _whole_words(text: str, kind: str, start: int, end: int) -> tuple[int, int]:
+    """A stretch without what surrounds its value, and not ending within a number or a word of an address."""
+    belongs = str.isalnum if kind == "email" else str.isdecimal
+    own = [at for at in range(start, end) if belongs(text[at])]
+    if not own:
+        return start, start
+    start, end = own[0], own[-1] + 1
+    while start and belongs(text[start - 1]):
+        start -= 1
+    while end < len(text) and belongs(text[end]):
+        end += 1
+    if kind == "phone":
+        start -= text.endswith("+", 0, start)
+        start -= text.endswith("(", 0, start) and text.count(")", start, end) > text.count("(", start, end)
+    return start, end
+
+
+def _is_value(kind: str, value: str) -> bool:
+    if kind == "email":
+        mailbox, _, domain = _AT.sub("@", _DOT.sub(".", value)).partition("@")
+        return bool(mailbox) and "." in domain and "@" not in domain and len((mailbox + domain).split()) == 1
+    numbers = ["".join(str(int(digit)) for digit in number) for number in re.findall(r"\d+", value)]
+    return (kind != "ip" or len(numbers) == 4) and _is_valid(kind, " ".join(numbers), 14)
+
+
 def _plain_forms(text: str) -> Iterator[Span]:
     floor = 0
     for match in _MAIL_DOMAIN.finditer(text):
