@@ -3,6 +3,7 @@
 import zlib
 from collections.abc import Iterator
 from functools import partial
+from itertools import cycle, islice
 from random import Random
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from phreatic.llm.pii_rules import KINDS, Span, base_spans, confirmed, respellings
 from phreatic.llm.tagger import PADDING, Tagger, encode
 from phreatic.llm.texts import annotate, unused_name
-from phreatic.llm.training import sample_rows, thin_rows
+from phreatic.llm.training import thin_groups
 from phreatic.sources.files import materialize
 
 SPANS = "array<struct<kind: string, start: long, end: long>>"
@@ -27,13 +28,20 @@ _EXAMPLE_SHARES = {"personal": 0.5, "other_number": 0.2, "anywhere": 0.3}
 def label_by_rules(documents: DataFrame, about_rows: int = 20_000, text_col: str = "text") -> DataFrame:
     """Labelled spans for a corpus that has none: ``text`` and ``spans`` of the plain forms in a sample.
 
+    The rules read every document. The sample has ``about_rows`` distinct texts at most: an equal share for each
+    kind and for the texts without spans, so a kind is in it however rare it is.
     Card numbers are labelled whatever their checksum. That is for the check after the tagger to judge.
     """
 
     def spans(texts: list[str]) -> list[list[list[Span]]]:
         return [[base_spans(text, checksums=False) for text in texts]]
 
-    sample = thin_rows(documents.select(F.col(text_col).alias("text")), ["text"], about_rows)
+    texts = documents.select(F.xxhash64(text_col).alias("key"), F.col(text_col).alias("text"))
+    found = annotate(texts, "text", f"spans {SPANS}", spans)
+    kinds = materialize(found.select("key", F.explode_outer(F.array_distinct("spans.kind")).alias("kind")).distinct())
+    shares = dict.fromkeys([*KINDS, "none"], about_rows / (len(KINDS) + 1))
+    chosen = thin_groups(kinds.fillna({"kind": "none"}), "kind", ["key"], shares)
+    sample = materialize(texts.join(F.broadcast(chosen), "key", "left_semi").select("text").distinct())
     return annotate(sample, "text", f"spans {SPANS}", spans)
 
 
@@ -50,18 +58,23 @@ def train_pii_tagger(
     """Train on texts with labelled spans of the ``KINDS``; without any such span there is no tagger.
 
     Spark cuts windows around the spans, also in other spellings, around other numbers and at random. A
-    sample of at most ``max_examples`` distinct windows is collected for fitting.
+    sample of at most ``max_examples`` windows is used for fitting. Each kind that occurs has an equal share in
+    it, for which the windows of a rare one are repeated.
     """
     rows = labelled.select(F.make_valid_utf8(text_col).alias("text"), F.col(spans_col).alias("spans"))
     examples = materialize(
         rows.where("text <> ''").mapInArrow(_cut_examples, "role string, text string, tags binary").distinct()
     )
-    samples = {
-        role: sample_rows(examples.where(F.col("role") == role), ["text", "tags"], int(share * max_examples)).collect()
-        for role, share in _EXAMPLE_SHARES.items()
-    }
-    if not samples["personal"]:
+    kinds = sorted({row.role for row in examples.select("role").distinct().collect()} & set(KINDS))
+    if not kinds:
         return None
+    sizes = {role: int(share * max_examples) for role, share in _EXAMPLE_SHARES.items()}
+    sizes |= dict.fromkeys(kinds, max(sizes.pop("personal") // len(kinds), 1))
+    ample = {role: 1.2 * size + 100 for role, size in sizes.items()}
+    drawn = thin_groups(examples, "role", ["text", "tags"], ample).orderBy(F.xxhash64("text", "tags")).collect()
+    samples = {role: [example for example in drawn if example.role == role][:size] for role, size in sizes.items()}
+    most = max(len(samples[kind]) for kind in kinds)
+    samples |= {kind: list(islice(cycle(samples[kind]), most)) for kind in kinds}
     chosen = [example for sample in samples.values() for example in sample]
     symbols = encode("".join(example.text.ljust(EXAMPLE_CHARS, PADDING) for example in chosen))
     tags = np.frombuffer(b"".join(example.tags.ljust(EXAMPLE_CHARS, b"\0") for example in chosen), np.uint8)
@@ -159,7 +172,7 @@ def _examples(text: str, labels: list[dict | None]) -> Iterator[tuple[str, str,
 
     for kind, start, end in spans:
         for value in (text[start:end], random.choice(respellings(kind, text[start:end]))):
-            yield window("personal", start, end, value)
+            yield window(kind, start, end, value)
     for at in [at for at in map(text.find, "0123456789") if at >= 0 and not tags[at]][:1]:
         yield window("other_number", at, at, "")
     at = random.randrange(len(text))

@@ -1,6 +1,6 @@
 """What the learned operators share: bounded samples and a gradient optimizer."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -14,6 +14,13 @@ def thin_rows(rows: DataFrame, keys: Sequence[str], about_rows: float) -> DataFr
     return rows.where(F.xxhash64(*keys) / 2.0**64 + 0.5 <= about_rows / max(rows.count(), 1))
 
 
+def thin_groups(rows: DataFrame, group_col: str, keys: Sequence[str], about_rows: Mapping[str, float]) -> DataFrame:
+    """``thin_rows`` within each of the few groups named in ``about_rows``."""
+    sizes = dict(rows.groupBy(group_col).count().collect())
+    shares = [F.when(F.col(group_col) == group, wanted / sizes.get(group, 1)) for group, wanted in about_rows.items()]
+    return rows.where(F.xxhash64(*keys) / 2.0**64 + 0.5 <= F.coalesce(*shares))
+
+
 def sample_rows(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame:
     """The ``max_rows`` rows whose distinct ``keys`` hash lowest, whatever the partitioning.
 
