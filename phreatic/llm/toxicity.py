@@ -6,8 +6,9 @@ occurs, so one insult weighs as much in a long text as in a short one.
 
 import math
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,9 @@ from phreatic.llm.texts import annotate, map_characters, offsets_of, text_chunks
 from phreatic.llm.training import Adam, labelled_sample, sigmoid
 from phreatic.sources.files import materialize
 
+ErrorSums = Callable[[np.ndarray, float], np.ndarray]
+"""From each feature's coefficient and the bias: the summed errors of the rows with each feature, then of all rows."""
+
 GRAM_LENGTHS = (3, 4, 5)
 HASH_BITS = 22
 
@@ -68,19 +72,21 @@ def train_toxicity_model(
     labels: DataFrame,
     label_col: str = "toxic",
     max_rows: int = 20_000,
-    max_features: int = 2048,
+    collected_features: int = 10_000_000,
     sparsity: float = 0.05,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> ToxicityModel:
     """Fit on the whole texts of at most ``max_rows`` labelled documents; see ``labelled_sample``.
 
-    Spark counts the documents per class and n-gram, and keeps the ``max_features`` that depend most on the
-    class. ``sparsity`` scales an L1 penalty, which keeps wrong labels from being learned. Without labels
-    every text scores one third; with one class only, all score alike.
+    Spark counts the documents per class and n-gram, and keeps every n-gram that depends on the class; see
+    ``MIN_EVIDENCE``. The rows are collected for the fit if together they hold at most ``collected_features``.
+    Beyond that Spark sums the gradient of each step, with the same result. ``sparsity`` scales an L1 penalty,
+    which keeps wrong labels from being learned. Without labels every text scores one third; with one class
+    only, all score alike.
     """
     sample = labelled_sample(documents, labels, label_col, max_rows, id_col, text_col)
-    grams, ratios = _log_count_ratios(sample, max_features)
+    grams, ratios = _log_count_ratios(sample)
 
     def features(texts: list[str]) -> list[pa.Array]:
         text_of, numbers = vocabulary.occurrences(texts)
@@ -88,8 +94,13 @@ def train_toxicity_model(
         return [pa.ListArray.from_arrays(ends.astype(np.int32), numbers.astype(np.int32))]
 
     vocabulary = Vocabulary(grams)
-    rows = annotate(sample, "text", "features array<int>", features).drop("text").toArrow().sort_by("id")
-    weights, bias = _fit(rows["features"].combine_chunks(), rows["label"].to_numpy(), ratios, sparsity)
+    rows = materialize(annotate(sample, "text", "features array<int>", features).drop("text"))
+    clean, toxic, size = rows.agg(F.count_if(~F.col("label")), F.count_if("label"), F.sum(F.size("features"))).first()
+    if (size or 0) <= collected_features:
+        error_sums = _error_sums_of(rows.toArrow().sort_by("id"))
+    else:
+        error_sums = partial(_error_sums_in_spark, rows.drop("id"))
+    weights, bias = _fit(error_sums, clean, toxic, ratios, sparsity)
     return ToxicityModel(vocabulary, ratios, weights, bias)
 
 
@@ -141,8 +152,8 @@ def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     yield pa.record_batch({"gram": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
 
 
-def _log_count_ratios(sample: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams with the highest G statistic, and their smoothed ratios."""
+def _log_count_ratios(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """All n-grams with a convincing G statistic, and their smoothed ratios."""
     counts = materialize(
         sample.select("label", utf8("text").alias("text"))
         .mapInArrow(_count_documents, "gram long, clean int, toxic int")
@@ -157,28 +168,53 @@ def _log_count_ratios(sample: DataFrame, max_features: int) -> tuple[np.ndarray,
     evidence = 2 * (sum(map(_times_log, cells)) - sum(map(_times_log, margins)))
     ratio = F.log((toxic + 1) / F.lit(toxic_total)) - F.log((clean + 1) / F.lit(clean_total))
     judged = counts.select("gram", ratio.alias("ratio"), evidence.alias("evidence"))
-    best = judged.orderBy(F.desc("evidence"), "gram").limit(max_features).toArrow()
-    grams, ratios, strengths = (column.to_numpy() for column in best.columns)
     # A handful of labels cannot prove anything, so there the best that they show has to do.
-    convincing = strengths >= np.clip(strengths.max(initial=0) / 2, 1, MIN_EVIDENCE)
-    return grams[convincing], ratios[convincing]
+    needed = float(np.clip((judged.agg(F.max("evidence")).first()[0] or 0) / 2, 1, MIN_EVIDENCE))
+    convincing = judged.where(F.col("evidence") >= needed).drop("evidence").toArrow().sort_by("gram")
+    return convincing["gram"].to_numpy(), convincing["ratio"].to_numpy()
 
 
 def _times_log(count: Column) -> Column:
     return count * F.log(F.greatest(count, F.lit(1)))
 
 
-def _fit(features: pa.ListArray, labels: np.ndarray, ratios: np.ndarray, sparsity: float) -> tuple[np.ndarray, float]:
-    """Proximal gradient descent on the summed log loss. Noise in the gradient grows as the root of the rows."""
+def _error_sums_of(rows: pa.Table) -> ErrorSums:
+    features, labels = rows["features"].combine_chunks(), rows["label"].to_numpy()
     row_of = np.repeat(np.arange(len(labels)), features.value_lengths().to_numpy())
     feature_of = features.flatten().to_numpy().astype(np.intp)
+
+    def error_sums(coefficients: np.ndarray, bias: float) -> np.ndarray:
+        errors = sigmoid(bias + np.bincount(row_of, coefficients[feature_of], len(labels))) - labels
+        return np.append(np.bincount(feature_of, errors[row_of], len(coefficients)), errors.sum())
+
+    return error_sums
+
+
+def _error_sums_in_spark(rows: DataFrame, coefficients: np.ndarray, bias: float) -> np.ndarray:
+    """``ErrorSums`` in one pass over ``rows``. Only a number per feature is collected."""
+
+    def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(len(coefficients) + 1)
+        for batch in batches:
+            sums += _error_sums_of(pa.table(batch))(coefficients, bias)
+        places = np.flatnonzero(sums)
+        yield pa.record_batch({"place": places, "error": sums[places]})
+
+    parts = rows.mapInArrow(of_task, "place long, error double")
+    summed = parts.groupBy("place").agg(F.sum("error").alias("error")).toArrow()
+    return np.bincount(summed["place"].to_numpy(), summed["error"].to_numpy(), len(coefficients) + 1)
+
+
+def _fit(
+    error_sums: ErrorSums, clean_rows: int, toxic_rows: int, ratios: np.ndarray, sparsity: float
+) -> tuple[np.ndarray, float]:
+    """Proximal gradient descent on the summed log loss. Noise in the gradient grows as the root of the rows."""
     weights = np.zeros(len(ratios))
-    bias = np.array([math.log((labels.sum() + 1) / ((~labels).sum() + 2))])
-    penalty = sparsity * math.sqrt(len(labels))
+    bias = np.array([math.log((toxic_rows + 1) / (clean_rows + 2))])
+    penalty = sparsity * math.sqrt(clean_rows + toxic_rows)
     optimizer = Adam([weights, bias], rate=0.05, steps=_TRAINING_STEPS)
     for _ in range(optimizer.steps):
-        errors = sigmoid(bias + np.bincount(row_of, (ratios * weights)[feature_of], len(labels))) - labels
-        gradient = ratios * np.bincount(feature_of, errors[row_of], len(ratios)) + weights
-        sizes, _ = optimizer.step([gradient, errors.sum(keepdims=True)])
+        sums = error_sums(ratios * weights, float(bias[0]))
+        sizes, _ = optimizer.step([ratios * sums[:-1] + weights, sums[-1:]])
         weights -= np.clip(weights, -sizes * penalty, sizes * penalty)
     return weights, float(bias[0])

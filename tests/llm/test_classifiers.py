@@ -75,6 +75,30 @@ def test_insults_are_found_in_unseen_texts_of_any_length(spark, toxicity):
     assert keyed(scored, "doc_id", "predicted") == dict(enumerate([1] * len(toxic) + [0] * len(clean)))
 
 
+def test_hundreds_of_frequent_insults_do_not_crowd_out_rarer_ones(spark):
+    def around(word: str) -> str:
+        return f"{prose(random, random.randint(0, 8))} {word} {prose(random, random.randint(0, 3))}".strip()
+
+    random = Random(7)
+    insults = ["".join(random.choices("абвгдежзиклмнопрстуфхцчшэюя", k=8)) for _ in range(500)]
+    toxic, clean = insults[:200] * 20 + insults[200:] * 12, [prose(random, 1) for _ in range(12_000)]
+    labels = frame(spark, LABELS, enumerate([1] * len(toxic) + [0] * len(clean)))
+    model = train_toxicity_model(documents(spark, map(around, toxic + clean)), labels, "label")
+
+    assert set(model.vocabulary.occurrences(insults)[0]) == set(range(len(insults)))
+    highest_clean = model.scores([prose(random, 20) for _ in range(500)]).max()
+    assert highest_clean < 0.5 and highest_clean < model.scores(insults).min()
+
+
+def test_rows_too_large_to_collect_give_the_same_model(spark, monkeypatch):
+    monkeypatch.setattr("phreatic.llm.toxicity._TRAINING_STEPS", 8)  # Each step is a Spark job.
+    rows = labelled(spark, insulting, lambda random: prose(random, 50))
+    collected, summed = train_toxicity_model(*rows, "label"), train_toxicity_model(*rows, "label", collected_features=0)
+
+    assert collected.weights.any()
+    assert [*summed.weights, summed.bias] == pytest.approx([*collected.weights, collected.bias])
+
+
 def test_a_handful_of_labels_is_enough_for_a_plain_case(spark):
     texts = documents(spark, ["you grobnik", "a grobnik too", "grobnik", "you too", "a good day", "good"])
     model = train_toxicity_model(texts, frame(spark, LABELS, enumerate([1, 1, 1, 0, 0, 0])), "label")
