@@ -6,22 +6,41 @@ The folder holds ``<table>.parquet`` for ``documents`` (doc_id, text, lang, sour
 """
 
 import datetime
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phreatic.llm import crawls, decontamination, language, licenses, mixing, pii, quality, search, simhash, toxicity
+from phreatic.llm import (
+    crawls,
+    decontamination,
+    infilling,
+    language,
+    licenses,
+    mixing,
+    packing,
+    pii,
+    quality,
+    resampling,
+    search,
+    simhash,
+    toxicity,
+)
 from phreatic.llm.budgets import Recipe
 from phreatic.llm.pii_rules import KINDS
+from phreatic.llm.tokens import Encoder
 from phreatic.session import apply_defaults
 from phreatic.sources.files import new_shared_path
 
 __all__ = [
     "benchmark_overlap",
+    "importance_sample",
+    "infilling_examples",
     "language_id",
     "license_scan",
     "nearest_vectors",
+    "packed_sequences",
     "personal_data",
     "quality_scores",
     "simhash_groups",
@@ -35,6 +54,10 @@ SOURCE_DOMAINS = {"src1": "books", "src2": "books", "src3": "books", "src4": "sc
 OTHER_DOMAIN = "web"
 RECIPE = Recipe(weights={"domain": {"web": 6, "books": 2, "science": 2}, "lang": {"en": 3}}, share=0.6, max_epochs=2)
 
+# The default tokenizer, in the folder that TOKENIZER_DIR names, and the id that ends a document.
+TOKENIZER_FILE = "word_bpe_49k.json"
+END_ID = 2
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return apply_defaults(spark).read.parquet(f"{data_dir}/{name}.parquet")
@@ -141,6 +164,36 @@ def source_mixture(spark: SparkSession, data_dir: str, recipe: Recipe = RECIPE)
     return mixture.select("doc_id", "epoch", *recipe.levels, "n_tokens")
 
 
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut by lines for fill-in-the-middle, with digests of the result and of its undoing."""
+    return infilling.fill_in_middle(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infilling.restored_text(), 256).alias("restored_sha256"),
+    )
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, encoder: Encoder | None = None) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, and in which step those are used."""
+    encoder = encoder or Encoder(f"{os.environ['TOKENIZER_DIR']}/{TOKENIZER_FILE}", END_ID, by_word=True)
+    sequences = packing.pack_documents(read_table(spark, data_dir, "documents"), encoder)
+    pieces = packing.unpack(sequences).selectExpr(
+        "id AS doc_id", "start", "length", "crc32(token_ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
+    return pieces.join(packing.plan_steps(sequences), "sequence_id").select(*pieces.columns, "tier", "step", "worker")
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document resembles the benchmark, and its rank if it is in the quarter that is drawn."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    drawn = resampling.resample(documents, read_table(spark, data_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
 def _listed(spans: str, *fields: str) -> Column:
     """Spans as text: their ``fields`` between colons, and commas between spans."""
     return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", *(span[name] for name in fields))), ",")

@@ -1,10 +1,11 @@
 """Running vectorised Python over a text column, a bounded amount of text at a time."""
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import count
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -14,6 +15,9 @@ CHUNK_CHARS = 1 << 20
 CHUNK_TEXTS = 1 << 10
 """A task works on this much at once. A longer text is a chunk of its own and is never cut."""
 
+WORD_BYTES = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256)).lower()
+"""Per byte: ASCII letters in lower case, digits and all beyond ASCII unchanged, and anything else a space."""
+
 
 def annotate(
     documents: DataFrame, text_col: str, fields: str, compute: Callable[[list[str]], Sequence]
@@ -34,10 +38,15 @@ def annotate(
     def computed(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([as_structs(compute(chunk)) for chunk in text_chunks(texts)])
 
+    return with_fields(documents, computed(utf8(text_col)), schema.names)
+
+
+def with_fields(rows: DataFrame, struct: Column, names: Sequence[str]) -> DataFrame:
+    """Add the named fields of a costly ``struct`` as columns, computing it once."""
     # The optimizer would copy a plain column into every filter on it; it does not look through a generator.
-    result = unused_name(documents, "result")
-    once = documents.select("*", F.explode_outer(F.array(computed(utf8(text_col)))).alias(result))
-    return once.withColumns({name: F.col(result)[name] for name in schema.names}).drop(result)
+    result = unused_name(rows, "result")
+    once = rows.select("*", F.explode_outer(F.array(struct)).alias(result))
+    return once.withColumns({name: F.col(result)[name] for name in names}).drop(result)
 
 
 def utf8(text_col: str) -> Column:
@@ -59,12 +68,24 @@ def text_chunks(texts: pa.Array) -> Iterator[list[str]]:
         yield chunk
 
 
+def row_slices(texts: pa.Array, size: int = CHUNK_CHARS) -> Iterator[slice]:
+    """Runs of whole rows with about ``size`` bytes of text, for work that stays in Arrow. No text may be null."""
+    run_of_row = offsets_of(pc.binary_length(texts).to_numpy())[:-1] // size
+    borders = [0, *(np.flatnonzero(np.diff(run_of_row)) + 1).tolist(), len(texts)]
+    return (slice(start, end) for start, end in pairwise(borders))
+
+
 def unused_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that none of the columns of ``rows`` has."""
     taken = {name.lower() for name in rows.columns}
     return next(name for number in count() if (name := f"_{stem}{number}") not in taken)
 
 
+def plain_words(text: str) -> list[bytes]:
+    """The runs of ASCII letters, digits and other than ASCII characters, in UTF-8 and without ASCII case."""
+    return text.encode().translate(WORD_BYTES).split()
+
+
 def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
 

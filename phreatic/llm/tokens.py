@@ -1,14 +1,25 @@
-"""Ways to say how many tokens a text has."""
+"""A text's tokens: how many there are, and their ids."""
 
 from collections.abc import Iterator
+from functools import cached_property
+from itertools import chain
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from phreatic.llm.texts import text_chunks, utf8
+from phreatic.llm.texts import row_slices, text_chunks, utf8
+
+ID_BYTES = 4
+
+KNOWN_BYTES = 96 << 20
+"""An ``Encoder`` forgets the words that it has met once they and their ids take this much."""
+
+_WORD_SLICE_BYTES = 16 << 20
+_WORDS_AT_ONCE = 256
 
 
 def word_count(text_col: str = "text") -> Column:
@@ -26,12 +37,69 @@ def subword_count(tokenizer_file: str, text_col: str = "text") -> Column:
 
     @F.arrow_udf("long")
     def counted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = Tokenizer.from_str(definition)
+        tokenizer = _load(definition)
         tokenizer.encode_special_tokens = True
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
         for batch in batches:
             texts = (text for chunk in text_chunks(batch) for text in chunk)
             yield pa.array([len(tokenizer.encode(text, add_special_tokens=False)) for text in texts], pa.int64())
 
     return counted(utf8(text_col))
+
+
+class Encoder:
+    """Turns texts into the ids of a ``tokenizers`` JSON file, which only the submitting machine needs.
+
+    No token is added but ``end_id``, after each text. Set ``by_word`` for a tokenizer that drops white space and
+    never looks across it: each distinct word is then encoded once, which gives the same ids several times faster.
+    """
+
+    def __init__(self, tokenizer_file: str, end_id: int, by_word: bool = False):
+        self.definition = Path(tokenizer_file).read_text(encoding="utf-8")
+        self.ending = end_id.to_bytes(ID_BYTES, "little")
+        self.by_word = by_word
+        self.known_words, self.known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        if by_word and _load(self.definition).encode(" \t\n\v\f\r", add_special_tokens=False).ids:
+            raise ValueError(f"{tokenizer_file} gives white space ids, so it cannot encode word by word.")
+
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        return _load(self.definition)
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each whole text, as little-endian unsigned 32-bit numbers. A null text is empty."""
+        texts = texts.fill_null("")
+        if self.by_word:
+            encoded = (self._encode_by_word(texts[rows]) for rows in row_slices(texts, _WORD_SLICE_BYTES))
+        else:
+            encoded = (self._encode_each(texts[rows]) for rows in row_slices(texts))
+        return (ids.as_py() + self.ending for ids in chain.from_iterable(encoded))
+
+    def _encode_by_word(self, texts: pa.Array) -> pa.Array:
+        lists = pc.ascii_split_whitespace(texts)
+        words = lists.flatten().dictionary_encode()
+        by_word = self._look_up(words.dictionary).take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, by_word), b"")
+
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        """The ids of each word. Only those that were not met before go through the tokenizer."""
+        if self.known_words.nbytes + self.known_ids.nbytes > KNOWN_BYTES:
+            self.known_words, self.known_ids = self.known_words[:0], self.known_ids[:0]
+        met = len(self.known_words)
+        places = pa.concat_arrays([self.known_words, distinct]).dictionary_encode()
+        self.known_words = places.dictionary
+        new = (self.known_words.slice(at, _WORDS_AT_ONCE) for at in range(met, len(self.known_words), _WORDS_AT_ONCE))
+        self.known_ids = pa.concat_arrays([self.known_ids, *map(self._encode_each, new)])
+        return self.known_ids.take(places.indices[met:])
+
+    def _encode_each(self, texts: pa.Array) -> pa.Array:
+        encodings = self.tokenizer.encode_batch_fast(texts.to_numpy(False).tolist(), add_special_tokens=False)
+        ids = pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
+        buffers = ids.offsets.to_numpy() * ID_BYTES, ids.values.to_numpy().astype("<u4")
+        return pa.Array.from_buffers(pa.binary(), len(texts), [None, *map(pa.py_buffer, buffers)])
+
+
+def _load(definition: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
