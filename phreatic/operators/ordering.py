@@ -83,14 +83,15 @@ def ordered_lists(
 
 def _numbered(share: Share, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     if share.crowded:
-        return _number_across_tasks(share.rows, keys, order)
+        return number_across_tasks(share.rows, keys, order)
     number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return share.rows.withColumn("position", number.cast("bigint") - 1)
 
 
-def _number_across_tasks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Sort the rows into even ranges, count within each range, and add the rows of earlier ranges.
+def number_across_tasks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """``number_rows`` for groups that are known to grow with the data.
 
+    The rows are sorted into even ranges and counted within each; the rows of earlier ranges are then added.
     The range bounds come from a sample, so the sorted rows are stored before anything relies on them.
     The source partition is the last sort key, which spreads even exact copies over several ranges.
     """
