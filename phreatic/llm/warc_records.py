@@ -14,7 +14,7 @@ _GZIP_MAGIC = b"\x1f\x8b"
 _SIZED_GZIP_HEADER = "<4s6x6sII"
 _SIZED_GZIP_BYTES = struct.calcsize(_SIZED_GZIP_HEADER)
 _SIZED_GZIP_MARKS = (_GZIP_MAGIC + b"\x08\x04", b"\x0c\x00sl\x08\x00")
-_MAX_HEADER_LINE = 1 << 20
+_RECORD_MARK = b"WARC/"
 _READ_BYTES = 1 << 12
 
 
@@ -83,15 +83,16 @@ def _dechunked(body: bytes) -> bytes:
 
 
 def _read_headers(source: BinaryIO) -> tuple[int, Headers] | None:
-    """Where the next record starts, and its headers; ``None`` at the end."""
-    while (line := source.readline(_MAX_HEADER_LINE)).isspace():
+    """Where the next record starts, and its headers, however long; ``None`` at the end."""
+    while (lead := source.readline(len(_RECORD_MARK))).isspace():
         pass
-    if not line:
+    if not lead:
         return None
-    if not line.startswith(b"WARC/"):
-        raise ValueError(f"expected a record but found {line[:20]!r}")
-    start, headers, name = source.tell() - len(line), {}, None
-    while (text := source.readline(_MAX_HEADER_LINE).decode(errors="replace")).strip():
+    if lead != _RECORD_MARK:
+        raise ValueError(f"expected a record but found {lead + source.read(15)!r}")
+    start, headers, name = source.tell() - len(lead), {}, None
+    source.readline()
+    while (text := source.readline().decode(errors="replace")).strip():
         if name and text[0] in " \t":
             headers[name] += f" {text.strip()}"
         else:

@@ -180,3 +180,13 @@ def test_the_job_reports_every_page_as_it_went_in(spark):
 
     found = jobs.warc_round_trip(spark, data_dir("sf0.01"))
     assert keyed(found, "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to") == expected
+
+
+@pytest.mark.parametrize("length", [1_048_559, 2_000_000])
+def test_a_header_of_any_length_comes_back_whole(spark, tmp_path, length):
+    urls = ["https://a.example/".ljust(length, "x"), "https://b.example/"]
+    folder = str(tmp_path / "archives")
+    archive_pages(frame(spark, PAGES, [(n, url, f"page {n}") for n, url in enumerate(urls)]), folder, CRAWL_TIME)
+
+    responses = read_warc(spark, folder, "record_type = 'response'")
+    assert keyed(responses, "target_uri", "payload") == {urls[0]: b"page 0", urls[1]: b"page 1"}
