@@ -1,30 +1,27 @@
 """Benchmark decontamination: one Aho-Corasick automaton finds every test passage in one pass over a text."""
 
-import math
-from collections import defaultdict
 from collections.abc import Sequence
+from itertools import chain, pairwise
 
-import ahocorasick
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from phreatic.llm.texts import annotate, code_points, unused_name
-from phreatic.operators.relational import lookup, union_all
+from phreatic.llm.automaton import Automaton
+from phreatic.llm.texts import WORD_BYTES, annotate, code_points, offsets_of, plain_words
 from phreatic.sources.files import materialize
 
 SPANS = "array<struct<start_word: long, end_word: long, start: long, end: long>>"
 FIELDS = f"n_words long, item_ids array<string>, spans {SPANS}"
 
-# Per byte: ASCII letters in lower case, digits and all beyond ASCII unchanged, and anything else a space.
-_NORMAL_BYTES = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256)).lower()
+_BETWEEN_TEXTS = b" "
 
 
 def find_contamination(
     documents: DataFrame,
     benchmark: DataFrame,
     window_words: int = 10,
-    automaton_chars: int = 1_000_000,
+    max_benchmark_chars: int = 50_000_000,
     text_col: str = "text",
     item_id_col: str = "item_id",
     item_text_cols: Sequence[str] = ("text",),
@@ -40,27 +37,22 @@ def find_contamination(
     words but is not listed. Items that share a window are all listed, repeated ones once. Repeated documents
     each get their result. An empty benchmark hits nothing, and an empty table stays empty.
 
-    One automaton takes about ``automaton_chars`` of benchmark text, which bounds what is collected and sent to
-    the tasks. A larger benchmark is split by hash and takes a pass per part, with the same result.
+    The whole benchmark becomes one automaton of about 20 bytes a character, which each Python worker receives
+    once. To keep that within memory, a benchmark beyond ``max_benchmark_chars`` is refused before it is collected.
     """
     passages = benchmark.select(
         F.col(item_id_col).cast("string").alias("item_id"),
         F.explode(F.array(*(F.col(name).cast("string") for name in item_text_cols))).alias("passage"),
     )
     passages = materialize(passages.where("passage <> ''").distinct())
-    parts = math.ceil((passages.agg(F.sum(F.length("passage"))).first()[0] or 1) / automaton_chars)
-
-    def scan(rows: DataFrame, part: int) -> DataFrame:
-        own = passages.where(F.pmod(F.xxhash64("item_id", "passage"), F.lit(parts)) == part)
-        return annotate(rows, text_col, FIELDS, _Scanner([tuple(row) for row in own.collect()], window_words).scan)
-
-    def hits_in(part: int) -> DataFrame:
-        hits = scan(documents.select(text_col), part).where(F.size("spans") > 0)
-        return materialize(hits.select(F.sha2(text_col, 256).alias("digest"), "item_ids", "spans").distinct())
-
-    scanned = scan(documents, 0)
-    if parts > 1:
-        scanned = _with_further_hits(scanned, union_all(map(hits_in, range(1, parts))), text_col)
+    size = passages.agg(F.sum(F.length("passage"))).first()[0] or 0
+    if size > max_benchmark_chars:
+        raise ValueError(f"The benchmark has {size} characters. Raise max_benchmark_chars if memory allows.")
+    rows = passages.collect()
+    automaton = Automaton.build((plain_words(row.passage) for row in rows), window_words)
+    shared = documents.sparkSession.sparkContext.broadcast((automaton, [row.item_id for row in rows]))
+
+    scanned = annotate(documents, text_col, FIELDS, lambda texts: _scan(texts, *shared.value))
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda hit, span: hit + span["end_word"] - span["start_word"])
     return scanned.withColumns({"n_hit": n_hit, "contaminated": F.size("spans") > 0})
 
@@ -71,88 +63,33 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, text_col: str
     return find_contamination(packed, benchmark, **options).where("NOT contaminated").select("row.*")
 
 
-def _with_further_hits(scanned: DataFrame, hits: DataFrame, text_col: str) -> DataFrame:
-    """Add to each row what the other parts of the benchmark have hit in a text with its ``digest``."""
-    digest, further = unused_name(scanned, "digest"), unused_name(scanned, "further")
-    lists = F.struct(*(F.flatten(F.collect_list(name)).alias(name) for name in ("item_ids", "spans")))
-    gathered = hits.groupBy(F.col("digest").alias(digest)).agg(lists.alias(further))
-
-    def both(name: str) -> Column:
-        return F.concat(name, F.coalesce(F.col(further)[name], F.array()))
-
-    return (
-        lookup(scanned.withColumn(digest, F.sha2(text_col, 256)), gathered, digest, "left")
-        .withColumns({"item_ids": F.sort_array(F.array_distinct(both("item_ids"))), "spans": _merged(both("spans"))})
-        .drop(digest, further)
-    )
-
-
-def _merged(spans: Column) -> Column:
-    """Spans in order, with those that touch or overlap joined."""
-
-    def add(done: Column, span: Column) -> Column:
-        last = F.try_element_at(done, F.lit(-1))
-        longer = last.withField("end_word", F.greatest(last["end_word"], span["end_word"]))
-        longer = longer.withField("end", F.greatest(last["end"], span["end"]))
-        extended = F.array_append(F.slice(done, 1, F.size(done) - 1), longer)
-        return F.when(span["start_word"] <= last["end_word"], extended).otherwise(F.array_append(done, span))
-
-    return F.aggregate(F.sort_array(spans), F.array().cast(SPANS), add)
-
-
-class _Scanner:
-    """Travels as the passages; each task builds the automaton, which is many times their size."""
-
-    def __init__(self, passages: list[tuple[str | None, str]], window_words: int):
-        self.passages = passages
-        self.window_words = window_words
-        self.automaton = None
-
-    def scan(self, texts: list[str]) -> list[tuple]:
-        """The columns of ``FIELDS``."""
-        if self.automaton is None:
-            self.automaton = self._build()
-        return list(zip(*map(self._scan_text, texts), strict=True))
-
-    def _build(self) -> ahocorasick.Automaton:
-        owners = defaultdict(set)
-        for item_id, passage in self.passages:
-            words = _words(passage)
-            width = min(self.window_words, len(words))
-            for first in range(len(words) - width + 1 if words else 0):
-                owners[_spaced(words[first : first + width]), width].add(item_id)
-        automaton = ahocorasick.Automaton()
-        for (window, width), item_ids in owners.items():
-            automaton.add_word(window, (width, frozenset(item_ids - {None})))
-        automaton.make_automaton()
-        return automaton
-
-    def _scan_text(self, text: str) -> tuple[int, list[str], list[tuple]]:
-        words = _words(text)
-        normal = _spaced(words)
-        owners, ranges = set(), []
-        end_word = counted = 0
-        for last, (width, item_ids) in self.automaton.iter(normal) if len(self.automaton) else ():
-            end_word += normal.count(" ", counted, last)
-            counted, start_word = last, end_word - width
-            while ranges and ranges[-1][1] >= start_word:
-                start_word = min(start_word, ranges.pop()[0])
-            ranges.append((start_word, end_word))
-            owners.add(item_ids)
-        return len(words), sorted(frozenset().union(*owners)), _located(text, ranges) if ranges else []
-
+def _scan(texts: list[str], automaton: Automaton, item_ids: list[str | None]) -> list[tuple]:
+    """The columns of ``FIELDS``. The texts run as one, with something between them that is no word."""
+    by_text = [[*plain_words(text), _BETWEEN_TEXTS] for text in texts]
+    starts = offsets_of(list(map(len, by_text)))
+    states = automaton.run(list(chain.from_iterable(by_text)))
+    hits = np.flatnonzero(automaton.longest[states])
 
-def _words(text: str) -> list[bytes]:
-    return text.encode().translate(_NORMAL_BYTES).split()
+    rows = []
+    for number, (first, end) in enumerate(pairwise(np.searchsorted(hits, starts).tolist())):
+        items, spans = set(), []
+        if first < end:
+            own = hits[first:end]
+            items = {item_ids[passage] for passage in automaton.passages_at(states[own])} - {None}
+            spans = _located(texts[number], _merged(own + 1 - starts[number], automaton.longest[states[own]]))
+        rows.append((len(by_text[number]) - 1, sorted(items), spans))
+    return list(zip(*rows, strict=True))
 
 
-def _spaced(words: list[bytes]) -> str:
-    """The words with one space around each, so that a match is always of whole words."""
-    return f" {b' '.join(words).decode('latin-1')} "
+def _merged(ends: np.ndarray, lengths: np.ndarray) -> list[tuple[int, int]]:
+    """The word ranges of windows with ascending ``ends``, with those that touch or overlap joined."""
+    reach = np.minimum.accumulate((ends - lengths)[::-1])[::-1]
+    apart = reach[1:] > ends[:-1]
+    return list(zip(reach[np.append(True, apart)].tolist(), ends[np.append(apart, True)].tolist(), strict=True))
 
 
 def _located(text: str, ranges: list[tuple[int, int]]) -> list[tuple]:
     """Word ranges with their offsets in the original text."""
-    in_word = np.frombuffer(_NORMAL_BYTES, np.uint8).take(code_points(text), mode="clip") != 0x20
+    in_word = np.frombuffer(WORD_BYTES, np.uint8).take(code_points(text), mode="clip") != 0x20
     starts, ends = np.flatnonzero(np.diff(in_word, prepend=False, append=False)).reshape(-1, 2).T
     return [(start_word, end_word, starts[start_word], ends[end_word - 1]) for start_word, end_word in ranges]

@@ -8,7 +8,7 @@ import pytest
 
 from phreatic.llm import jobs
 from phreatic.llm.decontamination import drop_contaminated, find_contamination
-from tests.llm.support import TEXTS, documents, frame, sample_table, with_clashes
+from tests.llm.support import TEXTS, documents, frame, prose, sample_table, with_clashes
 from tests.support import data_dir, keyed, physical_plan, records
 
 ITEMS = "item_id long, text string"
@@ -38,8 +38,8 @@ def brute_force(items: list[tuple], width: int) -> Callable[[str | None], tuple]
     return judge
 
 
-@pytest.mark.parametrize("automaton_chars", [1_000_000, 150])
-def test_matches_brute_force_with_one_automaton_or_several(spark, automaton_chars):
+@pytest.mark.parametrize("width", [1, 4, 10])
+def test_matches_brute_force(spark, width):
     random = Random(1)
 
     def text(words: int) -> str:
@@ -50,12 +50,27 @@ def test_matches_brute_force_with_one_automaton_or_several(spark, automaton_char
     items = [(number, text(random.randint(2, 12))) for number in range(20)]
     items += [items[0], (30, items[1][1]), (31, None), (32, "?!"), (None, "only here"), (3, "second passage")]
     texts = [*(text(random.randint(0, 60)) for _ in range(200)), None, "", "Only here.", "second  passage", text(3000)]
-    judge = brute_force(items, 4)
+    judge = brute_force(items, width)
 
-    found = find_contamination(documents(spark, texts), frame(spark, ITEMS, items), 4, automaton_chars)
+    found = find_contamination(documents(spark, texts), frame(spark, ITEMS, items), width)
     assert keyed(found, "doc_id", "n_words", "n_hit", "item_ids") == dict(enumerate(map(judge, texts)))
 
 
+def test_a_benchmark_of_millions_of_characters_takes_one_scan(spark):
+    random = Random(2)
+    items = [(number, prose(random, 120)) for number in range(4000)]
+    texts = [f"{prose(random, 50)} {random.choice(items)[1][: 4 * number]}" for number in range(100)]
+    benchmark = frame(spark, ITEMS, items)
+    found = find_contamination(documents(spark, texts), benchmark)
+
+    assert sum(len(passage) for _, passage in items) > 3_000_000
+    assert "Join" not in physical_plan(found) and physical_plan(found).count("ArrowEvalPython") == 1
+    expected = dict(enumerate(map(brute_force(items, 10), texts)))
+    assert keyed(found, "doc_id", "n_words", "n_hit", "item_ids") == expected
+    with pytest.raises(ValueError, match="max_benchmark_chars"):
+        find_contamination(documents(spark, texts), benchmark, max_benchmark_chars=1000)
+
+
 def test_spans_point_into_the_original_text(spark):
     benchmark = frame(spark, "item_id string, question string, answer string", [("q", "What is é+1?", "It is two")])
     text = "😀 " + "filler " * 300_000 + "-- WHAT  is\né + 1 ... so: it is TWO!"
