@@ -5,13 +5,15 @@ to ``MAX_ORDER`` symbols, and gives the hash of the context by a shift and that
 """
 
 import unicodedata
+from collections import defaultdict
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from phreatic.llm.shipping import ShippedTable, ship
 from phreatic.llm.texts import map_characters, offsets_of
 from phreatic.operators.relational import lookup, union_all
 from phreatic.sources.files import materialize
@@ -100,18 +102,16 @@ class CharacterModel:
 
 
 @dataclass(frozen=True)
-class ModelPart:
-    """Any part of one language's ``surprise_terms``. What all its parts give adds up to the model's surprise."""
+class MappedModel:
+    """One language's ``surprise_terms`` in a shipped table: where those of each ``length`` and ``of_context`` lie."""
 
-    terms: dict[tuple[int, bool], HashArray]
+    table: ShippedTable
+    rows: dict[tuple[int, bool], slice]
 
-    @classmethod
-    def from_terms(cls, table: pa.Table) -> "ModelPart":
-        table = table.take(np.argsort(table["hash"].to_numpy().view(np.uint64)))
-        hashes, bits = table["hash"].to_numpy().view(np.uint64), table["bits"].to_numpy()
-        lengths, of_context = table["length"].to_numpy(), table["of_context"].to_numpy()
-        kinds = {(n, of): (lengths == n) & (of_context == of) for n in range(MAX_ORDER + 1) for of in (False, True)}
-        return cls({kind: HashArray(hashes[own], bits[own]) for kind, own in kinds.items() if own.any()})
+    @cached_property
+    def terms(self) -> dict[tuple[int, bool], HashArray]:
+        hashes, bits = self.table.mapped("hash", np.uint64), self.table.mapped("bits", np.float64)
+        return {kind: HashArray(hashes[own], bits[own]) for kind, own in self.rows.items()}
 
     def surprises(self, hashes: np.ndarray) -> np.ndarray:
         total = np.zeros(len(hashes))
@@ -121,12 +121,24 @@ class ModelPart:
         return total
 
 
+def mapped_models(counts: DataFrame, order: int) -> dict[str, MappedModel]:
+    """Models of any size, in alphabetical order: estimated and sorted in Spark, and shipped as files."""
+    kind = ["lang", "length", "of_context"]
+    terms = materialize(surprise_terms(counts, order))
+    table = ship(terms.orderBy(*kind, F.col("hash") < 0, "hash").select("hash", "bits"))
+    rows, start = defaultdict(dict), 0
+    for language, length, of_context, size in terms.groupBy(kind).count().orderBy(kind).collect():
+        rows[language][length, of_context] = slice(start, start + size)
+        start += size
+    return {language: MappedModel(table, own) for language, own in rows.items()}
+
+
 def surprise_terms(counts: DataFrame, order: int) -> DataFrame:
     """The ``CharacterModel`` of each ``lang`` from its ``n`` per ``gram``, estimated in Spark, as terms of a sum.
 
     An order multiplies the probability below it by what its context leaves, and by a gain if it has seen the
     n-gram. So a symbol's surprise is the sum of the ``bits`` of each ``length`` whose ``hash`` is that of its
-    n-gram or, with ``of_context``, of its context. Unlike the recursion, a sum can be taken in any parts.
+    n-gram or, with ``of_context``, of its context.
     """
 
     def suffix(length: int) -> Column:

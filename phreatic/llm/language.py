@@ -10,17 +10,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from phreatic.llm.kneser_ney import MAX_ORDER, SYMBOL_BITS, CharacterModel, ModelPart, gram_hashes, surprise_terms
-from phreatic.llm.texts import annotate, offsets_of, text_chunks, unused_name, utf8
-from phreatic.operators.ordering import with_row_numbers
-from phreatic.operators.relational import lookup, union_all
+from phreatic.llm.kneser_ney import MAX_ORDER, SYMBOL_BITS, CharacterModel, MappedModel, gram_hashes, mapped_models
+from phreatic.llm.texts import annotate, offsets_of, text_chunks, utf8
 from phreatic.sources.files import materialize
 
+Models = Mapping[str, CharacterModel | MappedModel]
 Limits = Mapping[str, tuple[float, float]]
-"""For each language, its usual cross-entropy and the margin above it; or a fixed bound and no margin."""
+"""For each language, its usual cross-entropy and the margin above it."""
 
 UNDETERMINED = "und"
 FIELDS = "lang_pred string, score double, rejected boolean, cross_entropy double, n_symbols long"
@@ -28,20 +25,21 @@ FIELDS = "lang_pred string, score double, rejected boolean, cross_entropy double
 CALIBRATION_FOLDS = 10
 """One in so many training texts is kept out of the models that the rejection limits are measured with."""
 
-MIN_CALIBRATION_TEXTS = 10
-"""A language with fewer such texts is cross-validated over all of its texts."""
-
 SHORT_TEXT = 2000
 """The number of symbols at which chance moves a text's cross-entropy as much as its subject does."""
 
+# What calibration believes before it has measured a text, and for how many texts that belief counts.
+NOVEL_BITS, MEAN_PRIOR_TEXTS = SYMBOL_BITS / 2, 1
+SPREAD_BITS, SPREAD_PRIOR_TEXTS = 0.05, 4
+
 _PENDING_COUNTS = 1 << 20
 
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """A model per language, small enough together to travel with every task."""
+    """A model and a rejection limit per language."""
 
-    models: dict[str, CharacterModel]
+    models: Models
     order: int
     limits: Limits = field(default_factory=dict)
 
@@ -50,53 +48,6 @@ class LanguageIdentifier:
         rows = map(partial(_decide, list(self.models), self.limits), *_cross_entropies(self.models, self.order, texts))
         return list(zip(*rows, strict=True))
 
-    def apply(self, documents: DataFrame, text_col: str) -> DataFrame:
-        return annotate(documents, text_col, FIELDS, self.identify)
-
-
-@dataclass(frozen=True)
-class StoredIdentifier:
-    """Models of any size, as a table of numbered ``surprise_terms``. A pass over the texts takes ``part_size``."""
-
-    terms: DataFrame
-    order: int
-    part_size: int
-    limits: Limits = field(default_factory=dict)
-
-    def apply(self, documents: DataFrame, text_col: str) -> DataFrame:
-        digest, found = unused_name(documents, "digest"), unused_name(documents, "found")
-        keyed = documents.withColumn(digest, F.sha2(F.coalesce(utf8(text_col), F.lit(b"")), 256))
-        texts = keyed.select(F.col(digest).alias("digest"), F.col(text_col).alias("text"))
-        sums = (
-            union_all(self._bits_by_part(texts, first) for first in range(0, self.terms.count(), self.part_size))
-            .groupBy("digest", "n_symbols", "lang")
-            .agg(F.round(F.sum("bits"), 9).alias("bits"))
-            .groupBy("digest", "n_symbols")
-            .agg(F.sort_array(F.collect_list(F.struct("lang", "bits"))).alias("sums"))
-            .select("digest", "sums.lang", "sums.bits", "n_symbols")
-        )
-        schema = StructType.fromDDL(f"digest string, {FIELDS}")
-        decided = sums.mapInArrow(partial(_decide_all, limits=self.limits, schema=to_arrow_schema(schema)), schema)
-        results = materialize(decided.select(F.col("digest").alias(digest), F.struct(*schema.names[1:]).alias(found)))
-        columns = {name: F.col(found)[name] for name in schema.names[1:]}
-        return lookup(keyed, results, digest).withColumns(columns).drop(digest, found)
-
-    def _bits_by_part(self, texts: DataFrame, first: int) -> DataFrame:
-        """What the terms from ``first`` on add to each distinct text's cross-entropy in their few languages."""
-        terms = self.terms.where(F.col("row_no").between(first, first + self.part_size - 1)).toArrow()
-        parts = {language: ModelPart.from_terms(own) for language, own in _by_language(terms)}
-        order = self.order
-
-        def measure(chunk: list[str]) -> list[list]:
-            return [column.tolist() for column in _cross_entropies(parts, order, chunk)]
-
-        measured = annotate(texts, "text", "bits array<double>, n_symbols long", measure)
-        per_language = F.explode(F.map_from_arrays(F.lit(list(parts)), "bits")).alias("lang", "bits")
-        return materialize(measured.select("digest", "n_symbols", per_language).dropDuplicates(["digest", "lang"]))
-
-
-Identifier = LanguageIdentifier | StoredIdentifier
-
 
 def train_language_identifier(
     documents: DataFrame,
@@ -105,45 +56,35 @@ def train_language_identifier(
     false_rejections: float = 0.01,
     text_col: str = "text",
     lang_col: str = "lang",
-) -> Identifier:
+) -> LanguageIdentifier:
     """Learn a Kneser-Ney model per language from all rows that have one. Repeated rows count again.
 
     Spark counts the n-grams of the whole input, and the models keep every one. Up to ``task_ngrams`` are collected
-    and sent to the tasks. Larger models are estimated in Spark and stay in a table; they are applied in parts of
-    that size, with the same result. Rejection is calibrated by Cantelli's inequality: whatever their
-    distribution, at most ``false_rejections`` of a language's own texts lie above its limit.
-
-    Every learned language gets a finite limit. A rare one is cross-validated, and if even that measures too few
-    texts to show their spread, it rejects what is nearer to blind guessing than to its own texts.
+    and sent to the tasks. Larger models are estimated in Spark and mapped into the executors' memory, with the same
+    result and the same single pass. Rejection is calibrated by Cantelli's inequality: whatever their distribution,
+    at most ``false_rejections`` of a language's own texts lie above its limit, as far as its mean and spread are
+    known. One formula estimates those from any number of texts; see ``_limits``.
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"The order must be from 1 to {MAX_ORDER}.")
     labelled = documents.where(F.col(lang_col).isNotNull()).select(
         F.col(lang_col).cast("string").alias("lang"),
-        F.pmod(F.xxhash64(text_col), F.lit(CALIBRATION_FOLDS)).alias("fold"),
+        F.least(F.pmod(F.xxhash64(text_col), F.lit(CALIBRATION_FOLDS)), F.lit(1)).alias("fold"),
         F.col(text_col).alias("text"),
     )
     counts = materialize(
-        _grams_by_fold(labelled.withColumn("fold", F.least("fold", F.lit(1))), order)
+        _grams_by_fold(labelled, order)
         .groupBy("lang", "gram")
-        .agg(F.sum("n").alias("n"), F.sum(F.when(F.col("fold") == 0, 0).otherwise(F.col("n"))).alias("n_fitting"))
+        .agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("fold")).alias("n_fitting"))
     )
-    if counts.count() <= task_ngrams:
-        table = counts.toArrow()
-        blind, whole = (LanguageIdentifier(_models(table, name, order), order) for name in ("n_fitting", "n"))
-    else:
-        blind, whole = (_stored_models(counts, name, order, task_ngrams) for name in ("n_fitting", "n"))
-    languages = [row.lang for row in counts.select("lang").distinct().collect()]
+    fits_tasks = counts.count() <= task_ngrams
+    estimate = partial(_collected_models, counts.toArrow()) if fits_tasks else partial(_mapped_models, counts)
+    blind, whole = (LanguageIdentifier(estimate(name, order), order) for name in ("n_fitting", "n"))
     moments = _moments(identify_languages(labelled.where("fold = 0"), blind))
-    if rare := [language for language in languages if moments[language][0] < MIN_CALIBRATION_TEXTS]:
-        is_rare = F.col("lang").isin(rare)
-        rivals = _estimate(counts.where(~is_rare), order, task_ngrams)
-        folds = list(_cross_validate(labelled.where(is_rare), rivals, task_ngrams))
-        moments |= {language: sum(fold[language] for fold in folds) for language in rare}
-    return replace(whole, limits={language: _limit(moments[language], false_rejections) for language in languages})
+    return replace(whole, limits=_limits(_expected_bits(counts), moments, false_rejections))
 
 
-def identify_languages(documents: DataFrame, identifier: Identifier, text_col: str = "text") -> DataFrame:
+def identify_languages(documents: DataFrame, identifier: LanguageIdentifier, text_col: str = "text") -> DataFrame:
     """Add ``lang_pred``, its ``score`` from 0 to 1, ``rejected``, ``cross_entropy`` and ``n_symbols`` to each row.
 
     The whole text is scored. A rejected text still names its nearest language; a tie goes to the first in
@@ -151,12 +92,10 @@ def identify_languages(documents: DataFrame, identifier: Identifier, text_col: s
     language was learned, the other texts are ``und`` too, but not rejected. Repeated rows each get their
     result, an empty table stays empty, and columns with the new names are replaced.
     """
-    return identifier.apply(documents, text_col)
+    return annotate(documents, text_col, FIELDS, identifier.identify)
 
 
-def _cross_entropies(
-    models: Mapping[str, CharacterModel | ModelPart], order: int, texts: list[str]
-) -> tuple[np.ndarray, np.ndarray]:
+def _cross_entropies(models: Models, order: int, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Bits per symbol as ``[texts, languages]``, and each text's number of symbols: none if it has no letter."""
     hashes, lengths = gram_hashes(texts, order)
     encoded = pa.array(hashes).dictionary_encode()
@@ -177,21 +116,11 @@ def _decide(languages: Sequence[str], limits: Limits, bits: np.ndarray, length:
     usual, margin = limits.get(language, (math.inf, 0.0))  # Limits are missing only while they are measured.
     limit = usual + margin * math.sqrt(1 + SHORT_TEXT / length)
     # "None of these" competes as a language at the limit. Symbols are not independent, hence the root.
-    # A fixed bound says nothing about the texts within it, so there it does not compete.
-    rivals = np.append(bits, limit) if margin or lowest > limit else bits
+    rivals = np.append(bits, limit)
     odds = np.exp2((rivals.min() - rivals) * math.sqrt(length))
     return language, odds[bits.argmin()] / odds.sum(), bool(lowest > limit), lowest, length
 
 
-def _decide_all(batches: Iterator[pa.RecordBatch], limits: Limits, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = [
-            (row["digest"], *_decide(row["lang"], limits, np.array(row["bits"]), row["n_symbols"]))
-            for row in batch.to_pylist()
-        ]
-        yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(list(schema))))
-
-
 def _grams_by_fold(labelled: DataFrame, order: int) -> DataFrame:
     texts = labelled.select("lang", "fold", utf8("text").alias("text"))
     return texts.mapInArrow(partial(_count_grams, order=order), "lang string, fold long, gram long, n long")
@@ -230,59 +159,57 @@ def _by_language(table: pa.Table) -> Iterator[tuple[str, pa.Table]]:
         yield language, table.filter(languages.indices.to_numpy() == number)
 
 
-def _models(counts: pa.Table, count_col: str, order: int) -> dict[str, CharacterModel]:
+def _collected_models(counts: pa.Table, count_col: str, order: int) -> Models:
     return {
         language: CharacterModel.from_counts(own["gram"].to_numpy().view(np.uint64), own[count_col].to_numpy(), order)
         for language, own in _by_language(counts.filter(counts[count_col].to_numpy() > 0))
     }
 
 
-def _stored_models(counts: DataFrame, count_col: str, order: int, part_size: int) -> Identifier:
-    seen = counts.select("lang", "gram", F.col(count_col).alias("n")).where("n > 0")
-    if seen.isEmpty():
-        return LanguageIdentifier({}, order)
-    terms = with_row_numbers(surprise_terms(seen, order), "lang", "length", "of_context", "hash")
-    return StoredIdentifier(materialize(terms), order, part_size)
-
-
-def _estimate(counts: DataFrame, order: int, task_ngrams: int) -> Identifier:
-    if counts.count() <= task_ngrams:
-        return LanguageIdentifier(_models(counts.toArrow(), "n", order), order)
-    return _stored_models(counts, "n", order, task_ngrams)
+def _mapped_models(counts: DataFrame, count_col: str, order: int) -> Models:
+    return mapped_models(counts.select("lang", "gram", F.col(count_col).alias("n")).where("n > 0"), order)
 
 
-def _cross_validate(labelled: DataFrame, rivals: Identifier, task_ngrams: int) -> Iterator[dict[str, np.ndarray]]:
-    """The ``_moments`` of each fold under the models of the other folds.
+def _expected_bits(counts: DataFrame) -> dict[str, float]:
+    """Per language, the cross-entropy that its counts alone suggest for a new text.
 
-    A text that one of the ``rivals`` fits better is not measured, so a wrong label cannot widen a limit.
+    That is their own entropy, and ``NOVEL_BITS`` more for each n-gram that they lack. By Good and Turing, those
+    are as common as the n-grams that were seen once.
     """
-    judged = identify_languages(labelled, rivals)
-    texts = materialize(judged.select(*labelled.columns, F.col("cross_entropy").alias("rival")))
-    counts = materialize(_grams_by_fold(texts, rivals.order))
-    for (fold,) in sorted(counts.select("fold").distinct().collect()):
-        others = counts.where(F.col("fold") != fold).groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-        unseen = identify_languages(texts.where(F.col("fold") == fold), _estimate(others, rivals.order, task_ngrams))
-        yield _moments(unseen.where("rival IS NULL OR cross_entropy <= rival"))
+    contexts = counts.groupBy("lang", F.shiftrightunsigned("gram", SYMBOL_BITS)).agg(
+        F.expr("sum(n) AS total"), F.expr("sum(n * log2(n)) AS saved"), F.expr("count_if(n = 1) AS once")
+    )
+    bits = F.expr(f"sum(total * log2(total) - saved + {NOVEL_BITS}D * once) / sum(total)")
+    return dict(contexts.groupBy("lang").agg(bits).collect())
 
 
-def _moments(unseen: DataFrame) -> dict[str, np.ndarray]:
-    """Per language, over its rightly placed texts: their number, weight, and weighted bits and squared bits."""
+def _moments(unseen: DataFrame) -> dict[str, tuple[int, float, float, float]]:
+    """Per language, over its rightly placed texts: degrees of freedom, weight, weighted bits and scatter."""
     weight, bits = 1 / (1 + SHORT_TEXT / F.col("n_symbols")), F.col("cross_entropy")
+    scatter = F.sum(weight * bits * bits) - F.sum(weight * bits) ** 2 / F.sum(weight)
     moments = (
         unseen.where("lang_pred = lang AND n_symbols > 0")
         .select("lang", "cross_entropy", "n_symbols")
         .distinct()
         .groupBy("lang")
-        .agg(F.count("*"), F.sum(weight), F.sum(weight * bits), F.sum(weight * bits * bits))
+        .agg(F.count("*") - 1, F.sum(weight), F.sum(weight * bits), scatter)
     )
-    return defaultdict(partial(np.zeros, 4), {language: np.array(sums) for language, *sums in moments.collect()})
+    return {row.lang: row[1:] for row in moments.collect()}
+
+
+def _limits(expected: Mapping[str, float], moments: Mapping[str, tuple], false_rejections: float) -> Limits:
+    """Shrink each language's measured mean toward its ``expected`` one, and its variance toward that of all.
+
+    The means are not pooled, since a language written in thousands of signs has several times that of an alphabet.
+    """
 
+    def shrunk(prior: float, prior_texts: int, total: float, texts: float) -> float:
+        return (prior * prior_texts + total) / (prior_texts + texts)
 
-def _limit(moments: np.ndarray, false_rejections: float) -> tuple[float, float]:
-    """One entry of ``Limits``. Blind guessing costs ``SYMBOL_BITS``; an unmeasured language is taken to save half."""
-    texts, weights, total, squares = moments.tolist()
-    usual = total / weights if texts else SYMBOL_BITS / 2
-    if texts < MIN_CALIBRATION_TEXTS:
-        return round((usual + SYMBOL_BITS) / 2, 9), 0.0
-    variance = max(squares - total**2 / weights, 0.0) / (texts - 1)
-    return round(usual, 9), round(math.sqrt(1 / false_rejections - 1) * math.sqrt(variance), 9)
+    all_freedom, _, _, all_scatter = np.sum([np.zeros(4), *moments.values()], axis=0)
+    pooled, limits = shrunk(SPREAD_BITS**2, SPREAD_PRIOR_TEXTS, all_scatter, all_freedom), {}
+    for language, prior in expected.items():
+        freedom, weight, bits, scatter = moments.get(language, (0, 0, 0, 0))
+        margin = math.sqrt((1 / false_rejections - 1) * shrunk(pooled, SPREAD_PRIOR_TEXTS, scatter, freedom))
+        limits[language] = round(shrunk(prior, MEAN_PRIOR_TEXTS, bits, weight), 9), round(margin, 9)
+    return limits

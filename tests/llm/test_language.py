@@ -1,3 +1,4 @@
+import re
 import zlib
 from collections import Counter
 from random import Random
@@ -6,10 +7,10 @@ import numpy as np
 import pytest
 
 from phreatic.llm import jobs
-from phreatic.llm.kneser_ney import CharacterModel, gram_hashes
-from phreatic.llm.language import StoredIdentifier, identify_languages, train_language_identifier
+from phreatic.llm.kneser_ney import CharacterModel, MappedModel, gram_hashes
+from phreatic.llm.language import identify_languages, train_language_identifier
 from tests.llm.support import documents, frame, prose, sample_table, with_clashes
-from tests.support import data_dir, keyed, records
+from tests.support import data_dir, keyed, physical_plan, records
 
 LABELLED = "text string, lang string"
 # The syllables of three invented languages, and of a fourth that is never learned.
@@ -81,7 +82,33 @@ def test_a_rare_language_rejects_an_unseen_script_and_keeps_its_own_texts(spark,
     _, scores, rejected, *_ = identifier.identify([prose(random, words, unseen) for words in range(5, 200, 4)])
     assert all(rejected) and max(scores) < 0.5
     assert set(identifier.limits) == set(identifier.models) and np.isfinite(list(identifier.limits.values())).all()
-    assert (identifier.limits["ee"][1] > 0) == (few > 10)
+    assert identifier.limits["ee"][1] > 0
+
+
+@pytest.mark.parametrize("few", [4, 9, 10, 40])
+def test_an_unlearned_language_with_the_same_letters_is_rejected_however_few_the_texts(spark, few):
+    random = Random(few)
+    own, other = SYLLABLES["aa"], "ak ol im en ur as et"
+    rows = [(prose(random, 100, own), "aa") for _ in range(few)]
+    identifier = train_language_identifier(frame(spark, LABELLED, rows))
+
+    for syllables in (own, other):
+        _, scores, rejected, *_ = identifier.identify([prose(random, 60, syllables) for _ in range(100)])
+        assert set(rejected) == {score < 0.5 for score in scores} == {syllables == other}
+
+
+def test_predictions_are_those_of_plain_models(spark):
+    def grams(text: str) -> list[str]:
+        spaced = "  " + " ".join(re.findall(r"[^\W\d_]+", text.lower())) + " "
+        return [spaced[at : at + 3] for at in range(len(spaced) - 2)]
+
+    rows, texts = corpus(7, 2), [text[:40] for text, _ in corpus(8, 2)]
+    seen = {lang: Counter(gram for text, own in rows if own == lang for gram in grams(text)) for lang in SYLLABLES}
+    identifier = train_language_identifier(frame(spark, LABELLED, rows), order=3)
+
+    for row in records(identify_languages(documents(spark, texts), identifier)):
+        bits = {lang: -np.log2([plain_probability(seen[lang], g) for g in grams(row["text"])]).mean() for lang in seen}
+        assert (row["lang_pred"], row["cross_entropy"]) == (min(bits, key=bits.get), pytest.approx(min(bits.values())))
 
 
 def test_the_whole_text_decides_and_one_without_letters_is_undetermined(spark, identifier):
@@ -94,7 +121,7 @@ def test_the_whole_text_decides_and_one_without_letters_is_undetermined(spark, i
     assert found[3] == found[4] == ("bb", pytest.approx(1, abs=0.01), False)
 
 
-def test_models_too_large_for_a_task_give_the_same_results_in_parts(spark, training):
+def test_models_too_large_for_a_task_give_the_same_results_in_one_pass(spark, training):
     random = Random(5)
     # Hangul lies in the upper half of the symbols, so its hashes are negative in Spark.
     more = [(prose(random, 30, "하 흐 히 후 헤"), "ee") for _ in range(20)]
@@ -104,7 +131,9 @@ def test_models_too_large_for_a_task_give_the_same_results_in_parts(spark, train
     rows = with_clashes(documents(spark, texts), "digest", "bits", "lang", "score")
 
     expected, found = (records(identify_languages(rows, each), "doc_id") for each in (whole, stored))
-    assert isinstance(stored, StoredIdentifier) and stored.terms.count() > stored.part_size
+    assert {type(model) for model in stored.models.values()} == {MappedModel}
+    plan = physical_plan(identify_languages(rows, stored))
+    assert "Join" not in plan and plan.count("ArrowEvalPython") == 1
     assert found == [pytest.approx(row, abs=1e-4) for row in expected]
     assert list(found[0]) == list(expected[0])
     assert {row["rejected"] for row in found} == {True, False}
@@ -113,7 +142,7 @@ def test_models_too_large_for_a_task_give_the_same_results_in_parts(spark, train
 def test_ties_and_no_training_rows(spark):
     twins = frame(spark, LABELLED, [("same words", "yy"), ("same words", "xx")])
 
-    assert train_language_identifier(twins).identify(["words"])[:3] == [("xx",), (0.5,), (False,)]
+    assert train_language_identifier(twins).identify(["words"])[:3] == [("xx",), (pytest.approx(0.5),), (False,)]
     untrained = train_language_identifier(twins.limit(0))
     found = keyed(identify_languages(twins, untrained), "lang", "lang_pred", "rejected")
     assert found == dict.fromkeys(["xx", "yy"], ("und", False))
