@@ -1,12 +1,13 @@
 """Exact top-k inner-product search over a bit-sliced index.
 
-The index is a table with one row per block of vectors. Queries are packed into blocks too, and each pair
-of an index block and a query block is one unit of work. Neither side is broadcast or collected.
+The index is a table with one row per block of vectors, and is searched where it lies. The queries go to the
+executors as files, and each task runs them past its own blocks, a bounded number at a time.
 """
 
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -14,11 +15,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from phreatic.llm import bit_slices
+from phreatic.llm.shipping import ShippedTable, ship
 from phreatic.sources.files import materialize
 
 INDEX_SCHEMA = "block long, ids array<long>, floors array<long>, slices binary"
 
 _QUERIES_AT_ONCE = 128
+_HELD_BYTES = 128 << 20
 _BLOCKS_PER_MERGE = 4096
 
 
@@ -34,9 +37,16 @@ def build_index(
     A block holds its ``ids`` in order, each attribute's lowest value as ``floors``, and the bit ``slices``
     of what lies above those. A row with a null id or vector, or a null or non-finite component, takes no
     part. An id counts once, with the lowest of its vectors. Shorter vectors, empty ones too, count as filled
-    up with zeros. An empty table gives an empty index, and other columns are ignored.
+    up with zeros. A component that quantises beyond 64 bits is an error. An empty table gives an empty index, and
+    other columns are ignored.
     """
-    blocks, _ = _blocks(vectors, scale, block_rows, id_col, vector_col)
+    usable = _quantised(vectors, scale, id_col, vector_col)
+    blocks = (
+        _one_per_id(usable)
+        .groupBy(F.pmod(F.xxhash64("id"), F.lit(max(math.ceil(usable.count() / block_rows), 1))).alias("block"))
+        .agg(F.sort_array(F.collect_list(F.struct("id", "vector"))).alias("rows"))
+        .select("block", F.col("rows.id").alias("ids"), F.col("rows.vector").alias("vectors"))
+    )
     return blocks.mapInArrow(_slice_blocks, INDEX_SCHEMA)
 
 
@@ -46,7 +56,7 @@ def top_k(
     k: int = 10,
     exclude_own: bool = True,
     scale: int = 1024,
-    block_rows: int = 256,
+    block_rows: int = _QUERIES_AT_ONCE,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
 ) -> DataFrame:
@@ -55,46 +65,36 @@ def top_k(
     Ties go to the smaller id, and a query gets all candidates if there are fewer than ``k``. With
     ``exclude_own`` the indexed row with the query's id is no candidate. Queries are read as ``build_index``
     reads vectors, and with none on either side there are no rows. A score beyond 64 bits is an error, never a
-    wrong result.
+    wrong result. A task takes ``block_rows`` queries at a time, and hands on only its own ``k`` best for each.
     """
     index = materialize(index)
-    last_block = index.agg(F.coalesce(F.max("block"), F.lit(0))).first()[0]
-    asked, query_blocks = _blocks(queries, scale, block_rows, id_col, vector_col)
-    asked = asked.select(
-        F.col("block").alias("query_block"), F.col("ids").alias("query_ids"), "vectors", _each(last_block + 1, "block")
-    )
-    units = index.select("*", _each(query_blocks, "query_block")).join(asked.hint("merge"), ["block", "query_block"])
-    found = units.mapInArrow(
-        partial(_search_units, k=k, exclude_own=exclude_own), "block long, query_id long, id long, score long"
-    )
-    if last_block >= _BLOCKS_PER_MERGE:
+    asked = ship(_one_per_id(_quantised(queries, scale, id_col, vector_col)))
+    search = partial(_search_task, queries=asked, block_rows=block_rows, k=k, exclude_own=exclude_own)
+    found = index.mapInArrow(search, "query_id long, id long, score long, block long")
+    if index.count() > _BLOCKS_PER_MERGE:
         found = _best(found, k, F.floor(F.col("block") / _BLOCKS_PER_MERGE))
     return _best(found, k).select("query_id", "rank", F.col("id").alias(id_col), "score")
 
 
-def _each(count: int, name: str) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long"))).alias(name)
-
-
 def _best(found: DataFrame, k: int, *within: Column) -> DataFrame:
     ranking = Window.partitionBy("query_id", *within).orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(ranking)).where(F.col("rank") <= k)
 
 
-def _blocks(vectors: DataFrame, scale: int, block_rows: int, id_col: str, vector_col: str) -> tuple[DataFrame, int]:
-    """The usable rows as blocks of ascending ``ids`` and quantised ``vectors``, and the number of blocks."""
-    usable = vectors.select(
-        F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector")
-    ).where(F.col("id").isNotNull() & F.forall("vector", lambda x: F.abs(x) < math.inf))
-    count = max(math.ceil(usable.count() / block_rows), 1)
-    blocks = (
-        usable.groupBy("id")
-        .agg(F.min(F.transform("vector", lambda x: F.floor(x * scale))).alias("vector"))
-        .groupBy(F.pmod(F.xxhash64("id"), F.lit(count)).alias("block"))
-        .agg(F.sort_array(F.collect_list(F.struct("id", "vector"))).alias("rows"))
-        .select("block", F.col("rows.id").alias("ids"), F.col("rows.vector").alias("vectors"))
-    )
-    return blocks, count
+def _quantised(vectors: DataFrame, scale: int, id_col: str, vector_col: str) -> DataFrame:
+    """The ``id`` and whole-number ``vector`` of each usable row."""
+
+    def whole(x: Column) -> Column:
+        too_large = F.raise_error(F.format_string("The component %s is too large to quantise.", x))
+        return F.when(F.abs(x * scale) < 2.0**63, F.floor(x * scale)).otherwise(too_large)
+
+    typed = vectors.select(F.col(id_col).cast("long"), F.col(vector_col).cast("array<double>")).toDF("id", "vector")
+    usable = typed.where(F.col("id").isNotNull() & F.forall("vector", lambda x: F.abs(x) < math.inf))
+    return usable.withColumn("vector", F.transform("vector", whole))
+
+
+def _one_per_id(vectors: DataFrame) -> DataFrame:
+    return vectors.groupBy("id").agg(F.min("vector").alias("vector"))
 
 
 def _matrix(vectors: pa.ListArray, columns: int | None = None) -> np.ndarray:
@@ -115,30 +115,39 @@ def _slice_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield named.append_column("floors", [floors]).append_column("slices", [slices.tobytes()])
 
 
-def _search_units(batches: Iterator[pa.RecordBatch], k: int, exclude_own: bool) -> Iterator[pa.RecordBatch]:
+def _search_task(
+    batches: Iterator[pa.RecordBatch], queries: ShippedTable, block_rows: int, k: int, exclude_own: bool
+) -> Iterator[pa.RecordBatch]:
+    for blocks in _held_blocks(batches):
+        for asked in queries.batches(block_rows):
+            matches = chain.from_iterable(_search_block(block, asked, k, exclude_own) for block in blocks)
+            found = np.array(list(matches), np.int64).reshape(-1, 3)
+            found = found[np.lexsort([found[:, 1], ~found[:, 2], found[:, 0]])]
+            best = found[np.arange(len(found)) - np.searchsorted(found[:, 0], found[:, 0]) < k]
+            block = pa.repeat(blocks[0]["block"], len(best))
+            yield pa.record_batch([*best.T, block], ["query_id", "id", "score", "block"])
+
+
+def _held_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.StructScalar]]:
+    """The task's index blocks, as many at a time as take about ``_HELD_BYTES``."""
+    held, size = [], 0
     for batch in batches:
-        for row in range(batch.num_rows):
-            ids, floors, query_ids = (batch[name][row].values.to_numpy() for name in ("ids", "floors", "query_ids"))
-            shape = (len(floors), -1, math.ceil(len(ids) / 64))
-            slices = np.frombuffer(batch["slices"][row].as_py(), "<u8").reshape(shape)
-            weights = _matrix(batch["vectors"][row].values, len(floors))
-            for first in range(0, len(weights), _QUERIES_AT_ONCE):
-                some = slice(first, first + _QUERIES_AT_ONCE)
-                found = _search_block(ids, floors, slices, query_ids[some], weights[some], k, exclude_own)
-                rows = np.array([(batch["block"][row].as_py(), *match) for match in found], np.int64).reshape(-1, 4)
-                yield pa.record_batch(list(rows.T), ["block", "query_id", "id", "score"])
+        held.extend(batch.to_struct_array())
+        size += batch.nbytes
+        if size >= _HELD_BYTES:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
 
 
 def _search_block(
-    ids: np.ndarray,
-    floors: np.ndarray,
-    slices: np.ndarray,
-    query_ids: np.ndarray,
-    weights: np.ndarray,
-    k: int,
-    exclude_own: bool,
+    block: pa.StructScalar, asked: pa.RecordBatch, k: int, exclude_own: bool
 ) -> Iterator[tuple[int, int, int]]:
     """``(query id, id, score)`` for the ``k`` best rows of one block."""
+    ids, floors = (block[name].values.to_numpy() for name in ("ids", "floors"))
+    slices = np.frombuffer(block["slices"].as_py(), "<u8").reshape(len(floors), -1, math.ceil(len(ids) / 64))
+    query_ids, weights = asked["id"].to_numpy(), _matrix(asked["vector"], len(floors))
     sums = bit_slices.weighted_sums(slices, weights)
     candidates = bit_slices.bitmap((ids != query_ids[:, None]) | (not exclude_own))
     certain, tied = bit_slices.top_rows(sums, candidates, k)

@@ -71,10 +71,19 @@ def test_fewer_candidates_than_asked_for(spark):
     assert search.top_k(index, nothing).count() == search.top_k(search.build_index(nothing), vectors).count() == 0
 
 
+@pytest.mark.parametrize(("component", "error"), [(1e20, "too large to quantise"), (1e12, "OverflowError")])
+def test_a_component_or_score_beyond_64_bits_is_an_error(spark, component, error):
+    vectors = frame(spark, VECTORS, [(0, [1e12]), (1, [component])])
+    with pytest.raises(Exception, match=error):
+        search.top_k(search.build_index(vectors), vectors).collect()
+
+
 def test_the_job_matches_brute_force(spark):
     found = jobs.nearest_vectors(spark, data_dir("sf0.1"))
 
-    assert "Cartesian" not in physical_plan(found) and "Broadcast" not in physical_plan(found)
+    plan = physical_plan(found)
+    assert not any(step in plan for step in ("Cartesian", "Broadcast", "Join"))
+    assert "Exchange" not in plan[plan.index("MapInArrow") :]
     assert found.schema.simpleString() == "struct<query_id:bigint,rank:int,vec_id:bigint,score:bigint>"
     rows = [(row["vec_id"], row["embedding"]) for row in sample_table("embeddings", "sf0.1")]
     assert matches(found) == brute_force(rows, 100)
