@@ -1,5 +1,7 @@
 """Worksheet exports, as CSV or Parquet, read by their headers."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType, StructType, TimestampNTZType, TimestampType
@@ -7,6 +9,7 @@ from pyspark.sql.types import DataType, LongType, StructType, TimestampNTZType,
 from phreatic.operators.faults import Checked, split_faulty
 from phreatic.operators.ordering import with_row_numbers
 from phreatic.schemas.sheets import Sheet, SheetColumn
+from phreatic.sources.csv_files import read_csv
 from phreatic.sources.files import materialize, reader
 
 _ROW_NO = SheetColumn("row_no", "row_no")
@@ -22,7 +25,8 @@ def read_sheet(spark: SparkSession, path: str, sheet: Sheet, keep_cells: bool =
     that the export lacks takes its default; if it is required, the export is refused with a
     ``ValueError``. A row with a cell that does not fit its type is rejected with all its ``cells``, which
     ``keep_cells`` leaves on the other rows too. Without a ``row_no`` column, rows are numbered by file
-    name and then by their place in the file.
+    name and then by their place in the file. A large CSV file is read by many tasks, unless a cell in it
+    holds a line break.
     """
     export = _read_cells(spark, path)
     columns = (_ROW_NO, *sheet.columns)
@@ -55,25 +59,28 @@ def read_sheet(spark: SparkSession, path: str, sheet: Sheet, keep_cells: bool =
 
 def sheet_headers(spark: SparkSession, path: str) -> list[str]:
     """The headers of an export, as its owner wrote them."""
-    return [name for name in _read_export(spark, path).columns if name != _RAGGED]
+    return _whole_files(spark, path).columns
 
 
 def _read_cells(spark: SparkSession, path: str) -> DataFrame:
-    export = _read_export(spark, path)
-    if _ROW_NO.name in export.columns:
-        return export
-    place = ["_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()]
-    return with_row_numbers(export, *place)
+    """Of CSV, every cell as text. Files whose headers differ from each other are refused, not read by position."""
+    shares = [_whole_files(spark, path)]
+    if not _is_parquet(path):
+        schema = shares[0].schema.add(_RAGGED, "string")
+        shares = read_csv(spark, path, schema, columnNameOfCorruptRecord=_RAGGED, enforceSchema=False)
+    if _ROW_NO.name in shares[0].columns:
+        return reduce(DataFrame.union, shares)
+    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+    placed = (share.select(place.alias("place"), F.struct("*").alias("cells")) for share in shares)
+    return with_row_numbers(reduce(DataFrame.union, placed), "place").select(_ROW_NO.name, "cells.*")
 
 
-def _read_export(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path) if path.rstrip("/").endswith(".parquet") else _read_csv(spark, path)
+def _whole_files(spark: SparkSession, path: str) -> DataFrame:
+    return reader(spark, file_format="parquet" if _is_parquet(path) else "csv").load(path)
 
 
-def _read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Every cell as text. Files whose headers differ from each other are refused, not read by position."""
-    schema = reader(spark, file_format="csv").load(path).schema.add(_RAGGED, "string")
-    return reader(spark, schema, "csv").options(columnNameOfCorruptRecord=_RAGGED, enforceSchema=False).load(path)
+def _is_parquet(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
 
 
 def _cell(header: str) -> Column:
