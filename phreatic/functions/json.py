@@ -84,6 +84,11 @@ def to_json(value: ColumnOrName) -> Column:
     return F.to_json(column(value), {"ignoreNullFields": "false"})
 
 
+def quoted(text: Column) -> Column:
+    """``text`` as a JSON string, or as JSON null."""
+    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+
+
 def object_text(text: ColumnOrName) -> Column:
     """``text`` itself if it holds a JSON object, else ``{}``; safe to splice into other JSON."""
     return F.when(_is_object(column(text)), column(text)).otherwise("{}")
@@ -110,12 +115,12 @@ def _patched(text: Column, changes: Mapping[str, object]) -> Column:
     def patched(members: Column) -> Column:
         def written(key: str, change: Mapping | Column) -> Column:
             if not isinstance(change, Mapping):
-                return _quoted(change)
+                return quoted(change)
             current = F.try_element_at(F.filter(members, lambda member: member.key == key), F.lit(-1))
             return _patched(F.when(current.json.startswith("{"), current.json), change)
 
         kept = F.filter(members, lambda member: ~member.key.isin(*changes))
-        old = F.transform(kept, lambda member: F.concat(_quoted(member.key), F.lit(":"), member.json))
+        old = F.transform(kept, lambda member: F.concat(quoted(member.key), F.lit(":"), member.json))
         new = [F.concat(F.lit(f'"{key}":'), written(key, to)) for key, to in changes.items() if to is not REMOVE]
         return F.concat(F.lit("{"), F.concat_ws(",", old, *new), F.lit("}"))
 
@@ -132,10 +137,6 @@ def _is_object(text: Column) -> Column:
     return text.rlike(r"\A\s*+\{") & parse_json(text).isNotNull()
 
 
-def _quoted(text: Column) -> Column:
-    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
-
-
 def _members(text: Column) -> Column:
     """The top-level members of an object in their order, each as its ``key`` and its ``json`` text.
 
@@ -145,7 +146,7 @@ def _members(text: Column) -> Column:
 
     def member(entry: Column, typed: Column) -> Column:
         was_text = typed.try_cast("binary").isNotNull()
-        json = F.when(was_text | entry.value.isNull(), _quoted(entry.value)).otherwise(entry.value)
+        json = F.when(was_text | entry.value.isNull(), quoted(entry.value)).otherwise(entry.value)
         return F.struct(entry.key.alias("key"), json.alias("json"))
 
     plain, typed = (F.from_json(text, f"map<string,{kind}>") for kind in ("string", "variant"))

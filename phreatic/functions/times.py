@@ -49,6 +49,19 @@ def first_day(text: ColumnOrName) -> Column:
     return F.when(has_shape(text, _REAL_YEAR + YEAR_SHAPE + "(?:-[0-9]{2}){0,2}"), column(text).try_cast("date"))
 
 
+def month_name(moment: ColumnOrName) -> Column:
+    """The ``yyyy-MM`` with which a date, ``timestamp_ntz`` or text begins, or else ``undated``."""
+    month = F.regexp_extract(column(moment).cast("string"), rf"\A{YEAR_SHAPE}-(?:0[1-9]|1[0-2])", 0)
+    return F.when(month != "", month).otherwise("undated")
+
+
+def month_names(first: ColumnOrName, last: ColumnOrName) -> Column:
+    """The ``month_name`` of every month from that of ``first`` to that of ``last``."""
+    since, until = (F.trunc(column(moment).cast("date"), "month") for moment in (first, last))
+    steps = F.sequence(F.lit(0), F.round(F.months_between(until, since)).cast("int"))
+    return F.transform(steps, lambda step: month_name(F.add_months(since, step)))
+
+
 def utc_timestamp(seconds: ColumnOrName) -> Column:
     """An instant as a ``timestamp_ntz`` that holds UTC."""
     return F.timestamp_add("SECOND", column(seconds), F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))

@@ -59,20 +59,28 @@ def observation_period() -> dict[str, Column]:
 
 
 def level_chunks(
-    readings: DataFrame, routes: DataFrame, chunk_size: int = CHUNK_SIZE, task_rows: int = TASK_ROWS
+    readings: DataFrame,
+    routes: DataFrame,
+    chunk_size: int = CHUNK_SIZE,
+    task_rows: int = TASK_ROWS,
+    held: DataFrame | None = None,
 ) -> DataFrame:
     """One row per route and chunk of due readings, with its encoded ``pairs`` and its ``faults``.
 
     Readings are shuffled as a few numbers each, once per procedure however many locations share the
     series. Texts, limits and method fields are added to whole chunks afterwards, and a faulty chunk is not
-    encoded. ``reading_ids`` runs beside the pairs, and ``content_id`` is equal for chunks that say the same.
+    encoded. ``reading_ids`` and ``seconds`` run beside the pairs, and ``content_id`` is equal for chunks that
+    say the same. ``held`` names readings that a task takes along a route to a dossier already; they are left
+    out there, and only there.
     """
-    procedure = ["series_id", "procedure_no"]
+    procedure = ["series_id", "procedure_no"] if held is None else [*ROUTE_KEY, "bro_id"]
     periods = routes.select(*procedure, "from_second", "to_second").distinct()
 
     def chunks_of(share: Share) -> DataFrame:
         due = due_readings(share.rows, periods).withColumn("reading", compact_reading()).select(*procedure, "reading.*")
         listed = F.sort_array(F.collect_list(F.struct(*due.drop(*procedure).columns))).alias("readings")
+        if held is not None:
+            due = lookup(due, held.distinct(), [*procedure, "reading_id"], "left_anti")
         chunks = aggregate_chunks(Share(due, share.crowded), procedure, ["second", "reading_id"], chunk_size, listed)
         routed = chunks.join(routes, procedure)
         # Unless it was a broadcast, the join has gathered a crowded procedure again, just before the costly part.
@@ -97,6 +105,7 @@ def level_chunks(
         first["reading_id"].alias("first_reading_id"),
         last["reading_id"].alias("last_reading_id"),
         F.col("readings.reading_id").alias("reading_ids"),
+        F.col("readings.second").alias("seconds"),
         F.when(~is_faulty(), pairs).alias("pairs"),
         "faults",
     )

@@ -8,7 +8,7 @@ from phreatic.functions.json import either_spelling, json_number, json_text, jso
 from phreatic.functions.text import has_text
 from phreatic.functions.times import offset_time_seconds
 from phreatic.operators.additions import generated_id
-from phreatic.operators.readings import DELIVERED, is_marked, nulls_as_censored, pending, timed, undelivered
+from phreatic.operators.readings import DELIVERED, is_marked, pending, timed
 from phreatic.operators.relational import evaluate_once, first_per_key, last_per_key, lookup, meeting_keys, with_json
 from phreatic.operators.series import OBSERVATION_TYPES, is_level_series, location_limits
 from phreatic.operators.task_log import ACCEPTED, additions, task_order
@@ -23,8 +23,11 @@ def is_accepted() -> Column:
     return is_true((F.col("request_type") == "registration") & F.col("status").isin(*ACCEPTED))
 
 
-def unpack_pairs(tasks: DataFrame, *kept: str) -> DataFrame:
-    """One row per pair in each addition, valid or not, with its instant ``second`` and ``level``."""
+def unpack_pairs(tasks: DataFrame, *kept: str, keep_empty: bool = False) -> DataFrame:
+    """One row per pair in each addition, valid or not, with its instant ``second`` and ``level``.
+
+    With ``keep_empty``, an addition without pairs gives one row in which those are null.
+    """
     listed = json_value("parsed", *either_spelling("time_value_pairs"))
     documents = with_json(additions(tasks), parsed="sourcedocument_data").select(
         "uuid",
@@ -32,17 +35,18 @@ def unpack_pairs(tasks: DataFrame, *kept: str) -> DataFrame:
         "created_at",
         *kept,
         is_accepted().alias("accepted"),
-        json_text("parsed", *either_spelling("observation_type")).alias("observation_type"),
+        *(json_text("parsed", *either_spelling(name)).alias(name) for name in ("observation_type", "observation_id")),
         listed.try_cast("array<struct<time: variant, value: variant>>").alias("pairs"),
     )
-    pairs = documents.select("*", F.posexplode("pairs").alias("pair_no", "pair")).drop("pairs")
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    pairs = documents.select("*", explode("pairs").alias("pair_no", "pair")).drop("pairs")
     texts = evaluate_once(pairs, time=json_text("pair.time"), level=json_number("pair.value"))
     return evaluate_once(texts, second=offset_time_seconds("time")).drop("pair", "time")
 
 
-def dossier_links(locations: DataFrame) -> DataFrame:
-    """Which location ``code`` feeds which dossier, with the key on which readings and pairs meet."""
-    links = location_limits(locations).select("code", "bro_id").dropna().distinct()
+def dossier_links(feeding: DataFrame) -> DataFrame:
+    """Each location ``code`` and ``bro_id`` in ``feeding``, with the key on which readings and pairs meet."""
+    links = feeding.select("code", "bro_id").dropna().distinct()
     return materialize(meeting_keys(links, "code", "bro_id"))
 
 
@@ -52,19 +56,10 @@ def matchable_readings(readings: DataFrame, series: DataFrame, links: DataFrame)
     return pending(readings).join(materialize(keys), "series_id").withColumn("level_key", _level_key())
 
 
-def awaiting_links(readings: DataFrame, series: DataFrame, links: DataFrame) -> DataFrame:
-    """Those of the ``dossier_links`` behind which some reading is undelivered."""
-    waiting = _level_series(series).join(undelivered(readings).select("series_id").distinct(), "series_id")
-    return materialize(lookup(links, waiting.select("code").distinct(), "code", "left_semi"))
-
-
-def matchable_pairs(tasks: DataFrame, links: DataFrame) -> DataFrame:
-    """The ``uuid`` and ``MATCH_KEY`` of every pair in ``tasks`` that a location's reading could match.
-
-    The documents of dossiers without a link are not parsed.
-    """
-    keyed = lookup(tasks, links.select("bro_id", "meeting_key").distinct(), "bro_id")
-    return unpack_pairs(keyed, "meeting_key").withColumn("level_key", _level_key()).select("uuid", *MATCH_KEY)
+def matchable_pairs(pairs: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``uuid`` and ``MATCH_KEY`` of those unpacked ``pairs`` that a location's reading could match."""
+    keyed = lookup(pairs, links.select("bro_id", "meeting_key").distinct(), "bro_id")
+    return keyed.withColumn("level_key", _level_key()).select("uuid", *MATCH_KEY)
 
 
 def carried_by(matchable: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -72,28 +67,10 @@ def carried_by(matchable: DataFrame, pairs: DataFrame) -> DataFrame:
     return lookup(matchable, pairs.select(MATCH_KEY).distinct(), MATCH_KEY, "left_semi")
 
 
-def acknowledged_readings(
-    readings: DataFrame, series: DataFrame, locations: DataFrame, tasks: DataFrame, keep_censored: bool = False
-) -> DataFrame:
-    """The unmarked rows whose time and value an accepted addition carried, copies included, marked as delivered."""
-    rows = readings.withColumn("stored", F.struct(*readings.columns).withField("validation_code", F.lit(DELIVERED)))
-    rows = nulls_as_censored(rows) if keep_censored else rows
-    links = awaiting_links(rows, series, dossier_links(locations))
-    carried = carried_by(matchable_readings(rows, series, links), matchable_pairs(tasks.where(is_accepted()), links))
-    # A row can match at several meeting keys. At each of them, all its copies do.
-    copies = carried.groupBy("stored", "meeting_key").count().groupBy("stored").agg(F.max("count").alias("copies"))
-    return copies.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("stored.*")
-
-
-def logged_answers(tasks: DataFrame, queued: DataFrame) -> DataFrame:
-    """The ``task_id`` and ``status`` of each logged attempt at a ``queued`` task, known by its observation id."""
-    named = lookup(additions(tasks), queued.select("bro_id").distinct(), "bro_id", "left_semi")
-    unnamed = additions(tasks).where(~has_text("bro_id"))
-    logged = with_json(named.unionByName(unnamed), parsed="sourcedocument_data").select(
-        "status", json_text("parsed", *either_spelling("observation_id")).alias("observation_id")
-    )
-    own = queued.select("task_id", generated_id("observation_id", ["task_id"]).alias("observation_id"))
-    return logged.join(own, "observation_id").select("task_id", "status")
+def logged_answers(observations: DataFrame, queued: DataFrame) -> DataFrame:
+    """Each logged attempt at a ``queued`` task, known by its ``observation_id``: ``task_id``, ``run``, ``status``."""
+    own = queued.select("task_id", "run", generated_id("observation_id", ["task_id"]).alias("observation_id"))
+    return lookup(observations, own, "observation_id").select("task_id", "run", "status")
 
 
 def mark_delivered(readings: DataFrame, ids: DataFrame) -> DataFrame:

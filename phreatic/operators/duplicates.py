@@ -7,7 +7,7 @@ from phreatic.functions.columns import length_or_zero, stable_uuid
 from phreatic.functions.json import REMOVE, json_text, object_text, patch_json, to_json
 from phreatic.functions.text import list_text
 from phreatic.operators.dossiers import OBJECT_ID, parse_lists
-from phreatic.operators.envelopes import outbox_rows, task_payload
+from phreatic.operators.envelopes import outbox_rows, target_name, task_payload
 from phreatic.operators.faults import Checked, fault
 from phreatic.operators.graph import connected_components, follow_pointers
 from phreatic.operators.ordering import ordered_lists, with_row_numbers
@@ -96,6 +96,7 @@ def replay_outbox_rows(replays: DataFrame) -> DataFrame:
         task_id=stable_uuid(*identity, "step"),
         after_task_id=F.when(F.col("step") == 1, stable_uuid(*identity, F.lit(0))),
         source=to_json(F.struct(*REPLAY_KEY)),
+        target=target_name(["source_uuid", "step"]),
         payload=task_payload(F.col("metadata"), object_text("sourcedocument_data"), fields),
     )
 

@@ -33,12 +33,15 @@ def wrap_tasks(
     correction_reason: str | Column | None = None,
     task_id: Column | None = None,
     supersedes: Column | None = None,
+    target: Sequence[str] | None = None,
+    kept: Sequence[str] = (),
 ) -> DataFrame:
     """One outbox row per ``document``. Each envelope value is a constant or a column.
 
     ``source`` names the columns that tell the documents apart. Unless ``task_id`` is given, the id
-    derives from them, the document, its target and the request type. Sending the same document under
-    another label or project is still the same task.
+    derives from them, the document, its ``bro_id`` and the request type. Sending the same document under
+    another label or project is still the same task. ``target`` names the columns that say which object a
+    task is about, if those of ``source`` do not. The ``kept`` columns are passed on.
     """
     mixed = isinstance(registration_type, ByKind)
     layout = registration_type if mixed else DOCUMENTS[registration_type]
@@ -54,6 +57,8 @@ def wrap_tasks(
         F.lit(task_id).cast("string").alias("given_id"),
         F.lit(supersedes).cast("array<string>").alias("supersedes"),
         to_json(F.struct(*source)).alias("source"),
+        target_name(target or source),
+        F.struct(*kept).alias("kept"),
         F.substring_index(kind, "_", 1).alias("bro_domain"),
         F.lit(project_number).alias("project_number"),
         kind.alias("registration_type"),
@@ -64,11 +69,17 @@ def wrap_tasks(
     derived_id = stable_uuid("registration_type", "request_type", "meta.bro_id", "source", F.xxhash64("body"))
     payload = task_payload(document_json(TASK_METADATA, "meta"), F.col("body"))
     own_id = F.coalesce("given_id", derived_id)
-    return outbox_rows(tasks, own_id, F.col("source"), payload, supersedes=F.col("supersedes"))
+    named = F.col("source"), F.col("target")
+    return outbox_rows(tasks, own_id, *named, payload, supersedes=F.col("supersedes"), kept=["kept.*"])
+
+
+def target_name(columns: Sequence[str]) -> Column:
+    """The ``target`` of the tasks that are about the object in ``columns``."""
+    return to_json(F.struct(*columns)).alias("target")
 
 
 def event_tasks(
-    events: DataFrame, registration_type: str | ByKind, source: Sequence[str], party: str, project_number: str
+    events: DataFrame, registration_type: str | ByKind, source: Sequence[str], party: str, project_number: str, **rest
 ) -> DataFrame:
     """``wrap_tasks`` for documents from the change log, which go to the object in ``bro_id``."""
     return wrap_tasks(
@@ -79,6 +90,7 @@ def event_tasks(
         party=party,
         project_number=project_number,
         bro_id=F.col("bro_id"),
+        **rest,
     )
 
 
@@ -91,18 +103,22 @@ def outbox_rows(
     tasks: DataFrame,
     task_id: Column,
     source: Column,
+    target: Column,
     payload: Column,
     after_task_id: Column | None = None,
     supersedes: Column | None = None,
+    kept: Sequence[str] = (),
 ) -> DataFrame:
     return tasks.select(
         task_id.alias("task_id"),
         F.lit(after_task_id).cast("string").alias("after_task_id"),
         F.lit(supersedes).cast("array<string>").alias("supersedes"),
         source.alias("source"),
+        target.alias("target"),
         payload.alias("payload"),
         "bro_domain",
         "registration_type",
+        *kept,
     )
 
 

@@ -5,6 +5,8 @@ that shares readings with earlier tasks supersedes them, and has them in its id.
 sent once more as a new task, while a rerun arrives at the same ids and adds nothing.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,29 +18,31 @@ from phreatic.sources.files import materialize
 
 TASK_SCHEMA = """task_id string, run_no bigint, location_uuid string, series_id bigint, procedure_no bigint,
     chunk_no bigint, bro_id string, content_id string, pair_count bigint, first_reading_id bigint,
-    last_reading_id bigint"""
-LINK_SCHEMA = "task_id string, pair_no bigint, series_id bigint, reading_id bigint"
+    last_reading_id bigint, first_time string, last_time string"""
+LINK_SCHEMA = "task_id string, pair_no bigint, series_id bigint, reading_id bigint, second bigint"
 
 
 def reading_links(chunks: DataFrame) -> DataFrame:
     """A row per pair of each chunk, repeated readings included."""
-    pairs = chunks.select("task_id", "series_id", F.posexplode("reading_ids").alias("pair_no", "reading_id"))
-    return pairs.select("task_id", F.col("pair_no").cast("bigint"), "series_id", "reading_id")
+    zipped = F.arrays_zip("reading_ids", "seconds")
+    pairs = chunks.select("task_id", "series_id", F.posexplode(zipped).alias("pair_no", "pair"))
+    return pairs.selectExpr("*", "pair.reading_ids AS reading_id", "pair.seconds AS second").drop("pair")
 
 
-def identify_chunks(chunks: DataFrame, live: DataFrame, links: DataFrame) -> DataFrame:
+def identify_chunks(chunks: DataFrame, live: DataFrame, links_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Give each chunk its final ``task_id``, whether that ``is_new``, and the tasks that it ``supersedes``.
 
     ``live`` are the earlier tasks that nothing supersedes yet, with the ``status`` of those that were answered,
-    and ``links`` their readings. An accepted task is never superseded or queued again.
+    and ``links_of`` joins some of them to their readings. It is asked only for tasks that may be superseded; an
+    accepted task never is, nor is it queued again.
     """
     accepted = is_true(F.col("status").isin(*ACCEPTED))
     waiting = _numbered_twins(live.where(F.col("status").isNull() | accepted), "waiting_id")
     placed = materialize(_numbered_twins(chunks, "task_id").join(waiting, ["content_id", "twin_no"], "left"))
     standing = placed.select(F.col("waiting_id").alias("task_id")).dropna()
-    replaceable = live.where(~accepted).join(standing, "task_id", "left_anti")
-    earlier = links.join(replaceable.select("task_id", *ROUTE_KEY), ["task_id", "series_id"])
     new = chunks.select("task_id", *ROUTE_KEY, "reading_ids").join(placed.where("waiting_id IS NULL"), "task_id")
+    replaceable = live.where(~accepted).join(standing, "task_id", "left_anti").select("task_id", "run", *ROUTE_KEY)
+    earlier = links_of(materialize(lookup(replaceable, new.select(ROUTE_KEY).distinct(), ROUTE_KEY, "left_semi")))
     overlaps = (
         lookup(
             new.select("task_id", *ROUTE_KEY, F.explode(F.array_distinct("reading_ids")).alias("reading_id")),

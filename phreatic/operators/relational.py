@@ -59,18 +59,6 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.join(table.withColumns({key: F.expr(f"greatest({key}, {key})") for key in keys}), keys, how)
 
 
-def merge_edits(before: DataFrame, after: DataFrame, edited: DataFrame, key: str) -> DataFrame:
-    """Three-way merge: the rows of ``after`` for each key on which it differs from ``before``, else ``edited``."""
-
-    def digests(rows: DataFrame, sign: int) -> DataFrame:
-        return rows.select(key, F.xxhash64(F.to_json(F.struct("*"))).alias("digest"), F.lit(sign).alias("sign"))
-
-    balance = digests(before, -1).union(digests(after, 1)).groupBy(key, "digest").agg(F.sum("sign").alias("surplus"))
-    differing = balance.where("surplus <> 0").select(key).distinct()
-    merged = lookup(after, differing, key, "left_semi").unionByName(lookup(edited, differing, key, "left_anti"))
-    return merged.select(after.columns)
-
-
 def meeting_keys(links: DataFrame, left: str, right: str) -> DataFrame:
     """Give each distinct ``(left, right)`` link a ``meeting_key`` on which its two sides can be joined.
 

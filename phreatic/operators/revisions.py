@@ -1,4 +1,4 @@
-"""Accepted additions whose readings were revised afterwards, and the documents that replace them."""
+"""Additions after their acceptance: those that need replacing, and what all corrections so far add up to."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,15 +6,17 @@ from pyspark.sql import functions as F
 from phreatic.functions.columns import ordered_list, stable_uuid
 from phreatic.functions.json import either_spelling, json_text
 from phreatic.functions.pairs import compact_reading, time_value_pair
+from phreatic.functions.text import has_text
 from phreatic.functions.times import offset_time_seconds, utc_seconds, utc_timestamp
 from phreatic.operators.additions import complete_additions
 from phreatic.operators.conformance import conformed, json_faults
+from phreatic.operators.deliveries import unpack_pairs
 from phreatic.operators.faults import is_faulty, own_faults_sql
 from phreatic.operators.readings import timed
 from phreatic.operators.relational import evaluate_once, last_per_key, lookup, with_json
 from phreatic.operators.series import OBSERVATION_TYPES, series_eligibility, series_limits
 from phreatic.operators.task_log import ACCEPTED, additions, task_order
-from phreatic.schemas.documents import ADDITION
+from phreatic.schemas.documents import ADDITION, ENVELOPE
 from phreatic.sources.files import materialize
 
 OBSERVATION_KEY = ["bro_id", "observation_id"]
@@ -84,7 +86,7 @@ def revised_pairs(standing: DataFrame, readings: DataFrame, series: DataFrame, l
 
 
 def replacements(standing: DataFrame, revised: DataFrame) -> DataFrame:
-    """The additions that have ``revised_pairs``, with those in their ``document`` and a ``task_id`` for that state."""
+    """The additions that have ``revised_pairs``, with those in their ``document`` and a ``content_id`` for that."""
     touched = standing.join(revised.select("uuid").distinct(), "uuid", "left_semi")
     lists = (
         touched.select("uuid", F.posexplode("document.time_value_pairs").alias("pair_no", "sent"))
@@ -98,6 +100,30 @@ def replacements(standing: DataFrame, revised: DataFrame) -> DataFrame:
     )
     corrected = {
         "document": F.col("document").withField("time_value_pairs", F.col("pairs")),
-        "task_id": stable_uuid("uuid", F.xxhash64(F.to_json("pairs"), "reading_ids")),
+        "content_id": stable_uuid("uuid", F.xxhash64(F.to_json("pairs"), "reading_ids")),
     }
     return touched.join(lists, "uuid").withColumns(corrected).drop("pairs")
+
+
+def dossier_series(tasks: DataFrame) -> DataFrame:
+    """The level that each dossier holds at each instant, once all accepted requests are applied in order.
+
+    An observation's last request stands for all of it, and a delete leaves nothing. A task without an observation
+    id is an observation of its own. Where several hold an instant, the last task's last pair gives the value.
+    """
+    requests = ENVELOPE.fields["request_type"].shape.choices
+    applied = tasks.where(F.col("status").isin(*ACCEPTED) & F.col("request_type").isin(*requests) & has_text("bro_id"))
+    pairs = materialize(unpack_pairs(applied, "request_type", keep_empty=True))
+
+    alone = F.when(~has_text("observation_id"), F.col("uuid")).alias("alone")
+    documents = pairs.where(F.zeroifnull("pair_no") == 0)
+    last = documents.groupBy(*OBSERVATION_KEY, alone).agg(F.max(task_order())["uuid"].alias("uuid"))
+    held = pairs.where("request_type <> 'delete'").dropna(subset=_INSTANT).join(last, "uuid", "left_semi")
+    winner = F.max_by(F.struct("value", F.col("uuid").alias("source_uuid"), "request_type"), task_order())
+    return (
+        held.groupBy(*_INSTANT, "created_at", "uuid", "request_type")
+        .agg(F.max_by("level", "pair_no").alias("value"))
+        .groupBy(_INSTANT)
+        .agg(winner.alias("winner"), F.count("*").alias("observation_count"))
+        .select("bro_id", "observation_type", utc_timestamp("second").alias("instant"), "winner.*", "observation_count")
+    )

@@ -1,5 +1,7 @@
 """Keeping the delivery log in order: repairing, purging and sorting tasks, and following their status."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,9 @@ OPEN = ("PENDING", "PROCESSING")
 ACCEPTED = ("COMPLETED", "UNFINISHED")
 OWN_CORRECTION = "eigenCorrectie"
 
+WITHDRAWN = "WITHDRAWN"
+"""Not a status of the service: what a workspace notes for its own task once that is to be deleted again."""
+
 WAIT_SECONDS = 45
 """How long a sender waits for a task before it moves on."""
 
@@ -130,6 +135,17 @@ def current_status(polls: DataFrame) -> DataFrame:
     )
 
 
+def firmness(status: str = "status") -> Column:
+    """Ranks answers whatever their order: open, then refused, then accepted, which only a withdrawal takes back."""
+    said = F.col(status)
+    return F.struct(said == WITHDRAWN, said.isin(*ACCEPTED), ~said.isin(*OPEN), said)
+
+
+def firmest_answers(answers: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One ``status`` per ``key``, by ``firmness``; null if there are only nulls."""
+    return answers.groupBy(*key).agg(F.max_by("status", firmness()).alias("status"))
+
+
 def _answered(name: str) -> Column:
     """A poll's place in time if it has a value for ``name``; null polls do not compete."""
     return F.when(F.col(name).isNotNull(), F.struct("observed_at", "poll_id"))

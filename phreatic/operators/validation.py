@@ -58,7 +58,8 @@ def replayable_tasks(tasks: DataFrame) -> DataFrame:
     parsed = with_json(tasks, parsed="metadata")
     tidied = evaluate_once(parsed, meta=conformed(TASK_METADATA, "parsed"))
     payload = task_payload(document_json(TASK_METADATA, "meta"), object_text("sourcedocument_data"))
-    return outbox_rows(tidied, F.col("uuid"), to_json(F.struct("uuid")), payload)
+    source = to_json(F.struct("uuid"))
+    return outbox_rows(tidied, F.col("uuid"), source, source, payload)
 
 
 def profile_keys(tasks: DataFrame) -> DataFrame:

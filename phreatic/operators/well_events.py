@@ -3,14 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from phreatic.functions.columns import is_true
+from phreatic.functions.json import either_spelling, json_text
+from phreatic.functions.times import first_day, full_date
 from phreatic.operators.assembly import nest, with_document
-from phreatic.operators.faults import Checked, split_faulty
-from phreatic.operators.relational import first_per_key
+from phreatic.operators.constructions import registered_wells
+from phreatic.operators.faults import Checked, fault, split_faulty
+from phreatic.operators.relational import first_per_key, lookup, with_json
+from phreatic.operators.task_log import ACCEPTED, OWN_CORRECTION
 from phreatic.schemas.documents import ELECTRODE, ELECTRODE_STATUS, TUBE_EVENTS, WELL_EVENTS
 from phreatic.schemas.model import ByKind
 
 WELL_EVENT = ByKind("kind", WELL_EVENTS)
 TUBE_EVENT = ByKind("kind", TUBE_EVENTS)
+ELECTRODE_EVENT = "GMW_ElectrodeStatus"
 
 EVENT_KEY = ["bro_id", "kind", "event_date"]
 _KEPT = ["change_id", *EVENT_KEY, "document", "faults"]
@@ -35,7 +41,48 @@ def tube_events(changes: DataFrame) -> Checked:
 
 def electrode_events(changes: DataFrame) -> Checked:
     """One ``document`` per well and date, listing the electrodes whose status changed."""
-    rows = of_kind(changes, "GMW_ElectrodeStatus").select("change_id", *EVENT_KEY, "electrode.*")
-    events = with_document(rows.select(EVENT_KEY).distinct(), ELECTRODE_STATUS.without("electrodes"))
+    rows = of_kind(changes, ELECTRODE_EVENT).select("change_id", *EVENT_KEY, "electrode.*")
+    heads = rows.groupBy(EVENT_KEY).agg(F.min("change_id").alias("change_id"))
+    events = with_document(heads, ELECTRODE_STATUS.without("electrodes"))
     electrodes = with_document(rows, ELECTRODE).select(*_KEPT, "electrode_number")
     return nest(events, electrodes, EVENT_KEY, ["electrode_number", "change_id"], "electrodes")
+
+
+def registered_events(tasks: DataFrame) -> DataFrame:
+    """The distinct ``bro_id``, ``kind`` and ``due_on`` day of the dated well events that the registry has accepted."""
+    accepted = tasks.where(
+        F.col("status").isin(*ACCEPTED)
+        & F.col("request_type").isin("registration", "insert")
+        & F.col("registration_type").isin(*WELL_EVENT.kinds, *TUBE_EVENT.kinds, ELECTRODE_EVENT)
+    )
+    day = first_day(json_text("parsed", *either_spelling("event_date"))).alias("due_on")
+    parsed = with_json(accepted, parsed="sourcedocument_data")
+    return parsed.select("bro_id", F.col("registration_type").alias("kind"), day).dropna().distinct()
+
+
+def date_limits(wells: DataFrame, registered: DataFrame) -> DataFrame:
+    """Per well, the day it was ``built`` and that of its ``latest`` registered event, as far as they are known."""
+    built = registered_wells(wells.select("uuid", "bro_id", full_date("well_construction_date").alias("built")))
+    return built.drop("uuid").join(registered.groupBy("bro_id").agg(F.max("due_on").alias("latest")), "bro_id", "full")
+
+
+def deliverable(events: DataFrame, limits: DataFrame, registered: DataFrame) -> Checked:
+    """The events that are not registered yet, in a form that the registry takes; undated ones are rejected.
+
+    An event from before its well was built moves to that day. One from before the well's latest registered event
+    becomes an insertion. The ``event_date`` column stays as it was logged, and only the document's changes.
+    """
+    dated = events.withColumn("day", first_day("event_date"))
+    undated = dated.where("day IS NULL").drop("day", "document").withColumn("faults", fault("event_date", "bad_date"))
+    moved = F.col("document").withField("event_date", F.col("built").cast("string"))
+    due_on = F.greatest("day", "built")
+    inserts = is_true(due_on < F.col("latest"))
+    repaired = lookup(dated.dropna(subset="day"), limits, "bro_id", "left").withColumns(
+        {
+            "due_on": due_on,
+            "document": F.when(F.col("day") < F.col("built"), moved).otherwise(F.col("document")),
+            "request_type": F.when(inserts, "insert").otherwise("registration"),
+            "correction_reason": F.when(inserts, OWN_CORRECTION),
+        }
+    )
+    return Checked(lookup(repaired, registered, ["bro_id", "kind", "due_on"], "left_anti"), undated)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from phreatic.operators.faults import Checked
 from phreatic.operators.relational import select_records
 from phreatic.schemas.sheets import CONSTRUCTION, WORKLIST_SHEETS
+from phreatic.sources.files import reader
 from phreatic.sources.sheets import read_sheet
 from phreatic.workspace import Workspace
 
@@ -36,6 +37,11 @@ def publish_valid(workspace: Workspace, name: str, checked: Checked) -> DataFram
     return published
 
 
+def answer_table(workspace: Workspace, path: str) -> DataFrame:
+    """What a sender reports about the tasks it has sent: a Parquet table of ``task_id`` and ``status``."""
+    return reader(workspace.spark, "task_id string, status string").load(path).select("task_id", "status")
+
+
 def construction_sheet(workspace: Workspace, export: str | None) -> DataFrame:
     """The construction sheet in the file ``export``, or else the workspace's."""
     if export is None:

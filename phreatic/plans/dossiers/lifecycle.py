@@ -52,16 +52,15 @@ def start_dossiers(
         "request_type": "registration",
         "quality_regime": DEFAULT_REGIME,
     }
-    workspace.outbox().add(
-        wrap_tasks(
-            requests,
-            source=["row_no", "match_no"],
-            request_reference=request_reference,
-            party=F.col("delivery_accountable_party"),
-            project_number=F.col("project_number"),
-            **request,
-        )
+    wrapped = wrap_tasks(
+        requests,
+        source=["row_no", "match_no"],
+        request_reference=request_reference,
+        party=F.col("delivery_accountable_party"),
+        project_number=F.col("project_number"),
+        **request,
     )
+    workspace.outbox().queue(wrapped, "start dossier")
     return requests.select(
         "row_no",
         "match_no",
@@ -100,7 +99,7 @@ def note_started_dossiers(spark: SparkSession, data_dir: str, out_dir: str | Non
     before = store.read()
     updated, unmatched = locations.backfill_by_code(rows, before)
     workspace.quarantine("dossier_ids", unmatched)
-    store.upsert(updated.select(before.columns))
+    store.update(updated)
 
     start = WORKLIST_SHEETS["start"]
     known = {"bro_id", *start.names, *(column.header for column in start.columns)}
@@ -165,11 +164,10 @@ def dossier_lifecycle_documents(
         "project_number": project_number,
         "quality_regime": F.coalesce("quality_regime", F.lit(DEFAULT_REGIME)),
     }
-    workspace.outbox().add(
-        wrap_tasks(select_records(starts, bro_domain="GLD"), "GLD_StartRegistration", **envelope).union(
-            wrap_tasks(closures, "GLD_Closure", bro_id=F.col("bro_id"), **envelope)
-        )
+    wrapped = wrap_tasks(select_records(starts, bro_domain="GLD"), "GLD_StartRegistration", **envelope).union(
+        wrap_tasks(closures, "GLD_Closure", bro_id=F.col("bro_id"), **envelope)
     )
+    workspace.outbox().queue(wrapped, "dossier lifecycle")
     workspace.bare_documents().add(
         bare_json(select_records(starts, bro_domain="FRD"), "FRD_StartRegistration", RESISTANCE_START, ["bro_id"])
     )

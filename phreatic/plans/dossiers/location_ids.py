@@ -75,6 +75,5 @@ def propose_location_dossiers(spark: SparkSession, data_dir: str, out_dir: str |
 
 def _store(workspace: Workspace, updated: DataFrame) -> DataFrame:
     updated = materialize(updated)
-    store = workspace.working_copy("locations")
-    store.upsert(updated.select(store.read().columns))
+    workspace.working_copy("locations").update(updated)
     return updated

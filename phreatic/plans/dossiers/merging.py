@@ -63,7 +63,7 @@ def reassign_additions(
     listed = duplicates.listed_merges(worklist(workspace, "duplicates", sheet))
     merges = duplicates.plan_merges(listed, workspace.table("dossiers"), tasks)
     replays = materialize(duplicates.replay_additions(materialize(merges), tasks))
-    workspace.outbox().add(duplicates.replay_outbox_rows(replays))
+    _queue_replays(workspace, replays)
     return with_json(replays, parsed="metadata").select(
         *duplicates.REPLAY_KEY,
         "request_type",
@@ -107,13 +107,17 @@ def duplicate_dossier_groups(
     return duplicates.suspect_groups(workspace.table("dossiers"), worklist(workspace, "duplicates", sheet))
 
 
+def _queue_replays(workspace: Workspace, replays: DataFrame) -> None:
+    workspace.outbox().queue(duplicates.replay_outbox_rows(replays), "reassign addition")
+
+
 def _merge(workspace: Workspace, wanted: DataFrame) -> DataFrame:
     tasks = workspace.table("upload_tasks")
     merges = workspace.publish("merges", duplicates.plan_merges(wanted, workspace.table("dossiers"), tasks))
     counts = merges.agg(*(F.count_if(F.col("action") == action).alias(action) for action in ("moved", "skipped")))
     *_, summary = side_by_side(
         workspace,
-        lambda: workspace.outbox().add(duplicates.replay_outbox_rows(duplicates.replay_additions(merges, tasks))),
+        lambda: _queue_replays(workspace, duplicates.replay_additions(merges, tasks)),
         lambda: workspace.export("retired_ids", merges.select(F.col("current_id").alias("broId"))),
         lambda: workspace.publish("merge_summary", counts).first(),
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phreatic.functions.columns import stable_uuid
+from phreatic.functions.times import utc_seconds
 from phreatic.operators import additions, deliveries, locations, readings, series
 from phreatic.operators.additions import CHUNK_KEY, CHUNK_SIZE, ROUTE_KEY, Sender
 from phreatic.operators.assembly import assemble, camel_cased
@@ -12,11 +13,12 @@ from phreatic.operators.faults import split_faulty
 from phreatic.operators.relational import lookup, select_records
 from phreatic.operators.series import METHOD_KEYS
 from phreatic.operators.task_log import ACCEPTED
-from phreatic.plans.common import keep_valid, side_by_side, worklist
+from phreatic.plans.common import answer_table, keep_valid, side_by_side, worklist
+from phreatic.plans.levels.logged import LoggedAdditions
 from phreatic.plans.levels.queue import LevelQueue
 from phreatic.schemas.documents import LEVEL_BULK_DOCUMENT, OBJECT_BULK_METADATA
 from phreatic.sources.bundles import write_manifest, write_rows
-from phreatic.sources.files import materialize, reader
+from phreatic.sources.files import materialize
 from phreatic.workspace import Workspace
 
 __all__ = [
@@ -58,7 +60,7 @@ def deliver_level_additions(
     value are held back, unless ``keep_censored`` sends them as censored.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    chosen = select_records(workspace.table("locations"), {"code": code_prefix} if code_prefix else None)
+    chosen = select_records(workspace.table("locations"), {"code": code_prefix}) if code_prefix else None
     sender = Sender(party, project_number, run_time)
     chunks = _queue_additions(workspace, sender, chunk_size, keep_censored, chosen)
     return chunks.select(
@@ -82,9 +84,10 @@ def acknowledge_delivered_readings(
     """Mark the readings that an accepted task carried, so that they are not delivered again.
 
     The marks go into the workspace's copy of ``readings``. Returns each newly marked reading once.
-    Pass ``keep_censored`` if the delivery had it.
+    Pass ``keep_censored`` if the delivery had it. A later run parses only the documents that are new, or
+    that span the time of a reading without a mark.
     """
-    marked = _store_marks(Workspace(spark, data_dir, out_dir), keep_censored).distinct()
+    marked = _store_marks(Workspace(spark, data_dir, out_dir), keep_censored)
     leading = ["reading_id", "series_id", "time", "value", "validation_code", "detection_limit"]
     return marked.select(*leading, *marked.drop(*leading).columns)
 
@@ -97,10 +100,10 @@ def mark_sent_chunks(spark: SparkSession, data_dir: str, out_dir: str, *, answer
     """
     workspace = Workspace(spark, data_dir, out_dir)
     queue, store = LevelQueue(workspace), workspace.working_copy("readings")
-    queue.note_answers(reader(spark, "task_id string, status string").load(answers))
-    pairs = queue.links.read().join(materialize(queue.with_answers()), ["task_id", "series_id"])
+    queue.note_answers(answer_table(workspace, answers))
+    pairs = queue.links_of(materialize(queue.with_answers()))
     accepted = pairs.where(F.col("status").isin(*ACCEPTED)).select("reading_id").distinct()
-    store.upsert(deliveries.mark_delivered(store.read(), accepted))
+    store.update(deliveries.mark_delivered(store.read(), accepted))
     codes = store.read().select("reading_id", "validation_code").distinct()
     return lookup(pairs, codes, "reading_id", "left").selectExpr(
         *CHUNK_KEY, "pair_no", "task_id", "bro_id", "reading_id", "status AS task_status", "validation_code"
@@ -187,13 +190,12 @@ def backfill_then_deliver(
     """
     workspace = Workspace(spark, data_dir, out_dir)
     store = workspace.working_copy("locations")
-    before = store.read()
-    updated, unmatched = locations.backfill_by_code(worklist(workspace, "ids", sheet), before)
+    updated, unmatched = locations.backfill_by_code(worklist(workspace, "ids", sheet), store.read())
     workspace.quarantine("dossier_ids", unmatched)
     changed = materialize(updated.where("NOT bro_id <=> previous_bro_id"))
     journal = workspace.stored("redirected_locations", ["uuid"])
     journal.upsert(changed.select("uuid", "previous_bro_id", "bro_id"))
-    store.upsert(changed.select(before.columns))
+    store.update(changed)
 
     redirected = journal.read()
     chosen = store.read().join(redirected, "uuid", "left_semi")
@@ -224,7 +226,7 @@ def bundle_level_upload(
 
     raw = workspace.table("readings")
     due = additions.due_readings(raw, routes).select("bundle_id", *raw.columns)
-    file = write_rows(workspace, "level_bundles/readings", due, "time", "reading_id")
+    file = write_rows(workspace, "level_bundles/readings", due, utc_seconds("time"), "reading_id")
     written = file.rows.groupBy("bundle_id").agg(
         F.count("*").alias("row_count"), F.min("time").alias("first_time"), F.max("time").alias("last_time")
     )
@@ -297,6 +299,10 @@ def _queue_additions(
     """Put the due readings of all locations or the chosen ones in the outbox, and return the sound chunks."""
     queue = LevelQueue(workspace)
     rows, untimed = queue.candidates(keep_censored), readings.untimed(workspace.table("readings"))
+    if chosen_locations is not None:
+        codes = chosen_locations.selectExpr("code AS location_code").distinct()
+        own = lookup(workspace.table("level_series"), codes, "location_code", "left_semi")
+        untimed = untimed.join(own, "series_id", "left_semi").select(untimed.columns)
     chunks, _ = side_by_side(
         workspace,
         lambda: materialize(additions.level_chunks(rows, routes_of(workspace, chosen_locations), chunk_size)),
@@ -313,13 +319,14 @@ def _queue_additions(
 
 def _store_marks(workspace: Workspace, keep_censored: bool) -> DataFrame:
     """Store the marks and answers that the delivery log implies, and return the rows that got a mark."""
-    queue, tables = LevelQueue(workspace), ["readings", "level_series", "locations", "upload_tasks"]
-    *_, tasks = inputs = [workspace.table(name) for name in tables]
-    if queue.tasks.exists():
-        queue.note_answers(deliveries.logged_answers(tasks, queue.unsettled()))
-    store, marked = side_by_side(
-        workspace,
-        lambda: workspace.working_copy("readings"),
-        lambda: materialize(deliveries.acknowledged_readings(*inputs, keep_censored)),
-    )
-    return store.upsert(marked)
+    queue, store = LevelQueue(workspace), workspace.working_copy("readings")
+    log, rows = LoggedAdditions(workspace), store.read()
+    rows = rows.withColumn("marked", F.struct("*").withField("validation_code", F.lit(readings.DELIVERED)))
+    rows = readings.nulls_as_censored(rows) if keep_censored else rows
+    links = deliveries.dossier_links(series.location_limits(workspace.table("locations")))
+    awaiting = deliveries.matchable_readings(rows, workspace.table("level_series"), links)
+    carried = deliveries.carried_by(awaiting, log.pairs_near(awaiting, links, deliveries.is_accepted()))
+    if queue.tasks.runs():
+        attempts = select_records(log.observations(), request_type="registration")
+        queue.note_answers(deliveries.logged_answers(attempts, queue.unsettled()))
+    return store.update(carried.select("marked.*"))

@@ -2,32 +2,41 @@
 
 from collections.abc import Callable
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from phreatic.functions.columns import is_true
-from phreatic.operators import additions, ledger, readings
-from phreatic.operators.additions import Sender
-from phreatic.operators.task_log import ACCEPTED, OPEN
-from phreatic.plans.common import side_by_side
+from phreatic.functions.times import month_name, utc_text
+from phreatic.operators import additions, deliveries, ledger, readings, task_log
+from phreatic.operators.additions import ROUTE_KEY, Sender
+from phreatic.operators.relational import lookup
+from phreatic.operators.task_log import ACCEPTED, WITHDRAWN
+from phreatic.schemas.tables import READINGS
 from phreatic.sources.files import materialize
-from phreatic.sources.stored import AppendOnlyTable
 from phreatic.workspace import Workspace
 
+ANSWER_SCHEMA = "task_id string, run string, status string"
 MARK_SCHEMA = "reading_id bigint, series_id bigint, time string, validation_code string"
 
 
 class LevelQueue:
-    """The level tasks in a workspace's outbox, their readings, and what is known of their fate."""
+    """The level tasks in a workspace's outbox, their readings, and what is known of their fate.
+
+    Tasks, links and answers are stored by the ``run`` that queued them; a stream's batch is a run too. There is a
+    link for every reading ever sent, so only the runs of the tasks in question are opened.
+    """
 
     def __init__(self, workspace: Workspace):
         self.workspace = workspace
-        self.tasks = workspace.growing("level_tasks", "task_id", ledger.TASK_SCHEMA)
-        self.links = workspace.growing("task_readings", "task_id", ledger.LINK_SCHEMA)
-        self.answers = workspace.stored("task_answers", ["task_id"])
-        self.streamed_marks = workspace.stored("reading_marks", ["reading_id"], MARK_SCHEMA)
+        self.outbox = workspace.outbox()
+        self.tasks = workspace.by_run("level_tasks", "task_id", ledger.TASK_SCHEMA)
+        self.links = workspace.by_run("task_readings", "task_id", ledger.LINK_SCHEMA)
+        self.answers = workspace.stored("task_answers", ["task_id", "run"], ANSWER_SCHEMA, F.col("run"))
+        self.streamed_marks = workspace.stored("reading_marks", ["reading_id"], MARK_SCHEMA, month_name("time"))
+        self.landed = workspace.stored("landed_readings", ["reading_id"], READINGS.schema, month_name("time"))
+        self._turn = Lock()  # Streams that run side by side write these tables one at a time.
 
     def candidates(self, keep_censored: bool = False) -> DataFrame:
         """The readings as delivery should see them, without those that a stream has acknowledged."""
@@ -38,46 +47,79 @@ class LevelQueue:
 
     def queued(self) -> DataFrame:
         """The recorded tasks that did reach the outbox, with the ids of those that each ``supersedes``."""
-        return self.tasks.read().join(self.workspace.outbox().read().select("task_id", "supersedes"), "task_id")
+        reached = self.outbox.read().selectExpr("task_id", "work AS run", "supersedes")
+        return self.tasks.read().join(reached, ["task_id", "run"])
 
     def with_answers(self) -> DataFrame:
         """The ``queued`` tasks with their ``status``, which is null until there is an answer."""
-        if not self.answers.exists():
-            return self.queued().withColumn("status", F.lit(None).cast("string"))
-        return self.queued().join(self.answers.read(), "task_id", "left")
+        return self.queued().join(self.answers.read(), ["task_id", "run"], "left")
+
+    def live(self) -> DataFrame:
+        """Those of ``with_answers`` that nothing supersedes."""
+        return self.with_answers().join(self.outbox.live(), "task_id", "left_semi")
 
     def unsettled(self) -> DataFrame:
         """The ``queued`` tasks that are not known to be accepted."""
         return self.with_answers().where(~is_true(F.col("status").isin(*ACCEPTED)))
 
-    def note_answers(self, answers: DataFrame) -> None:
-        """Store one ``status`` per ``task_id``. Of several, acceptance wins, and it is never taken back."""
-        given = answers.dropna(subset="status").join(self.unsettled(), "task_id", "left_semi")
-        firmness = F.struct(F.col("status").isin(*ACCEPTED), ~F.col("status").isin(*OPEN), "status")
-        self.answers.upsert(given.groupBy("task_id").agg(F.max_by("status", firmness).alias("status")))
+    def links_of(self, tasks: DataFrame) -> DataFrame:
+        """Each of ``tasks`` with each of its readings. Which runs to open is decided from these tasks, when asked."""
+        runs = [row.run for row in tasks.select("run").distinct().collect()]
+        return self.links.read(runs).join(tasks.drop("series_id"), ["task_id", "run"])
+
+    def held_readings(self, tasks: DataFrame, rows: DataFrame) -> DataFrame | None:
+        """The route, dossier and id of readings in those ``tasks`` that overlap ``rows`` in time, if any does."""
+        periods = rows.groupBy("series_id").agg(F.min("time").alias("since"), F.max("time").alias("until"))
+        near = lookup(tasks.where(~F.col("status").eqNullSafe(WITHDRAWN)), periods, "series_id")
+        near = materialize(near.where("first_time <= until AND last_time >= since"))
+        return None if near.isEmpty() else self.links_of(near).select(*ROUTE_KEY, "bro_id", "reading_id")
+
+    def note_answers(self, answers: DataFrame) -> DataFrame:
+        """Keep the firmest ``status`` given for each ``task_id``, and return how these tasks then stand.
+
+        Answers that do not say the ``run`` of their task are looked up, and ignored if the task is unknown.
+        """
+        if "run" not in answers.columns:
+            answers = lookup(answers, self.queued().select("task_id", "run"), "task_id")
+        given = materialize(answers.select("task_id", "run", "status").dropna())
+        known = self.answers.read(near=given).join(given.select("task_id").distinct(), "task_id", "left_semi")
+        return self.answers.upsert(task_log.firmest_answers(given.unionByName(known), ["task_id", "run"]))
+
+    def settle(self, answers: DataFrame) -> None:
+        """For streams: note ``answers``, and mark the readings of the accepted tasks. A replay changes nothing."""
+        delivered = F.lit(readings.DELIVERED)
+        with self._turn:
+            links = self.links_of(self.note_answers(answers).where(F.col("status").isin(*ACCEPTED)))
+            marks = links.select("reading_id", "series_id", utc_text("second").alias("time")).distinct()
+            marks = self.streamed_marks.upsert(marks.withColumn("validation_code", delivered))
+            if self.landed.exists():
+                self.landed.upsert(deliveries.mark_delivered(self.landed.read(near=marks), marks))
+
+    def keep_landed(self, rows: DataFrame) -> None:
+        """For streams: add new readings to ``landed``, each once. A later copy does not undo a mark."""
+        with self._turn:
+            self.landed.upsert(rows.distinct().join(self.landed.read(near=rows), "reading_id", "left_anti"))
 
     def add(self, chunks: DataFrame, sender: Sender) -> DataFrame:
         """Queue those of the sound ``chunks`` that do not wait already; return all with their final ``task_id``."""
-        last_run = self.queued().agg(F.max("run_no")).first()[0] if self.tasks.exists() else None
+        last_run = self.queued().agg(F.max("run_no")).first()[0] if self.tasks.runs() else None
         if last_run is None:
-            self._write(chunks, 1, sender, AppendOnlyTable.add)
+            self._write(chunks, 1, sender, self.outbox.add)
             return chunks
-        live = materialize(self.with_answers().join(self.workspace.live_tasks(), "task_id", "left_semi"))
-        chunks = ledger.identify_chunks(chunks, live, self.links.read())
+        chunks = ledger.identify_chunks(chunks, materialize(self.live()), self.links_of)
         if not chunks.where("is_new").isEmpty():
-            self._write(chunks.where("is_new"), last_run + 1, sender, AppendOnlyTable.add)
+            self._write(chunks.where("is_new"), last_run + 1, sender, self.outbox.add)
         return chunks
 
     def add_batch(self, chunks: DataFrame, sender: Sender, batch_id: int) -> None:
-        """Queue the sound ``chunks`` of a stream's batch, as run 0."""
-        self._write(chunks, 0, sender, partial(AppendOnlyTable.add_batch, batch_id=batch_id))
+        """Queue the sound ``chunks`` of a stream's batch, under the run number 0."""
+        self._write(chunks, 0, sender, partial(self.outbox.add_batch, batch_id=batch_id), f"level-batch-{batch_id}")
 
     def _write(
-        self, chunks: DataFrame, run_no: int, sender: Sender, append: Callable[[AppendOnlyTable, DataFrame], None]
+        self, chunks: DataFrame, run_no: int, sender: Sender, append: Callable[[DataFrame], None], run: str = ""
     ) -> None:
-        """The records go first, so that no task is ever in the outbox without them."""
-        tasks = chunks.withColumn("run_no", F.lit(run_no)).to(StructType.fromDDL(ledger.TASK_SCHEMA))
-        side_by_side(
-            self.workspace, lambda: append(self.links, ledger.reading_links(chunks)), lambda: append(self.tasks, tasks)
-        )
-        append(self.workspace.outbox(), additions.addition_tasks(chunks, sender))
+        """Links, then records, then the outbox: whoever sees a task anywhere can find its readings."""
+        run = run or f"level-run-{run_no}"
+        self.links.add(ledger.reading_links(chunks), run)
+        self.tasks.add(chunks.withColumn("run_no", F.lit(run_no)), run)
+        append(additions.addition_tasks(chunks, sender).withColumn("work", F.lit(run)))

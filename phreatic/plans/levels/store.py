@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phreatic.functions.columns import is_true
-from phreatic.functions.times import utc_timestamp
+from phreatic.functions.times import month_name, utc_timestamp
 from phreatic.operators import deliveries, readings, revisions
 from phreatic.operators.envelopes import wrap_tasks
 from phreatic.operators.faults import is_faulty
@@ -22,6 +22,7 @@ __all__ = [
     "reconcile_registry_observations",
     "repeated_deliveries",
     "replace_revised_additions",
+    "replay_dossier_series",
     "unpack_delivered_pairs",
     "upsert_readings",
 ]
@@ -51,7 +52,7 @@ def upsert_readings(
     """
     workspace = Workspace(spark, data_dir, out_dir)
     raw = workspace.table("readings")
-    current = workspace.stored("current_readings", readings.REVISION_KEY, raw.schema)
+    current = workspace.stored("current_readings", readings.REVISION_KEY, raw.schema, month_name("time"))
     recent = is_true(F.col("last_modified") >= modified_since)
     for load in (raw.where(~recent), raw.where(recent)):
         merge_readings(current, load)
@@ -59,8 +60,8 @@ def upsert_readings(
 
 
 def merge_readings(current: StoredTable, load: DataFrame) -> None:
-    """Merge one load of raw readings into ``current``. Only the rows that win are written."""
-    current.upsert(readings.winning_revisions(load, current.read() if current.exists() else None))
+    """Merge one load of raw readings into ``current``. Only months in which a row wins are written."""
+    current.upsert(readings.winning_revisions(load, current.read(near=load) if current.exists() else None))
 
 
 def delivery_backlog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -82,6 +83,12 @@ def unpack_delivered_pairs(spark: SparkSession, data_dir: str, out_dir: str | No
     )
 
 
+def replay_dossier_series(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replay the log's accepted additions, corrections and deletes into ``dossier_series``: what each holds now."""
+    workspace = Workspace(spark, data_dir, out_dir)
+    return workspace.publish("dossier_series", revisions.dossier_series(workspace.table("upload_tasks")))
+
+
 def reconcile_readings_with_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compare the series store with what was delivered: false marks, lost marks and changed values."""
     workspace = Workspace(spark, data_dir, out_dir)
@@ -100,7 +107,8 @@ def replace_revised_additions(spark: SparkSession, data_dir: str, out_dir: str |
     """Queue a replace request for each accepted addition whose readings were revised after delivery.
 
     A request keeps the ids, project, party and regime of its source. The table ``replaced_pairs`` says which
-    task it replaces and which readings revised it. Additions that cannot be replaced are quarantined.
+    task it replaces and which readings revised it. Additions that cannot be replaced are quarantined. A request
+    supersedes the earlier one for its observation, and is retracted once the readings are as delivered again.
     """
     workspace = Workspace(spark, data_dir, out_dir)
     accepted = materialize(revisions.accepted_additions(workspace.table("upload_tasks")))
@@ -111,23 +119,23 @@ def replace_revised_additions(spark: SparkSession, data_dir: str, out_dir: str |
     requests = materialize(revisions.replacements(standing, revised).withColumnRenamed("uuid", "source_uuid"))
 
     record = revised.selectExpr("uuid AS source_uuid", "pair_no", "reading_id")
-    record = requests.select("task_id", "source_uuid").join(record, "source_uuid")
-    workspace.growing("replaced_pairs", "task_id", record.schema).add(record)
+    record = requests.select("content_id", "source_uuid").join(record, "source_uuid")
+    workspace.growing("replaced_pairs", "content_id", record.schema).add(record)
     request = {"request_type": "replace", "correction_reason": OWN_CORRECTION}
-    workspace.outbox().add(
-        wrap_tasks(
-            requests,
-            "GLD_Addition",
-            source=["source_uuid"],
-            task_id=F.col("task_id"),
-            request_reference=F.format_string("%s: revision of %s", *revisions.OBSERVATION_KEY),
-            party=F.col("delivery_accountable_party"),
-            project_number=F.col("project_number"),
-            quality_regime=F.col("quality_regime"),
-            bro_id=F.col("bro_id"),
-            **request,
-        )
+    tasks = wrap_tasks(
+        requests,
+        "GLD_Addition",
+        source=["source_uuid"],
+        target=revisions.OBSERVATION_KEY,
+        task_id=F.col("content_id"),
+        request_reference=F.format_string("%s: revision of %s", *revisions.OBSERVATION_KEY),
+        party=F.col("delivery_accountable_party"),
+        project_number=F.col("project_number"),
+        quality_regime=F.col("quality_regime"),
+        bro_id=F.col("bro_id"),
+        **request,
     )
+    workspace.outbox().queue(tasks, "revise addition", complete=True)
     return requests.select(
         *revisions.OBSERVATION_KEY,
         "source_uuid",

@@ -38,16 +38,15 @@ def network_registrations(
     """
     workspace = Workspace(spark, data_dir, out_dir)
     starts = publish_valid(workspace, "network_starts", networks.network_starts(workspace.table("change_log")))
-    workspace.outbox().add(
-        wrap_tasks(
-            starts,
-            networks.START,
-            source=["bro_id"],
-            request_reference=F.col("document.name"),
-            party=party,
-            project_number=project_number,
-        )
+    wrapped = wrap_tasks(
+        starts,
+        networks.START,
+        source=["bro_id"],
+        request_reference=F.col("document.name"),
+        party=party,
+        project_number=project_number,
     )
+    workspace.outbox().queue(wrapped, "start network")
     return starts.select(F.col("bro_id").alias("network_id"), "document.*")
 
 
@@ -62,7 +61,7 @@ def network_event_documents(
     """Queue a task for each point added, re-pointed or ended and each closure; quarantine incomplete ones."""
     workspace = Workspace(spark, data_dir, out_dir)
     events = keep_valid(workspace, "network_events", networks.network_events(workspace.table("change_log")))
-    workspace.outbox().add(event_tasks(events, NETWORK_EVENT, ["change_id"], party, project_number))
+    workspace.outbox().queue(event_tasks(events, NETWORK_EVENT, ["change_id"], party, project_number), "network event")
     return events.selectExpr(
         "change_id",
         "bro_id AS network_id",

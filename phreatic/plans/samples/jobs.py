@@ -30,16 +30,15 @@ def sample_reports(
     """
     workspace = Workspace(spark, data_dir, out_dir)
     reports = publish_valid(workspace, "sample_reports", samples.sample_reports(workspace.table("sample_rows")))
-    workspace.outbox().add(
-        wrap_tasks(
-            reports,
-            "GAR",
-            source=["sample_id"],
-            request_reference=F.col("sample_id"),
-            party=party,
-            project_number=project_number,
-        )
+    wrapped = wrap_tasks(
+        reports,
+        "GAR",
+        source=["sample_id"],
+        request_reference=F.col("sample_id"),
+        party=party,
+        project_number=project_number,
     )
+    workspace.outbox().queue(wrapped, "report sample")
     return reports.select(
         "sample_id",
         "document.gmw_bro_id",

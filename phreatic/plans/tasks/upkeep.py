@@ -21,7 +21,7 @@ def repair_failed_tasks(spark: SparkSession, data_dir: str, out_dir: str | None
     log = workspace.working_copy("upload_tasks")
     failed = select_records(log.read(), status="FAILED")
     repairs = workspace.publish("task_repairs", task_log.repair_tasks(failed))
-    log.upsert(repairs.where(task_log.was_repaired()).select(failed.columns))
+    log.update(repairs.where(task_log.was_repaired()))
     return with_json(repairs, meta="metadata", document="sourcedocument_data").select(
         "uuid",
         "order_fixed",
@@ -41,13 +41,16 @@ def repair_failed_tasks(spark: SparkSession, data_dir: str, out_dir: str | None
 def purge_invalid_tasks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Delete the tasks that are stuck on an invalid document, and return those that remain.
 
-    Their uuids go to the export ``purged_tasks`` first, so that no task disappears without a trace.
+    Their uuids go to the export ``purged_tasks`` first, so that no task disappears without a trace. They then
+    become tombstones: the log keeps following newer exports, and these tasks stay out of each. No other task is
+    written, so a purge costs what it removes.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    tasks = workspace.table("upload_tasks")
-    workspace.export("purged_tasks", tasks.where(task_log.is_stuck()).select("uuid"))
-    remaining = workspace.publish("upload_tasks", tasks.where(~task_log.is_stuck()))
-    return remaining.select("uuid", "registration_type", "status", "log", "bro_id", "updated_at")
+    log = workspace.working_copy("upload_tasks")
+    stuck = log.read().where(task_log.is_stuck()).select("uuid")
+    workspace.export("purged_tasks", stuck)
+    log.remove(stuck)
+    return log.read().select("uuid", "registration_type", "status", "log", "bro_id", "updated_at")
 
 
 def export_task_outbox(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

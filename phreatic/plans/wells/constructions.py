@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phreatic.operators import constructions, well_corrections
-from phreatic.operators.envelopes import DEFAULT_PARTY, DEFAULT_PROJECT, DEFAULT_REGIME, wrap_tasks
+from phreatic.operators.envelopes import DEFAULT_PARTY, DEFAULT_PROJECT, DEFAULT_REGIME, target_name, wrap_tasks
 from phreatic.operators.faults import fault, is_faulty, split_faulty
 from phreatic.operators.task_log import OWN_CORRECTION
+from phreatic.operators.well_audits import match_sheet
 from phreatic.plans.common import construction_sheet, keep_valid, publish_valid, worklist
 from phreatic.plans.wells.views import part_lists, tube_lists, well_columns
 from phreatic.sources.files import materialize
@@ -38,16 +39,15 @@ def register_wells_from_sheet(
     workspace = Workspace(spark, data_dir, out_dir)
     built = constructions.constructions_from_sheet(construction_sheet(workspace, sheet), party)
     wells = publish_valid(workspace, "sheet_constructions", built)
-    workspace.outbox().add(
-        wrap_tasks(
-            wells,
-            "GMW_Construction",
-            source=["putnaam"],
-            request_reference=F.col("putnaam"),
-            party=party,
-            project_number=project_number,
-        )
+    wrapped = wrap_tasks(
+        wells,
+        "GMW_Construction",
+        source=["putnaam"],
+        request_reference=F.col("putnaam"),
+        party=party,
+        project_number=project_number,
     )
+    workspace.outbox().queue(wrapped, "register well")
     return wells.select(
         "document.object_id_accountable_party",
         F.col("putnaam").alias("request_reference"),
@@ -110,7 +110,8 @@ def move_construction_dates(
         "quality_regime": DEFAULT_REGIME,
         "correction_reason": OWN_CORRECTION,
     }
-    _queue_corrections(workspace, moves.where("outcome = 'ready'"), "row_no", request_reference, sender, request)
+    tasks = _correction_tasks(moves.where("outcome = 'ready'"), "row_no", request_reference, sender, request)
+    workspace.outbox().queue(tasks, "move construction date")
     return moves.select(
         "row_no",
         "bro_id",
@@ -148,7 +149,8 @@ def clear_legacy_codes(
         "quality_regime": "IMBRO/A",
         "correction_reason": "inOnderzoek",
     }
-    _queue_corrections(workspace, cleared, "uuid", request_reference, F.lit(party), request)
+    tasks = _correction_tasks(cleared, "uuid", request_reference, F.lit(party), request)
+    workspace.outbox().queue(tasks, "clear legacy code", complete=True)
     return cleared.select(
         "uuid",
         "bro_id",
@@ -177,7 +179,8 @@ def correct_wells_from_sheet(
     """Correct the heights and lengths of registered wells from the worksheet, with a replace request each.
 
     Returns every well that the sheet corrects, with its old and new values. The records that keep such a
-    well from being sent are quarantined.
+    well from being sent are quarantined. A request supersedes the earlier one for its well, which is retracted
+    if the sheet still has the well but no longer corrects it.
     """
     workspace = Workspace(spark, data_dir, out_dir)
     inputs = construction_sheet(workspace, sheet), workspace.table("wells"), workspace.table("tubes")
@@ -188,8 +191,9 @@ def correct_wells_from_sheet(
         "quality_regime": quality_regime,
         "correction_reason": correction_reason,
     }
-    ready = wells.where("document IS NOT NULL")
-    _queue_corrections(workspace, ready, "bro_id", request_reference, F.lit(party), request)
+    tasks = _correction_tasks(wells.where("document IS NOT NULL"), "bro_id", request_reference, F.lit(party), request)
+    in_sheet = match_sheet(*inputs).selectExpr("gmw_bro_id AS bro_id").select(target_name(["bro_id"]))
+    workspace.outbox().queue(tasks, "correct well", reviewed=in_sheet)
     return wells.select("*", *well_columns()).select(
         "bro_id",
         F.when(F.col("document").isNull(), "invalid_well").otherwise("ready").alias("outcome"),
@@ -201,16 +205,16 @@ def correct_wells_from_sheet(
     )
 
 
-def _queue_corrections(
-    workspace: Workspace, wells: DataFrame, source: str, request_reference: str, party: Column, request: dict[str, str]
-) -> None:
-    tasks = wrap_tasks(
+def _correction_tasks(
+    wells: DataFrame, source: str, request_reference: str, party: Column, request: dict[str, str]
+) -> DataFrame:
+    return wrap_tasks(
         wells,
         "GMW_Construction",
         source=[source],
+        target=["bro_id"],
         request_reference=request_reference,
         party=party,
         bro_id=F.col("bro_id"),
         **request,
     )
-    workspace.outbox().add(tasks)

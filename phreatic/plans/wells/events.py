@@ -1,21 +1,29 @@
-"""What happened to wells after they were built: event documents, and the state they lead to."""
+"""What happened to wells after they were built: event documents, and the state they lead to.
 
-from pyspark.sql import DataFrame, SparkSession
+The registry takes a well's events only in date order. So whichever job queues an event, its task waits for that of
+the well's event before it.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from phreatic.functions.times import first_day
 from phreatic.operators import networks, well_corrections, well_events, well_history
 from phreatic.operators.assembly import assemble
 from phreatic.operators.envelopes import DEFAULT_PARTY, DEFAULT_PROJECT, event_tasks
-from phreatic.operators.well_events import EVENT_KEY, TUBE_EVENT, WELL_EVENT
-from phreatic.plans.common import keep_valid, publish_valid
+from phreatic.operators.relational import union_all
+from phreatic.operators.well_events import ELECTRODE_EVENT, EVENT_KEY, TUBE_EVENT, WELL_EVENT
+from phreatic.plans.common import keep_valid, publish_valid, side_by_side
 from phreatic.plans.levels.delivery import routes_of
 from phreatic.plans.wells.views import tube_lists
 from phreatic.schemas.documents import DOCUMENTS
 from phreatic.schemas.model import ByKind
+from phreatic.sources.files import materialize
 from phreatic.workspace import Workspace
 
 __all__ = [
     "apply_well_changes",
+    "deliver_well_events_in_order",
     "electrode_status_documents",
     "precheck_well_events",
     "retire_removed_wells",
@@ -24,6 +32,8 @@ __all__ = [
     "well_event_documents",
 ]
 
+_WORK = "well event"
+
 
 def well_event_documents(
     spark: SparkSession,
@@ -36,7 +46,7 @@ def well_event_documents(
     """Queue a task for each logged change to a well as a whole; incomplete changes are quarantined."""
     workspace = Workspace(spark, data_dir, out_dir)
     events = keep_valid(workspace, "well_events", well_events.well_events(workspace.table("change_log")))
-    workspace.outbox().add(event_tasks(events, WELL_EVENT, ["change_id"], party, project_number))
+    workspace.outbox().queue_in_order(_tasks_in_line(events, WELL_EVENT, party, project_number), _WORK)
     return events.select("change_id", "bro_id", F.col("kind").alias("registration_type"), "document.*")
 
 
@@ -51,7 +61,7 @@ def tube_event_documents(
     """Queue a task per well, kind and date of tube changes; undated and incomplete rows are quarantined."""
     workspace = Workspace(spark, data_dir, out_dir)
     events = publish_valid(workspace, "tube_events", well_events.tube_events(workspace.table("change_log")))
-    workspace.outbox().add(event_tasks(events, TUBE_EVENT, EVENT_KEY, party, project_number))
+    workspace.outbox().queue_in_order(_tasks_in_line(events, TUBE_EVENT, party, project_number), _WORK)
     return events.select(
         *EVENT_KEY,
         "document.well_head_protector",
@@ -74,10 +84,58 @@ def electrode_status_documents(
     """Queue a task per well and date of electrode changes; undated and incomplete rows are quarantined."""
     workspace = Workspace(spark, data_dir, out_dir)
     events = publish_valid(workspace, "electrode_events", well_events.electrode_events(workspace.table("change_log")))
-    workspace.outbox().add(event_tasks(events, "GMW_ElectrodeStatus", EVENT_KEY, party, project_number))
+    workspace.outbox().queue_in_order(_tasks_in_line(events, ELECTRODE_EVENT, party, project_number), _WORK)
     return events.select("bro_id", "event_date", "document.electrodes")
 
 
+def deliver_well_events_in_order(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    party: str = DEFAULT_PARTY,
+    project_number: str = DEFAULT_PROJECT,
+) -> DataFrame:
+    """Queue each well's unregistered events of all kinds one after another, by their logged date and then change id.
+
+    Events that the registry would refuse for their date are repaired beforehand; incomplete and undated ones are
+    quarantined. Returns each event with its place in its well's line, and the event that it waits for.
+    """
+    workspace = Workspace(spark, data_dir, out_dir)
+    changes = workspace.table("change_log")
+    registered = materialize(well_events.registered_events(workspace.table("upload_tasks")))
+    limits = materialize(well_events.date_limits(workspace.table("wells"), registered))
+    request = {name: F.col(name) for name in ("request_type", "correction_reason")}
+
+    tasks, rejected = [], []
+    for layout, (built, incomplete) in [
+        (WELL_EVENT, well_events.well_events(changes)),
+        (TUBE_EVENT, well_events.tube_events(changes)),
+        (ELECTRODE_EVENT, well_events.electrode_events(changes)),
+    ]:
+        events, undated = well_events.deliverable(built, limits, registered)
+        tasks.append(_tasks_in_line(events, layout, party, project_number, **request))
+        rejected += [incomplete, undated]
+    order, _ = side_by_side(
+        workspace,
+        lambda: workspace.outbox().queue_in_order(union_all(tasks), _WORK, whole_lines=True),
+        lambda: workspace.quarantine("ordered_events", union_all(rejected)),
+    )
+
+    sent = "request_type string, metadata struct<correctionReason string>, sourcedocument_data struct<eventDate string>"
+    stored = workspace.outbox().read().withColumn("sent", F.from_json("payload", sent))
+    return order.join(stored, "task_id").selectExpr(
+        "serial AS change_id",
+        "line AS bro_id",
+        "registration_type AS kind",
+        "sent.sourcedocument_data.eventDate AS event_date",
+        "position AS send_no",
+        "after_serial AS after_change_id",
+        "sent.request_type",
+        "sent.metadata.correctionReason AS correction_reason",
+    )
+
+
 def precheck_well_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Find the events that the registry would refuse for their date, before they are sent."""
     workspace = Workspace(spark, data_dir, out_dir)
@@ -126,5 +184,15 @@ def retire_removed_wells(
     ready = endings.where("outcome = 'ready'").withColumnRenamed("registration_type", "kind")
     document = assemble(layout, bro_id="gmw_bro_id", year_month=None, year=None, void_reason=None)
     source = ["bro_id", "measuring_point_code"]
-    workspace.outbox().add(event_tasks(ready.withColumn("document", document), layout, source, party, project_number))
+    tasks = event_tasks(ready.withColumn("document", document), layout, source, party, project_number)
+    workspace.outbox().queue(tasks, "retire well")
     return endings
+
+
+def _tasks_in_line(
+    events: DataFrame, layout: str | ByKind, party: str, project_number: str, **request: Column
+) -> DataFrame:
+    """The task of each event, with its place among those of its well."""
+    place = {"line": F.col("bro_id"), "day": first_day("event_date"), "serial": F.col("change_id")}
+    source = ["change_id"] if layout is WELL_EVENT else EVENT_KEY
+    return event_tasks(events.withColumns(place), layout, source, party, project_number, kept=list(place), **request)

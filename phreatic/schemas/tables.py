@@ -6,16 +6,21 @@ from phreatic.schemas.documents import CABLE, ELECTRODE, ELECTRODE_CONFIGURATION
 
 
 class Table(NamedTuple):
-    """``key`` identifies a row. Only in readings and polls may it repeat, on exact copies."""
+    """``key`` identifies a row. Only in readings and polls may it repeat, on exact copies.
+
+    A table that grows with time is ``dated_by`` a column that never changes, and is stored by its month.
+    """
 
     key: str
     schema: str
+    dated_by: str | None = None
 
 
 READINGS = Table(
     "reading_id",
     """reading_id bigint, series_id bigint, time string, value string, flag bigint,
     detection_limit string, validation_code string, comment string, last_modified string""",
+    dated_by="time",
 )
 
 LOCATIONS = Table("uuid", "uuid string, code string, url string, extra_metadata string")
@@ -130,12 +135,19 @@ UPLOAD_TASKS = Table(
     registration_type string, request_type string, status string, log string, bro_errors string,
     bro_id string, bro_delivery_url string, progress double, created_at timestamp_ntz,
     updated_at timestamp_ntz, metadata string, sourcedocument_data string""",
+    dated_by="created_at",
 )
 
 TASK_POLLS = Table(
     "poll_id", "poll_id bigint, task_uuid string, observed_at timestamp_ntz, status string, bro_id string"
 )
 
+OUTBOX_ENTRIES = Table(
+    "entry_id",
+    """entry_id bigint, folder string, task_uuid string, registration_type string, bro_id string,
+    queued_at timestamp_ntz, supersedes array<string>, after_task_uuid string""",
+)
+
 TABLES = {
     "readings": READINGS,
     "locations": LOCATIONS,
@@ -149,4 +161,5 @@ TABLES = {
     "sample_rows": SAMPLE_ROWS,
     "upload_tasks": UPLOAD_TASKS,
     "task_polls": TASK_POLLS,
+    "outbox_entries": OUTBOX_ENTRIES,
 }

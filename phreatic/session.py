@@ -13,6 +13,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     # A document can take a megabyte, and Spark's usual batch of 4096 of them would not fit a task.
     "spark.sql.parquet.columnarReaderBatchSize": "128",
+    # A table by month has about a hundred folders, which are listed sooner than a job for that would start.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # A repeated JSON key keeps its last value instead of making the whole document unreadable.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Late rows are never dropped, so stream state only grows: keep it on disk, not on the heap.

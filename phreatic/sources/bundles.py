@@ -4,16 +4,22 @@ Rows are sorted by ``bundle_id``, their first column, and cut into even parts. A
 by many tasks, small ones share a file, and each manifest record names the few files that hold its rows.
 """
 
+import math
 from typing import NamedTuple
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from phreatic.functions.columns import ordered_list
+from phreatic.functions.columns import ColumnOrName, column, ordered_list
 from phreatic.operators.relational import lookup
 from phreatic.sources.files import materialize
 from phreatic.workspace import Workspace
 
+PART_ROWS = range(1000, 2_000_000)
+"""Parts are made smaller than the most only to keep cores busy, and larger only for lack of shuffle partitions."""
+
+_BUNDLE_SLOTS = 1 << 20
 _LISTING = "path string, modificationTime timestamp, length long, content binary, part int"
 
 
@@ -24,15 +30,20 @@ class BundleFile(NamedTuple):
     files: DataFrame
 
 
-def write_rows(workspace: Workspace, name: str, rows: DataFrame, *order: str) -> BundleFile:
-    """Write ``rows`` so that a bundle's rows lie together, by ``order``."""
-    arranged = materialize(rows.select("bundle_id", *rows.drop("bundle_id").columns))
-    # The bounds of the parts come from a sample, so the parts are stored before anything relies on them.
-    parts = materialize(arranged.repartitionByRange("bundle_id", *order).withColumn("part", F.spark_partition_id()))
-    folder = workspace.export(name, parts.sortWithinPartitions("part", "bundle_id", *order), partition_by=["part"])
+def write_rows(workspace: Workspace, name: str, rows: DataFrame, serial: ColumnOrName, *then_by: str) -> BundleFile:
+    """Write ``rows`` so that a bundle's rows lie together, by ``serial``, a number that is never null.
+
+    The rows are stored once, shuffled once and written as CSV.
+    """
+    columns = ["bundle_id", *rows.drop("bundle_id").columns]
+    stored = materialize(rows.select(*columns, column(serial).alias("serial")))
+    parted, parts = _with_parts(stored)
+    arranged = parted.repartitionById(parts, "part").sortWithinPartitions("part", "bundle_id", "serial", *then_by)
+    folder = workspace.export(name, arranged.select(*columns, "part"), partition_by=["part"])
     written = workspace.spark.read.format("binaryFile").schema(_LISTING).load(folder).select("part", "path")
-    holding = lookup(parts.select("bundle_id", "part").distinct(), written, "part")
-    return BundleFile(parts.drop("part"), holding.groupBy("bundle_id").agg(ordered_list("path", "part").alias("files")))
+    holding = lookup(parted.select("bundle_id", "part").distinct(), written, "part")
+    files = holding.groupBy("bundle_id").agg(ordered_list("path", "part").alias("files"))
+    return BundleFile(stored.select(columns), files)
 
 
 def write_manifest(
@@ -47,3 +58,22 @@ def write_manifest(
         described = described.join(file.files.withColumnRenamed("files", role), "bundle_id", "left")
     listed = F.struct(*(F.coalesce(role, F.array()).alias(role) for role in files))
     workspace.export(name, described.select("bundle_id", *records, listed.alias("files")), "json")
+
+
+def _with_parts(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Add each row's ``part``, and say how many there are.
+
+    Every row gets a place on one number line: the whole part comes from its bundle, the fraction from its serial.
+    A quantile sketch cuts that line evenly. The cuts are then constants, so a row's part follows from the row alone:
+    a retried task agrees with its first attempt, and the manifest can work parts out again instead of storing them.
+    """
+    spark = rows.sparkSession
+    size, lowest, highest = rows.agg(F.count("*"), F.zeroifnull(F.min("serial")), F.zeroifnull(F.max("serial"))).first()
+    wanted = max(min(size // PART_ROWS.start, spark.sparkContext.defaultParallelism), size // PART_ROWS.stop + 1)
+    parts = min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    fraction = (F.col("serial").cast("double") - lowest) / float(highest - lowest + 1)
+    placed = rows.withColumn("place", F.pmod(F.xxhash64("bundle_id"), F.lit(_BUNDLE_SLOTS)) + fraction)
+    cuts = placed.approxQuantile("place", [n / parts for n in range(1, parts)], 0.1 / parts)
+    splits = sorted({-math.inf, *cuts, _BUNDLE_SLOTS, math.inf})
+    parted = Bucketizer(splits=splits, inputCol="place", outputCol="part").transform(placed)
+    return parted.withColumn("part", F.col("part").cast("int")), len(splits) - 1

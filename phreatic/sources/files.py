@@ -2,10 +2,10 @@
 
 import hashlib
 import logging
-import tempfile
+import os
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import closing, contextmanager
+from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -32,12 +32,21 @@ _scratch_roots: dict[tuple[str, str], str] = {}
 
 
 def write_folder(
-    rows: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
+    rows: DataFrame,
+    path: str,
+    file_format: str = "parquet",
+    partition_by: Sequence[str] = (),
+    subfolders: Sequence[str] = (),
 ) -> None:
-    """Write a folder that does not exist yet. Its ``_SUCCESS`` file appears once it is whole."""
+    """Write a folder that does not exist yet. Its ``_SUCCESS`` file appears once it is whole.
+
+    The ``subfolders`` are there afterwards even if no row falls in them.
+    """
     writer = rows.write.format(file_format).options(**FORMAT_OPTIONS[file_format])
     writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.mode("errorifexists").partitionBy(*partition_by).save(path)
+    for name in subfolders:
+        make_folder(rows.sparkSession, f"{path}/{name}")
+    writer.mode("append" if subfolders else "errorifexists").partitionBy(*partition_by).save(path)
     logger.info("Wrote %s", path)
 
 
@@ -62,10 +71,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
-def size_of(spark: SparkSession, path: str) -> int:
-    """The bytes in a file or folder."""
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, located = _locate(spark, path)
+    file_system.mkdirs(located)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with a scheme. One that has none is on the cluster's default file system, not on each machine's disk."""
+    if ":/" in path:
+        return path
     file_system, located = _locate(spark, path)
-    return file_system.getContentSummary(located).getLength()
+    return file_system.makeQualified(located).toString()
 
 
 def listing_digest(spark: SparkSession, path: str) -> str:
@@ -74,22 +90,8 @@ def listing_digest(spark: SparkSession, path: str) -> str:
     if not file_system.exists(located):
         return ""
     entries = [(entry.getLen(), entry.getModificationTime()) for entry in file_system.listStatus(located)]
-    return hashlib.sha256(repr([size_of(spark, path), *sorted(entries)]).encode()).hexdigest()
-
-
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small new file, which appears whole or not at all."""
-    file_system, draft = _locate(spark, f"{path}.draft")
-    with closing(file_system.create(draft, False)) as file:
-        file.write(text.encode())
-    if not file_system.rename(draft, _locate(spark, path)[1]):
-        raise OSError(f"{path} could not be written.")
-
-
-def read_text(spark: SparkSession, path: str) -> str:
-    file_system, located = _locate(spark, path)
-    with closing(file_system.open(located)) as file:
-        return file.readAllBytes().decode()
+    size = file_system.getContentSummary(located).getLength()
+    return hashlib.sha256(repr([size, *sorted(entries)]).encode()).hexdigest()
 
 
 def new_shared_path(spark: SparkSession, label: str) -> str:
@@ -129,14 +131,15 @@ def scratch_scope() -> Iterator[None]:
 def _scratch_root(spark: SparkSession) -> str:
     """This application's own new folder under ``spark.checkpoint.dir``.
 
-    Only a session that runs in a single process may leave that setting out.
+    Only a session that runs in a single process may leave that setting out. It then uses the folder in the
+    environment variable ``PHREATIC_SCRATCH_DIR``, or else its warehouse.
     """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that the whole cluster shares.")
-        shared = tempfile.gettempdir()
+        shared = os.environ.get("PHREATIC_SCRATCH_DIR") or spark.conf.get("spark.sql.warehouse.dir")
     key = (context.applicationId, shared)
     if key not in _scratch_roots:
         file_system, root = _locate(spark, f"{shared.rstrip('/')}/phreatic-{uuid.uuid4().hex}")

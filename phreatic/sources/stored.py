@@ -1,46 +1,41 @@
-"""Tables that jobs write, kept as numbered folders.
+"""Tables that jobs write, kept as numbered folders of plain Parquet.
 
-Every write makes the next folder, and a folder counts only once it is marked complete. Nothing is
+Every write makes the next folder, and a folder counts only once Spark has marked it complete. Nothing is
 overwritten or removed, so a job that stops halfway leaves the previous state readable. A table has one
 writer at a time.
 """
 
-import json
-import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from phreatic.operators.relational import lookup, union_all
-from phreatic.sources.files import child_names, exists, read_text, reader, size_of, write_folder, write_text
+from phreatic.operators.relational import lookup
+from phreatic.sources.files import child_names, exists, materialize, reader, write_folder
 
-COMPACT_AFTER = 16
-"""Change sets that a bucket may pile up before they are merged into it."""
-
-BUCKET_BYTES = 128 << 20
-"""The size at which a keyed table is cut into buckets."""
-
-_BUCKET = "key_bucket"
-_STATE = "_state.json"
+_PART = "part"
 
 
 def next_version(spark: SparkSession, path: str) -> str:
     """The folder for the next write under ``path``, numbered past any that were left unfinished."""
-    last = max(_version_names(spark, path), default="version=0")
-    return f"{path}/version={int(last.removeprefix('version=')) + 1:08d}"
+    last = max(_versions(spark, path), default="version=0")
+    return f"{path}/version={int(last.rpartition('=')[2]) + 1:08d}"
+
 
+def complete_versions(spark: SparkSession, path: str) -> list[str]:
+    """The finished folders under ``path``, oldest first."""
+    return [folder for folder in _versions(spark, path) if _is_complete(spark, folder)]
 
-def complete_versions(spark: SparkSession, path: str, after: str = "") -> list[str]:
-    """The finished folders under ``path``, oldest first; only those named later than ``after``."""
-    folders = [f"{path}/{name}" for name in _version_names(spark, path) if name > after]
-    return [folder for folder in folders if _is_complete(spark, folder)]
 
+def newest_version(spark: SparkSession, path: str) -> str | None:
+    """The last of the ``complete_versions``, if there is any."""
+    return next((folder for folder in reversed(_versions(spark, path)) if _is_complete(spark, folder)), None)
 
-def _version_names(spark: SparkSession, path: str) -> list[str]:
-    return [name for name in child_names(spark, path) if name.removeprefix("version=").isdecimal()]
+
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    return [f"{path}/{name}" for name in child_names(spark, path) if name.removeprefix("version=").isdecimal()]
 
 
 def _is_complete(spark: SparkSession, folder: str) -> bool:
@@ -48,11 +43,10 @@ def _is_complete(spark: SparkSession, folder: str) -> bool:
 
 
 class StoredTable:
-    """A table that can be replaced whole, or changed by key at the cost of the buckets that change.
+    """A table that is its newest folder; or, with a ``partition`` such as the month, the newest of each partition.
 
-    Rows fall into buckets by the hash of their key, or by ``bucket_by``, a whole number that is the same
-    for all rows of a key. Each write notes which folders then make up each bucket: first its base, then
-    its change sets. A read looks at that one note, however long the table's history is.
+    A change by ``key`` writes the partitions that it touches anew, and neither reads nor writes the others.
+    Partition names are made of letters, digits and dashes.
     """
 
     def __init__(
@@ -61,110 +55,87 @@ class StoredTable:
         path: str,
         key: Sequence[str] = (),
         schema: StructType | str | None = None,
-        bucket_by: Column | None = None,
+        partition: Column | None = None,
     ):
         self.spark = spark
         self.path = path
         self.key = list(key)
         self.schema = schema
-        self.bucket_by = bucket_by
+        self.partition = partition
+        self._listings: dict[str, list[str]] = {}
 
     def exists(self) -> bool:
-        return bool(self._state())
-
-    def notes(self) -> dict[str, str]:
-        """What the writes have said about the table."""
-        return self._state().get("notes", {})
+        return newest_version(self.spark, self.path) is not None
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
-        """The table as it is now, or just the buckets in which the rows of ``near`` fall.
+        """The table as it is now, or just the partitions in which the rows of ``near`` fall.
 
-        Later writes do not affect the returned rows.
+        Later writes do not affect the returned rows. Before the first write, a table with a schema is empty.
         """
-        state = self._state()
-        if not state:
+        if self.schema is None and not self.exists():
             raise FileNotFoundError(f"No table has been stored at {self.path}.")
-        if near is None:
-            return self._read(state, state["parts"])
-        return self._read(state, [str(row[0]) for row in near.select(self._bucket(state)).distinct().collect()])
-
-    def replace(
-        self, rows: DataFrame, partition_by: Sequence[str] = (), expected_bytes: int = 0, **notes: str
-    ) -> DataFrame:
-        """Make ``rows`` the whole table and return them as stored. ``expected_bytes`` sizes the buckets."""
-        state = {
-            "schema": rows.schema.jsonValue(),
-            "key": self.key,
-            "buckets": max(math.ceil(expected_bytes / BUCKET_BYTES), 1),
-            "notes": notes,
-        }
-        folder, written = self._write(rows, state, partition_by)
-        return self._read(self._commit(folder, state | {"parts": written}), written)
-
-    def upsert(self, rows: DataFrame, **notes: str) -> DataFrame:
-        """Let ``rows`` take the place of all stored rows with their keys; return ``rows`` as stored."""
-        state = self._state()
-        if not state:
-            return self.replace(rows, **notes)
-        folder, written = self._write(rows, state)
-        piled = {bucket: state["parts"].get(bucket, []) + new for bucket, new in written.items()}
-        changes = {"key": self.key, "parts": state["parts"] | piled, "notes": state["notes"] | notes}
-        state = self._commit(folder, state | changes)
-        if overdue := [bucket for bucket, parts in piled.items() if len(parts) > COMPACT_AFTER + 1]:
-            self._compact(state, overdue)
-        return self._read(state | {"parts": written}, written)
-
-    def _compact(self, state: dict, buckets: list[str]) -> None:
-        """Merge the change sets of some buckets. A table that has outgrown its buckets gets more of them."""
-        folder, written = self._write(self._read(state, buckets), state)
-        state = self._commit(folder, state | {"parts": state["parts"] | written})
-        bucket_bytes = size_of(self.spark, folder) // len(buckets)
-        if self.bucket_by is None and bucket_bytes > 2 * BUCKET_BYTES:
-            self.replace(self.read(), expected_bytes=bucket_bytes * state["buckets"], **state["notes"])
-
-    def _bucket(self, state: Mapping) -> Column:
-        return F.pmod(F.xxhash64(*self.key), F.lit(state["buckets"])) if self.bucket_by is None else self.bucket_by
-
-    def _write(self, rows: DataFrame, state: Mapping, partition_by: Sequence[str] = ()) -> tuple[str, dict]:
-        """Write the next folder; return it, and for each bucket a list of the one part that it got."""
+        return self._read(None if near is None else self._parts_of(near))
+
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Let ``rows`` take the place of each partition that they fall in, or else of the table; return them."""
         folder = next_version(self.spark, self.path)
-        name = folder.rpartition("/")[2]
-        if state["buckets"] == 1 and self.bucket_by is None:
+        self._write(rows, folder, partition_by)
+        return reader(self.spark, rows.schema).load(folder).select(*(f"`{name}`" for name in rows.columns))
+
+    def upsert(self, rows: DataFrame, moved_from: Column | None = None) -> DataFrame:
+        """Let ``rows`` take the place of all stored rows with their keys, and return them.
+
+        If a key can change its partition, ``moved_from`` lists for each row those that it may have been in.
+        """
+        if not self.exists():
+            return self.replace(rows)
+        rows = materialize(rows)
+        filled = self._parts_of(rows)
+        left = set() if moved_from is None else self._parts_of(rows, F.explode(moved_from)) - filled
+        if filled:
+            kept = self._without(rows, filled | left)
+            self._write(rows.unionByName(kept), next_version(self.spark, self.path), may_be_empty=left)
+        return rows
+
+    def delete(self, rows: DataFrame) -> None:
+        """Take out all stored rows with the keys of ``rows``."""
+        if self.exists() and (parts := self._parts_of(rows)):
+            self._write(self._without(rows, parts), next_version(self.spark, self.path), may_be_empty=parts)
+
+    def _without(self, rows: DataFrame, parts: Collection[str]) -> DataFrame:
+        stored = self._read(parts)
+        return lookup(stored, rows.select(self.key).distinct(), self.key, "left_anti").select(stored.columns)
+
+    def _parts_of(self, rows: DataFrame, part: Column | None = None) -> set[str]:
+        part = self.partition if part is None else part
+        return {str(row[0]) for row in rows.select(F.lit(part)).distinct().collect()}
+
+    def _write(
+        self, rows: DataFrame, folder: str, partition_by: Sequence[str] = (), may_be_empty: Iterable[str] = ()
+    ) -> None:
+        if self.partition is None:
             write_folder(rows, folder, partition_by=partition_by)
-            return folder, {"0": [name]}
-        bucketed = rows.withColumn(_BUCKET, self._bucket(state)).hint("rebalance", _BUCKET)
-        write_folder(bucketed, folder, partition_by=[_BUCKET])
-        parts = [part for part in child_names(self.spark, folder) if part.startswith(_BUCKET)]
-        return folder, {part.partition("=")[2]: [f"{name}/{part}"] for part in parts}
-
-    def _read(self, state: Mapping, buckets: Iterable[str]) -> DataFrame:
-        schema, key = self.schema or StructType.fromJson(state["schema"]), state["key"]
-
-        def load(parts: Iterable[str]) -> DataFrame:
-            rows = reader(self.spark, schema).load([f"{self.path}/{part}" for part in parts])
-            return rows if self.schema else rows.select(*(f"`{name}`" for name in schema.names))
-
-        chains = [state["parts"].get(bucket, []) for bucket in buckets]
-        settled, pending = load(chain[0] for chain in chains if len(chain) == 1), [c for c in chains if len(c) > 1]
-        if not pending:
-            return settled
-        version = F.regexp_extract("_metadata.file_path", ".*/version=([0-9]+)/", 1)
-        changed = load(part for chain in pending for part in chain[1:]).withColumn("version", version)
-        newest = changed.groupBy(*key).agg(F.max("version").alias("version"))
-        if any(len(chain) > 2 for chain in pending):
-            changed = lookup(changed, newest, [*key, "version"], "left_semi")
-        unchanged = lookup(load(chain[0] for chain in pending), newest, key, "left_anti")
-        return union_all([settled, unchanged, changed.drop("version")])
-
-    def _commit(self, folder: str, state: dict) -> dict:
-        write_text(self.spark, f"{folder}/{_STATE}", json.dumps(state))
-        return state
-
-    def _state(self) -> dict:
-        for name in reversed(_version_names(self.spark, self.path)):
-            if exists(self.spark, f"{self.path}/{name}/{_STATE}") and _is_complete(self.spark, f"{self.path}/{name}"):
-                return json.loads(read_text(self.spark, f"{self.path}/{name}/{_STATE}"))
-        return {}
+        else:
+            parted = rows.withColumn(_PART, self.partition).hint("rebalance", _PART)
+            write_folder(parted, folder, partition_by=[_PART], subfolders=[f"{_PART}={part}" for part in may_be_empty])
+
+    def _read(self, parts: Collection[str] | None) -> DataFrame:
+        if self.partition is None:
+            folders = filter(None, [newest_version(self.spark, self.path)])
+        else:
+            folders = (folder for part, folder in self._newest_parts().items() if parts is None or part in parts)
+        return reader(self.spark, self.schema).load(list(folders))
+
+    def _newest_parts(self) -> dict[str, str]:
+        for folder in _versions(self.spark, self.path):
+            if folder not in self._listings and _is_complete(self.spark, folder):
+                self._listings[folder] = child_names(self.spark, folder)
+        return {
+            name.removeprefix(f"{_PART}="): f"{folder}/{name}"
+            for folder, names in sorted(self._listings.items())
+            for name in names
+            if name.startswith(f"{_PART}=")
+        }
 
 
 class AppendOnlyTable:
@@ -187,24 +158,18 @@ class AppendOnlyTable:
     def exists(self) -> bool:
         return exists(self.spark, self.path)
 
+    def folders(self) -> list[str]:
+        names = (name for name in child_names(self.spark, self.path) if name.startswith("version="))
+        return [f"{self.path}/{name}" for name in names if _is_complete(self.spark, f"{self.path}/{name}")]
+
     def read(self) -> DataFrame:
-        folders = [f"{self.path}/{name}" for name in child_names(self.spark, self.path) if name.startswith("version=")]
-        return self._read([folder for folder in folders if _is_complete(self.spark, folder)])
+        return self._read(self.folders())
 
     def add(self, rows: DataFrame) -> None:
-        """Append those of ``rows`` whose key is new, all at once or not at all.
-
-        Keys are checked against the last few folders and an index of all earlier ones.
-        """
-        index = StoredTable(self.spark, f"{self.path}/keys", [self.key])
-        indexed = index.notes().get("up_to", "")
-        recent = complete_versions(self.spark, self.path, after=indexed)
-        known = [self._read(recent).select(self.key), *([index.read()] if indexed else [])]
-        if recent or indexed:
-            rows = lookup(rows, union_all(known).distinct(), self.key, "left_anti")
+        """Append those of ``rows`` whose key no earlier ``add`` has written, all at once or not at all."""
+        if earlier := complete_versions(self.spark, self.path):
+            rows = lookup(rows, self._read(earlier).select(self.key).distinct(), self.key, "left_anti")
         write_folder(rows, next_version(self.spark, self.path), partition_by=self.partition_by)
-        if len(recent) >= COMPACT_AFTER:
-            index.upsert(known[0].distinct(), up_to=recent[-1].rpartition("/")[2])
 
     def add_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Append a batch of the table's one stream, unless it is there already. No earlier batch is looked at."""
@@ -217,3 +182,26 @@ class AppendOnlyTable:
     def _read(self, folders: list[str]) -> DataFrame:
         base = {"basePath": self.path} if folders else {}
         return reader(self.spark, self.schema).options(**base).load(folders).drop("version")
+
+
+class RunTable:
+    """An ``AppendOnlyTable`` per run. Runs that a read or write does not name are not even listed."""
+
+    def __init__(self, spark: SparkSession, path: str, key: str, columns: str):
+        self.spark = spark
+        self.path = path
+        self.key = key
+        self.schema = StructType.fromDDL(f"{columns}, run string")
+
+    def runs(self) -> list[str]:
+        return child_names(self.spark, self.path)
+
+    def read(self, runs: Iterable[str] | None = None) -> DataFrame:
+        folders = [folder for run in (self.runs() if runs is None else runs) for folder in self._of(run).folders()]
+        return reader(self.spark, self.schema).load(folders)
+
+    def add(self, rows: DataFrame, run: str) -> None:
+        self._of(run).add(rows.withColumn("run", F.lit(run)).to(self.schema))
+
+    def _of(self, run: str) -> AppendOnlyTable:
+        return AppendOnlyTable(self.spark, f"{self.path}/{run}", self.key, self.schema)

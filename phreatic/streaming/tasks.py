@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from phreatic.operators import task_log, task_reports
+from phreatic.plans.levels.queue import LevelQueue
 from phreatic.sources.files import FORMAT_OPTIONS, materialize
-from phreatic.streaming.runner import FILES_PER_BATCH, arrivals, maintain_table, run
+from phreatic.streaming.polls import answer_writers, status_table, status_writer
+from phreatic.streaming.runner import FILES_PER_BATCH, arrivals, run, upserting
 from phreatic.workspace import Workspace
 
 __all__ = ["stream_delivered_totals", "stream_task_status", "stream_task_triage"]
@@ -15,13 +17,23 @@ def stream_task_status(
     landing_dir: str,
     out_dir: str | None = None,
     *,
+    tasks_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
 ) -> DataFrame:
-    """Keep the table ``task_status`` current from landed polls, which may repeat or come late."""
+    """Keep the table ``task_status`` current from landed polls, which may repeat or come late.
+
+    A final answer to one of the workspace's level tasks also goes to ``task_answers``, even if the poll was read
+    before the task was known. If it accepts the task, the task's readings go to ``reading_marks`` and are not
+    delivered again. Where polls use the service's own uuids, give the landing folder of the log as ``tasks_dir``.
+    """
     workspace = Workspace(spark, out_dir=out_dir)
-    status = task_log.current_status(arrivals(workspace, "task_polls", landing_dir, files_per_batch))
-    return maintain_table(workspace, "task_status", ["task_uuid"], status, interval)
+    queue, polls = LevelQueue(workspace), arrivals(workspace, "task_polls", landing_dir, files_per_batch)
+    writers = {"task_status": status_writer(workspace, polls)}
+    if interval is not None or queue.tasks.runs():
+        writers |= answer_writers(queue, polls, tasks_dir)
+    run(workspace, writers, interval)
+    return status_table(workspace).read()
 
 
 def stream_delivered_totals(
@@ -37,7 +49,9 @@ def stream_delivered_totals(
     workspace = Workspace(spark, data_dir, out_dir)
     sizes = materialize(task_reports.addition_sizes(workspace.table("upload_tasks")))
     totals = task_reports.confirmed_totals(arrivals(workspace, "task_polls", landing_dir, files_per_batch), sizes)
-    return maintain_table(workspace, "dossier_totals", ["bro_id"], totals, interval)
+    table = workspace.stored("dossier_totals", ["bro_id"], totals.schema)
+    run(workspace, {"dossier_totals": upserting(totals, table)}, interval)
+    return table.read()
 
 
 def stream_task_triage(
@@ -57,5 +71,5 @@ def stream_task_triage(
     sorted_tasks = task_log.triage(arrivals(workspace, "upload_tasks", landing_dir, files_per_batch))
     queues = workspace.path("queues")
     writer = sorted_tasks.writeStream.format("parquet").options(path=queues, **FORMAT_OPTIONS["parquet"])
-    run(workspace, "queues", writer.partitionBy("queue"), interval)
+    run(workspace, {"queues": writer.partitionBy("queue")}, interval)
     return spark.read.schema(sorted_tasks.schema).parquet(queues).select("uuid", "queue", "status", "request_type")

@@ -3,17 +3,16 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from phreatic.operators.relational import merge_edits
 from phreatic.schemas.tables import TABLES
 from phreatic.session import apply_defaults
-from phreatic.sources.files import listing_digest, new_shared_path, reader, size_of, write_folder
-from phreatic.sources.stored import AppendOnlyTable, StoredTable, next_version
+from phreatic.sources.copies import WorkingCopy
+from phreatic.sources.files import new_shared_path, write_folder
+from phreatic.sources.outbox import Outbox
+from phreatic.sources.stored import AppendOnlyTable, RunTable, StoredTable, newest_version, next_version
 
-OUTBOX_SCHEMA = """task_id string, after_task_id string, supersedes array<string>, source string, payload string,
-    bro_domain string, registration_type string"""
+TASK_COLUMNS = "source string, payload string, bro_domain string, registration_type string"
 BARE_DOCUMENT_SCHEMA = "document_id string, source string, payload string, document_type string"
 
 
@@ -21,8 +20,8 @@ class Workspace:
     """A read-only folder of exported tables and a folder for everything that jobs write.
 
     A job that changes a table changes a copy under ``out_dir``, and every later job in the workspace
-    reads that copy. So jobs chain, and a rerun sees what is already done. A newer export is merged into
-    the copy. Without ``out_dir`` the run gets a folder that lasts until the application ends.
+    reads that copy. So jobs chain, and a rerun sees what is already done. The copy follows a newer
+    export. Without ``out_dir`` the run gets a folder that lasts until the application ends.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str | None = None, out_dir: str | None = None):
@@ -35,34 +34,23 @@ class Workspace:
         return f"{self.out_dir}/{name}"
 
     def table(self, name: str) -> DataFrame:
-        """An input table: the workspace's own copy if it has one, else the export."""
-        return self.working_copy(name).read() if self._copy_of(name).exists() else self._exported(name)
+        """An input table, with the changes that jobs in this workspace have made to it."""
+        return self.working_copy(name).read()
 
-    def working_copy(self, name: str) -> StoredTable:
-        """The changeable copy of an input table, made from the export on first use.
-
-        When the export has been renewed, its added, changed and removed rows are taken over. All other
-        rows keep what jobs have done to them.
-        """
-        copy = self._copy_of(name)
-        notes = copy.notes()
-        if not copy.exists():
-            self._take_over(name, self._exported(name), baseline=next_version(self.spark, copy.path))
-        elif notes and self._export_digest(name) not in ("", notes["export"]):
-            baseline = next_version(self.spark, self.path(f"baselines/{name}"))
-            write_folder(self._exported(name), baseline)
-            before, after = (self._read(name, folder) for folder in (self.path(notes["baseline"]), baseline))
-            self._take_over(name, merge_edits(before, after, copy.read(), TABLES[name].key), baseline)
-        return copy
+    def working_copy(self, name: str) -> WorkingCopy:
+        """The changeable view of an input table. A table that a job has loaded under that name counts as its export."""
+        loaded = newest_version(self.spark, self.stored(name).path)
+        export = loaded or (self.data_dir and f"{self.data_dir}/{name}.parquet")
+        return WorkingCopy(self.spark, self.path(f"copies/{name}"), TABLES[name], export)
 
     def stored(
         self,
         name: str,
         key: Sequence[str] = (),
         schema: StructType | str | None = None,
-        bucket_by: Column | None = None,
+        partition: Column | None = None,
     ) -> StoredTable:
-        return StoredTable(self.spark, self.path(f"tables/{name}"), key, schema, bucket_by)
+        return StoredTable(self.spark, self.path(f"tables/{name}"), key, schema, partition)
 
     def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store ``rows`` as the table ``name`` and return them as stored."""
@@ -72,21 +60,25 @@ class Workspace:
         """The table ``name`` to which runs only add rows, each ``key`` once."""
         return AppendOnlyTable(self.spark, self.path(f"tables/{name}"), key, schema)
 
+    def by_run(self, name: str, key: str, columns: str) -> RunTable:
+        """The table ``name`` in which each run has a folder of its own."""
+        return RunTable(self.spark, self.path(f"tables/{name}"), key, columns)
+
     def quarantine(self, name: str, rows: DataFrame, key: str | None = None, batch_id: int | None = None) -> None:
         """Set aside rows that could not be used: in place of the earlier ones, or by key or batch next to them."""
         path = self.path(f"quarantine/{name}")
         if batch_id is not None:
-            AppendOnlyTable(self.spark, path).add_batch(rows, batch_id)
+            AppendOnlyTable(self.spark, f"{path}/added").add_batch(rows, batch_id)
         elif key is not None:
-            AppendOnlyTable(self.spark, path, key, rows.schema).add(rows)
+            AppendOnlyTable(self.spark, f"{path}/added", key, rows.schema).add(rows)
         else:
-            StoredTable(self.spark, path).replace(rows)
+            write_folder(rows, next_version(self.spark, path))
 
     def quarantined(self, name: str) -> DataFrame:
         """What is set aside under ``name``."""
         path = self.path(f"quarantine/{name}")
-        replaced = StoredTable(self.spark, path)
-        return replaced.read() if replaced.exists() else AppendOnlyTable(self.spark, path).read()
+        added = AppendOnlyTable(self.spark, f"{path}/added")
+        return added.read() if added.exists() else StoredTable(self.spark, path).read()
 
     def export(self, name: str, rows: DataFrame, file_format: str = "csv", partition_by: Sequence[str] = ()) -> str:
         """Write ``rows`` for people or other programs, and return the folder."""
@@ -94,49 +86,18 @@ class Workspace:
         write_folder(rows, folder, file_format, partition_by)
         return folder
 
-    def outbox(self, name: str = "outbox") -> AppendOnlyTable:
-        """All tasks that were ever queued, in folders by domain and registration type.
+    def outbox(self, name: str = "outbox") -> Outbox:
+        """All tasks that were ever queued for the registry, in folders by domain and registration type.
 
-        ``payload`` is the JSON to post and ``source`` names the rows it was made from. A task with an
-        ``after_task_id`` may be sent only once that task has completed. It takes the place of the tasks
-        that it ``supersedes``.
+        ``payload`` is the JSON to post and ``source`` names the rows it was made from.
         """
-        folders = ["bro_domain", "registration_type"]
-        return AppendOnlyTable(self.spark, self.path(name), "task_id", OUTBOX_SCHEMA, folders)
+        return Outbox(self.spark, self.path(name), TASK_COLUMNS, ["bro_domain", "registration_type"])
 
     def live_tasks(self) -> DataFrame:
-        """What a sender should post: the outbox without the tasks that others have superseded."""
-        tasks = self.outbox().read()
-        return tasks.join(tasks.select(F.explode("supersedes").alias("task_id")), "task_id", "left_anti")
+        """What a sender should post: the outbox without superseded and retracted tasks."""
+        return self.outbox().live()
 
     def bare_documents(self) -> AppendOnlyTable:
         """JSON documents of the types that no task can carry, in folders by type."""
         path = self.path("documents")
         return AppendOnlyTable(self.spark, path, "document_id", BARE_DOCUMENT_SCHEMA, ["document_type"])
-
-    def _copy_of(self, name: str) -> StoredTable:
-        return self.stored(name, [TABLES[name].key], TABLES[name].schema)
-
-    def _take_over(self, name: str, rows: DataFrame, baseline: str) -> None:
-        """Make ``rows`` the copy, noting the export that they follow and the folder that holds it as it came."""
-        self._copy_of(name).replace(
-            rows,
-            expected_bytes=size_of(self.spark, self._export_path(name)),
-            export=self._export_digest(name),
-            baseline=baseline.removeprefix(self.path("")),
-        )
-
-    def _exported(self, name: str) -> DataFrame:
-        return self._read(name, self._export_path(name))
-
-    def _read(self, name: str, path: str) -> DataFrame:
-        schema = StructType.fromDDL(TABLES[name].schema)
-        return reader(self.spark, schema).load(path).select(schema.names)
-
-    def _export_digest(self, name: str) -> str:
-        return listing_digest(self.spark, self._export_path(name)) if self.data_dir else ""
-
-    def _export_path(self, name: str) -> str:
-        if self.data_dir is None:
-            raise FileNotFoundError(f"The workspace has no table {name} and no data folder to read it from.")
-        return f"{self.data_dir}/{name}.parquet"

@@ -24,6 +24,7 @@ NEVER_NULL = {
     "sample_rows": ["source_file"],
     "upload_tasks": ["created_at", "status", "updated_at", "url"],
     "task_polls": ["observed_at", "task_uuid"],
+    "outbox_entries": ["folder", "task_uuid"],
 }
 JOIN_KEYS = {"bro_id", "code", "location_code", "gmw_bro_id", "tube_number", "putnaam", "nitg_code", "event_date"}
 JSON_COLUMNS = {"extra_metadata", "metadata", "sourcedocument_data"}

@@ -4,6 +4,7 @@ import csv
 import json
 import math
 import os
+import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -11,7 +12,8 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -38,6 +40,18 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def unreadable(*folders: Path | str) -> Iterator[None]:
+    """Deliberately corrupt the files below some folders for a while, so that any read of them fails."""
+    contents = {part: part.read_bytes() for folder in folders for part in Path(folder).rglob("part-*")}
+    assert contents, "There is nothing to make unreadable."
+    for part in contents:
+        part.write_bytes(b"not Parquet")
+    yield
+    for part, content in contents.items():
+        part.write_bytes(content)
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
@@ -63,15 +77,37 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
 
 
 def write_landing(folder: Path, name: str, *batches: Iterable[Mapping]) -> str:
-    """A landing folder for the table ``name``, with a file per batch, landed in that order."""
-    landing = folder / "landing"
-    landing.mkdir()
-    for number, rows in enumerate(batches):
+    """Land a file per batch for the table ``name``, in that order and after earlier ones; return their folder."""
+    landing = folder / "landing" / name
+    landing.mkdir(parents=True, exist_ok=True)
+    for number, rows in enumerate(batches, start=len(list(landing.iterdir()))):
         pq.write_table(arrow_table(TABLES[name].schema, rows), landing / f"{number}.parquet")
         os.utime(landing / f"{number}.parquet", (number + 1, number + 1))
     return str(landing)
 
 
+def write_answers(folder: Path, statuses: Mapping[str, str | None]) -> str:
+    """What a sender reports: a table of ``task_id`` and ``status``."""
+    rows = [{"task_id": task_id, "status": status} for task_id, status in statuses.items()]
+    pq.write_table(arrow_table("task_id string, status string", rows), folder / "answers.parquet")
+    return str(folder / "answers.parquet")
+
+
+@contextmanager
+def stopped_before(ending: str) -> Iterator[None]:
+    """Expect the job in the block to be stopped just before it writes a version of the folder with this ending."""
+    save = DataFrameWriter.save
+
+    def save_or_stop(writer: DataFrameWriter, path: str) -> None:
+        if re.search(f"{ending}/version=[^/]+$", path):
+            raise InterruptedError("stopped for the test")
+        save(writer, path)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+        patch.setattr(DataFrameWriter, "save", save_or_stop)
+        yield
+
+
 def records(rows: DataFrame, *order: str) -> list[dict]:
     """All rows as plain dicts, sorted by the ``order`` columns."""
     plain = [row.asDict(recursive=True) for row in rows.collect()]

@@ -2,6 +2,7 @@
 
 import csv
 import uuid
+from pathlib import Path
 from urllib.parse import unquote, urlparse
 
 import pytest
@@ -10,6 +11,8 @@ from phreatic import Workspace
 from phreatic.operators import additions
 from phreatic.operators.series import delivery_routes
 from phreatic.plans.levels import delivery, store
+from phreatic.sources import bundles
+from phreatic.sources.files import materialize
 from phreatic.sources.stored import AppendOnlyTable
 from tests.rows import addition, location, procedure, reading, series, task, utc
 from tests.support import assert_same_rows, exported_rows, fault_paths, keyed, payloads, records, settings, table
@@ -116,14 +119,15 @@ def test_an_incomplete_procedure_quarantines_its_chunks(given, run, workspace):
     assert fault_paths(workspace.quarantined("level_chunks"), "pair_count") == {(2, "process_reference")}
 
 
-def test_a_prefix_chooses_locations_and_empty_readings_can_be_sent_as_censored(given, run):
+def test_a_prefix_chooses_locations_and_empty_readings_can_be_sent_as_censored(given, run, workspace):
     given(
         locations=[location(), location("other", "X-001")],
         level_series=[series(), series(2, "X-001")],
-        readings=[reading(1, value=None), reading(2, series_id=2)],
+        readings=[reading(1, value=None), reading(2, series_id=2), reading(3, "noon"), reading(4, "noon", series_id=2)],
     )
     (chunk,) = records(run(delivery.deliver_level_additions, code_prefix="W-", keep_censored=True))
     assert (chunk["series_id"], chunk["pairs"][0]["censor_reason"]) == (1, "onbekend")
+    assert fault_paths(workspace.quarantined("reading_times"), "reading_id") == {(3, "time")}
 
 
 def test_why_series_are_skipped(given, run):
@@ -213,6 +217,18 @@ def test_a_large_bundle_is_written_by_several_tasks_and_a_small_one_lies_in_one_
     assert [int(row["reading_id"]) for row in bundle_rows(large)] == list(range(4000))[::-1]
 
 
+def test_bundle_rows_are_stored_once_and_cut_into_even_files(spark, workspace, monkeypatch):
+    stored = []
+    monkeypatch.setattr(bundles, "materialize", lambda rows: stored.append(rows) or materialize(rows))
+    rows = spark.range(24_000).selectExpr("if(id % 3 = 0, 'hot', string(id % 1000)) AS bundle_id", "id AS row_no")
+    named = keyed(bundles.write_rows(workspace, "rows", rows, "row_no").files, "bundle_id", "files")
+
+    written = {f"file:{path}": path.read_text().splitlines()[1:] for path in Path(workspace.out_dir).rglob("*.csv")}
+    held = {(line.partition(",")[0], path) for path, lines in written.items() for line in lines}
+    assert len(stored) == 1 and held == {(bundle, path) for bundle, paths in named.items() for path in paths}
+    assert sum(map(len, written.values())) == 24_000 > max(map(len, written.values())) * len(written) / 1.3
+
+
 def test_a_level_bundle_is_plain_csv_that_its_manifest_points_to(given, run, workspace):
     comments = ['said "dry",\nthen\r\nwet', " padded ", "lone\rreturn", "back\\slash"]
     given(**ONE_SERIES, readings=[reading(n, n, comment=comment) for n, comment in enumerate(comments)])

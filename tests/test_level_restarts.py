@@ -1,42 +1,15 @@
 """Delivering, answering and restarting in one workspace: every due reading is in exactly one live task."""
 
-import json
-
 import pyarrow.parquet as pq
 import pytest
 
 from phreatic.plans.levels import delivery, store
-from phreatic.plans.levels.queue import LevelQueue
 from phreatic.sources.stored import AppendOnlyTable
 from phreatic.streaming import levels
-from tests.rows import addition, at, location, poll, reading, series, task, utc
+from tests.levels import FIVE_READINGS, live_readings, logged, readings_by_task, sent
+from tests.rows import addition, location, poll, reading, utc
 from tests.support import arrow_table, fault_paths, keyed, payloads, records, write_landing
 
-FIVE_READINGS = {
-    "locations": [location()],
-    "level_series": [series()],
-    "readings": [reading(n, n * 3600, f"{n}.10") for n in range(5)],
-}
-
-
-def readings_by_task(workspace) -> dict[str, list[int]]:
-    carried = {row["task_id"]: [] for row in records(workspace.outbox().read())}
-    for link in records(LevelQueue(workspace).links.read(), "pair_no"):
-        carried[link["task_id"]].append(link["reading_id"])
-    return carried
-
-
-def live_readings(workspace) -> list[list[int]]:
-    carried = readings_by_task(workspace)
-    return sorted(carried[row["task_id"]] for row in records(workspace.live_tasks()))
-
-
-def logged(workspace, reading_ids: list[int], status: str) -> dict:
-    """The log entry that sending the live task with these readings would leave."""
-    carried = readings_by_task(workspace)
-    (sent,) = (row for row in records(workspace.live_tasks()) if carried[row["task_id"]] == reading_ids)
-    return task(f"log of {sent['task_id']}", json.loads(sent["payload"])["sourcedocument_data"], status=status)
-
 
 @pytest.fixture
 def answer(run, workspace, tmp_path):
@@ -135,22 +108,24 @@ def test_a_batch_run_leaves_alone_what_the_stream_has_queued(spark, given, run,
     assert live_readings(workspace) == [[0, 1], [2, 3], [4]]
 
 
-def sent(uuid: str, observation_id: str | None, *values: float | None, **changes: object) -> dict:
-    document = {
-        "observation_id": observation_id,
-        "investigatorKvk": "12345678",
-        "observationType": "reguliereMeting",
-        "evaluationProcedure": "expert",
-        "measurementInstrumentType": "druksensor",
-        "processReference": "protocol",
-        "beginPosition": "2024-01-15",
-        "endPosition": "2024-01-16",
-        "timeValuePairs": [
-            {"time": f"{at(n + 3600).isoformat()}+01:00", "value": value, "statusQualityControl": "goedgekeurd"}
-            for n, value in enumerate(values)
-        ],
-    }
-    return task(uuid, document, {"quality_regime": "IMBRO/A", "deliveryAccountableParty": "87654321"}, **changes)
+def test_the_stream_leaves_alone_what_a_batch_run_has_queued(spark, given, run, workspace, tmp_path, answer):
+    folder, late = given(**FIVE_READINGS), reading(7, 1)
+    run(delivery.deliver_level_additions, chunk_size=2)
+    answer((0, "COMPLETED"), (2, "FAILED"))
+    landing = write_landing(tmp_path, "readings", [*FIVE_READINGS["readings"], late], [late])
+    levels.stream_level_additions(spark, landing, folder, workspace.out_dir, chunk_size=2, files_per_batch=1)
+
+    assert live_readings(workspace) == [[0, 1], [2, 3], [4], [7], [7]]
+
+
+def test_the_stream_still_takes_a_queued_reading_to_another_dossier(spark, given, run, workspace, tmp_path):
+    given(**FIVE_READINGS)
+    run(delivery.deliver_level_additions)
+    folder = given(**FIVE_READINGS | {"locations": [location(), location("twin", bro_id="GLD2")]})
+    landing = write_landing(tmp_path, "readings", FIVE_READINGS["readings"][:2])
+    summary = levels.stream_level_additions(spark, landing, folder, workspace.out_dir)
+
+    assert keyed(summary, "bro_id", "pair_total") == {"GLD1": 5, "GLD2": 2}
 
 
 def test_an_addition_is_replaced_once_per_state_of_its_revised_readings(given, run, workspace):
@@ -188,7 +163,8 @@ def test_an_addition_is_replaced_once_per_state_of_its_revised_readings(given, r
     assert [
         payload["metadata"][key] for key in ("deliveryAccountableParty", "qualityRegime")
     ] == ["87654321", "IMBRO/A"]
-    assert keyed(workspace.growing("replaced_pairs", "task_id", None).read(), "pair_no", "reading_id") == {1: 3, 3: 6}
+    record = workspace.growing("replaced_pairs", "content_id", None).read()
+    assert keyed(record, "pair_no", "reading_id") == {1: 3, 3: 6}
     assert fault_paths(workspace.quarantined("irreplaceable_additions"), "uuid") == {("f", "observation_id")}
 
     given(**tables | {"readings": [*rows, reading(7, 1, "2.6", **later)]})

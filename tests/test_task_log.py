@@ -6,9 +6,10 @@ import pytest
 
 from phreatic.operators import task_reports
 from phreatic.operators.task_log import ALREADY_DELIVERED_ERROR, BEFORE_CONSTRUCTION_ERROR, OUT_OF_ORDER_ERROR
+from phreatic.plans.levels import delivery
 from phreatic.plans.tasks import reports, upkeep
-from tests.rows import NOON, at, change, poll, task
-from tests.support import exported_rows, fault_paths, keyed, records, table
+from tests.rows import NOON, addition, at, change, location, poll, reading, series, task
+from tests.support import exported_rows, fault_paths, keyed, records, stopped_before, table
 
 
 def failed(uuid: str, *errors: str, status: str = "FAILED") -> dict:
@@ -53,6 +54,30 @@ def test_only_an_exact_match_is_purged(given, run, workspace):
     assert set(keyed(workspace.table("upload_tasks"), "uuid", "metadata")) == {"dot", "silent", "failed"}
 
 
+def test_after_a_purge_the_log_follows_newer_exports_and_purged_tasks_stay_away(given, run, workspace):
+    tables = {"locations": [location()], "level_series": [series()], "readings": [reading(n, n) for n in range(3)]}
+    stuck = addition("stuck", (2, 1.5), status="PROCESSING", log="XML is not valid")
+    mendable = failed("mendable", ALREADY_DELIVERED_ERROR)
+    given(**tables, upload_tasks=[stuck, mendable])
+    run(upkeep.repair_failed_tasks)
+    run(upkeep.purge_invalid_tasks)
+
+    newer = [stuck | {"status": "COMPLETED"}, stuck | {"uuid": "next"}, mendable, addition("new", (0, 1.5), (1, 1.5))]
+    given(**tables, upload_tasks=newer)
+    assert set(keyed(run(delivery.acknowledge_delivered_readings), "reading_id", "value")) == {0, 1}
+    assert keyed(run(upkeep.purge_invalid_tasks), "uuid", "status") == {"mendable": "COMPLETED", "new": "COMPLETED"}
+    assert exported_rows(workspace, "purged_tasks") == [{"uuid": "next"}]
+
+
+def test_a_purge_that_stops_halfway_loses_no_task(given, run, workspace):
+    given(upload_tasks=[task("stuck", status="PROCESSING", log="XML is not valid"), task("sound")])
+    with stopped_before("tombstones"):
+        run(upkeep.purge_invalid_tasks)
+
+    assert workspace.table("upload_tasks").count() == 2
+    assert keyed(run(upkeep.purge_invalid_tasks), "uuid", "status") == {"sound": "COMPLETED"}
+
+
 def test_exported_payloads_embed_the_document_and_tidy_the_metadata(given, run, workspace):
     metadata = {"request_reference": "één", "qualityRegime": "IMBRO", "broId": None, "bro_id": "loses", "own": 1}
     given(upload_tasks=[task("a", '{\n"n": 1.50}', metadata), task("b", "[1]"), task("c", bro_domain="gld")])
