@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 
 from phreatic.plans import ingest, learning
 from phreatic.plans.dossiers import lifecycle, location_ids, merging
-from phreatic.plans.levels import analysis, delivery, store
+from phreatic.plans.levels import analysis, delivery, store, withdrawal, write_back
 from phreatic.plans.networks import jobs as networks
 from phreatic.plans.resistance import jobs as resistance
 from phreatic.plans.samples import jobs as samples
-from phreatic.plans.tasks import reports, upkeep, validation
+from phreatic.plans.tasks import dispatch, reports, upkeep, validation
 from phreatic.plans.wells import audits, constructions, events
 from phreatic.streaming import levels as level_streams
 from phreatic.streaming import tasks as task_streams
@@ -19,6 +19,8 @@ _MODULES = (
     ingest,
     delivery,
     store,
+    withdrawal,
+    write_back,
     analysis,
     constructions,
     events,
@@ -30,6 +32,7 @@ _MODULES = (
     merging,
     location_ids,
     upkeep,
+    dispatch,
     reports,
     validation,
     learning,

@@ -7,17 +7,18 @@ from phreatic.operators.relational import lookup
 from phreatic.sources.files import materialize
 
 
-def follow_pointers(pointers: DataFrame) -> DataFrame:
+def follow_pointers(pointers: DataFrame, length: str = "1") -> DataFrame:
     """Follow ``node`` -> ``target`` pointers, one per node, to the first id that has none.
 
     Returns ``node``, that ``root`` and the number of ``hops``; both are null on a path into a cycle.
+    A pointer counts for ``length`` hops, an expression over its row, and a null target is a null root.
     Each pass doubles the distance covered. Distances to a root have no holes, so once a pass brings
     no node home, the rest never will be.
     """
     nodes = pointers.select(F.col("node").alias("target"), F.lit(False).alias("home"))
     state = materialize(
         lookup(pointers, nodes, "target", "left").selectExpr(
-            "node", "target", "1L AS hops", "coalesce(home, true) AS home"
+            "node", "target", f"bigint({length}) AS hops", "coalesce(home, true) AS home"
         )
     )
     under_way, before = state.where("NOT home").count(), None
