@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from phreatic.llm.warc_records import Headers, encode_record, http_payload, read_records
+from phreatic.sources.files import qualified
 
 PARTITION_BYTES = 32 << 20
 FILE_BYTES = 256 << 20
@@ -68,7 +69,7 @@ def read_warc(
     """
     _register(spark)
     options = {"extraHeaders": ",".join(extra_headers), "payloads": payloads, "partitionBytes": partition_bytes}
-    records = spark.read.format("warc").options(**options, pushdown=True).load(path)
+    records = spark.read.format("warc").options(**options, pushdown=True).load(qualified(spark, path))
     records = records if where is None else records.where(where)
     # Spark 4.1 keeps one reader per ``load``, so a filter pushed for one query would hold for later ones too.
     # Filters do not pass a generator.
@@ -83,7 +84,7 @@ def write_warc(records: DataFrame, path: str, file_bytes: int = FILE_BYTES, leve
     """
     _register(records.sparkSession)
     writer = records.select("headers", "block").write.format("warc").mode("append")
-    writer.options(fileBytes=file_bytes, level=level).save(path)
+    writer.options(fileBytes=file_bytes, level=level).save(qualified(records.sparkSession, path))
 
 
 def _register(spark: SparkSession) -> None:
