@@ -67,10 +67,17 @@ def carried_by(matchable: DataFrame, pairs: DataFrame) -> DataFrame:
     return lookup(matchable, pairs.select(MATCH_KEY).distinct(), MATCH_KEY, "left_semi")
 
 
-def logged_answers(observations: DataFrame, queued: DataFrame) -> DataFrame:
-    """Each logged attempt at a ``queued`` task, known by its ``observation_id``: ``task_id``, ``run``, ``status``."""
+def attempts(tasks: DataFrame) -> DataFrame:
+    """The ``uuid``, ``status`` and ``observation_id`` of each logged attempt to register an addition."""
+    parsed = with_json(additions(tasks).where("request_type = 'registration'"), parsed="sourcedocument_data")
+    observation_id = json_text("parsed", *either_spelling("observation_id"))
+    return parsed.select("uuid", "status", observation_id.alias("observation_id"))
+
+
+def logged_answers(logged: DataFrame, queued: DataFrame) -> DataFrame:
+    """The ``task_id``, ``run`` and ``status`` of those logged ``attempts`` that were at a ``queued`` task."""
     own = queued.select("task_id", "run", generated_id("observation_id", ["task_id"]).alias("observation_id"))
-    return lookup(observations, own, "observation_id").select("task_id", "run", "status")
+    return lookup(logged, own, "observation_id").select("task_id", "run", "status")
 
 
 def mark_delivered(readings: DataFrame, ids: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from phreatic.functions.columns import first_match
+from phreatic.functions.columns import first_match, stable_uuid
 from phreatic.functions.json import object_text, parse_json, to_json
 from phreatic.operators.additions import complete_additions
 from phreatic.operators.assembly import document_json
@@ -58,8 +58,8 @@ def replayable_tasks(tasks: DataFrame) -> DataFrame:
     parsed = with_json(tasks, parsed="metadata")
     tidied = evaluate_once(parsed, meta=conformed(TASK_METADATA, "parsed"))
     payload = task_payload(document_json(TASK_METADATA, "meta"), object_text("sourcedocument_data"))
-    source = to_json(F.struct("uuid"))
-    return outbox_rows(tidied, F.col("uuid"), source, source, payload)
+    rendered, task_id = evaluate_once(tidied, payload=payload), stable_uuid("uuid", F.xxhash64("payload"))
+    return outbox_rows(rendered, task_id, to_json(F.struct("uuid")), F.col("uuid"), F.col("payload"))
 
 
 def profile_keys(tasks: DataFrame) -> DataFrame:

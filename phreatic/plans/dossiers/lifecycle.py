@@ -55,6 +55,7 @@ def start_dossiers(
     wrapped = wrap_tasks(
         requests,
         source=["row_no", "match_no"],
+        target=["document.gmw_bro_id", "document.tube_number", f"document.{OBJECT_ID}"],
         request_reference=request_reference,
         party=F.col("delivery_accountable_party"),
         project_number=F.col("project_number"),

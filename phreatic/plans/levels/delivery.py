@@ -327,6 +327,5 @@ def _store_marks(workspace: Workspace, keep_censored: bool) -> DataFrame:
     awaiting = deliveries.matchable_readings(rows, workspace.table("level_series"), links)
     carried = deliveries.carried_by(awaiting, log.pairs_near(awaiting, links, deliveries.is_accepted()))
     if queue.tasks.runs():
-        attempts = select_records(log.observations(), request_type="registration")
-        queue.note_answers(deliveries.logged_answers(attempts, queue.unsettled()))
+        queue.note_logged(log.attempts())
     return store.update(carried.select("marked.*"))

@@ -7,11 +7,10 @@ from threading import Lock
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from phreatic.functions.columns import is_true
 from phreatic.functions.times import month_name, utc_text
 from phreatic.operators import additions, deliveries, ledger, readings, task_log
 from phreatic.operators.additions import ROUTE_KEY, Sender
-from phreatic.operators.relational import lookup
+from phreatic.operators.relational import lookup, union_all
 from phreatic.operators.task_log import ACCEPTED, WITHDRAWN
 from phreatic.schemas.tables import READINGS
 from phreatic.sources.files import materialize
@@ -45,6 +44,13 @@ class LevelQueue:
             rows = rows.join(self.streamed_marks.read(), "reading_id", "left_anti")
         return readings.nulls_as_censored(rows) if keep_censored else rows
 
+    def unmarked(self, landed: DataFrame) -> DataFrame:
+        """Those ``landed`` readings that no job or stream has marked here. Only the marks of their months are read."""
+        marks = self.workspace.working_copy("readings").edited(near=landed).where(readings.is_marked())
+        if self.streamed_marks.exists():
+            marks = union_all([marks, self.streamed_marks.read(near=landed)])
+        return landed.join(marks, "reading_id", "left_anti")
+
     def queued(self) -> DataFrame:
         """The recorded tasks that did reach the outbox, with the ids of those that each ``supersedes``."""
         reached = self.outbox.read().selectExpr("task_id", "work AS run", "supersedes")
@@ -58,10 +64,6 @@ class LevelQueue:
         """Those of ``with_answers`` that nothing supersedes."""
         return self.with_answers().join(self.outbox.live(), "task_id", "left_semi")
 
-    def unsettled(self) -> DataFrame:
-        """The ``queued`` tasks that are not known to be accepted."""
-        return self.with_answers().where(~is_true(F.col("status").isin(*ACCEPTED)))
-
     def links_of(self, tasks: DataFrame) -> DataFrame:
         """Each of ``tasks`` with each of its readings. Which runs to open is decided from these tasks, when asked."""
         runs = [row.run for row in tasks.select("run").distinct().collect()]
@@ -85,6 +87,12 @@ class LevelQueue:
         known = self.answers.read(near=given).join(given.select("task_id").distinct(), "task_id", "left_semi")
         return self.answers.upsert(task_log.firmest_answers(given.unionByName(known), ["task_id", "run"]))
 
+    def note_logged(self, attempts: DataFrame) -> None:
+        """``note_answers`` for logged attempts, which name their task by its ``observation_id``."""
+        if self.tasks.runs():
+            answers = deliveries.logged_answers(attempts, self.queued())
+            self.note_answers(answers.join(self.answers.read(), answers.columns, "left_anti"))
+
     def settle(self, answers: DataFrame) -> None:
         """For streams: note ``answers``, and mark the readings of the accepted tasks. A replay changes nothing."""
         delivered = F.lit(readings.DELIVERED)

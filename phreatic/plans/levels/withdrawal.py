@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phreatic.functions.json import either_spelling, json_text
 from phreatic.operators import additions, deliveries, locations, withdrawals
 from phreatic.operators.readings import is_marked
-from phreatic.operators.relational import lookup, union_all, with_json
+from phreatic.operators.relational import lookup, union_all
 from phreatic.operators.task_log import WITHDRAWN
 from phreatic.plans.common import worklist
 from phreatic.plans.levels.delivery import routes_of
@@ -61,12 +60,7 @@ def _release(workspace: Workspace, withdrawn: DataFrame, reading_ids: DataFrame)
         return listed(rows).withColumn("validation_code", F.lit(None).cast("string"))
 
     queue, store = LevelQueue(workspace), workspace.working_copy("readings")
-    if queue.tasks.runs():
-        observations = with_json(withdrawn, parsed="sourcedocument_data").select(
-            json_text("parsed", *either_spelling("observation_id")).alias("observation_id"),
-            F.lit(WITHDRAWN).alias("status"),
-        )
-        queue.note_answers(deliveries.logged_answers(observations, queue.queued()))
+    queue.note_logged(deliveries.attempts(withdrawn).withColumn("status", F.lit(WITHDRAWN)))
     if queue.landed.exists():
         queue.landed.upsert(unmarked(queue.landed.read()))
     queue.streamed_marks.delete(listed(queue.streamed_marks.read()))

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phreatic.functions.json import json_text
-from phreatic.operators import task_log, validation
+from phreatic.operators import deliveries, task_log, validation
 from phreatic.operators.faults import split_faulty
 from phreatic.operators.relational import evaluate_once, select_records, with_json
 from phreatic.plans.common import keep_valid
+from phreatic.plans.levels.queue import LevelQueue
 from phreatic.schemas.documents import ENVELOPE, TASK_METADATA
 from phreatic.schemas.model import camel_case
 from phreatic.workspace import Workspace
@@ -43,32 +44,35 @@ def purge_invalid_tasks(spark: SparkSession, data_dir: str, out_dir: str | None
 
     Their uuids go to the export ``purged_tasks`` first, so that no task disappears without a trace. They then
     become tombstones: the log keeps following newer exports, and these tasks stay out of each. No other task is
-    written, so a purge costs what it removes.
+    written, so a purge costs what it removes. A purged level task of the workspace counts as failed, so that the
+    next delivery queues its readings anew.
     """
     workspace = Workspace(spark, data_dir, out_dir)
     log = workspace.working_copy("upload_tasks")
-    stuck = log.read().where(task_log.is_stuck()).select("uuid")
-    workspace.export("purged_tasks", stuck)
+    stuck = log.read().where(task_log.is_stuck())
+    workspace.export("purged_tasks", stuck.select("uuid"))
+    LevelQueue(workspace).note_logged(deliveries.attempts(stuck).withColumn("status", F.lit("FAILED")))
     log.remove(stuck)
     return log.read().select("uuid", "registration_type", "status", "log", "bro_id", "updated_at")
 
 
 def export_task_outbox(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the logged tasks as ready payloads in the outbox ``replay``, and return what it holds.
+    """Store the logged tasks as ready payloads in the outbox ``replay``, and return the live ones.
 
     Tasks with an invalid envelope are quarantined. The replay outbox is kept apart from the ordinary
-    one, since most of its tasks have been sent before.
+    one, since most of its tasks have been sent before. A task that was repaired since an earlier run supersedes its
+    old payload, and one that left the log is retracted.
     """
     workspace = Workspace(spark, data_dir, out_dir)
     checked = split_faulty(validation.check_envelopes(workspace.table("upload_tasks")))
     outbox = workspace.outbox("replay")
-    outbox.add(validation.replayable_tasks(keep_valid(workspace, "task_envelopes", checked)))
+    outbox.queue(validation.replayable_tasks(keep_valid(workspace, "task_envelopes", checked)), "replay", complete=True)
 
     metadata = ", ".join(f"{camel_case(name)}: string" for name in TASK_METADATA.fields)
     envelope = ", ".join(f"{name} string" for name in ENVELOPE.fields)
-    stored = evaluate_once(outbox.read(), task=F.from_json("payload", f"{envelope}, metadata struct<{metadata}>"))
+    stored = evaluate_once(outbox.live(), task=F.from_json("payload", f"{envelope}, metadata struct<{metadata}>"))
     return stored.select(
-        F.col("task_id").alias("uuid"),
+        F.col("target").alias("uuid"),
         *(f"task.{name}" for name in ENVELOPE.fields),
         *(F.col(f"task.metadata.{camel_case(name)}").alias(name) for name in TASK_METADATA.fields),
         "payload",

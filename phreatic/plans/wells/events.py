@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from phreatic.functions.times import first_day
 from phreatic.operators import networks, well_corrections, well_events, well_history
 from phreatic.operators.assembly import assemble
-from phreatic.operators.envelopes import DEFAULT_PARTY, DEFAULT_PROJECT, event_tasks
+from phreatic.operators.envelopes import DEFAULT_PARTY, DEFAULT_PROJECT, event_tasks, target_name
 from phreatic.operators.relational import union_all
 from phreatic.operators.well_events import ELECTRODE_EVENT, EVENT_KEY, TUBE_EVENT, WELL_EVENT
 from phreatic.plans.common import keep_valid, publish_valid, side_by_side
@@ -166,7 +166,8 @@ def retire_removed_wells(
 ) -> DataFrame:
     """Close the open level dossiers and end the measuring points of removed wells.
 
-    A dossier that still has readings to deliver gets no task yet, and is listed in ``held_dossiers``.
+    A dossier that still has readings to deliver gets no task yet, and is listed in ``held_dossiers``. If an
+    earlier run has queued its closure, that is retracted.
     """
     workspace = Workspace(spark, data_dir, out_dir)
     changes = workspace.table("change_log")
@@ -185,7 +186,7 @@ def retire_removed_wells(
     document = assemble(layout, bro_id="gmw_bro_id", year_month=None, year=None, void_reason=None)
     source = ["bro_id", "measuring_point_code"]
     tasks = event_tasks(ready.withColumn("document", document), layout, source, party, project_number)
-    workspace.outbox().queue(tasks, "retire well")
+    workspace.outbox().queue(tasks, "retire well", reviewed=endings.select(target_name(source)))
     return endings
 
 

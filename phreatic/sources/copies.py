@@ -45,10 +45,12 @@ class WorkingCopy:
             rows = lookup(rows, self.tombstones.read(), self.key, "left_anti")
         return rows.select(self.schema.names)
 
-    def edited(self) -> DataFrame:
-        """The rows that ``update`` has written to."""
+    def edited(self, near: DataFrame | None = None) -> DataFrame:
+        """The rows that ``update`` has written to; with ``near``, only in the months of its rows."""
         copy = self._current()
-        return self.exported().limit(0) if copy is None else copy.read().dropna(subset=_ORIGIN).drop(_ORIGIN)
+        if copy is None:
+            return reader(self.spark, self.schema).load([]).limit(0)
+        return copy.read(near).dropna(subset=_ORIGIN).drop(_ORIGIN)
 
     def update(self, rows: DataFrame) -> DataFrame:
         """Give the content of each of ``rows`` to all rows with its key, and return each once.

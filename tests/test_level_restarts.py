@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from phreatic.plans.levels import delivery, store
+from phreatic.plans.tasks import upkeep
 from phreatic.sources.stored import AppendOnlyTable
 from phreatic.streaming import levels
 from tests.levels import FIVE_READINGS, live_readings, logged, readings_by_task, sent
@@ -118,6 +119,25 @@ def test_the_stream_leaves_alone_what_a_batch_run_has_queued(spark, given, run,
     assert live_readings(workspace) == [[0, 1], [2, 3], [4], [7], [7]]
 
 
+def test_the_stream_leaves_alone_what_the_log_shows_delivered(spark, given, run, workspace, tmp_path):
+    folder = given(**FIVE_READINGS, upload_tasks=[addition("a", (0, 0.1))])
+    run(delivery.acknowledge_delivered_readings)
+    landing = write_landing(tmp_path, "readings", FIVE_READINGS["readings"])
+    levels.stream_level_additions(spark, landing, folder, workspace.out_dir)
+
+    assert live_readings(workspace) == [[1, 2, 3, 4]]
+
+
+def test_the_readings_of_a_purged_task_are_queued_anew(given, run, workspace):
+    given(**FIVE_READINGS)
+    run(delivery.deliver_level_additions, chunk_size=3)
+    given(**FIVE_READINGS, upload_tasks=[logged(workspace, [3, 4], "PROCESSING") | {"log": "XML is not valid"}])
+    run(upkeep.purge_invalid_tasks)
+    run(delivery.deliver_level_additions, chunk_size=3)
+
+    assert live_readings(workspace) == [[0, 1, 2], [3, 4]] and workspace.outbox().read().count() == 3
+
+
 def test_the_stream_still_takes_a_queued_reading_to_another_dossier(spark, given, run, workspace, tmp_path):
     given(**FIVE_READINGS)
     run(delivery.deliver_level_additions)

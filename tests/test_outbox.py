@@ -5,8 +5,9 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from phreatic.plans.dossiers import merging
+from phreatic.plans.dossiers import lifecycle, merging
 from phreatic.plans.levels import store
+from phreatic.plans.tasks import upkeep
 from phreatic.plans.wells import constructions, events
 from phreatic.sources.outbox import Outbox
 from tests.levels import FIVE_READINGS, sent
@@ -104,6 +105,25 @@ def test_a_merge_that_changes_its_mind_keeps_one_delete_before_one_registration(
     assert json.loads(register["payload"])["metadata"]["broId"] == "GLD2"
 
 
+def test_another_sheet_supersedes_only_the_starts_of_its_own_tubes(given, run, workspace):
+    for tube_number, nets in [(1, "['old']"), (2, "['other']"), (1, "['new']")]:
+        start = {"gmw_bro_id": "GMW1", "tube_number": tube_number, "groundwater_monitoring_nets": nets}
+        given(worklists=[{"row_no": 1, "sheet": "start"} | start])
+        run(lifecycle.start_dossiers)
+
+    documents = [body["sourcedocument_data"] for body in payloads(workspace.live_tasks())]
+    assert sorted(document["groundwaterMonitoringNets"] for document in documents) == [["new"], ["other"]]
+
+
+def test_the_replay_outbox_follows_the_log(given, run):
+    given(upload_tasks=[task("same"), task("repaired"), task("gone")])
+    run(upkeep.export_task_outbox)
+    given(upload_tasks=[task("same"), task("repaired", request_type="insert")])
+
+    replayed = keyed(run(upkeep.export_task_outbox), "uuid", "request_type")
+    assert replayed == {"same": "registration", "repaired": "insert"}
+
+
 def test_events_wait_for_each_other_whichever_job_queues_them_and_however_late(given, run, workspace):
     changes = [owner(1, "2022"), owner(2, "2020-05"), change(3, "GMW_ElectrodeStatus", "2021", electrode=electrode())]
     given(change_log=changes)
