@@ -13,6 +13,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from phreatic.llm.bloom import split_by_filter
 from phreatic.llm.texts import annotate, unused_name
 from phreatic.operators.graph import connected_components
 from phreatic.operators.relational import lookup
@@ -56,21 +57,25 @@ def drop_near_duplicates(
     """Keep exactly one whole row of each group of ``near_duplicate_groups``: that with the smallest id.
 
     A null id comes last. Rows that tie on the id are told apart by their content, and of repeated rows
-    one stays. All columns are kept, whatever their names.
+    one stays. All columns are kept, whatever their names, and an empty table stays empty. Only the rows that a
+    Bloom filter takes for possible losers are joined; all other texts pass without a shuffle.
     """
     key = unused_name(documents, "key")
     content = F.xxhash64(F.struct("*").cast("string"))
-    keyed = documents.withColumn(
-        key, F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), content.alias("content"))
-    )
-    texts = keyed.select(F.col(key).alias("id"), F.col(text_col).alias("text"))
+    identity = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), content.alias("content"))
+    texts = documents.select(identity.alias("id"), F.col(text_col).alias("text"))
     groups = _grouped(texts, shingle_words, max_distance, block_size)
-    keepers = materialize(groups.where("id = component_id").groupBy(F.col("id").alias(key)).count())
-    kept = keyed.join(keepers.where("count = 1"), key, "left_semi")
-    repeated = keepers.where("count > 1")
+    affected = materialize(
+        groups.groupBy(F.col("id").alias(key))
+        .agg(F.expr("bool_or(id = component_id) AS stays"), F.count("*").alias("copies"))
+        .where("NOT stays OR copies > 1")
+    )
+    suspects, others = split_by_filter(documents, F.col(id_col), affected.select(F.col(key)["id"]))
+    keyed, repeated = suspects.withColumn(key, identity), affected.where("stays")
+    kept = keyed.join(affected, key, "left_anti")
     if not repeated.isEmpty():
         kept = kept.union(keyed.join(repeated, key, "left_semi").dropDuplicates([key]))
-    return kept.drop(key)
+    return others.union(kept.drop(key))
 
 
 def fingerprint(text: str, shingle_words: int) -> int:
