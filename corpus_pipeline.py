@@ -5,6 +5,8 @@ but the last return the columns that they were given, whatever their names. Text
 repeated rows share their fate unless a stage says otherwise, and an empty input gives an empty result.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,15 +15,19 @@ from phreatic.session import apply_defaults
 from phreatic.sources.files import materialize
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, wanted: Sequence[str] | None = None
+) -> DataFrame:
     """Drop the documents that fit none of the corpus's languages, and with them null texts and those without letters.
 
-    A document without a ``lang`` is judged like any other. If none has one, every text with a letter stays.
+    With ``wanted``, documents predicted to be in another language go too. A document without a ``lang`` is judged
+    like any other. If none has one and all languages are wanted, every text with a letter stays.
     """
     apply_defaults(spark)
     identifier = language.train_language_identifier(docs)
     packed = docs.select(F.struct("*").alias("row"), "text")
-    return language.identify_languages(packed, identifier).where("NOT rejected").select("row.*")
+    known = language.identify_languages(packed, identifier).where("NOT rejected")
+    return (known if wanted is None else known.where(F.col("lang_pred").isin(*wanted))).select("row.*")
 
 
 def keep_one_per_near_duplicate_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
