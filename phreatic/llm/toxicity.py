@@ -83,7 +83,8 @@ def train_toxicity_model(
     ``MIN_EVIDENCE``. The rows are collected for the fit if together they hold at most ``collected_features``.
     Beyond that Spark sums the gradient of each step, with the same result. ``sparsity`` scales an L1 penalty,
     which keeps wrong labels from being learned. Without labels every text scores one third; with one class
-    only, all score alike.
+    only, all score alike. Where labels are so few that no n-gram reaches twice ``MIN_EVIDENCE``, half of the best
+    evidence is enough.
     """
     sample = labelled_sample(documents, labels, label_col, max_rows, id_col, text_col)
     grams, ratios = _log_count_ratios(sample)

@@ -1,6 +1,9 @@
 """Toxicity and quality, and the sample that both are fitted on. The insults and the junk are made up."""
 
+import re
 import zlib
+from collections import Counter
+from functools import reduce
 from itertools import product
 from random import Random
 
@@ -99,6 +102,47 @@ def test_rows_too_large_to_collect_give_the_same_model(spark, monkeypatch):
     assert [*summed.weights, summed.bias] == pytest.approx([*collected.weights, collected.bias])
 
 
+def test_ratios_and_scores_are_those_of_plain_sets_of_ngrams(spark):
+    def grams(text: str | None) -> set[int]:
+        spaced = " " + re.sub("[^a-z]", " ", (text or "").lower()) + " "
+        runs = {spaced[at : at + n] for n in (3, 4, 5) for at in range(len(spaced) - n + 1)}
+        return {reduce(lambda mixed, letter: (mixed + ord(letter)) * 0x9E3779B1 % 2**32, run, 0) >> 10 for run in runs}
+
+    texts, labels = labelled(spark, insulting, lambda random: prose(random, 50))
+    text_of, label_of = keyed(texts, "doc_id", "text"), keyed(labels, "doc_id", "label")
+    classes = [[grams(text) for n, text in text_of.items() if label_of[n] == label] for label in (0, 1)]
+    clean, toxic = counts = [Counter(gram for own in members for gram in own) for members in classes]
+
+    def evidence(gram: int) -> float:
+        seen = np.array([[own[gram], len(members) - own[gram]] for own, members in zip(counts, classes, strict=True)])
+        by_chance = np.outer(seen.sum(axis=1), seen.sum(axis=0)) / seen.sum()
+        return 2 * seen[seen > 0] @ np.log(seen[seen > 0] / by_chance[seen > 0])
+
+    odds = (clean.total() + len(clean + toxic)) / (toxic.total() + len(clean + toxic))
+    ratios = {g: np.log((toxic[g] + 1) / (clean[g] + 1) * odds) for g in sorted(clean + toxic) if evidence(g) >= 15.1}
+    model = train_toxicity_model(texts, labels, "label")
+    assert dict(zip(model.vocabulary.grams.tolist(), model.ratios, strict=True)) == pytest.approx(ratios)
+
+    terms = {gram: ratio * weight for (gram, ratio), weight in zip(ratios.items(), model.weights, strict=True)}
+    log_odds = {n: model.bias + sum(terms.get(gram, 0) for gram in grams(text)) for n, text in text_of.items()}
+    scores = keyed(score_toxicity(texts, model), "doc_id", "score")
+    assert scores == pytest.approx({n: 1 / (1 + np.exp(-value)) for n, value in log_odds.items()})
+
+
+@pytest.mark.parametrize("label", [0, 1])
+@pytest.mark.parametrize(
+    ("train", "score"), [(train_toxicity_model, score_toxicity), (train_quality_model, score_quality)]
+)
+def test_labels_of_one_class_and_a_score_exactly_at_the_threshold(spark, train, score, label):
+    texts = documents(spark, [prose(Random(n), 20) for n in range(12)])
+    model = train(texts, frame(spark, LABELS, [(n, label) for n in range(12)]), "label")
+    first = texts.where("doc_id = 0")
+    found = score(first, model).first()
+
+    assert found.predicted == label
+    assert [score(first, model, at).first().predicted for at in (found.score, found.score + 1e-9)] == [1, 0]
+
+
 def test_a_handful_of_labels_is_enough_for_a_plain_case(spark):
     texts = documents(spark, ["you grobnik", "a grobnik too", "grobnik", "you too", "a good day", "good"])
     model = train_toxicity_model(texts, frame(spark, LABELS, enumerate([1, 1, 1, 0, 0, 0])), "label")
@@ -134,6 +178,22 @@ def test_marginals_agree_with_enumerating_all_labellings():
     assert Chains(np.array(counts), np.ones(sum(counts))).marginals(potentials, 1.5) == pytest.approx(expected)
 
 
+def test_quality_scores_are_those_of_enumerating_each_texts_labellings(spark, quality):
+    def plainly(text: str) -> float:
+        own = (measure_lines([text]).features - quality.centre) / quality.spread
+        padded = np.pad(own, [(1, 1), (0, 0)])
+        around = [[*own[n], *padded[n], *padded[n + 2], n == 0, n == len(own) - 1, 1] for n in range(len(own))]
+        paths = np.array(list(product([0, 1], repeat=len(own))))
+        totals = paths @ (around @ quality.weights) + quality.cohesion * (np.diff(paths) == 0).sum(axis=1)
+        good = np.average(paths, axis=0, weights=np.exp(totals - totals.max()))
+        return np.average(good, weights=[len(line.strip()) for line in text.splitlines()])
+
+    random = Random(5)
+    texts = [f"{paragraphs(random, 1 + n % 3)}\n{junk(random, 1 + n % 4)}\n{paragraphs(random, 1)}" for n in range(12)]
+    scores = keyed(score_quality(documents(spark, texts), quality), "doc_id", "score")
+    assert scores == pytest.approx(dict(enumerate(map(plainly, texts))))
+
+
 def test_lines_are_labelled_one_by_one_and_weighed_by_length(spark, quality):
     random = Random(4)
     texts = [f"{paragraphs(random, 8)}\n\n{junk(random, 8)}", paragraphs(random, 5000), junk(random, 3), None, " \n"]

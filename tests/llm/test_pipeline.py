@@ -55,5 +55,37 @@ def test_each_stage_acts_on_its_own_cases_and_on_nothing_else(spark, folder):
     assert {row["epoch"] for row in mixed} == {0, 1}
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=[name for name, _ in corpus_pipeline.STAGES])
+def test_each_stage_takes_every_odd_row_directly(spark, folder, name, stage):
+    random = Random(3)
+    rows = [(n, prose(random, 60), "aa", f"src{n % 7}", 1) for n in range(60)]
+    rows += [rows[0], (60, None, "aa", "src0", 7), (61, "", None, None, None), (None, prose(random, 60), "aa", "", 1)]
+    rows += [(62, prose(random, 30_000), "aa", "src0", 1)]
+    docs = with_clashes(frame(spark, DOCUMENTS, rows), "domain", "epoch", "score", "row", "spans", "stays", "copies")
+    result = stage(spark, docs, folder)
+    given, found = records(docs, "doc_id"), records(result, "doc_id")
+
+    if name == "mixing":
+        assert {(row["doc_id"], row["text"]) for row in found} <= {row[:2] for row in rows if row[1]}
+        assert {row["domain"] for row in found} == {"web", "books", "science"}
+        return
+    expected = {
+        "language_id": [row for row in given if row["text"]],
+        "simhash_near_dedup": [row for row in {row["doc_id"]: row for row in given}.values() if row["doc_id"] != 61],
+        "decontamination": given,
+        "pii": [row if row["text"] is None else row | {"n_chars": len(row["text"])} for row in given],
+    }
+    assert result.columns == docs.columns and found == expected[name]
+
+
+def test_only_the_wanted_languages_stay_whatever_their_labels_say(spark, folder):
+    random, syllables = Random(4), {"aa": "ka lo mi ne", "bb": "sch ung ei ber"}
+    rows = [(n, prose(random, 60, syllables[lang]), lang, None, None) for n, lang in enumerate(["aa", "bb"] * 20)]
+    docs = frame(spark, DOCUMENTS, [*rows, (41, prose(random, 60, syllables["bb"]), None, None, None)])
+
+    kept = corpus_pipeline.keep_known_languages(spark, docs, folder, wanted=["bb"])
+    assert [row["doc_id"] for row in records(kept, "doc_id")] == list(range(1, 42, 2))
+
+
 def test_an_empty_corpus(spark, folder):
     assert corpus_pipeline.run(spark, folder).count() == 0
