@@ -1,10 +1,12 @@
 """A text's tokens: how many there are, and their ids."""
 
+import json
 from collections.abc import Iterator
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
@@ -15,11 +17,14 @@ from phreatic.llm.texts import row_slices, text_chunks, utf8
 
 ID_BYTES = 4
 
-KNOWN_BYTES = 96 << 20
+KNOWN_BYTES = 32 << 20
 """An ``Encoder`` forgets the words that it has met once they and their ids take this much."""
 
-_WORD_SLICE_BYTES = 16 << 20
+_WORD_SLICE_BYTES = 4 << 20
 _WORDS_AT_ONCE = 256
+_PUNCTUATION = ".,;:!?"
+# Latin, Greek and Cyrillic: no two of their letters compose into one.
+_ALPHABETS = range(0x530)
 
 
 def word_count(text_col: str = "text") -> Column:
@@ -65,6 +70,10 @@ class Encoder:
     def tokenizer(self) -> Tokenizer:
         return _load(self.definition)
 
+    @cached_property
+    def plain(self) -> "_PlainWords":
+        return _PlainWords(self.definition, self.tokenizer)
+
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each whole text, as little-endian unsigned 32-bit numbers. A null text is empty."""
         texts = texts.fill_null("")
@@ -72,30 +81,81 @@ class Encoder:
             encoded = (self._encode_by_word(texts[rows]) for rows in row_slices(texts, _WORD_SLICE_BYTES))
         else:
             encoded = (self._encode_each(texts[rows]) for rows in row_slices(texts))
-        return (ids.as_py() + self.ending for ids in chain.from_iterable(encoded))
+        yield from (ids.as_py() + self.ending for ids in chain.from_iterable(encoded))
+        pa.default_memory_pool().release_unused()
 
     def _encode_by_word(self, texts: pa.Array) -> pa.Array:
         lists = pc.ascii_split_whitespace(texts)
         words = lists.flatten().dictionary_encode()
-        by_word = self._look_up(words.dictionary).take(words.indices)
+        count = len(words.dictionary)
+        ids = self._look_up(pa.concat_arrays(self.plain.split(words.dictionary)))
+        by_word = pc.binary_join_element_wise(ids[:count], ids[count:], b"").take(words.indices)
         return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, by_word), b"")
 
-    def _look_up(self, distinct: pa.Array) -> pa.Array:
+    def _look_up(self, words: pa.Array) -> pa.Array:
         """The ids of each word. Only those that were not met before go through the tokenizer."""
         if self.known_words.nbytes + self.known_ids.nbytes > KNOWN_BYTES:
             self.known_words, self.known_ids = self.known_words[:0], self.known_ids[:0]
         met = len(self.known_words)
-        places = pa.concat_arrays([self.known_words, distinct]).dictionary_encode()
-        self.known_words = places.dictionary
-        new = (self.known_words.slice(at, _WORDS_AT_ONCE) for at in range(met, len(self.known_words), _WORDS_AT_ONCE))
-        self.known_ids = pa.concat_arrays([self.known_ids, *map(self._encode_each, new)])
+        places = pa.concat_arrays([self.known_words, words]).dictionary_encode()
+        self.known_words, new = places.dictionary, places.dictionary[met:]
+        ids, is_plain = pa.nulls(len(new), pa.binary()), self.plain.covers(new)
+        for chosen, encode in ((is_plain, self.plain.encode), (pc.invert(is_plain), self._encode_each)):
+            own = new.filter(chosen)
+            parts = [encode(own.slice(at, _WORDS_AT_ONCE)) for at in range(0, len(own), _WORDS_AT_ONCE)]
+            ids = pc.replace_with_mask(ids, chosen, pa.concat_arrays([ids[:0], *parts]))
+        self.known_ids = pa.concat_arrays([self.known_ids, ids])
         return self.known_ids.take(places.indices[met:])
 
     def _encode_each(self, texts: pa.Array) -> pa.Array:
         encodings = self.tokenizer.encode_batch_fast(texts.to_numpy(False).tolist(), add_special_tokens=False)
         ids = pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
-        buffers = ids.offsets.to_numpy() * ID_BYTES, ids.values.to_numpy().astype("<u4")
-        return pa.Array.from_buffers(pa.binary(), len(texts), [None, *map(pa.py_buffer, buffers)])
+        return _as_binary(ids.values.to_numpy(), ids.offsets.to_numpy())
+
+
+class _PlainWords:
+    """A shortcut for words that are all letters, under a tokenizer that lower-cases and marks where a word ends.
+
+    Such a word needs neither the normalizer nor the splitting pattern, and many can be encoded in one call. Which
+    letters that holds for is found by trying each; under other tokenizers there are none.
+    """
+
+    def __init__(self, definition: str, tokenizer: Tokenizer):
+        parts = json.loads(definition)
+        steps = (parts["pre_tokenizer"] or {}).get("pretokenizers", [])
+        steps[:] = [{"type": "WhitespaceSplit"} if step["type"] == "Split" else step for step in steps]
+        self.bare = _load(json.dumps(parts | {"normalizer": None, "added_tokens": []}))
+        suffix, vocabulary = parts["model"].get("end_of_word_suffix") or " ", self.bare.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+
+        def is_plain(word: str) -> bool:
+            ids = _ids(self.bare, f"{pc.utf8_lower(word)} {_PUNCTUATION}")
+            return np.array_equal(ids, _ids(tokenizer, word + _PUNCTUATION)) and self.ends_word[ids].sum() == 2
+
+        self.letters = "".join(letter for letter in map(chr, _ALPHABETS) if letter.isalpha() and is_plain(letter * 2))
+
+    def covers(self, words: pa.Array) -> pa.Array:
+        return pc.and_(pc.not_equal(words, ""), pc.equal(pc.utf8_ltrim(words, self.letters), ""))
+
+    def split(self, words: pa.Array) -> list[pa.Array]:
+        """Each plain word in lower case, and the punctuation after it. Any other word stays whole."""
+        stems = pc.ascii_rtrim(words, _PUNCTUATION)
+        is_plain, rests = self.covers(stems), pc.utf8_ltrim(words, self.letters)
+        return [pc.if_else(is_plain, pc.utf8_lower(stems), words), pc.if_else(is_plain, rests, "")]
+
+    def encode(self, words: pa.Array) -> pa.Array:
+        ids = _ids(self.bare, " ".join(words.to_numpy(False)))
+        return _as_binary(ids, np.append(0, np.flatnonzero(self.ends_word[ids]) + 1))
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
+
+def _as_binary(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    buffers = (offsets * ID_BYTES).astype(np.int32), ids.astype("<u4")
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, *map(pa.py_buffer, buffers)])
 
 
 def _load(definition: str) -> Tokenizer:

@@ -58,6 +58,8 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(encoder, monkeypa
     spaces, combining = " \t\n\v\f\r\x1c\x85\xa0\u2003\u200b", "\u0301\u0308\u1100\u1161"
     parts = [*spaces, *combining, *"\0aeΣİß1.'😀", "'s", "'ll", "<|endoftext|>"]
     texts = [None, "", *("".join(random.choices(parts, k=random.randint(1, 25))) for _ in range(3000))]
+    letters = [*map(chr, range(0x41, 0x560)), *"aeinrst" * 100, *" .,;:!?" * 30]
+    texts += ["".join(random.choices(letters, k=random.randint(1, 12))) for _ in range(20_000)]
 
     for some in (texts[:2000], texts[1000:], [None], []):
         assert list(encoder.encode(pa.array(some, pa.string()))) == plain_ids(some)
