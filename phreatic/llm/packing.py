@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from phreatic.llm.tokens import ID_BYTES, Encoder
-from phreatic.operators.ordering import number_rows
+from phreatic.operators.ordering import number_across_tasks
 from phreatic.sources.files import materialize
 
 TIERS = (512, 1024, 2048, 4096)
@@ -54,14 +54,14 @@ def pack_documents(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """A stored row per sequence: ``sequence_id``, ``tier``, ``n_tokens``, ``cost``, ``pieces`` and ``token_ids``.
+    """A stored row per sequence: ``sequence_id``, ``tier``, ``padding``, ``cost``, ``pieces`` and ``token_ids``.
 
     A document goes to the shortest of the ``tiers`` that holds it; one beyond the longest first fills whole
     sequences of that. The tiers are packed from the longest down. A sequence takes the longest documents of its
     tier that fit, and then those of shorter tiers. A gap that nothing fits is closed with the start of the
     shortest document left. So every sequence is exactly as long as its tier, but for one in a thousand tasks.
 
-    ``token_ids`` holds little-endian unsigned 32-bit ids, without padding. Each of ``pieces`` has its document's
+    ``token_ids`` holds little-endian unsigned 32-bit ids, without the padding. Each of ``pieces`` has its document's
     ``id`` and ``doc_tokens``, its ``start`` there, its ``length`` and its ``offset`` in the sequence. ``cost`` is
     the work of attention that stays within pieces: the sum of their squared lengths.
 
@@ -76,7 +76,7 @@ def pack_documents(
     texts = documents.select(F.col(id_col).alias("id"), F.make_valid_utf8(F.col(text_col).cast("string")).alias("text"))
     piece = f"id: {texts.schema['id'].dataType.simpleString()}, start: long, length: long, doc_tokens: long"
     schema = StructType.fromDDL(
-        f"tier long, n_tokens long, cost long, pieces array<struct<{piece}, offset: long>>, token_ids binary"
+        f"tier long, padding long, cost long, pieces array<struct<{piece}, offset: long>>, token_ids binary"
     )
     pack = partial(_pack_task, tiers=tiers, pool_tokens=pool_tokens, schema=to_arrow_schema(schema))
     # A worker keeps a broadcast value between tasks, and with it the words that the encoder has met.
@@ -94,12 +94,11 @@ def pack_documents(
         sequence_id = (2 * F.monotonically_increasing_id() + level).alias("sequence_id")
         return materialize(sequences.select(sequence_id, "*", F.spark_partition_id().alias("task")))
 
-    is_full = F.col("n_tokens") == F.col("tier")
     packed = stored(texts.mapInArrow(lambda batches: pack(whole_documents(batches)), schema), 0)
-    unfilled = packed.where(~is_full).repartition(F.floor(F.col("task") * tiers[-1] / pool_tokens))
+    unfilled = packed.where("padding > 0").repartition(F.floor(F.col("task") * tiers[-1] / pool_tokens))
     rests = unpack(unfilled.sortWithinPartitions("sequence_id")).select(*_Piece._fields)
     repacked = stored(rests.mapInArrow(lambda batches: pack(listed_pieces(batches)), schema), 1)
-    return packed.where(is_full).union(repacked).drop("task")
+    return packed.where("padding = 0").union(repacked).drop("task")
 
 
 def unpack(sequences: DataFrame) -> DataFrame:
@@ -126,7 +125,7 @@ def plan_steps(sequences: DataFrame, workers: int = 8, worker_tokens: int = 32_7
     steps = {tier: math.ceil(size * tier / step_tokens) for tier, size in sizes.items()}
 
     shuffled = sequences.select("sequence_id", "tier", "cost", F.xxhash64("sequence_id", F.lit(seed)).alias("lot"))
-    grouped = number_rows(shuffled, ["tier"], ["lot", "sequence_id"]).withColumn(
+    grouped = number_across_tasks(shuffled, ["tier"], ["lot", "sequence_id"]).withColumn(
         "group", F.expr(f"position * tier div {step_tokens}")
     )
     by_cost = Window.partitionBy("tier", "group").orderBy(F.desc("cost"), "sequence_id")
@@ -192,5 +191,5 @@ def _sequence_rows(sequences: list[tuple[int, list[_Piece]]], schema: pa.Schema)
         *offsets, n_tokens = accumulate(map(_length, pieces), initial=0)
         placed = [(*piece[:-1], offset) for piece, offset in zip(pieces, offsets, strict=True)]
         cost = sum(piece.length**2 for piece in pieces)
-        rows.append((tier, n_tokens, cost, placed, b"".join(piece.token_ids for piece in pieces)))
+        rows.append((tier, tier - n_tokens, cost, placed, b"".join(piece.token_ids for piece in pieces)))
     return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(list(schema))))
