@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from phreatic.llm.draws import gumbel_noise
 from phreatic.llm.quickselect import kth_key
 from phreatic.llm.texts import annotate, plain_words, text_chunks, utf8
-from phreatic.operators.ordering import with_row_numbers
+from phreatic.operators.ordering import number_across_tasks
 from phreatic.sources.files import materialize
 
 SCALE = 1000
@@ -141,5 +141,6 @@ def draw(
     is_drawn = F.lit(False)
     if wanted:
         is_drawn = is_candidate & (F.struct(*key) <= kth_key(keyed.where(is_candidate), list(key), wanted))
-    ranked = with_row_numbers(keyed.where(is_drawn), *key).unionByName(keyed.where(~is_drawn), allowMissingColumns=True)
-    return ranked.select(F.col("row").withField("rank", F.col("row_no") + 1).alias("row")).select("row.*")
+    winners = number_across_tasks(keyed.where(is_drawn).withColumn("drawn", F.lit(True)), ["drawn"], list(key))
+    ranked = winners.unionByName(keyed.where(~is_drawn), allowMissingColumns=True)
+    return ranked.select(F.col("row").withField("rank", F.col("position") + 1).alias("row")).select("row.*")
