@@ -1,5 +1,7 @@
 """Finding and redacting personal data: a learned character tagger, beside exact rules for the plain forms."""
 
+import logging
+import re
 import zlib
 from collections.abc import Iterator
 from functools import partial
@@ -11,18 +13,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from phreatic.llm.pii_rules import KINDS, Span, base_spans, confirmed, respellings
+from phreatic.llm.pii_rules import KINDS, Span, base_spans, confirmed
+from phreatic.llm.pii_spellings import lookalike, respelled
 from phreatic.llm.tagger import PADDING, Tagger, encode
 from phreatic.llm.texts import annotate, unused_name
 from phreatic.llm.training import thin_groups
 from phreatic.sources.files import materialize
 
+logger = logging.getLogger(__name__)
+
 SPANS = "array<struct<kind: string, start: long, end: long>>"
 
 EXAMPLE_CHARS = 80
 """The length of the windows that the tagger is trained on."""
 
-_EXAMPLE_SHARES = {"personal": 0.5, "other_number": 0.2, "anywhere": 0.3}
+Example = tuple[str, bytes]
+"""A window of text, and a tag for each of its characters."""
+
+# Phone numbers have the most spellings, and the most harmless numbers that look like them.
+_EXAMPLE_SHARES = {"email": 0.125, "ip": 0.125, "card": 0.125, "phone": 0.25, "other_number": 0.05, "anywhere": 0.325}
+_VARIED_SHARES = {"email": 0.5, "ip": 0.4, "card": 0.7, "phone": 0.8, "other_number": 0.0, "anywhere": 0.9}
 
 
 def label_by_rules(documents: DataFrame, about_rows: int = 20_000, text_col: str = "text") -> DataFrame:
@@ -30,7 +40,8 @@ def label_by_rules(documents: DataFrame, about_rows: int = 20_000, text_col: str
 
     The rules read every document. The sample has ``about_rows`` distinct texts at most: an equal share for each
     kind and for the texts without spans, so a kind is in it however rare it is.
-    Card numbers are labelled whatever their checksum. That is for the check after the tagger to judge.
+    Card numbers are labelled whatever their checksum. That is for the check after the tagger to judge. An empty
+    table gives an empty sample.
     """
 
     def spans(texts: list[str]) -> list[list[list[Span]]]:
@@ -49,7 +60,7 @@ def train_pii_tagger(
     labelled: DataFrame,
     max_examples: int = 6000,
     hidden: int = 10,
-    steps: int = 350,
+    steps: int = 900,
     batch: int = 64,
     seed: int = 0,
     text_col: str = "text",
@@ -57,27 +68,24 @@ def train_pii_tagger(
 ) -> Tagger | None:
     """Train on texts with labelled spans of the ``KINDS``; without any such span there is no tagger.
 
-    Spark cuts windows around the spans, also in other spellings, around other numbers and at random. A
-    sample of at most ``max_examples`` windows is used for fitting. Each kind that occurs has an equal share in
-    it, for which the windows of a rare one are repeated.
+    Spark cuts windows around the spans, around other numbers and at random, and ``max_examples`` of them at most
+    are used for fitting. Each kind that occurs has a fixed share, for which the windows of a rare one are repeated.
+    Most are then varied: a value is spelled in another way, or a harmless number is put in. Null and empty texts
+    and null spans are ignored, so an empty table gives no tagger.
     """
     rows = labelled.select(F.make_valid_utf8(text_col).alias("text"), F.col(spans_col).alias("spans"))
     examples = materialize(
         rows.where("text <> ''").mapInArrow(_cut_examples, "role string, text string, tags binary").distinct()
     )
-    kinds = sorted({row.role for row in examples.select("role").distinct().collect()} & set(KINDS))
-    if not kinds:
-        return None
-    sizes = {role: int(share * max_examples) for role, share in _EXAMPLE_SHARES.items()}
-    sizes |= dict.fromkeys(kinds, max(sizes.pop("personal") // len(kinds), 1))
+    sizes = {role: max(int(share * max_examples), 1) for role, share in _EXAMPLE_SHARES.items()}
     ample = {role: 1.2 * size + 100 for role, size in sizes.items()}
     drawn = thin_groups(examples, "role", ["text", "tags"], ample).orderBy(F.xxhash64("text", "tags")).collect()
-    samples = {role: [example for example in drawn if example.role == role][:size] for role, size in sizes.items()}
-    most = max(len(samples[kind]) for kind in kinds)
-    samples |= {kind: list(islice(cycle(samples[kind]), most)) for kind in kinds}
-    chosen = [example for sample in samples.values() for example in sample]
-    symbols = encode("".join(example.text.ljust(EXAMPLE_CHARS, PADDING) for example in chosen))
-    tags = np.frombuffer(b"".join(example.tags.ljust(EXAMPLE_CHARS, b"\0") for example in chosen), np.uint8)
+    if not any(example.role in KINDS for example in drawn):
+        logger.warning("No text has a labelled span, so there is no tagger and only the plain forms will be found.")
+        return None
+    chosen = list(_varied([(role, text, bytes(tags)) for role, text, tags in drawn], sizes, Random(seed)))
+    symbols = encode("".join(text.ljust(EXAMPLE_CHARS, PADDING) for text, _ in chosen))
+    tags = np.frombuffer(b"".join(tags.ljust(EXAMPLE_CHARS, b"\0") for _, tags in chosen), np.uint8)
     random = np.random.default_rng(seed)
     tagger = Tagger.untrained(len(KINDS) + 1, hidden, random)
     tagger.fit(symbols.reshape(-1, EXAMPLE_CHARS).T, tags.reshape(-1, EXAMPLE_CHARS).T, steps, batch, random)
@@ -100,7 +108,8 @@ def find_pii(documents: DataFrame, tagger: Tagger | None, text_col: str = "text"
 def redact_pii(documents: DataFrame, tagger: Tagger | None, text_col: str = "text") -> DataFrame:
     """Replace every span of ``find_pii`` by its kind, as in ``<EMAIL>``; overlapping ones are replaced as one.
 
-    A text without spans, null included, and all other columns stay as they are.
+    A text without spans, null included, and all other columns stay as they are, and an empty table stays empty.
+    Passwords, keys and names are not among the kinds, and stay too.
     """
 
     def redacted(texts: list[str]) -> list[list[str | None]]:
@@ -163,17 +172,45 @@ def _examples(text: str, labels: list[dict | None]) -> Iterator[tuple[str, str,
     for kind, start, end in spans:
         tags[start:end] = [KINDS.index(kind) + 1] * (end - start)
 
-    def window(role: str, start: int, end: int, value: str) -> tuple[str, str, bytes]:
-        """A window that holds ``value`` in place of the text from ``start`` to ``end``; at times at its very edge."""
-        first = max(start - random.randint(0, max(EXAMPLE_CHARS - len(value), 0)) * (random.random() > 0.1), 0)
-        last = end + EXAMPLE_CHARS * (random.random() > 0.1)
-        marks = tags[first:start] + tags[start : start + 1] * len(value) + tags[end:last]
-        return role, (text[first:start] + value + text[end:last])[:EXAMPLE_CHARS], bytes(marks[:EXAMPLE_CHARS])
+    def window(role: str, start: int, end: int) -> tuple[str, str, bytes]:
+        """A window that holds the text from ``start`` to ``end``; at times at its very edge."""
+        first = max(start - random.randint(0, max(EXAMPLE_CHARS - end + start, 0)) * (random.random() > 0.1), 0)
+        last = min(end + EXAMPLE_CHARS * (random.random() > 0.1), first + EXAMPLE_CHARS)
+        return role, text[first:last], bytes(tags[first:last])
 
-    for kind, start, end in spans:
-        for value in (text[start:end], random.choice(respellings(kind, text[start:end]))):
-            yield window(kind, start, end, value)
+    yield from (window(*span) for span in spans)
     for at in [at for at in map(text.find, "0123456789") if at >= 0 and not tags[at]][:1]:
-        yield window("other_number", at, at, "")
+        yield window("other_number", at, at)
     at = random.randrange(len(text))
-    yield window("anywhere", at, at, "")
+    yield window("anywhere", at, at)
+
+
+def _varied(drawn: list[tuple[str, str, bytes]], sizes: dict[str, int], random: Random) -> Iterator[Example]:
+    """So many windows of each role. By chance one gives way to a respelling of its value, or to a harmless number.
+
+    Both are set into the same untagged prose, so that only their own shape tells them apart.
+    """
+    prose = [text[slice(*run.span())] for _, text, tags in drawn for run in re.finditer(b"\0{20,}", tags)] or [""]
+    for role, size in sizes.items():
+        tag = bytes([KINDS.index(role) + 1 if role in KINDS else 0])
+        for _, text, tags in islice(cycle(example for example in drawn if example[0] == role), size):
+            if random.random() < _VARIED_SHARES[role] and (runs := list(re.finditer(tag + b"+", tags))):
+                plain = max((text[slice(*run.span())] for run in runs), key=len)
+                made_up = partial(respelled, role, plain) if role in KINDS else lookalike
+                text, tags = _set_in([made_up(random) for _ in range(random.choice([1, 1, 2, 3]))], tag, prose, random)
+            yield text[:EXAMPLE_CHARS], tags[:EXAMPLE_CHARS]
+
+
+def _set_in(values: list[str], tag: bytes, prose: list[str], random: Random) -> Example:
+    """As many of ``values`` as fit a window, with prose of any length around them, or at times none."""
+    while len(values) > 1 and len("   ".join(values)) > EXAMPLE_CHARS - 4:
+        values = values[1:]
+    room = max(EXAMPLE_CHARS - 4 - len("   ".join(values)), 0) // len(values)
+    text, tags = "", b""
+    for value in values:
+        if text or random.random() > 0.1:
+            text += random.choice(prose)[: random.randint(1, room + 1)].strip() + " "
+        tags = tags.ljust(len(text), b"\0") + tag * len(value)
+        text += value + random.choice([" ", " ", ", ", ". "])
+    text = text + random.choice(prose) if random.random() > 0.15 else text.rstrip()
+    return text, tags.ljust(len(text), b"\0")

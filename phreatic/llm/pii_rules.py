@@ -23,6 +23,7 @@ _ANY_SPELLING = {
     "phone": re.compile(r"(?<![\w+])(\+[0-9]{1,3} ?)?(\([0-9]{2,4}\) ?|[0-9]{2,4}[ -])[0-9]{3,4}[ -][0-9]{4}(?!\w)"),
 }
 _SLACK = 24
+_THOUSANDS = re.compile(r"[1-9][0-9]{0,2}([.,][0-9]{3})+([.,][0-9]{2})?")
 _AT = re.compile(r" ?(?:@|[\[({]at[\])}]) ?| at ", re.IGNORECASE)
 _DOT = re.compile(r" ?[\[({](?:dot|\.)[\])}] ?| dot ", re.IGNORECASE)
 
@@ -47,20 +48,6 @@ def confirmed(text: str, kind: str, start: int, end: int) -> list[Span]:
     return [joined, *(span for span in known if span not in touching)]
 
 
-def respellings(kind: str, value: str) -> list[str]:
-    """Other ways in which people write a plain value."""
-    if kind == "email":
-        disguised = value.replace("@", " [at] ")
-        return [disguised, disguised.replace(".", " [dot] "), value.replace("@", "(at)"), f"{value[0]}é{value[1:]}"]
-    if kind == "ip":
-        return [value.replace(".", "[.]")]
-    if kind == "card":
-        groups = re.findall("[0-9]{1,4}", value)
-        return [" ".join(groups), "-".join(groups), "".join(groups)[:15]]
-    national = re.sub(r"^\+[0-9]{1,3} ?", "", value)
-    return [national, "-".join(re.findall("[0-9]+", national))]
-
-
 def _known_spellings(text: str, kind: str, start: int, end: int) -> Iterator[Span]:
     """The valid values in a known spelling that lie mostly within a stretch, with their exact ends."""
     for match in _ANY_SPELLING[kind].finditer(text, max(start - _SLACK, 0), end + _SLACK):
@@ -90,6 +77,8 @@ def _is_value(kind: str, value: str) -> bool:
     if kind == "email":
         mailbox, _, domain = _AT.sub("@", _DOT.sub(".", value)).partition("@")
         return bool(mailbox) and "." in domain and "@" not in domain and len((mailbox + domain).split()) == 1
+    if kind == "phone" and _THOUSANDS.fullmatch(value):
+        return False
     numbers = ["".join(str(int(digit)) for digit in number) for number in re.findall(r"\d+", value)]
     return (kind != "ip" or len(numbers) == 4) and _is_valid(kind, " ".join(numbers), 14)
 

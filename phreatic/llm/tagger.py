@@ -39,7 +39,7 @@ class Tagger:
     @classmethod
     def untrained(cls, tags: int, hidden: int, random: np.random.Generator) -> "Tagger":
         """Embeddings start from a character's class, so that one unseen in training acts like its kind."""
-        marks = ("@", ".", "+", "()[]", "-")
+        marks = ("@", ".", "+", "()[]{}", "-", "0", "1", ",/:")
         classes = (str.isalpha, str.isdigit, str.isspace, *(group.__contains__ for group in marks))
         characters = [*map(chr, range(128)), "é", "€"]
         embedding = np.array([[2.0 * within(character) for character in characters] for within in classes])
