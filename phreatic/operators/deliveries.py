@@ -53,7 +53,7 @@ def dossier_links(feeding: DataFrame) -> DataFrame:
 def matchable_readings(readings: DataFrame, series: DataFrame, links: DataFrame) -> DataFrame:
     """The pending readings, with ``MATCH_KEY`` for each dossier that could have received them."""
     keys = lookup(_level_series(series), links.select("code", "meeting_key").distinct(), "code").drop("code")
-    return pending(readings).join(materialize(keys), "series_id").withColumn("level_key", _level_key())
+    return pending(readings.join(materialize(keys), "series_id")).withColumn("level_key", _level_key())
 
 
 def matchable_pairs(pairs: DataFrame, links: DataFrame) -> DataFrame:

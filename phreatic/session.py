@@ -15,6 +15,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.parquet.columnarReaderBatchSize": "128",
     # A table by month has about a hundred folders, which are listed sooner than a job for that would start.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+    # Writing a few rows to each of those folders is slow for its bytes, so it should not be left to one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # A repeated JSON key keeps its last value instead of making the whole document unreadable.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Late rows are never dropped, so stream state only grows: keep it on disk, not on the heap.

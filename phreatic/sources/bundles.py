@@ -73,7 +73,7 @@ def _with_parts(rows: DataFrame) -> tuple[DataFrame, int]:
     parts = min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
     fraction = (F.col("serial").cast("double") - lowest) / float(highest - lowest + 1)
     placed = rows.withColumn("place", F.pmod(F.xxhash64("bundle_id"), F.lit(_BUNDLE_SLOTS)) + fraction)
-    cuts = placed.approxQuantile("place", [n / parts for n in range(1, parts)], 0.1 / parts)
+    cuts = placed.approxQuantile("place", [n / parts for n in range(parts)], 0.1 / parts)[1:]
     splits = sorted({-math.inf, *cuts, _BUNDLE_SLOTS, math.inf})
     parted = Bucketizer(splits=splits, inputCol="place", outputCol="part").transform(placed)
     return parted.withColumn("part", F.col("part").cast("int")), len(splits) - 1
