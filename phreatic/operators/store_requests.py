@@ -9,7 +9,7 @@ from phreatic.functions.text import DECIMAL_TEXT
 from phreatic.operators.envelopes import target_name
 from phreatic.operators.locations import IMBRO_A_KEY, IMBRO_KEY, KEY_REGIMES
 from phreatic.operators.ordering import TASK_ROWS, aggregate_chunks, split_by_group_size
-from phreatic.operators.readings import DELIVERED
+from phreatic.operators.readings import is_marked
 from phreatic.operators.relational import evaluate_once, lookup, union_all, with_json
 from phreatic.operators.series import DOSSIER_KEY
 from phreatic.sources.files import materialize
@@ -19,7 +19,7 @@ POST_SIZE = 7000
 
 REQUEST_COLUMNS = "method string, url string, payload string"
 PATCH_COLUMNS = f"{REQUEST_COLUMNS}, uuid string, code string, changed_keys array<string>, extra_metadata string"
-POST_COLUMNS = f"{REQUEST_COLUMNS}, series_id bigint, post_no bigint, reading_ids array<bigint>"
+POST_COLUMNS = f"{REQUEST_COLUMNS}, series_id bigint, post_no bigint, reading_ids array<bigint>, marks array<boolean>"
 
 # What the store takes of a reading, besides its value.
 _EVENT_TYPES = {
@@ -66,31 +66,33 @@ def patched_ids(patches: DataFrame) -> DataFrame:
 
 
 def mark_posts(
-    marked: DataFrame, series: DataFrame, earlier: DataFrame, post_size: int = POST_SIZE, task_rows: int = TASK_ROWS
+    changed: DataFrame, series: DataFrame, earlier: DataFrame, post_size: int = POST_SIZE, task_rows: int = TASK_ROWS
 ) -> DataFrame:
-    """POSTs of those ``marked`` readings that are in none of the ``earlier`` posts, each once and in order of time.
+    """POSTs of readings whose mark was set or cleared, in order of time, unless the ``earlier`` posts say so last.
 
-    ``post_no`` goes on from a series' earlier posts, and ``reading_ids`` runs beside the list in the payload.
+    ``post_no`` goes on from a series' earlier posts. ``reading_ids`` and ``marks`` run beside the payload's list.
     """
-    posted = earlier.select(F.explode("reading_ids").alias("reading_id"))
-    unposted = marked.dropDuplicates(["reading_id"]).join(posted, "reading_id", "left_anti")
+    sent = earlier.select("post_no", F.inline(F.arrays_zip("reading_ids", "marks")).alias("reading_id", "mark"))
+    told = sent.groupBy("reading_id").agg(F.max_by("mark", "post_no").alias("mark"))
     event = splice_json(F.struct(*_EVENT_TYPES), value=_value_json()).alias("event")
-    events = materialize(
-        unposted.withColumn("validation_code", F.lit(DELIVERED)).select("series_id", "time", "reading_id", event)
-    )
+    untold = changed.withColumn("mark", is_marked()).join(told, ["reading_id", "mark"], "left_anti")
+    events = materialize(untold.dropDuplicates(["reading_id"]).select("series_id", "time", "reading_id", "mark", event))
+
     order = ["time", "reading_id"]
-    listed = ordered_list(F.struct("reading_id", "event"), *order).alias("events")
+    listed = ordered_list(F.struct("reading_id", "mark", "event"), *order).alias("events")
     shares = split_by_group_size(events, ["series_id"], task_rows)
     chunks = union_all(aggregate_chunks(share, ["series_id"], order, post_size, listed) for share in shares)
     following = earlier.groupBy("series_id").agg((F.max("post_no") + 1).alias("first_no"))
+    post_no = F.zeroifnull("first_no") + F.col("chunk_no")
     return lookup(chunks, series.select("series_id", "url").join(following, "series_id", "left"), "series_id").select(
-        stable_uuid("series_id", F.xxhash64("events.reading_id")).alias("task_id"),
+        stable_uuid("series_id", post_no, F.xxhash64("events")).alias("task_id"),
         F.lit("POST").alias("method"),
         F.concat("url", F.lit("events/")).alias("url"),
         F.concat(F.lit("["), F.array_join("events.event", ","), F.lit("]")).alias("payload"),
         "series_id",
-        (F.zeroifnull("first_no") + F.col("chunk_no")).alias("post_no"),
+        post_no.alias("post_no"),
         F.col("events.reading_id").alias("reading_ids"),
+        F.col("events.mark").alias("marks"),
     )
 
 

@@ -224,7 +224,7 @@ def bundle_level_upload(
     routes = keep_valid(workspace, "level_bundles", split_faulty(judged))
     routes = routes.withColumn("bundle_id", stable_uuid(*ROUTE_KEY, "bro_id"))
 
-    raw = workspace.table("readings")
+    raw = LevelQueue(workspace).candidates()
     due = additions.due_readings(raw, routes).select("bundle_id", *raw.columns)
     file = write_rows(workspace, "level_bundles/readings", due, utc_seconds("time"), "reading_id")
     written = file.rows.groupBy("bundle_id").agg(
@@ -271,7 +271,7 @@ def procedure_intervals(spark: SparkSession, data_dir: str, out_dir: str | None
 def assign_procedures(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Match every undelivered reading to its dossier and to each procedure in force at its time."""
     workspace = Workspace(spark, data_dir, out_dir)
-    due = additions.due_readings(workspace.table("readings"), routes_of(workspace))
+    due = additions.due_readings(LevelQueue(workspace).candidates(), routes_of(workspace))
     return due.select("location_uuid", "bro_id", "series_id", "procedure_no", "reading_id", "time", "value")
 
 

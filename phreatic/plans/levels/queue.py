@@ -53,7 +53,7 @@ class LevelQueue:
 
     def queued(self) -> DataFrame:
         """The recorded tasks that did reach the outbox, with the ids of those that each ``supersedes``."""
-        reached = self.outbox.read().selectExpr("task_id", "work AS run", "supersedes")
+        reached = self.outbox.history().selectExpr("task_id", "work AS run", "supersedes")
         return self.tasks.read().join(reached, ["task_id", "run"])
 
     def with_answers(self) -> DataFrame:
@@ -62,7 +62,7 @@ class LevelQueue:
 
     def live(self) -> DataFrame:
         """Those of ``with_answers`` that nothing supersedes."""
-        return self.with_answers().join(self.outbox.live(), "task_id", "left_semi")
+        return self.with_answers().join(self.outbox.standing(), "task_id", "left_semi")
 
     def links_of(self, tasks: DataFrame) -> DataFrame:
         """Each of ``tasks`` with each of its readings. Which runs to open is decided from these tasks, when asked."""

@@ -46,7 +46,7 @@ def withdraw_misdirected_additions(
     _release(workspace, withdrawn, carried.join(withdrawn, "uuid", "left_semi").select("reading_id").distinct())
     finished.add(withdrawn.select("uuid"))
     journal.replace(abandoned.limit(0))
-    due = additions.due_readings(workspace.table("readings"), routes_of(workspace))
+    due = additions.due_readings(LevelQueue(workspace).candidates(), routes_of(workspace))
     return withdrawals.outcomes(suspects, carried, due)
 
 

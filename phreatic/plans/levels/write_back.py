@@ -31,9 +31,9 @@ class Requests:
         if confirmed is not None:
             self.confirmed.add(reader(workspace.spark, self.confirmed.schema).load(confirmed).dropna().distinct())
 
-    def export_unsent(self) -> None:
+    def export_unsent(self, *order: str) -> None:
         unsent = self.outbox.live().join(self.confirmed.read(), "task_id", "left_anti")
-        self.workspace.export(self.name, unsent.select("task_id", "method", "url", "payload"), "json")
+        self.workspace.export(self.name, unsent.select("task_id", "method", "url", *order, "payload"), "json")
 
 
 def export_location_patches(
@@ -66,25 +66,29 @@ def queue_location_patches(
 def export_mark_posts(
     spark: SparkSession, data_dir: str, out_dir: str, *, confirmed: str | None = None, post_size: int = POST_SIZE
 ) -> DataFrame:
-    """Write POSTs for the readings that any job or stream in the workspace has marked, and return what they hold."""
+    """Write POSTs for the readings that any job or stream in the workspace has marked, and return what they hold.
+
+    A mark that a withdrawal has cleared is posted too, so send a series' posts in order of ``post_no``.
+    """
     workspace = Workspace(spark, data_dir, out_dir)
     queue, store = LevelQueue(workspace), workspace.working_copy("readings")
-    marked = store.edited().where(is_marked())
+    changed = store.edited()
     if queue.streamed_marks.exists():
-        rows = store.read().where(~is_marked()).unionByName(queue.landed.read())
-        marked = marked.unionByName(lookup(rows, queue.streamed_marks.read(), "reading_id", "left_semi"))
-    return queue_mark_posts(workspace, marked, confirmed, post_size)
+        marks = queue.streamed_marks.read().select("reading_id", "validation_code")
+        rows = store.read().where(~is_marked()).unionByName(queue.landed.read()).drop("validation_code")
+        changed = changed.join(marks, "reading_id", "left_anti").unionByName(lookup(rows, marks, "reading_id"))
+    return queue_mark_posts(workspace, changed, confirmed, post_size)
 
 
 def queue_mark_posts(
-    workspace: Workspace, marked: DataFrame, confirmed: str | None = None, post_size: int = POST_SIZE
+    workspace: Workspace, changed: DataFrame, confirmed: str | None = None, post_size: int = POST_SIZE
 ) -> DataFrame:
-    """Queue posts for those ``marked`` readings that have none yet, and return the objects in all posts as stored.
+    """Queue posts for the ``changed`` readings that still lack one, and return the objects in all posts as stored.
 
     A post and the record of its readings are one row, so a stop cannot leave one without the other.
     """
     requests = Requests(workspace, "mark_posts", POST_COLUMNS, confirmed)
     series = workspace.table("level_series")
-    requests.outbox.add(store_requests.mark_posts(marked, series, requests.outbox.read(), post_size))
-    requests.export_unsent()
+    requests.outbox.add(store_requests.mark_posts(changed, series, requests.outbox.read(), post_size))
+    requests.export_unsent("post_no")
     return store_requests.posted_events(requests.outbox.read())

@@ -40,6 +40,8 @@ def expire_sent_tasks(
     expired = folders.where("expired").select("folder")
     links = lookup(entries, expired, "folder", "left_semi")
     _archived(workspace).add(links.select(F.concat_ws(":", "entry_id", "task_uuid").alias("link_id"), *_LINKS))
+    if own_outbox:
+        workspace.outbox().prepare_archiving(links.selectExpr("task_uuid AS task_id"))
     workspace.export("expired_folders", expired)
     return folders
 

@@ -15,6 +15,7 @@ from phreatic.operators.relational import union_all
 from phreatic.operators.well_events import ELECTRODE_EVENT, EVENT_KEY, TUBE_EVENT, WELL_EVENT
 from phreatic.plans.common import keep_valid, publish_valid, side_by_side
 from phreatic.plans.levels.delivery import routes_of
+from phreatic.plans.levels.queue import LevelQueue
 from phreatic.plans.wells.views import tube_lists
 from phreatic.schemas.documents import DOCUMENTS
 from phreatic.schemas.model import ByKind
@@ -175,7 +176,7 @@ def retire_removed_wells(
         well_history.current_wells(workspace.table("wells"), changes),
         workspace.table("dossiers"),
         networks.membership(changes),
-        workspace.table("readings"),
+        LevelQueue(workspace).candidates(),
         routes_of(workspace),
     )
     endings = workspace.publish("retirements", endings)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 from phreatic.functions.times import month_name
 from phreatic.operators.relational import lookup
@@ -10,16 +10,16 @@ from phreatic.schemas.tables import Table
 from phreatic.sources.files import child_names, listing_digest, materialize, reader
 from phreatic.sources.stored import AppendOnlyTable, StoredTable
 
-_ORIGIN = "edited_from"
-"""In a changed row, a digest of the exported row that it began as."""
+_EARLIER = "earlier_states"
+"""In a changed row, a digest of each state that it had before: as it was exported, and after each earlier change."""
 
 
 class WorkingCopy:
     """An input table that can be changed, while its export is never touched and may be renewed at any time.
 
     Changes go into a stored copy, of which each export gets its own. A changed row is carried over to a renewed
-    export as long as that still has the row as it was; otherwise the export wins. Removals are tombstones: the
-    keys are stored apart, and left out of whichever export is current.
+    export that has the row as it once was here, be it only because an earlier change was written back; otherwise
+    the export wins. Removals are tombstones: the keys are stored apart, and left out of whichever export is current.
     """
 
     def __init__(self, spark: SparkSession, path: str, table: Table, export: str | None):
@@ -50,7 +50,7 @@ class WorkingCopy:
         copy = self._current()
         if copy is None:
             return reader(self.spark, self.schema).load([]).limit(0)
-        return copy.read(near).dropna(subset=_ORIGIN).drop(_ORIGIN)
+        return copy.read(near).dropna(subset=_EARLIER).drop(_EARLIER)
 
     def update(self, rows: DataFrame) -> DataFrame:
         """Give the content of each of ``rows`` to all rows with its key, and return each once.
@@ -62,12 +62,13 @@ class WorkingCopy:
         if changes.isEmpty():
             return changes
         if copy is None:
-            copy, before = self._next_copy(), self.exported().withColumn(_ORIGIN, F.lit(None).cast("bigint"))
+            copy, before = self._next_copy(), self.exported().withColumn(_EARLIER, F.lit(None).cast("array<bigint>"))
         else:
             before = copy.read(near=changes)
         offered = lookup(before, changes.select(self.key, self._row().alias("change")), self.key, "left")
-        origin = F.coalesce(_ORIGIN, F.when(F.col("change").isNotNull(), self._digest()))
-        copy.replace(self._chosen(offered, F.col("change"), origin))
+        with_this_state = F.array_union(F.coalesce(_EARLIER, F.array()), F.array(self._digest()))
+        earlier = F.when(F.col("change").isNull(), F.col(_EARLIER)).otherwise(with_this_state)
+        copy.replace(self._chosen(offered, F.col("change"), earlier))
         return changes
 
     def remove(self, keys: DataFrame) -> None:
@@ -81,15 +82,16 @@ class WorkingCopy:
             return None
         if name.endswith(self._export_digest()):
             return self._copy(name)
-        edits = self._copy(name).read().dropna(subset=_ORIGIN).select(self.key, _ORIGIN, self._row().alias("change"))
+        edits = self._copy(name).read().dropna(subset=_EARLIER).select(self.key, _EARLIER, self._row().alias("change"))
         offered = lookup(self.exported(), edits.distinct(), self.key, "left")
-        holds = F.col(_ORIGIN).isNotNull() & (F.col(_ORIGIN) == self._digest())
+        holds = F.col(_EARLIER).isNotNull() & F.array_contains(_EARLIER, self._digest())
         copy = self._next_copy()
-        copy.replace(self._chosen(offered, F.when(holds, F.col("change")), F.when(holds, F.col(_ORIGIN))))
+        copy.replace(self._chosen(offered, F.when(holds, F.col("change")), F.when(holds, F.col(_EARLIER))))
         return copy
 
-    def _chosen(self, rows: DataFrame, change: Column, origin: Column) -> DataFrame:
-        return rows.select(F.coalesce(change, self._row()).alias("row"), origin.alias(_ORIGIN)).select("row.*", _ORIGIN)
+    def _chosen(self, rows: DataFrame, change: Column, earlier: Column) -> DataFrame:
+        chosen = rows.select(F.coalesce(change, self._row()).alias("row"), earlier.alias(_EARLIER))
+        return chosen.select("row.*", _EARLIER)
 
     def _row(self) -> Column:
         return F.struct(*self.schema.names)
@@ -108,5 +110,5 @@ class WorkingCopy:
         return self._copy(f"export-{int(last.split('-')[1]) + 1:08d}-{self._export_digest()}")
 
     def _copy(self, name: str) -> StoredTable:
-        schema = StructType(list(self.schema)).add(_ORIGIN, "long")
+        schema = StructType(list(self.schema)).add(_EARLIER, ArrayType(LongType()))
         return StoredTable(self.spark, f"{self.path}/{name}", schema=schema, partition=self.partition)

@@ -27,18 +27,33 @@ class Outbox(AppendOnlyTable):
     def __init__(self, spark: SparkSession, path: str, columns: str, partition_by: Sequence[str] = ()):
         super().__init__(spark, path, "task_id", StructType.fromDDL(f"{_CHAIN_COLUMNS}, {columns}"), partition_by)
         self.retracted = AppendOnlyTable(spark, f"{path}_retracted", "task_id", "task_id string")
+        self.archived = AppendOnlyTable(spark, f"{path}_archived", "task_id", StructType.fromDDL(_CHAIN_COLUMNS))
         self.order = StoredTable(spark, f"{path}_order", schema=_ORDER_SCHEMA)
 
     def live(self) -> DataFrame:
         """The tasks that count, each with the task that it now has to wait for."""
-        tasks = self._unretracted(self.read())
-        return tasks.join(self.read().select(F.explode("supersedes").alias("task_id")), "task_id", "left_anti")
+        return self._in_line(self._counting(self.read()))
+
+    def history(self) -> DataFrame:
+        """What ties all tasks together, without their payloads, and including those in archived folders."""
+        present = self.read().select(self.archived.schema.names)
+        if not self.archived.exists():
+            return present
+        return present.union(self.archived.read().join(present, "task_id", "left_anti"))
+
+    def standing(self) -> DataFrame:
+        """The part of ``history`` that is neither superseded nor retracted."""
+        return self._counting(self.history())
+
+    def prepare_archiving(self, task_ids: DataFrame) -> None:
+        """Keep the ``history`` of these tasks apart, so that nothing is queued or revived once their folders go."""
+        self.archived.add(self.history().join(task_ids, "task_id", "left_semi"))
 
     def entries(self) -> DataFrame:
         """The index of this outbox, in the columns of the table ``outbox_entries``, without retracted tasks."""
         folder = F.regexp_extract("_metadata.file_path", ".*/(version=[^/]+)/", 1)
         # A stream's batches have no number among the other folders. They supersede nothing, so they can go first.
-        return self._unretracted(self.read().withColumn("folder", folder)).selectExpr(
+        return self._in_line(self._unretracted(self.read().withColumn("folder", folder))).selectExpr(
             "zeroifnull(try_cast(substring_index(folder, '=', -1) AS bigint)) AS entry_id",
             "folder",
             "task_id AS task_uuid",
@@ -64,7 +79,7 @@ class Outbox(AppendOnlyTable):
         tasks = materialize(self._revised(tasks, work))
         places = [tasks.select("task_id", *versions.PLACE)]
         if not whole_lines and self.order.exists():
-            others = self.live().where(F.col("work") == work).join(tasks, "target", "left_anti")
+            others = self.standing().where(F.col("work") == work).join(tasks, "target", "left_anti")
             places.append(self.order.read().join(others, "task_id", "left_semi"))
         order = self.order.replace(versions.line_up(union_all(places)))
         self._add_new(tasks.drop("after_task_id").join(order.select("task_id", "after_task_id"), "task_id", "left"))
@@ -80,7 +95,7 @@ class Outbox(AppendOnlyTable):
         if not self.exists():
             return offer.withColumns({"revision": F.lit(0).cast("bigint"), "is_new": F.lit(True)})
         offer, is_own = materialize(offer), F.col("work") == work
-        placed, stale = versions.revise(offer, self.read().where(is_own), self.live().where(is_own))
+        placed, stale = versions.revise(offer, self.history().where(is_own), self.standing().where(is_own))
         if not complete:
             judged = union_all(rows.select("target") for rows in (offer, reviewed) if rows is not None)
             stale = lookup(stale, judged.distinct(), "target", "left_semi")
@@ -97,12 +112,16 @@ class Outbox(AppendOnlyTable):
         if not self.exists() or not new.isEmpty():
             self.add(new.select(self.schema.names))
 
+    def _counting(self, tasks: DataFrame) -> DataFrame:
+        superseded = self.history().select(F.explode("supersedes").alias("task_id"))
+        return self._unretracted(tasks).join(superseded, "task_id", "left_anti")
+
     def _unretracted(self, tasks: DataFrame) -> DataFrame:
-        columns = tasks.columns
-        if self.retracted.exists():
-            tasks = tasks.join(self.retracted.read(), "task_id", "left_anti")
-        if self.order.exists():
-            lined = self.order.read().select("task_id", F.struct("after_task_id").alias("in_line"))
-            waits_for = F.coalesce("in_line", F.struct("after_task_id"))["after_task_id"]
-            tasks = tasks.join(lined, "task_id", "left").withColumn("after_task_id", waits_for)
-        return tasks.select(columns)
+        return tasks.join(self.retracted.read(), "task_id", "left_anti") if self.retracted.exists() else tasks
+
+    def _in_line(self, tasks: DataFrame) -> DataFrame:
+        if not self.order.exists():
+            return tasks
+        lined = self.order.read().select("task_id", F.struct("after_task_id").alias("in_line"))
+        waits_for = F.coalesce("in_line", F.struct("after_task_id"))["after_task_id"]
+        return tasks.join(lined, "task_id", "left").withColumn("after_task_id", waits_for).drop("in_line")

@@ -1,8 +1,10 @@
 """Planning the sending of an outbox, and finding the folders that are done with."""
 
+from pathlib import Path
+
 from phreatic.plans.tasks import dispatch
-from phreatic.plans.wells import events
-from tests.rows import at, change, task
+from phreatic.plans.wells import constructions, events
+from tests.rows import at, change, sheet_row, task
 from tests.support import exported_rows, keyed, records, write_answers
 
 
@@ -83,3 +85,16 @@ def test_a_workspace_sends_its_own_outbox_wave_by_wave_until_it_expires(given, r
     assert keyed(plan, "task_uuid", "after_task_uuid", "wave") == {second: (first, 0), third: (second, 1)}
     folders = run(dispatch.expire_sent_tasks, own_outbox=True, answers=answers)
     assert keyed(folders, "folder", "expired") == {"version=00000001": False, "version=00000002": True}
+
+
+def test_archiving_a_folder_of_the_own_outbox_neither_revives_nor_requeues_a_task(given, run, workspace, tmp_path):
+    for level in (1.0, 2.0):
+        given(construction_sheet=[sheet_row(1, "corrected", maaiveldpositie=level), sheet_row(2, "unsent")])
+        run(constructions.register_wells_from_sheet)
+    corrected, unsent = (row["task_id"] for row in records(workspace.live_tasks(), "source"))
+    run(dispatch.expire_sent_tasks, own_outbox=True, answers=write_answers(tmp_path, {corrected: "COMPLETED"}))
+
+    (expired,) = exported_rows(workspace, "expired_folders")
+    Path(workspace.outbox().path, expired["folder"]).rename(tmp_path / "archive")
+    run(constructions.register_wells_from_sheet)
+    assert [row["task_id"] for row in records(workspace.live_tasks())] == [unsent]

@@ -5,7 +5,7 @@ import json
 import pytest
 
 from phreatic.plans.dossiers import location_ids
-from phreatic.plans.levels import delivery, store, withdrawal
+from phreatic.plans.levels import delivery, store, withdrawal, write_back
 from phreatic.plans.levels.queue import LevelQueue
 from tests.levels import FIVE_READINGS, logged, sent
 from tests.rows import addition, at, location, procedure, reading, series, utc
@@ -64,6 +64,18 @@ def test_a_rerun_leaves_alone_the_marks_that_the_new_dossier_has_earned(given, r
     assert workspace.outbox().read().count() == 1
 
 
+def test_a_withdrawn_mark_is_cleared_in_the_store_too_and_stays_cleared_until_then(given, run):
+    tables = FIVE_READINGS | {"upload_tasks": [OWN], "worklists": redirect("GLD2")}
+    given(**tables | {"readings": [reading(1)]})
+    run(delivery.acknowledge_delivered_readings)
+    run(write_back.export_mark_posts)
+    run(withdrawal.withdraw_misdirected_additions)
+
+    given(**tables | {"readings": [reading(1, validation_code="V")]})
+    assert keyed(run(delivery.assign_procedures), "reading_id", "bro_id") == {1: "GLD2"}
+    assert keyed(run(write_back.export_mark_posts), "post_no", "validation_code") == {0: "V", 1: None}
+
+
 def test_a_withdrawn_chunk_goes_out_again_even_to_the_dossier_that_it_was_taken_from(given, run, workspace):
     given(**FIVE_READINGS)
     first = run(delivery.deliver_level_additions)
