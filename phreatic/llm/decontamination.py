@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phreatic.llm.automaton import Automaton
+from phreatic.llm.shipping import broadcast
 from phreatic.llm.texts import WORD_BYTES, annotate, code_points, offsets_of, plain_words
 from phreatic.sources.files import materialize
 
@@ -50,7 +51,7 @@ def find_contamination(
         raise ValueError(f"The benchmark has {size} characters. Raise max_benchmark_chars if memory allows.")
     rows = passages.collect()
     automaton = Automaton.build((plain_words(row.passage) for row in rows), window_words)
-    shared = documents.sparkSession.sparkContext.broadcast((automaton, [row.item_id for row in rows]))
+    shared = broadcast(documents.sparkSession, (automaton, [row.item_id for row in rows]))
 
     scanned = annotate(documents, text_col, FIELDS, lambda texts: _scan(texts, *shared.value))
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda hit, span: hit + span["end_word"] - span["start_word"])

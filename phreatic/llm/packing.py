@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from phreatic.llm.shipping import broadcast
 from phreatic.llm.tokens import ID_BYTES, Encoder
 from phreatic.operators.ordering import number_across_tasks
 from phreatic.sources.files import materialize
@@ -80,7 +81,7 @@ def pack_documents(
     )
     pack = partial(_pack_task, tiers=tiers, pool_tokens=pool_tokens, schema=to_arrow_schema(schema))
     # A worker keeps a broadcast value between tasks, and with it the words that the encoder has met.
-    shared = documents.sparkSession.sparkContext.broadcast(encoder)
+    shared = broadcast(documents.sparkSession, encoder)
 
     def whole_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[_Piece]:
         for batch in batches:

@@ -1,6 +1,7 @@
-"""Tables that every task needs but that may be too large for memory: each executor gets them as files."""
+"""Getting what every task needs to the executors: a bounded object in memory, or a table of any size as files."""
 
 import os
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
@@ -8,14 +9,29 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark import SparkFiles
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, SparkFiles, cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 
 from phreatic.sources.files import materialize
 
 _BATCH_ROWS = 1 << 16
 
 
+@dataclass(frozen=True)
+class _WithItsCode:
+    """Unpickles as ``value`` itself, also where its class cannot be imported."""
+
+    value: object
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
+def broadcast(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of this package. Spark's own way would need the package on every executor."""
+    return spark.sparkContext.broadcast(_WithItsCode(value))
+
+
 @dataclass(frozen=True)
 class ShippedTable:
     """The files of a table, in order. Spark fetches them once per executor, also for one that starts later."""

@@ -98,13 +98,13 @@ class Encoder:
             self.known_words, self.known_ids = self.known_words[:0], self.known_ids[:0]
         met = len(self.known_words)
         places = pa.concat_arrays([self.known_words, words]).dictionary_encode()
-        self.known_words, new = places.dictionary, places.dictionary[met:]
+        new = places.dictionary[met:]
         ids, is_plain = pa.nulls(len(new), pa.binary()), self.plain.covers(new)
         for chosen, encode in ((is_plain, self.plain.encode), (pc.invert(is_plain), self._encode_each)):
             own = new.filter(chosen)
             parts = [encode(own.slice(at, _WORDS_AT_ONCE)) for at in range(0, len(own), _WORDS_AT_ONCE)]
             ids = pc.replace_with_mask(ids, chosen, pa.concat_arrays([ids[:0], *parts]))
-        self.known_ids = pa.concat_arrays([self.known_ids, ids])
+        self.known_words, self.known_ids = places.dictionary, pa.concat_arrays([self.known_ids, ids])
         return self.known_ids.take(places.indices[met:])
 
     def _encode_each(self, texts: pa.Array) -> pa.Array:
