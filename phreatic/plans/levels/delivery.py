@@ -303,11 +303,12 @@ def _queue_additions(
         codes = chosen_locations.selectExpr("code AS location_code").distinct()
         own = lookup(workspace.table("level_series"), codes, "location_code", "left_semi")
         untimed = untimed.join(own, "series_id", "left_semi").select(untimed.columns)
-    chunks, _ = side_by_side(
-        workspace,
-        lambda: materialize(additions.level_chunks(rows, routes_of(workspace, chosen_locations), chunk_size)),
-        lambda: workspace.quarantine("reading_times", untimed),
-    )
+
+    def cut() -> DataFrame:
+        routes = routes_of(workspace, chosen_locations)
+        return materialize(additions.level_chunks(rows, routes, chunk_size, held=queue.held_ahead()))
+
+    chunks, _ = side_by_side(workspace, cut, lambda: workspace.quarantine("reading_times", untimed))
     sound, rejected = split_faulty(chunks)
     queued, _ = side_by_side(
         workspace,

@@ -1,7 +1,5 @@
 """The tables that level deliveries share, so that batch runs, restarts and streams see each other's work."""
 
-from collections.abc import Callable
-from functools import partial
 from threading import Lock
 
 from pyspark.sql import DataFrame
@@ -19,6 +17,8 @@ from phreatic.workspace import Workspace
 ANSWER_SCHEMA = "task_id string, run string, status string"
 MARK_SCHEMA = "reading_id bigint, series_id bigint, time string, validation_code string"
 
+_BATCH_RUN, _STREAM_RUN = "level-run-", "level-stream-"
+
 
 class LevelQueue:
     """The level tasks in a workspace's outbox, their readings, and what is known of their fate.
@@ -69,23 +69,39 @@ class LevelQueue:
         runs = [row.run for row in tasks.select("run").distinct().collect()]
         return self.links.read(runs).join(tasks.drop("series_id"), ["task_id", "run"])
 
-    def held_readings(self, tasks: DataFrame, rows: DataFrame) -> DataFrame | None:
-        """The route, dossier and id of readings in those ``tasks`` that overlap ``rows`` in time, if any does."""
+    def held_near(self, tasks: DataFrame, rows: DataFrame) -> DataFrame | None:
+        """What a stream has to leave out of ``rows``: the readings of those ``tasks`` that overlap them in time."""
         periods = rows.groupBy("series_id").agg(F.min("time").alias("since"), F.max("time").alias("until"))
         near = lookup(tasks.where(~F.col("status").eqNullSafe(WITHDRAWN)), periods, "series_id")
-        near = materialize(near.where("first_time <= until AND last_time >= since"))
-        return None if near.isEmpty() else self.links_of(near).select(*ROUTE_KEY, "bro_id", "reading_id")
+        return self._held(near.where("first_time <= until AND last_time >= since"))
 
-    def note_answers(self, answers: DataFrame) -> DataFrame:
-        """Keep the firmest ``status`` given for each ``task_id``, and return how these tasks then stand.
+    def held_ahead(self) -> DataFrame | None:
+        """What a batch run has to leave out: the readings of unanswered stream tasks that are ahead of the export.
 
-        Answers that do not say the ``run`` of their task are looked up, and ignored if the task is unknown.
+        Superseding such a task would leave the readings that only the stream has seen without one.
+        """
+        if not any(run.startswith(_STREAM_RUN) for run in self.tasks.runs()):
+            return None
+        waiting = materialize(self.live().where("run_no = 0 AND status IS NULL"))
+        unexported = self.links_of(waiting).join(self.workspace.table("readings"), "reading_id", "left_anti")
+        return self._held(waiting.join(unexported.select("task_id").distinct(), "task_id"))
+
+    def note_answers(self, answers: DataFrame, mark_all: bool = False) -> None:
+        """Keep the firmest ``status`` given for each ``task_id``. Doing so again changes nothing.
+
+        Answers that do not say the ``run`` of their task are looked up, and ignored if the task is unknown. The
+        readings of an accepted stream task go to ``streamed_marks``, since the export may not have them yet; with
+        ``mark_all`` so do those of every accepted task.
         """
         if "run" not in answers.columns:
             answers = lookup(answers, self.queued().select("task_id", "run"), "task_id")
         given = materialize(answers.select("task_id", "run", "status").dropna())
-        known = self.answers.read(near=given).join(given.select("task_id").distinct(), "task_id", "left_semi")
-        return self.answers.upsert(task_log.firmest_answers(given.unionByName(known), ["task_id", "run"]))
+        with self._turn:
+            known = self.answers.read(near=given).join(given.select("task_id").distinct(), "task_id", "left_semi")
+            firmest = materialize(task_log.firmest_answers(given.unionByName(known), ["task_id", "run"]))
+            accepted = firmest.where(F.col("status").isin(*ACCEPTED))
+            self._mark(accepted if mark_all else accepted.where(F.col("run").startswith(_STREAM_RUN)))
+            self.answers.upsert(firmest)
 
     def note_logged(self, attempts: DataFrame) -> None:
         """``note_answers`` for logged attempts, which name their task by its ``observation_id``."""
@@ -93,16 +109,6 @@ class LevelQueue:
             answers = deliveries.logged_answers(attempts, self.queued())
             self.note_answers(answers.join(self.answers.read(), answers.columns, "left_anti"))
 
-    def settle(self, answers: DataFrame) -> None:
-        """For streams: note ``answers``, and mark the readings of the accepted tasks. A replay changes nothing."""
-        delivered = F.lit(readings.DELIVERED)
-        with self._turn:
-            links = self.links_of(self.note_answers(answers).where(F.col("status").isin(*ACCEPTED)))
-            marks = links.select("reading_id", "series_id", utc_text("second").alias("time")).distinct()
-            marks = self.streamed_marks.upsert(marks.withColumn("validation_code", delivered))
-            if self.landed.exists():
-                self.landed.upsert(deliveries.mark_delivered(self.landed.read(near=marks), marks))
-
     def keep_landed(self, rows: DataFrame) -> None:
         """For streams: add new readings to ``landed``, each once. A later copy does not undo a mark."""
         with self._turn:
@@ -110,24 +116,33 @@ class LevelQueue:
 
     def add(self, chunks: DataFrame, sender: Sender) -> DataFrame:
         """Queue those of the sound ``chunks`` that do not wait already; return all with their final ``task_id``."""
-        last_run = self.queued().agg(F.max("run_no")).first()[0] if self.tasks.runs() else None
-        if last_run is None:
-            self._write(chunks, 1, sender, self.outbox.add)
-            return chunks
-        chunks = ledger.identify_chunks(chunks, materialize(self.live()), self.links_of)
-        if not chunks.where("is_new").isEmpty():
-            self._write(chunks.where("is_new"), last_run + 1, sender, self.outbox.add)
+        last_no = self.queued().agg(F.max("run_no")).first()[0] if self.tasks.runs() else None
+        new, run_no = chunks, (last_no or 0) + 1
+        if last_no is not None:
+            chunks = ledger.identify_chunks(chunks, materialize(self.live()), self.links_of)
+            new = chunks.where("is_new")
+        if not new.isEmpty():
+            self.outbox.add(self._recorded(new, sender, f"{_BATCH_RUN}{run_no}", run_no))
         return chunks
 
     def add_batch(self, chunks: DataFrame, sender: Sender, batch_id: int) -> None:
         """Queue the sound ``chunks`` of a stream's batch, under the run number 0."""
-        self._write(chunks, 0, sender, partial(self.outbox.add_batch, batch_id=batch_id), f"level-batch-{batch_id}")
+        self.outbox.add_batch(self._recorded(chunks, sender, f"{_STREAM_RUN}{batch_id}", 0), batch_id)
 
-    def _write(
-        self, chunks: DataFrame, run_no: int, sender: Sender, append: Callable[[DataFrame], None], run: str = ""
-    ) -> None:
-        """Links, then records, then the outbox: whoever sees a task anywhere can find its readings."""
-        run = run or f"level-run-{run_no}"
+    def _recorded(self, chunks: DataFrame, sender: Sender, run: str, run_no: int) -> DataFrame:
+        """Store the links, then the records, and return the outbox rows: whoever sees a task can find its readings."""
         self.links.add(ledger.reading_links(chunks), run)
         self.tasks.add(chunks.withColumn("run_no", F.lit(run_no)), run)
-        append(additions.addition_tasks(chunks, sender).withColumn("work", F.lit(run)))
+        return additions.addition_tasks(chunks, sender).withColumn("work", F.lit(run))
+
+    def _held(self, tasks: DataFrame) -> DataFrame | None:
+        tasks = materialize(tasks)
+        return None if tasks.isEmpty() else self.links_of(tasks).select(*ROUTE_KEY, "bro_id", "reading_id")
+
+    def _mark(self, tasks: DataFrame) -> None:
+        if tasks.isEmpty():
+            return
+        marks = self.links_of(tasks).select("reading_id", "series_id", utc_text("second").alias("time")).distinct()
+        marks = self.streamed_marks.upsert(marks.withColumn("validation_code", F.lit(readings.DELIVERED)))
+        if self.landed.exists():
+            self.landed.upsert(deliveries.mark_delivered(self.landed.read(near=marks), marks))

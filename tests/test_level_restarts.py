@@ -109,6 +109,21 @@ def test_a_batch_run_leaves_alone_what_the_stream_has_queued(spark, given, run,
     assert live_readings(workspace) == [[0, 1], [2, 3], [4]]
 
 
+def test_readings_that_only_the_stream_has_seen_are_neither_lost_nor_sent_twice(
+    spark, given, run, workspace, tmp_path, answer
+):
+    rows = [*FIVE_READINGS["readings"], reading(5, 5 * 3600)]
+    landing = write_landing(tmp_path, "readings", rows[4:])
+    levels.stream_level_additions(spark, landing, given(**FIVE_READINGS), workspace.out_dir)
+    run(delivery.deliver_level_additions)
+    assert live_readings(workspace) == [[0, 1, 2, 3], [4, 5]]
+
+    answer((4, "COMPLETED"))
+    given(**FIVE_READINGS | {"readings": rows})
+    run(delivery.deliver_level_additions)
+    assert live_readings(workspace) == [[0, 1, 2, 3], [4, 5]]
+
+
 def test_the_stream_leaves_alone_what_a_batch_run_has_queued(spark, given, run, workspace, tmp_path, answer):
     folder, late = given(**FIVE_READINGS), reading(7, 1)
     run(delivery.deliver_level_additions, chunk_size=2)

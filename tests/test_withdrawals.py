@@ -80,7 +80,7 @@ def test_a_withdrawn_chunk_goes_out_again_even_to_the_dossier_that_it_was_taken_
     given(**FIVE_READINGS)
     first = run(delivery.deliver_level_additions)
     log = [logged(workspace, [0, 1, 2, 3, 4], "COMPLETED")]
-    LevelQueue(workspace).settle(first.selectExpr("task_id", "'COMPLETED' AS status"))
+    LevelQueue(workspace).note_answers(first.selectExpr("task_id", "'COMPLETED' AS status"), mark_all=True)
     for bro_id in ("GLD2", "GLD1"):
         given(**FIVE_READINGS, upload_tasks=log, worklists=redirect(bro_id))
         run(withdrawal.withdraw_misdirected_additions)
