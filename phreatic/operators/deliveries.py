@@ -14,7 +14,8 @@ from phreatic.operators.series import OBSERVATION_TYPES, is_level_series, locati
 from phreatic.operators.task_log import ACCEPTED, additions, task_order
 from phreatic.sources.files import materialize
 
-MATCH_KEY = ["meeting_key", "observation_type", "second", "level_key"]
+MEETING_PLACE = ["meeting_key", "observation_type"]
+MATCH_KEY = [*MEETING_PLACE, "second", "level_key"]
 """A reading was carried by a pair exactly when the two agree in these columns."""
 
 
@@ -50,10 +51,15 @@ def dossier_links(feeding: DataFrame) -> DataFrame:
     return materialize(meeting_keys(links, "code", "bro_id"))
 
 
-def matchable_readings(readings: DataFrame, series: DataFrame, links: DataFrame) -> DataFrame:
-    """The pending readings, with ``MATCH_KEY`` for each dossier that could have received them."""
-    keys = lookup(_level_series(series), links.select("code", "meeting_key").distinct(), "code").drop("code")
-    return pending(readings.join(materialize(keys), "series_id")).withColumn("level_key", _level_key())
+def series_keys(series: DataFrame, links: DataFrame) -> DataFrame:
+    """Each level ``series_id`` with the ``MEETING_PLACE`` of every dossier that could have received its readings."""
+    keys = lookup(_level_series(series), links.select("code", "meeting_key").distinct(), "code")
+    return materialize(keys.drop("code"))
+
+
+def matchable_readings(readings: DataFrame, keys: DataFrame) -> DataFrame:
+    """The pending readings, with a ``MATCH_KEY`` for each of their ``series_keys``."""
+    return pending(readings.join(keys, "series_id")).withColumn("level_key", _level_key())
 
 
 def matchable_pairs(pairs: DataFrame, links: DataFrame) -> DataFrame:

@@ -29,7 +29,8 @@ def suspect_additions(tasks: DataFrame, links: DataFrame) -> DataFrame:
 def misdirected_readings(suspects: DataFrame, readings: DataFrame, series: DataFrame, links: DataFrame) -> DataFrame:
     """The ``uuid`` of each addition with each reading that it carried along ``links``, and if that ``was_marked``."""
     regardless = readings.withColumns({"was_marked": is_marked(), "validation_code": F.lit(None).cast("string")})
-    matchable = deliveries.matchable_readings(regardless, series, links).select("reading_id", "was_marked", *MATCH_KEY)
+    keys = deliveries.series_keys(series, links)
+    matchable = deliveries.matchable_readings(regardless, keys).select("reading_id", "was_marked", *MATCH_KEY)
     pairs = deliveries.matchable_pairs(deliveries.unpack_pairs(suspects), links)
     carried = lookup(matchable.distinct(), pairs.distinct(), MATCH_KEY)
     return carried.select("uuid", "reading_id", "was_marked").distinct()

@@ -324,9 +324,7 @@ def _store_marks(workspace: Workspace, keep_censored: bool) -> DataFrame:
     log, rows = LoggedAdditions(workspace), store.read()
     rows = rows.withColumn("marked", F.struct("*").withField("validation_code", F.lit(readings.DELIVERED)))
     rows = readings.nulls_as_censored(rows) if keep_censored else rows
-    links = deliveries.dossier_links(series.location_limits(workspace.table("locations")))
-    awaiting = deliveries.matchable_readings(rows, workspace.table("level_series"), links)
-    carried = deliveries.carried_by(awaiting, log.pairs_near(awaiting, links, deliveries.is_accepted()))
+    carried = log.match(rows, deliveries.is_accepted()).readings
     if queue.tasks.runs():
         queue.note_logged(log.attempts())
     return store.update(carried.select("marked.*"))
