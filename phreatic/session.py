@@ -13,6 +13,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     # A document can take a megabyte, and Spark's usual batch of 4096 of them would not fit a task.
     "spark.sql.parquet.columnarReaderBatchSize": "128",
+    # A batch for a Python worker is held several times over, outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # A table by month has about a hundred folders, which are listed sooner than a job for that would start.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Writing a few rows to each of those folders is slow for its bytes, so it should not be left to one task.
