@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from phreatic.functions.columns import first_match, length_or_zero
 from phreatic.functions.text import drop_last, position_text
+from phreatic.operators.amendments import well_amendment
 from phreatic.operators.assembly import nest, with_document
 from phreatic.operators.faults import Checked, fault
 from phreatic.operators.relational import first_per_key, lookup
@@ -128,7 +129,10 @@ def move_dates(sheet: DataFrame, wells: DataFrame, tubes: DataFrame) -> DataFram
         date_to_be_corrected=F.col("old_date"),
     )
     return lookup(moves, rebuilt, "bro_id", "left").select(
-        *moves.columns, outcome.alias("outcome"), corrected.alias("document")
+        *moves.columns,
+        outcome.alias("outcome"),
+        well_amendment("well_construction_date", F.col("new_date")),
+        corrected.alias("document"),
     )
 
 
@@ -148,6 +152,7 @@ def clear_legacy_codes(wells: DataFrame, tubes: DataFrame) -> DataFrame:
     return lookup(wells_with_legacy_code(wells), rebuild_constructions(wells, tubes).valid, "bro_id", "left").select(
         "uuid",
         "bro_id",
+        well_amendment("nitg_code", F.lit(None)),
         cleared.alias("document"),
         F.when(F.col("document").isNull(), fault("bro_id", "invalid_well")).otherwise(F.array()).alias("faults"),
     )

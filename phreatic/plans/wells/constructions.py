@@ -4,11 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phreatic.operators import constructions, well_corrections
+from phreatic.operators.amendments import AMENDMENTS
 from phreatic.operators.envelopes import DEFAULT_PARTY, DEFAULT_PROJECT, DEFAULT_REGIME, target_name, wrap_tasks
 from phreatic.operators.faults import fault, is_faulty, split_faulty
 from phreatic.operators.task_log import OWN_CORRECTION
 from phreatic.operators.well_audits import match_sheet
 from phreatic.plans.common import construction_sheet, keep_valid, publish_valid, worklist
+from phreatic.plans.wells.corrections import CLEAR_CODE, CORRECT_MEASURES, MOVE_DATE, CorrectionQueue
 from phreatic.plans.wells.views import part_lists, tube_lists, well_columns
 from phreatic.sources.files import materialize
 from phreatic.workspace import Workspace
@@ -100,7 +102,7 @@ def move_construction_dates(
     listed = worklist(workspace, "move", sheet)
     moves = constructions.move_dates(listed, workspace.table("wells"), workspace.table("tubes"))
     moves = workspace.publish("construction_moves", moves)
-    refused = moves.where("outcome <> 'ready'").drop("document")
+    refused = moves.where("outcome <> 'ready'").drop("document", "amendments")
     workspace.quarantine("construction_moves", refused.withColumn("faults", fault("gmw", F.col("outcome"))))
 
     sender = F.col("well_name") if party is None else F.lit(party)
@@ -111,7 +113,7 @@ def move_construction_dates(
         "correction_reason": OWN_CORRECTION,
     }
     tasks = _correction_tasks(moves.where("outcome = 'ready'"), "row_no", request_reference, sender, request)
-    workspace.outbox().queue(tasks, "move construction date")
+    CorrectionQueue(workspace).add(tasks, MOVE_DATE)
     return moves.select(
         "row_no",
         "bro_id",
@@ -150,7 +152,7 @@ def clear_legacy_codes(
         "correction_reason": "inOnderzoek",
     }
     tasks = _correction_tasks(cleared, "uuid", request_reference, F.lit(party), request)
-    workspace.outbox().queue(tasks, "clear legacy code", complete=True)
+    CorrectionQueue(workspace).add(tasks, CLEAR_CODE, complete=True)
     return cleared.select(
         "uuid",
         "bro_id",
@@ -191,9 +193,10 @@ def correct_wells_from_sheet(
         "quality_regime": quality_regime,
         "correction_reason": correction_reason,
     }
-    tasks = _correction_tasks(wells.where("document IS NOT NULL"), "bro_id", request_reference, F.lit(party), request)
+    ready = wells.where("document IS NOT NULL").withColumn("amendments", F.col("corrections").cast(AMENDMENTS))
+    tasks = _correction_tasks(ready, "bro_id", request_reference, F.lit(party), request)
     in_sheet = match_sheet(*inputs).selectExpr("gmw_bro_id AS bro_id").select(target_name(["bro_id"]))
-    workspace.outbox().queue(tasks, "correct well", reviewed=in_sheet)
+    CorrectionQueue(workspace).add(tasks, CORRECT_MEASURES, reviewed=in_sheet)
     return wells.select("*", *well_columns()).select(
         "bro_id",
         F.when(F.col("document").isNull(), "invalid_well").otherwise("ready").alias("outcome"),
@@ -216,5 +219,6 @@ def _correction_tasks(
         request_reference=request_reference,
         party=party,
         bro_id=F.col("bro_id"),
+        kept=["amendments"],
         **request,
     )

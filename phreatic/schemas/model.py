@@ -111,3 +111,11 @@ class ByKind:
 def camel_case(name: str) -> str:
     """The spelling of a snake_case field name in JSON documents."""
     return name[0] + name.title().replace("_", "")[1:]
+
+
+def json_ddl(shape: Scalar | ListOf | Record) -> str:
+    """The Spark type of ``shape`` under the field names that it has in JSON."""
+    if isinstance(shape, Record):
+        members = (f"`{camel_case(name)}`:{json_ddl(field.shape)}" for name, field in shape.fields.items())
+        return f"struct<{','.join(members)}>"
+    return f"array<{json_ddl(shape.item)}>" if isinstance(shape, ListOf) else shape.ddl

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from phreatic.functions.columns import stable_uuid
 from phreatic.operators import versions
 from phreatic.operators.relational import lookup, union_all
 from phreatic.sources.files import materialize
@@ -15,6 +16,7 @@ _CHAIN_COLUMNS = """task_id string, after_task_id string, supersedes array<strin
     content_id string, revision bigint"""
 _ORDER_SCHEMA = """task_id string, line string, day date, serial bigint, position bigint, after_task_id string,
     after_serial bigint"""
+_TURN_SCHEMA = "task_id string, after_task_id string, content_id string, serial bigint"
 
 
 class Outbox(AppendOnlyTable):
@@ -29,6 +31,7 @@ class Outbox(AppendOnlyTable):
         self.retracted = AppendOnlyTable(spark, f"{path}_retracted", "task_id", "task_id string")
         self.archived = AppendOnlyTable(spark, f"{path}_archived", "task_id", StructType.fromDDL(_CHAIN_COLUMNS))
         self.order = StoredTable(spark, f"{path}_order", schema=_ORDER_SCHEMA)
+        self.turns = StoredTable(spark, f"{path}_turns", schema=_TURN_SCHEMA)
 
     def live(self) -> DataFrame:
         """The tasks that count, each with the task that it now has to wait for."""
@@ -85,6 +88,52 @@ class Outbox(AppendOnlyTable):
         self._add_new(tasks.drop("after_task_id").join(order.select("task_id", "after_task_id"), "task_id", "left"))
         return order
 
+    def queue_in_turn(
+        self,
+        tasks: DataFrame,
+        work: str,
+        works: Sequence[str],
+        reviewed: DataFrame | None = None,
+        complete: bool = False,
+    ) -> None:
+        """``queue`` for one of several ``works`` whose tasks for a target go in the order in which they were queued.
+
+        A new task joins the end of the line, and one that was reissued keeps its place.
+        """
+        tasks = materialize(self._revised(tasks, work, reviewed, complete))
+        new = tasks.where("is_new")
+        staying = self.standing().where(F.col("work").isin(*works))
+        staying = staying.join(new.select(F.explode("supersedes").alias("task_id")), "task_id", "left_anti")
+        earlier, named = self.turns.read().select("content_id", "serial"), ["task_id", "content_id", "target"]
+        turn = earlier.agg(F.zeroifnull(F.max("serial")) + 1).first()[0]
+        places = [
+            staying.join(earlier, "content_id", "left").select(*named, F.zeroifnull("serial").alias("serial")),
+            new.select(*named, F.lit(turn).cast("bigint").alias("serial")),
+        ]
+        places = materialize(union_all(places))
+        lined = versions.line_up(places.selectExpr("*", "target AS line", "date_from_unix_date(0) AS day"))
+        waits = lined.select("task_id", "after_task_id")
+        turns = self.turns.replace(waits.join(places.drop("target"), "task_id"))
+        self._add_new(tasks.drop("after_task_id").join(turns.select(waits.columns), "task_id", "left"))
+
+    def outgoing(
+        self, tasks: DataFrame, work: str, reviewed: DataFrame | None = None, complete: bool = False
+    ) -> DataFrame:
+        """The ``standing`` tasks that ``queue`` would supersede or retract with these arguments."""
+        own = self.standing().where(F.col("work") == work)
+        outdated = own.join(tasks.selectExpr("task_id AS content_id"), "content_id", "left_anti")
+        return outdated if complete else _of_judged_targets(outdated, tasks, reviewed)
+
+    def reissue(self, tasks: DataFrame) -> None:
+        """Supersede each of these live tasks by itself with the given payload. It is still known by its old content."""
+        if tasks.isEmpty():
+            return
+        following = self.history().groupBy("work", "target").agg((F.max("revision") + 1).alias("revision"))
+        revised = lookup(tasks.drop("revision"), following, ["work", "target"]).withColumns(
+            {"supersedes": F.array("task_id"), "task_id": stable_uuid("content_id", "revision")}
+        )
+        self.add(revised.select(self.schema.names))
+
     def _revised(
         self, tasks: DataFrame, work: str, reviewed: DataFrame | None = None, complete: bool = False
     ) -> DataFrame:
@@ -97,8 +146,7 @@ class Outbox(AppendOnlyTable):
         offer, is_own = materialize(offer), F.col("work") == work
         placed, stale = versions.revise(offer, self.history().where(is_own), self.standing().where(is_own))
         if not complete:
-            judged = union_all(rows.select("target") for rows in (offer, reviewed) if rows is not None)
-            stale = lookup(stale, judged.distinct(), "target", "left_semi")
+            stale = _of_judged_targets(stale, offer, reviewed)
         placed = materialize(placed)
         if not stale.isEmpty():
             self.retracted.add(stale.select("task_id"))
@@ -120,8 +168,14 @@ class Outbox(AppendOnlyTable):
         return tasks.join(self.retracted.read(), "task_id", "left_anti") if self.retracted.exists() else tasks
 
     def _in_line(self, tasks: DataFrame) -> DataFrame:
-        if not self.order.exists():
+        orders = [table.read() for table in (self.order, self.turns) if table.exists()]
+        if not orders:
             return tasks
-        lined = self.order.read().select("task_id", F.struct("after_task_id").alias("in_line"))
+        lined = union_all(orders).select("task_id", F.struct("after_task_id").alias("in_line"))
         waits_for = F.coalesce("in_line", F.struct("after_task_id"))["after_task_id"]
         return tasks.join(lined, "task_id", "left").withColumn("after_task_id", waits_for).drop("in_line")
+
+
+def _of_judged_targets(tasks: DataFrame, offer: DataFrame, reviewed: DataFrame | None) -> DataFrame:
+    judged = union_all(rows.select("target") for rows in (offer, reviewed) if rows is not None)
+    return lookup(tasks, judged.distinct(), "target", "left_semi")
