@@ -123,7 +123,8 @@ def resend_failed_chunks(
     """After ``mark_sent_chunks``, queue what stayed unmarked as new tasks in the same outbox.
 
     Returns every level task in the outbox with the run that queued it, its answer or else ``PENDING``, and
-    the chunk numbers of the tasks that it supersedes.
+    the chunk numbers of the tasks that it supersedes. A stream's failed chunk is sent again whole, even if the
+    export does not have its readings yet.
     """
     workspace = Workspace(spark, data_dir, out_dir)
     _queue_additions(workspace, Sender(party, project_number, run_time), chunk_size)
@@ -298,6 +299,7 @@ def _queue_additions(
 ) -> DataFrame:
     """Put the due readings of all locations or the chosen ones in the outbox, and return the sound chunks."""
     queue = LevelQueue(workspace)
+    queue.recover_stranded()
     rows, untimed = queue.candidates(keep_censored), readings.untimed(workspace.table("readings"))
     if chosen_locations is not None:
         codes = chosen_locations.selectExpr("code AS location_code").distinct()

@@ -35,15 +35,31 @@ class LevelQueue:
         self.answers = workspace.stored("task_answers", ["task_id", "run"], ANSWER_SCHEMA, F.col("run"))
         self.streamed_marks = workspace.stored("reading_marks", ["reading_id"], MARK_SCHEMA, month_name("time"))
         self.landed = workspace.stored("landed_readings", ["reading_id"], READINGS.schema, month_name("time"))
+        self.streamed = workspace.by_run("streamed_readings", "reading_id", READINGS.schema)
+        self.stranded = workspace.growing("stranded_readings", "reading_id", READINGS.schema)
         self._turn = Lock()  # Streams that run side by side write these tables one at a time.
 
     def candidates(self, keep_censored: bool = False) -> DataFrame:
-        """The readings as delivery should see them, without those that a stream has acknowledged."""
+        """The readings as delivery should see them: with the ``stranded``, without those that a stream has marked."""
         rows = self.workspace.table("readings")
+        if self.stranded.exists():
+            rows = rows.unionByName(_unexported(self.stranded.read(), rows))
         if self.streamed_marks.exists():
             rows = rows.join(self.streamed_marks.read(), "reading_id", "left_anti")
         return readings.nulls_as_censored(rows) if keep_censored else rows
 
+    def recover_stranded(self) -> None:
+        """Add to ``stranded`` the readings of failed stream tasks that the export lacks, so that they are sent again.
+
+        Only the batches of such tasks are opened, and no longer once the tasks are superseded.
+        """
+        if not (self.streamed.runs() and self.answers.exists()):
+            return
+        failed = materialize(self.live().where((F.col("run_no") == 0) & ~F.col("status").isin(*ACCEPTED)))
+        if runs := _runs_of(failed):
+            carried = self.streamed.read(runs).join(self.links_of(failed), ["run", "reading_id"], "left_semi")
+            self.stranded.add(_unexported(carried.drop("run").distinct(), self.workspace.table("readings")))
+
     def unmarked(self, landed: DataFrame) -> DataFrame:
         """Those ``landed`` readings that no job or stream has marked here. Only the marks of their months are read."""
         marks = self.workspace.working_copy("readings").edited(near=landed).where(readings.is_marked())
@@ -66,8 +82,7 @@ class LevelQueue:
 
     def links_of(self, tasks: DataFrame) -> DataFrame:
         """Each of ``tasks`` with each of its readings. Which runs to open is decided from these tasks, when asked."""
-        runs = [row.run for row in tasks.select("run").distinct().collect()]
-        return self.links.read(runs).join(tasks.drop("series_id"), ["task_id", "run"])
+        return self.links.read(_runs_of(tasks)).join(tasks.drop("series_id"), ["task_id", "run"])
 
     def held_near(self, tasks: DataFrame, rows: DataFrame) -> DataFrame | None:
         """What a stream has to leave out of ``rows``: the readings of those ``tasks`` that overlap them in time."""
@@ -90,8 +105,8 @@ class LevelQueue:
         """Keep the firmest ``status`` given for each ``task_id``. Doing so again changes nothing.
 
         Answers that do not say the ``run`` of their task are looked up, and ignored if the task is unknown. The
-        readings of an accepted stream task go to ``streamed_marks``, since the export may not have them yet; with
-        ``mark_all`` so do those of every accepted task.
+        readings of an accepted stream task go to ``streamed_marks``, since the export may not have them yet. So do
+        accepted ``stranded`` readings, and with ``mark_all`` those of every accepted task.
         """
         if "run" not in answers.columns:
             answers = lookup(answers, self.queued().select("task_id", "run"), "task_id")
@@ -101,6 +116,8 @@ class LevelQueue:
             firmest = materialize(task_log.firmest_answers(given.unionByName(known), ["task_id", "run"]))
             accepted = firmest.where(F.col("status").isin(*ACCEPTED))
             self._mark(accepted if mark_all else accepted.where(F.col("run").startswith(_STREAM_RUN)))
+            if not mark_all and self.stranded.exists():
+                self._mark(accepted.where(F.col("run").startswith(_BATCH_RUN)), among=self.stranded.read())
             self.answers.upsert(firmest)
 
     def note_logged(self, attempts: DataFrame) -> None:
@@ -114,6 +131,10 @@ class LevelQueue:
         with self._turn:
             self.landed.upsert(rows.distinct().join(self.landed.read(near=rows), "reading_id", "left_anti"))
 
+    def keep_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """For streams: keep the undelivered readings of a batch, in case one of its tasks fails."""
+        self.streamed.add(readings.undelivered(rows), f"{_STREAM_RUN}{batch_id}")
+
     def add(self, chunks: DataFrame, sender: Sender) -> DataFrame:
         """Queue those of the sound ``chunks`` that do not wait already; return all with their final ``task_id``."""
         last_no = self.queued().agg(F.max("run_no")).first()[0] if self.tasks.runs() else None
@@ -139,10 +160,24 @@ class LevelQueue:
         tasks = materialize(tasks)
         return None if tasks.isEmpty() else self.links_of(tasks).select(*ROUTE_KEY, "bro_id", "reading_id")
 
-    def _mark(self, tasks: DataFrame) -> None:
+    def _mark(self, tasks: DataFrame, among: DataFrame | None = None) -> None:
         if tasks.isEmpty():
             return
-        marks = self.links_of(tasks).select("reading_id", "series_id", utc_text("second").alias("time")).distinct()
+        links = self.links_of(tasks)
+        if among is not None:
+            links = links.join(among, "reading_id", "left_semi")
+        marks = links.select("reading_id", "series_id", utc_text("second").alias("time")).distinct()
         marks = self.streamed_marks.upsert(marks.withColumn("validation_code", F.lit(readings.DELIVERED)))
         if self.landed.exists():
             self.landed.upsert(deliveries.mark_delivered(self.landed.read(near=marks), marks))
+
+
+def _runs_of(tasks: DataFrame) -> list[str]:
+    return [row.run for row in tasks.select("run").distinct().collect()]
+
+
+def _unexported(rows: DataFrame, export: DataFrame) -> DataFrame:
+    """The ``rows`` that the export lacks. Its ids are cut down to theirs first, so a few rows do not shuffle it."""
+    rows = materialize(rows)
+    exported = export.select("reading_id").join(rows, "reading_id", "left_semi").distinct()
+    return materialize(rows.join(exported, "reading_id", "left_anti"))

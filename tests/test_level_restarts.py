@@ -124,6 +124,23 @@ def test_readings_that_only_the_stream_has_seen_are_neither_lost_nor_sent_twice(
     assert live_readings(workspace) == [[0, 1, 2, 3], [4, 5]]
 
 
+def test_a_failed_stream_chunk_is_sent_again_whole_and_once_before_the_export_has_it(
+    spark, given, run, workspace, tmp_path, answer
+):
+    rows = [*FIVE_READINGS["readings"], *(reading(n, n * 3600) for n in (5, 6, 7))]
+    landing = write_landing(tmp_path, "readings", rows[4:])
+    levels.stream_level_additions(spark, landing, given(**FIVE_READINGS), workspace.out_dir, chunk_size=3)
+    answer((4, "FAILED"))
+    for _ in range(2):
+        run(delivery.resend_failed_chunks)
+        assert live_readings(workspace) == [[0, 1, 2, 3, 4, 5, 6], [7]]
+
+    answer((0, "COMPLETED"))
+    given(**FIVE_READINGS | {"readings": rows[:6]})
+    run(delivery.deliver_level_additions)
+    assert live_readings(workspace) == [[0, 1, 2, 3, 4, 5, 6], [7]] and workspace.outbox().read().count() == 3
+
+
 def test_the_stream_leaves_alone_what_a_batch_run_has_queued(spark, given, run, workspace, tmp_path, answer):
     folder, late = given(**FIVE_READINGS), reading(7, 1)
     run(delivery.deliver_level_additions, chunk_size=2)
