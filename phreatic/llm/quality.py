@@ -24,6 +24,53 @@ LABEL_NOISE = 0.02
 
 _TRAINING_STEPS = 80
 _PERTURBATION = 1e-5
+_BLOCK_LINES = 256
+
+
+class _Sweep:
+    """Passes messages along chains in one direction, given each line's ``position`` from the start of its chain.
+
+    Chains are cut into blocks, and all blocks advance a line at a time together. What enters a block follows from the
+    product of the 2 x 2 transfer matrices of the block before, so a long text takes a step per block, not per line.
+    """
+
+    def __init__(self, position: np.ndarray):
+        block, within = np.divmod(position, _BLOCK_LINES)
+        self.entries = np.flatnonzero((block > 0) & (within == 0))
+        self.hops, self.steps = _places_from_one(block[self.entries]), _places_from_one(within)
+
+    def messages(self, potentials: np.ndarray, cohesion: float) -> np.ndarray:
+        """The log odds for each line that the lines before it give."""
+        incoming = np.zeros(len(potentials))
+        if self.hops:
+            transfers = _transfers(potentials[self.entries + np.arange(-_BLOCK_LINES, 0)[:, None]], cohesion)
+            for blocks in self.hops:
+                lines = self.entries[blocks]
+                from_good, from_bad = transfers[:, 0, blocks], transfers[:, 1, blocks]
+                good, bad = np.logaddexp(from_good + incoming[lines - _BLOCK_LINES], from_bad)
+                incoming[lines] = good - bad
+        for lines in self.steps:
+            good, bad = _next_line(potentials[lines - 1] + incoming[lines - 1], 0, cohesion)
+            incoming[lines] = good - bad
+        return incoming
+
+
+def _next_line(good: np.ndarray, bad: np.ndarray | float, cohesion: float) -> tuple[np.ndarray, np.ndarray]:
+    return np.logaddexp(good + cohesion, bad), np.logaddexp(good, bad + cohesion)
+
+
+def _transfers(potentials: np.ndarray, cohesion: float) -> np.ndarray:
+    """For a column of ``potentials`` per block, log weights by the label after it, its first label, and the block."""
+    weights = np.array([[[0.0], [-np.inf]], [[-np.inf], [0.0]]])
+    for line in potentials:
+        weights = np.array(_next_line(weights[0] + line, weights[1], cohesion))
+        weights -= weights[0, 0].copy()
+    return weights
+
+
+def _places_from_one(values: np.ndarray) -> list[np.ndarray]:
+    """Where ``values`` is 1, then where it is 2, and so on."""
+    return np.split(np.argsort(values, kind="stable"), np.cumsum(np.bincount(values))[:-1])[1:]
 
 
 class Chains:
@@ -35,8 +82,7 @@ class Chains:
         self.shares = lengths / np.bincount(self.text_of, lengths, len(counts))[self.text_of]
         position = np.arange(len(lengths)) - offsets_of(counts)[self.text_of]
         self.is_first = position == 0
-        # The second lines of all texts, then the third lines, and so on.
-        self.steps = np.split(np.argsort(position, kind="stable"), np.cumsum(np.bincount(position))[:-1])[1:]
+        self.forward, self.backward = _Sweep(position), _Sweep((counts[self.text_of] - 1 - position)[::-1])
 
     def with_neighbours(self, features: np.ndarray) -> np.ndarray:
         """Each line's features, those of the line before and after it, whether those are missing, and 1."""
@@ -49,16 +95,8 @@ class Chains:
 
         A labelling scores the ``potentials`` of its good lines, and ``cohesion`` per pair of equal neighbours.
         """
-
-        def message(log_odds: np.ndarray) -> np.ndarray:
-            return np.logaddexp(log_odds + cohesion, 0) - np.logaddexp(log_odds, cohesion)
-
-        forward, backward = np.zeros(len(potentials)), np.zeros(len(potentials))
-        for lines in self.steps:
-            forward[lines] = message(potentials[lines - 1] + forward[lines - 1])
-        for lines in reversed(self.steps):
-            backward[lines - 1] = message(potentials[lines] + backward[lines])
-        return sigmoid(forward + potentials + backward)
+        backward = self.backward.messages(potentials[::-1], cohesion)[::-1]
+        return sigmoid(self.forward.messages(potentials, cohesion) + potentials + backward)
 
     def means(self, values: np.ndarray) -> np.ndarray:
         """Per text, the mean over its lines by length; 0 if it has none."""

@@ -178,6 +178,26 @@ def test_marginals_agree_with_enumerating_all_labellings():
     assert Chains(np.array(counts), np.ones(sum(counts))).marginals(potentials, 1.5) == pytest.approx(expected)
 
 
+@pytest.mark.parametrize(("spread", "cohesion"), [(2, 1.5), (0.01, 9), (40, -3)])
+def test_long_texts_get_the_marginals_of_a_pass_line_by_line(spread, cohesion):
+    def passed(own: np.ndarray) -> np.ndarray:
+        transition, beliefs = np.exp(cohesion * np.eye(2)), [np.ones(2)]
+        for potential in own:
+            belief = beliefs[-1] * [np.exp(potential), 1] @ transition
+            beliefs.append(belief / belief.sum())
+        return np.array(beliefs)[:-1]
+
+    counts = [255, 256, 0, 257, 3, 512, 5000]
+    potentials, expected = np.random.default_rng(3).normal(0, spread, sum(counts)), []
+    for own in np.split(potentials, np.cumsum(counts)[:-1]):
+        good, bad = (passed(own) * passed(own[::-1])[::-1]).T
+        expected.extend(good * np.exp(own) / (good * np.exp(own) + bad))
+
+    chains = Chains(np.array(counts), np.ones(sum(counts)))
+    assert chains.marginals(potentials, cohesion) == pytest.approx(expected, abs=1e-9)
+    assert len(chains.forward.steps) + len(chains.forward.hops) < 300
+
+
 def test_quality_scores_are_those_of_enumerating_each_texts_labellings(spark, quality):
     def plainly(text: str) -> float:
         own = (measure_lines([text]).features - quality.centre) / quality.spread
