@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from phreatic.llm.shipping import broadcast
 from phreatic.llm.tokens import ID_BYTES, Encoder
 from phreatic.operators.ordering import number_across_tasks
-from phreatic.sources.files import materialize
+from phreatic.sources.files import materialize, write_folder
 
 TIERS = (512, 1024, 2048, 4096)
 
@@ -143,6 +143,43 @@ def plan_steps(sequences: DataFrame, workers: int = 8, worker_tokens: int = 32_7
     )
 
 
+def worker_batches(sequences: DataFrame, plan: DataFrame, pad_id: int = 0) -> DataFrame:
+    """What each ``worker`` trains on in each ``step`` of the ``plan``: one row, of at most its ``worker_tokens``.
+
+    ``token_ids`` is a matrix with a row of ``tier`` ids for each of ``sequence_ids``, filled up with ``pad_id``;
+    ``padding`` says with how many. ``boundaries`` are the places in the flat matrix across which attention may not
+    look, from 0 to its size: the start of every piece and of any padding. A worker without sequences has no row.
+    """
+    pad, tier = F.lit(pad_id.to_bytes(ID_BYTES, "little")), F.col("tier")
+    starts = F.array_compact(F.array_append("pieces.offset", F.when(F.col("padding") > 0, tier - F.col("padding"))))
+    padded = F.rpad("token_ids", (tier * ID_BYTES).cast("int"), pad)
+    member = F.struct("sequence_id", "padding", starts.alias("starts"), padded.alias("ids"))
+    placed = sequences.join(plan.select("sequence_id", "step", "worker"), "sequence_id")
+    batches = placed.groupBy("step", "worker", "tier").agg(F.sort_array(F.collect_list(member)).alias("members"))
+    shifted = F.transform("members", lambda row, number: F.transform(row["starts"], lambda at: number * tier + at))
+    return batches.select(
+        "step",
+        "worker",
+        "tier",
+        F.col("members.sequence_id").alias("sequence_ids"),
+        "members.padding",
+        F.array_append(F.flatten(shifted), F.size("members") * tier).alias("boundaries"),
+        F.aggregate("members.ids", F.lit(b""), lambda before, ids: F.concat(before, ids)).alias("token_ids"),
+    )
+
+
+def write_shards(batches: DataFrame, path: str, shard_steps: int = 1024) -> None:
+    """Write ``worker_batches`` to the new folder ``path``, as a Parquet file in order of step per worker and shard.
+
+    Step ``s`` is under ``worker=<w>/shard=<s div shard_steps>``, so a trainer that resumes opens just one folder.
+    """
+    if shard_steps < 1:
+        raise ValueError(f"A shard must hold at least one step, not {shard_steps}.")
+    folders = ["worker", "shard"]
+    sharded = batches.withColumn("shard", F.expr(f"step div {shard_steps}")).repartition(*folders)
+    write_folder(sharded.sortWithinPartitions(*folders, "step"), path, partition_by=folders)
+
+
 def _pack_task(
     pieces: Iterator[_Piece], tiers: list[int], pool_tokens: int, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:

@@ -8,11 +8,12 @@ from random import Random
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
 from phreatic.llm import jobs, tokens
-from phreatic.llm.packing import pack_documents, plan_steps, unpack
+from phreatic.llm.packing import pack_documents, plan_steps, unpack, worker_batches, write_shards
 from phreatic.llm.tokens import Encoder
 from tests.llm.support import TEXTS, documents, frame, prose, sample_table, with_clashes
 from tests.support import data_dir, records
@@ -149,3 +150,27 @@ def test_the_job_on_the_sample_corpus(spark):
         assert [p["offset"] for p in own] == offsets and end <= tier <= 4096
         gaps.append(tier - end)
     assert sum(map(bool, gaps)) <= 1
+
+
+def test_shards_give_each_worker_its_steps_in_order_with_every_piece_between_two_boundaries(spark, encoder, tmp_path):
+    random, pad_id = Random(2), 70_000
+    texts = [None, "", *(" ".join(map(str, range(random.randint(1, 60)))) for _ in range(80))]
+    sequences = pack_documents(documents(spark, texts), encoder, [16, 64])
+    batches = worker_batches(sequences, plan_steps(sequences, workers=2, worker_tokens=128), pad_id)
+    write_shards(batches, str(tmp_path / "shards"), shard_steps=4)
+
+    segments = []
+    for file in (tmp_path / "shards").glob("worker=*/shard=*/*.parquet"):
+        rows = pq.ParquetFile(file).read().to_pylist()
+        first_step = 4 * int(file.parent.name.removeprefix("shard="))
+        assert [row["step"] for row in rows] == list(range(first_step, first_step + len(rows)))
+        for row in rows:
+            ids = np.frombuffer(row["token_ids"], "<u4")
+            assert len(ids) == row["tier"] * len(row["sequence_ids"]) == row["boundaries"][-1] <= 128
+            assert (ids.reshape(-1, row["tier"]) == pad_id).sum(axis=1).tolist() == row["padding"]
+            segments += [part.tobytes() for part in np.split(ids, row["boundaries"][1:-1])]
+
+    pieces = [bytes(row["token_ids"]) for row in records(unpack(sequences))]
+    padding = [np.full(row["padding"], pad_id, "<u4").tobytes() for row in records(sequences.where("padding > 0"))]
+    assert padding and Counter(segments) == Counter(pieces + padding)
+    assert worker_batches(sequences.limit(0), plan_steps(sequences.limit(0))).isEmpty()
