@@ -5,6 +5,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from phreatic.llm.bloom import split_by_filter
 from phreatic.llm.warc import read_warc, write_warc
 from phreatic.operators.relational import lookup, union_all
 from phreatic.sources.files import materialize
@@ -12,6 +13,9 @@ from phreatic.sources.files import materialize
 PAGE_HEADER = "Page-ID"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+BROADCAST_EXCEPTIONS = 100_000
+"""Up to so many revisits and repeated rows are broadcast, at about a hundred bytes each. No record depends on it."""
+
 _COPIES_AT_ONCE = 50_000
 
 
@@ -44,15 +48,13 @@ def archive_pages(
     originals = listed.where("shares").groupBy("content").agg(
         F.min(F.struct(F.col("id").isNull(), "id", "record"))["record"].alias("original")
     )
-    # Only the exceptions are joined to the payloads, which are not shuffled at all if those are few.
     exceptions = materialize(
         lookup(listed, originals, "content", "left")
         .select("record", "count", F.nullif("original", "record").alias("refers_to"))
         .where("refers_to IS NOT NULL OR count > 1")
     )
-    decided = captures.join(exceptions, "record", "left").withColumns(
-        {"digest": payload_digest("payload"), "payload_bytes": F.length("payload")}
-    )
+    measured = captures.withColumns({"digest": payload_digest("payload"), "payload_bytes": F.length("payload")})
+    decided = _with_exceptions(measured, exceptions, listed)
     if not exceptions.where("count > 1").isEmpty():
         repeated = materialize(decided.where("count > 1").dropDuplicates(["record"]))
         decided = union_all([decided.where("coalesce(count, 1) = 1"), repeated, _further_copies(repeated)])
@@ -84,6 +86,21 @@ def payload_digest(payload: Column | str) -> Column:
     return F.translate(F.concat(*groups), string.digits + letters[:22], letters + "234567")
 
 
+def _with_exceptions(captures: DataFrame, exceptions: DataFrame, listed: DataFrame) -> DataFrame:
+    """Join the exceptions to the captures, of which ``listed`` has the keys, while shuffling next to no payload.
+
+    Where they are too many to broadcast, one Bloom filter lets most responses pass the join. A second, of the
+    responses that the first has caught, tells nearly all revisits from those, so that they join without payloads.
+    """
+    if exceptions.count() <= BROADCAST_EXCEPTIONS:
+        return captures.join(F.broadcast(exceptions), "record", "left")
+    ids = materialize(listed.join(exceptions, "record", "left_semi").select("id"))
+    (suspects, responses), (caught, _) = (split_by_filter(rows, F.col("id"), ids) for rows in (captures, listed))
+    needed = materialize(caught.join(exceptions.dropna(subset="refers_to"), "record", "left_anti").select("record"))
+    whole, revisits = split_by_filter(suspects, F.col("record"), needed)
+    return union_all([responses, union_all([whole, revisits.drop("payload")]).join(exceptions, "record", "left")])
+
+
 def _further_copies(repeated: DataFrame) -> DataFrame:
     """``count - 1`` revisits for each row, without the payload. Those of a much repeated one go to many tasks."""
     last, first = F.col("count") - 1, F.col("first_copy")

@@ -13,7 +13,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import datasource
 from pyspark.sql import functions as F
 
-from phreatic.llm import crawls, jobs
+from phreatic.llm import bloom, crawls, jobs
 from phreatic.llm.crawls import archive_pages, read_page_records
 from phreatic.llm.warc import HEADER_COLUMNS, WarcReader, WarcWriter, read_warc
 from phreatic.llm.warc_records import encode_record, http_payload, read_records
@@ -190,3 +190,19 @@ def test_a_header_of_any_length_comes_back_whole(spark, tmp_path, length):
 
     responses = read_warc(spark, folder, "record_type = 'response'")
     assert keyed(responses, "target_uri", "payload") == {urls[0]: b"page 0", urls[1]: b"page 1"}
+
+
+@pytest.mark.parametrize("slots", [1, 1000])
+def test_revisits_that_are_too_many_to_broadcast_give_the_same_records(spark, tmp_path, monkeypatch, slots):
+    def archived(name: str) -> list[tuple]:
+        archive_pages(frame(spark, PAGES, pages), str(tmp_path / name), CRAWL_TIME)
+        found = read_warc(spark, str(tmp_path / name))
+        return sorted(map(tuple, found.select("record_id", "record_type", "refers_to", "payload").collect()))
+
+    pages = [(n, f"u{n}", f"page {n if n % 3 else n % 12}") for n in range(300)]
+    pages += [*pages[:4], (None, None, None), (None, "v", "page 1"), (12, "other", "its own")]
+    broadcast = archived("few")
+    monkeypatch.setattr(crawls, "BROADCAST_EXCEPTIONS", 0)
+    monkeypatch.setattr(bloom, "MAX_SLOTS", slots)
+
+    assert archived("many") == broadcast and len(broadcast) == len(pages)
