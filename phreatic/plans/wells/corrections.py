@@ -43,10 +43,11 @@ class CorrectionQueue:
         self.outbox.queue_in_turn(merged, work, WORKS, reviewed, complete)
 
     def _standing_beside(self, work: str) -> DataFrame | None:
+        """The corrections of the other kinds that count; ``None`` if there is nothing to merge or to keep in order."""
         if not self.outbox.exists():
             return None
         others = materialize(self.outbox.standing().where(F.col("work").isin(*WORKS) & (F.col("work") != work)))
-        return None if others.isEmpty() else others
+        return None if others.isEmpty() and not self.outbox.turns.exists() else others
 
     def _record(self, tasks: DataFrame) -> None:
         record_id = stable_uuid("task_id", "amendments").alias("record_id")
