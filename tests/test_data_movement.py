@@ -7,12 +7,13 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from phreatic.operators import relational
+from phreatic.plans.levels import delivery
 from phreatic.plans.levels.queue import LevelQueue
 from phreatic.sources.stored import StoredTable
 from phreatic.streaming import levels
-from tests.levels import FIVE_READINGS
+from tests.levels import FIVE_READINGS, readings_by_task
 from tests.rows import reading
-from tests.support import keyed, physical_plan, settings, table, write_landing
+from tests.support import keyed, physical_plan, settings, table, write_answers, write_landing
 
 SCATTERED = re.compile(r"Exchange hashpartitioning\([^\n]*\breading_id#")
 """A shuffle that sends each reading somewhere else."""
@@ -67,3 +68,22 @@ def test_an_upsert_keeps_offered_copies_and_stored_rows_without_a_key(spark, tmp
 def test_a_longer_table_is_spread_over_more_tasks(spark):
     rows = relational.spread(spark.range(10), ["id"], 500 * relational.SPREAD_ROWS)
     assert re.search(r"hashpartitioning\(id#\d+L, 501\)", physical_plan(rows))
+
+
+@pytest.fixture
+def answers(given, run, workspace, tmp_path):
+    """Of two queued chunks, that of the readings 0 to 2 is accepted and the other fails."""
+    given(**FIVE_READINGS)
+    run(delivery.deliver_level_additions, chunk_size=3)
+    carried = readings_by_task(workspace)
+    return write_answers(tmp_path, {task: "COMPLETED" if 0 in ids else "FAILED" for task, ids in carried.items()})
+
+
+def test_marking_and_resending_scatter_no_readings(run, answers, writes):
+    for _ in range(2):
+        run(delivery.mark_sent_chunks, answers=answers)
+    resent = run(delivery.resend_failed_chunks).where("run_no = 2")
+
+    assert keyed(resent, "first_reading_id", "last_reading_id", "supersedes") == {3: (4, [1])}
+    assert shuffles(writes, "copies/readings") == [1]
+    assert not any(map(SCATTERED.search, writes.values()))
