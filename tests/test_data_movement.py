@@ -87,3 +87,13 @@ def test_marking_and_resending_scatter_no_readings(run, answers, writes):
     assert keyed(resent, "first_reading_id", "last_reading_id", "supersedes") == {3: (4, [1])}
     assert shuffles(writes, "copies/readings") == [1]
     assert not any(map(SCATTERED.search, writes.values()))
+
+
+def test_links_get_their_stored_codes_without_being_scattered(given, run, answers, writes):
+    rows = FIVE_READINGS["readings"]
+    given(**FIVE_READINGS | {"readings": [rows[0], rows[0], rows[2], rows[3], rows[4] | {"validation_code": "C"}]})
+    pairs = run(delivery.mark_sent_chunks, answers=answers)
+
+    assert not SCATTERED.search(physical_plan(pairs))
+    unchanged = rows[3].get("validation_code")
+    assert keyed(pairs, "reading_id", "validation_code") == {0: "V", 1: None, 2: "V", 3: unchanged, 4: "C"}
