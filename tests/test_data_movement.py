@@ -12,7 +12,7 @@ from phreatic.plans.levels.queue import LevelQueue
 from phreatic.sources.stored import StoredTable
 from phreatic.streaming import levels
 from tests.levels import FIVE_READINGS, readings_by_task
-from tests.rows import reading
+from tests.rows import addition, reading
 from tests.support import keyed, physical_plan, settings, table, write_answers, write_landing
 
 SCATTERED = re.compile(r"Exchange hashpartitioning\([^\n]*\breading_id#")
@@ -97,3 +97,10 @@ def test_links_get_their_stored_codes_without_being_scattered(given, run, answer
     assert not SCATTERED.search(physical_plan(pairs))
     unchanged = rows[3].get("validation_code")
     assert keyed(pairs, "reading_id", "validation_code") == {0: "V", 1: None, 2: "V", 3: unchanged, 4: "C"}
+
+
+def test_recovered_marks_reach_the_copy_in_one_shuffle(given, run, writes):
+    given(**FIVE_READINGS, upload_tasks=[addition("a", (0, 0.1), (3600, 1.1))])
+
+    assert keyed(run(delivery.resume_level_delivery), "first_reading_id", "pair_count") == {2: 3}
+    assert shuffles(writes, "copies/readings") == [1]
