@@ -8,7 +8,7 @@ from phreatic.functions.pairs import compact_reading, time_value_pair
 from phreatic.functions.text import decimal_number
 from phreatic.functions.times import utc_seconds, utc_text, utc_timestamp
 from phreatic.operators.faults import Checked, fault
-from phreatic.operators.relational import evaluate_once, last_per_key
+from phreatic.operators.relational import evaluate_once
 
 DELIVERED = "V"
 """The validation code with which the series store marks a delivered reading."""
@@ -85,14 +85,9 @@ def screen_readings(readings: DataFrame, series: DataFrame) -> Checked:
     )
 
 
-def winning_revisions(load: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """Per series and time the load's latest revision, unless ``stored`` has that one or a later one."""
-    latest = last_per_key(timed(load).select(load.columns), REVISION_KEY, "reading_id")
-    if stored is None:
-        return latest
-    standing = stored.select(*REVISION_KEY, F.col("reading_id").alias("stored_id"))
-    compared = latest.join(standing, REVISION_KEY, "left")
-    return compared.where("stored_id IS NULL OR reading_id > stored_id").select(load.columns)
+def revision_order() -> Column:
+    """Of the readings with one ``REVISION_KEY``, puts the winner first: the latest revision."""
+    return F.desc("reading_id")
 
 
 def encode_pairs(readings: DataFrame, limits: DataFrame) -> DataFrame:

@@ -60,8 +60,8 @@ def upsert_readings(
 
 
 def merge_readings(current: StoredTable, load: DataFrame) -> None:
-    """Merge one load of raw readings into ``current``. Only months in which a row wins are written."""
-    current.upsert(readings.winning_revisions(load, current.read(near=load) if current.exists() else None))
+    """Merge one load of raw readings into ``current``. Only the months of the load are read and written."""
+    current.keep_first(readings.timed(load).select(load.columns), readings.revision_order())
 
 
 def delivery_backlog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from phreatic.operators import relational
-from phreatic.plans.levels import delivery
+from phreatic.plans.levels import delivery, store
 from phreatic.plans.levels.queue import LevelQueue
 from phreatic.sources.stored import StoredTable
 from phreatic.streaming import levels
@@ -104,3 +104,12 @@ def test_recovered_marks_reach_the_copy_in_one_shuffle(given, run, writes):
 
     assert keyed(run(delivery.resume_level_delivery), "first_reading_id", "pair_count") == {2: 3}
     assert shuffles(writes, "copies/readings") == [1]
+
+
+def test_each_load_of_revisions_is_merged_in_one_shuffle(given, run, writes):
+    loads = {"2022": [reading(1, 0), reading(4, 60), reading(5, "noon")], "2024": [reading(2, 0), reading(3, 60)] * 2}
+    given(readings=[row | {"last_modified": year} for year, rows in loads.items() for row in rows])
+
+    assert keyed(run(store.upsert_readings), "reading_id", "last_modified") == {2: "2024", 4: "2022"}
+    assert shuffles(writes, "current_readings") == [1, 1]
+    assert len(writes) == 2
