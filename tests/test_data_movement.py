@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from phreatic.operators import relational
+from phreatic.operators import deliveries, relational
 from phreatic.plans.levels import delivery, store
 from phreatic.plans.levels.queue import LevelQueue
 from phreatic.sources.stored import StoredTable
@@ -113,3 +113,19 @@ def test_each_load_of_revisions_is_merged_in_one_shuffle(given, run, writes):
     assert keyed(run(store.upsert_readings), "reading_id", "last_modified") == {2: "2024", 4: "2022"}
     assert shuffles(writes, "current_readings") == [1, 1]
     assert len(writes) == 2
+
+
+def test_readings_far_from_every_accepted_pair_are_not_matched(given, run, monkeypatch):
+    carried_by, offered = deliveries.carried_by, set()
+
+    def recording(matchable, pairs):
+        offered.update(keyed(matchable, "reading_id", "time"))
+        return carried_by(matchable, pairs)
+
+    monkeypatch.setattr(deliveries, "carried_by", recording)
+    fortnight = 14 * 86_400
+    log = [addition("a", (0, 1.5), (2 * fortnight, 9.9))]
+    given(**FIVE_READINGS | {"readings": [reading(n, n * fortnight) for n in range(4)]}, upload_tasks=log)
+
+    assert keyed(run(delivery.acknowledge_delivered_readings), "reading_id", "validation_code") == {0: "V"}
+    assert offered == {0, 2}
