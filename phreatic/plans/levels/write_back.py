@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from phreatic.operators import store_requests
 from phreatic.operators.readings import is_marked
-from phreatic.operators.relational import lookup
+from phreatic.operators.relational import lookup, sized
 from phreatic.operators.store_requests import PATCH_COLUMNS, POST_COLUMNS, POST_SIZE
 from phreatic.plans.levels.queue import LevelQueue
 from phreatic.sources.files import reader
@@ -74,7 +74,7 @@ def export_mark_posts(
     queue, store = LevelQueue(workspace), workspace.working_copy("readings")
     changed = store.edited()
     if queue.streamed_marks.exists():
-        marks = queue.streamed_marks.read().select("reading_id", "validation_code")
+        marks = sized(queue.streamed_marks.read().select("reading_id", "validation_code"))
         rows = store.read().where(~is_marked()).unionByName(queue.landed.read()).drop("validation_code")
         changed = changed.join(marks, "reading_id", "left_anti").unionByName(lookup(rows, marks, "reading_id"))
     return queue_mark_posts(workspace, changed, confirmed, post_size)

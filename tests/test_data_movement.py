@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from phreatic.operators import deliveries, relational
-from phreatic.plans.levels import delivery, store
+from phreatic.plans.levels import delivery, store, write_back
 from phreatic.plans.levels.queue import LevelQueue
 from phreatic.sources.stored import StoredTable
 from phreatic.streaming import levels
@@ -129,3 +129,17 @@ def test_readings_far_from_every_accepted_pair_are_not_matched(given, run, monke
 
     assert keyed(run(delivery.acknowledge_delivered_readings), "reading_id", "validation_code") == {0: "V"}
     assert offered == {0, 2}
+
+
+def test_many_marks_are_not_broadcast_for_posting_however_small_their_files(spark, given, run, workspace, writes):
+    given(**FIVE_READINGS, upload_tasks=[addition("a", (0, 0.1))])
+    run(delivery.acknowledge_delivered_readings)
+    marks = workspace.table("readings").selectExpr("reading_id", "series_id", "time", "'V' AS validation_code")
+    LevelQueue(workspace).streamed_marks.upsert(marks.where("reading_id > 2"))
+    with pytest.MonkeyPatch.context() as patch, settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        patch.setattr(relational, "BROADCAST_ROWS", 1)
+        posted = run(write_back.export_mark_posts)
+
+    assert keyed(posted, "reading_id", "event_no") == {0: 0, 3: 1, 4: 2}
+    assert shuffles(writes, "copies/readings") == [1]
+    assert not any(re.search(r"BroadcastHashJoin \[reading_id#\d+L\]", plan) for plan in writes.values())
