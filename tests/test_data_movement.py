@@ -143,3 +143,13 @@ def test_many_marks_are_not_broadcast_for_posting_however_small_their_files(spar
     assert keyed(posted, "reading_id", "event_no") == {0: 0, 3: 1, 4: 2}
     assert shuffles(writes, "copies/readings") == [1]
     assert not any(re.search(r"BroadcastHashJoin \[reading_id#\d+L\]", plan) for plan in writes.values())
+
+
+def test_daily_figures_scatter_no_readings_and_count_each_once(spark, workspace, tmp_path, writes):
+    batches = [reading(1), reading(1), reading(2, 86_400)], [reading(1), reading(3, 60)]
+    landing = write_landing(tmp_path, "readings", *batches)
+    figures = levels.stream_daily_levels(spark, landing, workspace.out_dir, files_per_batch=1)
+
+    assert sorted(keyed(figures, "local_day", "reading_count").values()) == [1, 2]
+    assert shuffles(writes, "daily_readings") == [1, 1]
+    assert not any(map(SCATTERED.search, writes.values()))
