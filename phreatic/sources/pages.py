@@ -5,7 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phreatic.functions.json import is_text_sql
 from phreatic.functions.text import plain_decimal
 from phreatic.operators.faults import Checked, fault
 from phreatic.operators.relational import evaluate_once, last_per_key
@@ -61,8 +60,12 @@ def read_reading_pages(spark: SparkSession, path: str, multi_line: bool = False)
 
 
 def _split_values(records: DataFrame) -> DataFrame:
-    text, was_text = F.col("text"), F.expr(is_text_sql("value"))
+    # Casting a variant or asking its type costs more than printing it, so only the texts are cast.
+    printed, text = F.col("printed"), F.col("text")
+    was_text = printed.startswith('"')
+    unquoted = F.when(was_text, F.col("value").cast("string")).when(printed != "null", printed)
     level = F.when(~was_text, text.try_cast("double"))
     without_exponent = F.when(text.contains("E") & level.isNotNull(), plain_decimal(level)).otherwise(text)
     values = {"level": level, "value_text": F.when(was_text, text), "value": without_exponent}
-    return evaluate_once(records, text=F.col("value").cast("string")).withColumns(values).drop("text")
+    texts = evaluate_once(records, printed=F.to_json("value")).withColumn("text", unquoted)
+    return texts.withColumns(values).drop("printed", "text")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from phreatic.operators import deliveries, relational
+from phreatic.plans import ingest
 from phreatic.plans.levels import delivery, store, write_back
 from phreatic.plans.levels.queue import LevelQueue
 from phreatic.sources.stored import StoredTable
@@ -153,3 +154,15 @@ def test_daily_figures_scatter_no_readings_and_count_each_once(spark, workspace,
     assert sorted(keyed(figures, "local_day", "reading_count").values()) == [1, 2]
     assert shuffles(writes, "daily_readings") == [1, 1]
     assert not any(map(SCATTERED.search, writes.values()))
+
+
+def test_paged_values_keep_their_kind_without_a_schema_being_worked_out_for_each(spark, tmp_path, writes):
+    values = ["1.50", "100", "1.0E-4", '"1.5"', '"null"', "null", '""', "true"]
+    results = ", ".join(f'{{"reading_id": {n}, "value": {value}}}' for n, value in enumerate(values))
+    (tmp_path / "page.json").write_text(f'{{"series_id": 1, "results": [{results}]}}')
+    loaded = ingest.ingest_reading_pages(spark, str(tmp_path / "page.json"))
+
+    numbers = {0: (1.5, None), 1: (100.0, None), 2: (0.0001, None)}
+    others = {3: (None, "1.5"), 4: (None, "null"), 5: (None, None), 6: (None, ""), 7: (None, None)}
+    assert keyed(loaded, "reading_id", "level", "value_text") == numbers | others
+    assert not any("schemaofvariant" in plan.lower().replace("_", "") for plan in writes.values())
