@@ -128,18 +128,27 @@ def highest_before(rows: DataFrame, keys: Sequence[str], serial: str, value: str
     )
 
 
-def neighbouring_values(rows: DataFrame, key: str, order: str, value: str, reach: int, block_size: int) -> DataFrame:
+def block_of(order: str, block_size: int) -> Column:
+    """The block in which ``neighbouring_values`` windows a row. Rows spread by key and ``block`` stay in place."""
+    return F.floor(F.col(order) / block_size).alias("block")
+
+
+def neighbouring_values(
+    rows: DataFrame, key: str, order: str, value: str, reach: int, block_size: int, kept: Sequence[str] = ()
+) -> DataFrame:
     """Per ``key`` and distinct whole number ``order``: as ``around``, the ``value`` of ``reach`` rows on either side.
 
     Rows are windowed in blocks of ``block_size`` consecutive numbers. Those near a block's border get their
-    neighbours from a second window, which holds only the few outermost rows of every block.
+    neighbours from a second window, which holds only the few outermost rows of every block. The ``kept``
+    columns come along, and ``rows`` may bring its ``block_of``.
     """
 
     def around(window: WindowSpec) -> Column:
         steps = [step for step in range(-reach, reach + 1) if step]
         return F.array_compact(F.array(*(F.lag(value, step).over(window) for step in steps)))
 
-    in_block = Window.partitionBy(key, F.floor(F.col(order) / block_size)).orderBy(order)
+    rows = rows if "block" in rows.columns else rows.select("*", block_of(order, block_size))
+    in_block = Window.partitionBy(key, "block").orderBy(order)
 
     def is_within(steps: int) -> Column:
         return F.lag(order, steps).over(in_block).isNull() | F.lead(order, steps).over(in_block).isNull()
@@ -148,7 +157,7 @@ def neighbouring_values(rows: DataFrame, key: str, order: str, value: str, reach
         rows.withColumns({"around": around(in_block), "at_border": is_within(reach), "near": is_within(2 * reach)})
     )
     across = placed.where("near").withColumn("around", around(Window.partitionBy(key).orderBy(order)))
-    return placed.where("NOT at_border").union(across.where("at_border")).select(key, order, "around")
+    return placed.where("NOT at_border").union(across.where("at_border")).select(key, order, "around", *kept)
 
 
 def in_force_on(days: DataFrame, changes: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -17,9 +17,9 @@ from phreatic.functions.json import either_spelling, json_text
 from phreatic.functions.pairs import is_rejected
 from phreatic.functions.times import SECONDS_PER_DAY, utc_timestamp
 from phreatic.operators.hydrographs import measured
-from phreatic.operators.ordering import neighbouring_values
+from phreatic.operators.ordering import block_of, neighbouring_values
 from phreatic.operators.readings import in_series
-from phreatic.operators.relational import lookup, with_json
+from phreatic.operators.relational import lookup, spread, with_json
 from phreatic.operators.series import SENSOR_SERIES
 from phreatic.operators.task_log import ACCEPTED
 from phreatic.sources.files import materialize
@@ -40,13 +40,21 @@ def reading_traits(readings: DataFrame, series: DataFrame) -> DataFrame:
     """
     label = first_match([(is_rejected("flag"), 1), (F.col("flag").isin(0, 1), 0)]).cast("bigint")
     sensed = measured(in_series(readings, series, SENSOR_SERIES))
-    sensed = materialize(sensed.select("reading_id", "series_id", "second", "level", label.alias("label")).distinct())
-
-    instants = sensed.groupBy("series_id", "second").agg(F.max_by("level", "reading_id").alias("level"))
-    surroundings = neighbouring_values(instants, "series_id", "second", "level", NEIGHBOURS, BLOCK_SECONDS)
-    surroundings = surroundings.withColumn("around", F.sort_array("around")).selectExpr(
+    reading = F.struct("reading_id", "level", label.alias("label")).alias("reading")
+    sensed = sensed.select("series_id", block_of("second", BLOCK_SECONDS), "second", reading)
+
+    # One shuffle drops copies, gathers the revisions of each instant and lines the instants up.
+    instants = (
+        spread(sensed, ["series_id", "block"], readings.count())
+        .groupBy("series_id", "block", "second")
+        .agg(F.collect_set("reading").alias("revisions"))
+        .withColumn("level", F.array_max("revisions")["level"])
+    )
+    placed = neighbouring_values(instants, "series_id", "second", "level", NEIGHBOURS, BLOCK_SECONDS, ["revisions"])
+    surroundings = placed.withColumn("around", F.sort_array("around")).selectExpr(
         "series_id",
         "second",
+        "inline(revisions)",
         "size(around) AS neighbours",
         "get(around, cast((size(around) - 1) / 2 AS int)) AS lower_median",
         "get(around, cast(size(around) / 2 AS int)) AS upper_median",
@@ -57,7 +65,7 @@ def reading_traits(readings: DataFrame, series: DataFrame) -> DataFrame:
         spread=_magnitude(F.expr("(upper_median - lower_median) * 1000")),
         neighbours=F.col("neighbours"),
     )
-    return lookup(sensed, surroundings, ["series_id", "second"]).select(
+    return surroundings.select(
         "reading_id", "series_id", utc_timestamp("second").alias("at"), "label", traits.alias("traits")
     )
 
@@ -88,7 +96,9 @@ def fit_model(history: DataFrame) -> PipelineModel:
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Replace ``at`` and ``traits`` by a ``score`` from 0 to 1. It ranks rows, but is not a calibrated chance."""
     kept = rows.drop("at", "traits").columns
-    return model.transform(rows).select(*kept, vector_to_array("probability")[1].alias("score"))
+    judged = model.transform(rows.select("traits").distinct())
+    scores = materialize(judged.select("traits", vector_to_array("probability")[1].alias("score")))
+    return lookup(rows, scores, "traits").select(*kept, "score")
 
 
 def model_quality(scored: DataFrame) -> DataFrame:

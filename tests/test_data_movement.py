@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from phreatic.operators import deliveries, relational
+from phreatic.operators import deliveries, relational, screening
 from phreatic.plans import ingest
 from phreatic.plans.levels import delivery, store, write_back
 from phreatic.plans.levels.queue import LevelQueue
@@ -166,3 +166,14 @@ def test_paged_values_keep_their_kind_without_a_schema_being_worked_out_for_each
     others = {3: (None, "1.5"), 4: (None, "null"), 5: (None, None), 6: (None, ""), 7: (None, None)}
     assert keyed(loaded, "reading_id", "level", "value_text") == numbers | others
     assert not any("schemaofvariant" in plan.lower().replace("_", "") for plan in writes.values())
+
+
+def test_readings_are_described_without_being_joined_to_their_surroundings(spark, writes):
+    rows = [reading(1, 0, "1.0"), reading(2, 60, "9.0"), reading(3, 60, "1.0"), reading(3, 60, "1.0")]
+    series = table(spark, "level_series", FIVE_READINGS["level_series"])
+    described = screening.reading_traits(table(spark, "readings", rows), series)
+
+    assert "Join" not in physical_plan(described)
+    assert len(writes) == 1
+    excess = {number: traits[0] for number, traits in keyed(described, "reading_id", "traits").items()}
+    assert excess == {1: "excess=0", 2: "excess=12", 3: "excess=0"}
