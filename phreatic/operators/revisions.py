@@ -7,13 +7,13 @@ from phreatic.functions.columns import ordered_list, stable_uuid
 from phreatic.functions.json import either_spelling, json_text
 from phreatic.functions.pairs import compact_reading, time_value_pair
 from phreatic.functions.text import has_text
-from phreatic.functions.times import offset_time_seconds, utc_seconds, utc_timestamp
+from phreatic.functions.times import SECONDS_PER_DAY, offset_time_seconds, utc_seconds, utc_timestamp
 from phreatic.operators.additions import complete_additions
 from phreatic.operators.conformance import conformed, json_faults
 from phreatic.operators.deliveries import unpack_pairs
 from phreatic.operators.faults import is_faulty, own_faults_sql
 from phreatic.operators.readings import timed
-from phreatic.operators.relational import evaluate_once, last_per_key, lookup, with_json
+from phreatic.operators.relational import evaluate_once, last_per_key, lookup, spread, with_json
 from phreatic.operators.series import OBSERVATION_TYPES, series_eligibility, series_limits
 from phreatic.operators.task_log import ACCEPTED, additions, task_order
 from phreatic.schemas.documents import ADDITION, ENVELOPE
@@ -21,6 +21,7 @@ from phreatic.sources.files import materialize
 
 OBSERVATION_KEY = ["bro_id", "observation_id"]
 _INSTANT = ["bro_id", "observation_type", "second"]
+_HELD_COPIES = 4  # Grouping twice and sorting, a task holds each pair several times over.
 
 
 def accepted_additions(tasks: DataFrame) -> DataFrame:
@@ -118,12 +119,16 @@ def dossier_series(tasks: DataFrame) -> DataFrame:
     alone = F.when(~has_text("observation_id"), F.col("uuid")).alias("alone")
     documents = pairs.where(F.zeroifnull("pair_no") == 0)
     last = documents.groupBy(*OBSERVATION_KEY, alone).agg(F.max(task_order())["uuid"].alias("uuid"))
-    held = pairs.where("request_type <> 'delete'").dropna(subset=_INSTANT).join(last, "uuid", "left_semi")
+    held = pairs.where("request_type <> 'delete'").dropna(subset=_INSTANT)
+    held = held.join(last.hint("shuffle_hash"), "uuid", "left_semi")
+    # Few instants repeat, so grouping before the shuffle would only hold a task's whole input in memory.
+    held = held.withColumn("day", F.expr(f"second div {SECONDS_PER_DAY}"))
     winner = F.max_by(F.struct("value", F.col("uuid").alias("source_uuid"), "request_type"), task_order())
     return (
-        held.groupBy(*_INSTANT, "created_at", "uuid", "request_type")
+        spread(held, ["bro_id", "day"], _HELD_COPIES * pairs.count())
+        .groupBy(*_INSTANT, "day", "created_at", "uuid", "request_type")
         .agg(F.max_by("level", "pair_no").alias("value"))
-        .groupBy(_INSTANT)
+        .groupBy(*_INSTANT, "day")
         .agg(winner.alias("winner"), F.count("*").alias("observation_count"))
         .select("bro_id", "observation_type", utc_timestamp("second").alias("instant"), "winner.*", "observation_count")
     )

@@ -177,3 +177,12 @@ def test_readings_are_described_without_being_joined_to_their_surroundings(spark
     assert len(writes) == 1
     excess = {number: traits[0] for number, traits in keyed(described, "reading_id", "traits").items()}
     assert excess == {1: "excess=0", 2: "excess=12", 3: "excess=0"}
+
+
+def test_replayed_pairs_are_spread_before_they_are_grouped(given, run, writes):
+    given(upload_tasks=[addition("a", (0, 1.0), (0, 2.0), (60, 3.0))])
+
+    assert keyed(run(store.replay_dossier_series), "value", "observation_count") == {2.0: 1, 3.0: 1}
+    (plan,) = (plan for path, plan in writes.items() if "/dossier_series/" in path)
+    assert not re.search(r"Exchange hashpartitioning\([^\n]*\bsecond#", plan)
+    assert "SortMergeJoin" not in plan
