@@ -186,3 +186,10 @@ def test_replayed_pairs_are_spread_before_they_are_grouped(given, run, writes):
     (plan,) = (plan for path, plan in writes.items() if "/dossier_series/" in path)
     assert not re.search(r"Exchange hashpartitioning\([^\n]*\bsecond#", plan)
     assert "SortMergeJoin" not in plan
+
+
+def test_loaded_readings_are_spread_before_copies_are_dropped(given, run, writes):
+    given(**FIVE_READINGS | {"readings": [reading(1), reading(2, "noon"), reading(-(2**40))] * 2})
+
+    assert keyed(run(store.load_readings), "reading_id", "verdict") == {1: "loaded", 2: "bad_time", -(2**40): "loaded"}
+    assert not any(map(SCATTERED.search, writes.values()))
