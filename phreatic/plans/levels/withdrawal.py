@@ -46,7 +46,8 @@ def withdraw_misdirected_additions(
     _release(workspace, withdrawn, carried.join(withdrawn, "uuid", "left_semi").select("reading_id").distinct())
     finished.add(withdrawn.select("uuid"))
     journal.replace(abandoned.limit(0))
-    due = additions.due_readings(LevelQueue(workspace).candidates(), routes_of(workspace))
+    listed = lookup(LevelQueue(workspace).candidates(), carried.select("reading_id"), "reading_id", "left_semi")
+    due = additions.due_readings(listed, routes_of(workspace))
     return withdrawals.outcomes(suspects, carried, due)
 
 
@@ -64,4 +65,4 @@ def _release(workspace: Workspace, withdrawn: DataFrame, reading_ids: DataFrame)
     if queue.landed.exists():
         queue.landed.upsert(unmarked(queue.landed.read()))
     queue.streamed_marks.delete(listed(queue.streamed_marks.read()))
-    store.update(unmarked(store.read()))
+    store.assign(listed(store.read()).select("reading_id", "time"), "validation_code", None)

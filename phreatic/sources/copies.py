@@ -61,7 +61,7 @@ class WorkingCopy:
         copy = self._current()
         if not changes.isEmpty():
             values = {name: F.col("change")[name] for name in self.schema.names if name != self.key}
-            self._amend(copy, changes, self._row(), values, F.col(self.key).isNotNull())
+            self._amend(copy, changes, values, F.col(self.key).isNotNull(), whole_rows=True)
         return changes
 
     def assign(self, rows: DataFrame, name: str, value: object) -> None:
@@ -75,23 +75,34 @@ class WorkingCopy:
             lacking = copy.read(near=rows).where(differs).select(self.key, name)
             rows = materialize(lookup_by_id(rows.drop(name), lacking, self.key), compact=True)
         if not rows.isEmpty():
-            self._amend(copy, rows, F.lit(True), {name: F.lit(value)}, differs)
+            self._amend(copy, rows, {name: F.lit(value)}, differs)
 
     def remove(self, keys: DataFrame) -> None:
         """Leave out the rows with these keys, now and in every later export."""
         self.tombstones.add(keys.select(self.key).distinct())
 
     def _amend(
-        self, copy: StoredTable | None, rows: DataFrame, change: Column, values: dict[str, Column], applies: Column
+        self,
+        copy: StoredTable | None,
+        rows: DataFrame,
+        values: dict[str, Column],
+        applies: Column,
+        whole_rows: bool = False,
     ) -> None:
-        """Store ``values`` under the keys of ``rows`` where that ``applies``, and note the states that they end."""
+        """Store ``values`` under the keys of ``rows`` where that ``applies``, and note the states that they end.
+
+        With ``whole_rows``, the values can refer to the one of ``rows`` with their key as ``change``.
+        """
         is_changed = F.col("change").isNotNull() & applies
         values = values | {_EARLIER: F.array_union(F.coalesce(_EARLIER, F.array()), F.array(self._digest()))}
         columns = {name: F.when(is_changed, value).otherwise(F.col(name)) for name, value in values.items()}
         initial = None
         if copy is None:
             copy, initial = self._next_copy(), self.exported().withColumn(_EARLIER, F.lit(None).cast("array<bigint>"))
-        copy.amend(rows, change, columns, initial)
+        if whole_rows:
+            copy.amend(rows, self._row(), columns, initial)
+        else:
+            copy.amend_listed(rows, columns, initial)
 
     def _current(self) -> StoredTable | None:
         """The copy of the current export, made now if the last one follows an older export."""

@@ -193,3 +193,16 @@ def test_loaded_readings_are_spread_before_copies_are_dropped(given, run, writes
 
     assert keyed(run(store.load_readings), "reading_id", "verdict") == {1: "loaded", 2: "bad_time", -(2**40): "loaded"}
     assert not any(map(SCATTERED.search, writes.values()))
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 10])
+def test_marks_are_cleared_alike_with_and_without_a_shuffle(given, workspace, writes, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("phreatic.sources.stored.BROADCAST_ROWS", broadcast_rows)
+    codes = [(1, "V"), (1, "V"), (2, None), (3, "V")]
+    given(readings=[reading(n, n * 40 * 86_400, validation_code=code) for n, code in codes])
+    copy = workspace.working_copy("readings")
+    copy.assign(copy.read().where("reading_id < 3"), "validation_code", None)
+
+    assert [row.validation_code for row in copy.read().sort("reading_id").collect()] == [None, None, None, "V"]
+    assert [row.reading_id for row in copy.edited().collect()] == [1, 1]
+    assert any("rangepartitioning" in plan for plan in writes.values()) == (broadcast_rows == 0)

@@ -4,6 +4,7 @@ import json
 
 import pytest
 
+from phreatic.operators import additions
 from phreatic.plans.dossiers import location_ids
 from phreatic.plans.levels import delivery, store, withdrawal, write_back
 from phreatic.plans.levels.queue import LevelQueue
@@ -53,6 +54,20 @@ def test_only_the_locations_own_additions_are_withdrawn_wherever_a_run_stopped(g
     assert delete["metadata"] == json.loads(OWN["metadata"]) | {"broId": "GLD1", "correctionReason": "eigenCorrectie"}
 
 
+def test_only_withdrawn_readings_are_matched_to_procedures(given, run, monkeypatch):
+    due_readings, matched = additions.due_readings, set()
+
+    def recording(rows, routes):
+        matched.update(row["reading_id"] for row in records(rows))
+        return due_readings(rows, routes)
+
+    monkeypatch.setattr(additions, "due_readings", recording)
+    given(**MISDIRECTED)
+
+    assert keyed(run(withdrawal.withdraw_misdirected_additions), "source_uuid", "due_count") == {"own": 2, "theirs": 0}
+    assert matched == {1, 2, 3}
+
+
 def test_a_rerun_leaves_alone_the_marks_that_the_new_dossier_has_earned(given, run, workspace):
     given(**MISDIRECTED)
     run(location_ids.backfill_ids_by_code)
