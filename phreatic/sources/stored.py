@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from phreatic.operators.relational import BROADCAST_ROWS, first_in, lookup, spread, union_all
+from phreatic.operators.relational import BROADCAST_ROWS, first_in, in_id_blocks, lookup, spread, union_all
 from phreatic.sources.files import child_names, exists, materialize, reader, write_folder
 
 _PART = "part"
@@ -124,11 +124,14 @@ class StoredTable:
         self._merge(rows, [*self.key, change.alias("change")], amended, initial)
 
     def amend_listed(self, rows: DataFrame, columns: dict[str, Column], initial: DataFrame | None = None) -> None:
-        """``amend`` with a ``change`` that is just true. A short list of keys is broadcast, and nothing is shuffled."""
-        if self.partition is None or rows.count() > BROADCAST_ROWS:
+        """``amend`` by a whole-number key, with true as ``change``. For few keys, the table is not shuffled."""
+        row_count = rows.count()
+        if self.partition is None or row_count > BROADCAST_ROWS:
             self.amend(rows, F.lit(True), columns, initial)
             return
-        keys = materialize(rows.select(*self.key, F.lit(True).alias("change")).distinct())
+        (key,) = self.key
+        listed = in_id_blocks(rows.select(key), key, row_count).distinct()
+        keys = materialize(listed.select(key, F.lit(True).alias("change")))
         stored = self.read(near=rows) if self.exists() else initial
         amended = stored.join(F.broadcast(keys), self.key, "left").withColumns(columns)
         parted = amended.select(*stored.columns, self.partition.alias(_PART))
